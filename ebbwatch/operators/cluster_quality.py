@@ -59,7 +59,8 @@ def _least_errors_by_blocks(histogram: DataFrame, max_k: int) -> DataFrame:
     as_start = named({"from_block": block, "to_block": F.explode(F.sequence(block, last_block))})
     as_end = named({"from_block": F.explode(F.sequence(F.lit(0), block)), "to_block": block})
     tenure_key, task_key = [*SEGMENT_KEY, "position"], [*SEGMENT_KEY, "from_block", "to_block"]
-    ends = tenures.select(*tenure_key, *through, *as_end).groupBy(task_key)
+    # `toDF` makes new columns, which Spark needs to tell the two sides of a cogroup apart.
+    ends = tenures.toDF(*tenures.columns).select(*tenure_key, *through, *as_end).groupBy(task_key)
     starts = tenures.withColumn("error_before", F.when(F.col("position") > 0, float("inf")))
     curve = []
     for k in range(1, max_k + 1):

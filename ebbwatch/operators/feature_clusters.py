@@ -63,7 +63,7 @@ def _fit(points: DataFrame, features: Sequence[str], k: int, seed: int) -> Pipel
     tasks = math.ceil(point_count / _POINTS_PER_TASK)
     laid_out = points.repartition(tasks, *features).sortWithinPartitions(*features)
     kmeans = KMeans(
-        k=k,
+        k=min(k, point_count),
         seed=seed,
         maxIter=MAX_STEPS,
         tol=TOLERANCE,

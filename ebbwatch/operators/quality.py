@@ -142,7 +142,8 @@ def quarantined_rows(delivery: Delivery, screened: DataFrame) -> DataFrame:
         for name, table in delivery.by_table_name().items()
     )
     refused = screened.where(F.col("status") != ACCEPTED).select("customer_id", "status")
-    return skew.Lookup(refused, "customer_id").join(_with_empty_for_null_id(rows), "inner")
+    matched = skew.Lookup(refused, "customer_id").join(_with_empty_for_null_id(rows), "inner")
+    return matched.select("customer_id", "status", *rows.drop("customer_id").columns)
 
 
 def _is_readable(subscription_description: Column) -> Column:

@@ -7,7 +7,7 @@ from ebbwatch.operators import cleaning, skew
 from ebbwatch.sources import schemas
 from ebbwatch.sources.delivery import TABLE_NAMES, Delivery
 from ebbwatch.sources.storage import new_folder
-from ebbwatch.streaming.job import StreamJob, read_table_stream
+from ebbwatch.streaming.job import StreamJob
 from ebbwatch.streaming.sinks import AppendTable
 
 # The customer columns that each stream brings.
@@ -25,11 +25,13 @@ class CustomerAssembly(StreamJob):
     null: a stream has no final mean to fill them with.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    inputs = TABLE_NAMES
+
+    def __init__(self, spark: SparkSession, data_dir: str, job_dir: str):
+        super().__init__(spark, data_dir, job_dir)
         arrival = f"{schemas.SUBSCRIBERS.toDDL()}, source string"
-        self._arrivals = AppendTable(spark, f"{folder}/arrivals", arrival, ["source"])
-        self._customers = AppendTable(spark, f"{folder}/customers", schemas.SUBSCRIBERS)
+        self._arrivals = AppendTable(spark, f"{job_dir}/arrivals", arrival, ["source"])
+        self._customers = AppendTable(spark, f"{job_dir}/customers", schemas.SUBSCRIBERS)
 
     def prepare(self, customers: DataFrame, services: DataFrame, contracts: DataFrame) -> DataFrame:
         parts = cleaning.parse_delivery(Delivery(customers, services, contracts))
@@ -60,5 +62,4 @@ class CustomerAssembly(StreamJob):
 
 def stream_clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed customers that the three raw tables give when read as separate streams."""
-    job = CustomerAssembly(spark, new_folder(spark, "customer-assembly"))
-    return job.catch_up(*(read_table_stream(spark, data_dir, name) for name in TABLE_NAMES))
+    return CustomerAssembly(spark, data_dir, new_folder(spark, "customer-assembly")).catch_up()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.operators import cleaning, feed, skew
 from ebbwatch.sources.storage import new_folder
-from ebbwatch.streaming.job import StreamJob, read_table_stream
+from ebbwatch.streaming.job import StreamJob
 from ebbwatch.streaming.sinks import AppendTable, UpsertTable
 
 _STATE = """
@@ -20,10 +20,10 @@ _MESSAGE = "feed_id bigint, customer_id string, changed_at timestamp_ntz"
 class ContractHistory(StreamJob):
     """Appends each message once, typed, however late it or its copies arrive."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, data_dir: str, job_dir: str):
+        super().__init__(spark, data_dir, job_dir)
         schema = f"feed_id bigint, customer_id string, {_STATE}"
-        self._history = AppendTable(spark, f"{folder}/history", schema)
+        self._history = AppendTable(spark, f"{job_dir}/history", schema)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return cleaning.parse_contracts(messages).drop("received_at", "paperless")
@@ -38,11 +38,11 @@ class ContractHistory(StreamJob):
 class LatestContracts(StreamJob):
     """Upserts each customer's state. The later change wins, not the later arrival."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, data_dir: str, job_dir: str):
+        super().__init__(spark, data_dir, job_dir)
         schema = f"customer_id string, feed_id bigint, {_STATE}"
         latest = partial(feed.newest, keys=["customer_id"])
-        self._states = UpsertTable(spark, f"{folder}/states", schema, latest)
+        self._states = UpsertTable(spark, f"{job_dir}/states", schema, latest)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._states.write(batch_id, feed.latest_contracts(batch))
@@ -58,12 +58,12 @@ class StatusChanges(StreamJob):
     that of the message after it, so only these two are written, the second perhaps as withdrawn.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._statuses = AppendTable(spark, f"{folder}/statuses", f"{_MESSAGE}, churn int")
+    def __init__(self, spark: SparkSession, data_dir: str, job_dir: str):
+        super().__init__(spark, data_dir, job_dir)
+        self._statuses = AppendTable(spark, f"{job_dir}/statuses", f"{_MESSAGE}, churn int")
         self._changes = UpsertTable(
             spark,
-            f"{folder}/changes",
+            f"{job_dir}/changes",
             f"{_MESSAGE}, change string, previous_feed_id bigint, revision bigint",
             partial(feed.newest, keys=["feed_id"], order=["revision"]),
         )
@@ -98,17 +98,14 @@ class StatusChanges(StreamJob):
 
 def stream_parse_contract_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed history of the feed, read as a stream, with each message once."""
-    job = ContractHistory(spark, new_folder(spark, "contract-history"))
-    return job.catch_up(read_table_stream(spark, data_dir, "contract_feed"))
+    return ContractHistory(spark, data_dir, new_folder(spark, "contract-history")).catch_up()
 
 
 def stream_latest_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's current contract state, upserted from the feed as a stream."""
-    job = LatestContracts(spark, new_folder(spark, "latest-contracts"))
-    return job.catch_up(read_table_stream(spark, data_dir, "contract_feed"))
+    return LatestContracts(spark, data_dir, new_folder(spark, "latest-contracts")).catch_up()
 
 
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cancellations and returns in the feed, read as a stream."""
-    job = StatusChanges(spark, new_folder(spark, "status-changes"))
-    return job.catch_up(read_table_stream(spark, data_dir, "contract_feed"))
+    return StatusChanges(spark, data_dir, new_folder(spark, "status-changes")).catch_up()

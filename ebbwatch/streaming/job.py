@@ -12,26 +12,21 @@ from ebbwatch.sources.tables import require_input
 FILES_PER_BATCH = 10_000
 
 
-def read_table_stream(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The input table `<data_dir>/<name>.parquet` as a stream of its present and future files."""
-    require_input(spark, f"{data_dir}/{name}.parquet")
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    # As a pattern, the path may name a single file as well as a folder.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+class StreamJob(ABC):
+    """Follows the tables `inputs` in `data_dir`, and keeps its own and its checkpoint in `job_dir`.
 
+    Started again on the same `job_dir`, a job goes on where it stopped.
+    """
 
-class StreamJob(ABC):
-    """Keeps its tables and its checkpoint in `folder`. Started on it again, it goes on from there."""
+    inputs: tuple[str, ...] = ("contract_feed",)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, data_dir: str, job_dir: str):
         self.spark = spark
-        self.folder = folder
+        self.data_dir = data_dir
+        self.job_dir = job_dir
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The steps that need no other row. Unused columns are not read."""
+        """The steps that need no other row. Takes one stream for each of `inputs`."""
         return stream
 
     @abstractmethod
@@ -42,18 +37,28 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it is stored now."""
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Look for new input at every `interval`, or without one stop when all input is done."""
+    def start(
+        self, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    ) -> StreamingQuery:
+        """Look for new files at every `interval`, or without one stop when all are processed."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.prepare(*streams)
+            self.prepare(*(self.read_stream(name, files_per_batch) for name in self.inputs))
             .writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", f"{self.job_dir}/checkpoint")
             .trigger(**trigger)
             .start()
         )
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
+    def catch_up(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Process everything that has arrived, and return the result."""
-        self.start(*streams).awaitTermination()
+        self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.result()
+
+    def read_stream(self, name: str, files_per_batch: int) -> DataFrame:
+        """The table `<data_dir>/<name>.parquet` as a stream of its present and future files."""
+        require_input(self.spark, f"{self.data_dir}/{name}.parquet")
+        reader = self.spark.readStream.schema(schemas.TABLES[name])
+        # As a pattern, the path may name a single file as well as a folder.
+        pattern = f"{self.data_dir}/{{{name}.parquet}}"
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

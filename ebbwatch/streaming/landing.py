@@ -10,7 +10,7 @@ from ebbwatch.operators.landing import FILE_KEY
 from ebbwatch.sources.schemas import FILE_FIELDS
 from ebbwatch.sources.storage import checkpoint, new_folder
 from ebbwatch.sources.tables import run_together
-from ebbwatch.streaming.job import StreamJob, read_table_stream
+from ebbwatch.streaming.job import StreamJob
 from ebbwatch.streaming.sinks import AppendTable, UpsertTable
 
 _QUARANTINE = "file_name string, file_kind string, line_no int, line_text string, status string"
@@ -23,14 +23,16 @@ _LINE_COUNTS = """
 class CsvLanding(StreamJob):
     """Appends sound lines to `records[kind]` and broken ones to `quarantine`, and counts by file."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    inputs = ("csv_lines",)
+
+    def __init__(self, spark: SparkSession, data_dir: str, job_dir: str):
+        super().__init__(spark, data_dir, job_dir)
         self.records = {
-            kind: AppendTable(spark, f"{folder}/{kind}", ", ".join(f"{n} string" for n in names))
+            kind: AppendTable(spark, f"{job_dir}/{kind}", ", ".join(f"{n} string" for n in names))
             for kind, names in FILE_FIELDS.items()
         }
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", _QUARANTINE)
-        self._files = UpsertTable(spark, f"{folder}/files", _LINE_COUNTS, _add_line_counts)
+        self.quarantine = AppendTable(spark, f"{job_dir}/quarantine", _QUARANTINE)
+        self._files = UpsertTable(spark, f"{job_dir}/files", _LINE_COUNTS, _add_line_counts)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return landing.without_spent_text(landing.classify_lines(lines))
@@ -55,5 +57,4 @@ def _add_line_counts(counts: DataFrame) -> DataFrame:
 
 def stream_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed lines as a stream, and count each file's loaded, rejected and skipped ones."""
-    job = CsvLanding(spark, new_folder(spark, "csv-landing"))
-    return job.catch_up(read_table_stream(spark, data_dir, "csv_lines"))
+    return CsvLanding(spark, data_dir, new_folder(spark, "csv-landing")).catch_up()

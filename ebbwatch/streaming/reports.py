@@ -11,7 +11,7 @@ from ebbwatch.operators import cleaning, feed, reports, skew
 from ebbwatch.sources import schemas
 from ebbwatch.sources.storage import checkpoint, new_folder
 from ebbwatch.sources.tables import read_table, run_together
-from ebbwatch.streaming.job import StreamJob, read_table_stream
+from ebbwatch.streaming.job import StreamJob
 from ebbwatch.streaming.sinks import AppendTable, CurrentTable, UpsertTable
 
 # A message that is received more than this long after its change is late.
@@ -36,16 +36,17 @@ class LiveDashboard(StreamJob):
     """Keeps the headline figures. A customer's latest message stands in for all their base rows.
 
     The job holds a tally of customers by status and cost. A micro-batch takes out what its customers
-    counted as before and adds what they count as now, so the base is added up only once. `base` must
-    stay the same for the life of the folder.
+    counted as before and adds what they count as now, so the base is added up only once. The
+    subscribers must stay the same for the life of `job_dir`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, base: DataFrame):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, data_dir: str, job_dir: str):
+        super().__init__(spark, data_dir, job_dir)
+        base = read_table(spark, data_dir, "subscribers")
         self._base = base.select("customer_id", "churn", "monthly_cost")
-        self._accounts = UpsertTable(spark, f"{folder}/accounts", _ACCOUNT, _latest_per_customer)
-        self._tally = CurrentTable(spark, f"{folder}/tally", _TALLY)
-        self._summary = CurrentTable(spark, f"{folder}/summary", _HEADLINE)
+        self._accounts = UpsertTable(spark, f"{job_dir}/accounts", _ACCOUNT, _latest_per_customer)
+        self._tally = CurrentTable(spark, f"{job_dir}/tally", _TALLY)
+        self._summary = CurrentTable(spark, f"{job_dir}/summary", _HEADLINE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         before = self._accounts.read(batch_id)
@@ -98,12 +99,14 @@ class DailyChurnNotices(StreamJob):
     a watermark the outcome does not depend on how the stream is cut into batches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, late_after: timedelta = LATE_AFTER):
-        super().__init__(spark, folder)
-        self.late = AppendTable(spark, f"{folder}/late", schemas.CONTRACT_FEED)
+    def __init__(
+        self, spark: SparkSession, data_dir: str, job_dir: str, late_after: timedelta = LATE_AFTER
+    ):
+        super().__init__(spark, data_dir, job_dir)
+        self.late = AppendTable(spark, f"{job_dir}/late", schemas.CONTRACT_FEED)
         self._is_late = F.col("received_at") - F.col("changed_at") > F.lit(late_after)
-        self._notices = AppendTable(spark, f"{folder}/notices", _NOTICE)
-        self._days = UpsertTable(spark, f"{folder}/days", _DAY, _add_days, fold_every=1)
+        self._notices = AppendTable(spark, f"{job_dir}/notices", _NOTICE)
+        self._days = UpsertTable(spark, f"{job_dir}/days", _DAY, _add_days, fold_every=1)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         steps = [
@@ -143,12 +146,9 @@ def _with_mean_tenure(days: DataFrame) -> DataFrame:
 
 def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's figures once the feed, read as a stream, has changed the standing base."""
-    subscribers = read_table(spark, data_dir, "subscribers")
-    job = LiveDashboard(spark, new_folder(spark, "live-dashboard"), subscribers)
-    return job.catch_up(read_table_stream(spark, data_dir, "contract_feed"))
+    return LiveDashboard(spark, data_dir, new_folder(spark, "live-dashboard")).catch_up()
 
 
 def stream_daily_churned_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn notices by day and contract type, without the messages that came over a week late."""
-    job = DailyChurnNotices(spark, new_folder(spark, "daily-churn-notices"))
-    return job.catch_up(read_table_stream(spark, data_dir, "contract_feed"))
+    return DailyChurnNotices(spark, data_dir, new_folder(spark, "daily-churn-notices")).catch_up()

@@ -12,7 +12,7 @@ from ebbwatch.operators import cleaning, feed, placement, segments, skew
 from ebbwatch.operators.risk import RiskScorer
 from ebbwatch.plans.labels import read_labelled_base
 from ebbwatch.sources.storage import checkpoint, new_folder
-from ebbwatch.streaming.job import StreamJob, read_table_stream
+from ebbwatch.streaming.job import StreamJob
 from ebbwatch.streaming.sinks import AppendTable, CurrentTable
 from ebbwatch.vocabulary import NOT_RISK, RISK
 
@@ -36,15 +36,15 @@ _CENTER = """
 class MessageScores(StreamJob):
     """Appends the risk points and tier of each message of an active customer, split by tier.
 
-    The labels are those of `clusters`, which messages never change. If the base has several rows for
-    a customer, the message takes the one that gives the most points.
+    The subscribers label the stored centers, and messages never change that. If a customer has
+    several rows among the subscribers, the message takes the one that gives the most points.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, base: DataFrame, clusters: DataFrame):
-        super().__init__(spark, folder)
-        self._base = base
+    def __init__(self, spark: SparkSession, data_dir: str, job_dir: str):
+        super().__init__(spark, data_dir, job_dir)
+        self._base, clusters = read_labelled_base(spark, data_dir)
         self._scorer = RiskScorer(clusters)
-        self._scores = AppendTable(spark, f"{folder}/scores", _SCORE, ["risk_tier"])
+        self._scores = AppendTable(spark, f"{job_dir}/scores", _SCORE, ["risk_tier"])
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return _observations(messages).where(churn.is_active()).drop("received_at")
@@ -67,25 +67,20 @@ class MessageScores(StreamJob):
 class AdaptiveCenters(StreamJob):
     """Streaming k-means that forgets: centers and labels drift toward the recent messages.
 
-    Each message joins the nearest center of each of its segments, once. A center then moves to the
-    weighted mean of all that it has attracted. Weights halve with every `half_life` between a
+    Each message joins the nearest center of each of its segments, once, and pulls that center toward
+    its tenure by its share of the center's weight. Weights halve with every `half_life` between a
     message's arrival and the newest arrival, `as_of`, so `customers`, `churned` and `active` are
-    faded counts. The job starts from `clusters`, whose customers are as old as the first message.
+    faded counts. At the first message, each stored center weighs as much as its subscribers.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        base: DataFrame,
-        clusters: DataFrame,
-        half_life: timedelta = HALF_LIFE,
+        self, spark: SparkSession, data_dir: str, job_dir: str, half_life: timedelta = HALF_LIFE
     ):
-        super().__init__(spark, folder)
-        self._base = base
+        super().__init__(spark, data_dir, job_dir)
+        self._base, clusters = read_labelled_base(spark, data_dir)
         self._half_life = half_life
-        self._observations = AppendTable(spark, f"{folder}/observations", _OBSERVATION)
-        self._centers = CurrentTable(spark, f"{folder}/centers", _CENTER)
+        self._observations = AppendTable(spark, f"{job_dir}/observations", _OBSERVATION)
+        self._centers = CurrentTable(spark, f"{job_dir}/centers", _CENTER)
         self._start = clusters.to(self._centers.read().schema)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -137,8 +132,8 @@ class AdaptiveCenters(StreamJob):
         return segments.tenure_histogram(completed, counts=weights)
 
     def _weight(self, then: Column, now: Column) -> Column:
-        age = F.zeroifnull(F.timestamp_diff("SECOND", then, now))
-        return F.pow(0.5, age / self._half_life.total_seconds())
+        seconds = F.zeroifnull((now - then).cast("bigint"))
+        return F.pow(0.5, seconds / self._half_life.total_seconds())
 
 
 def _observations(messages: DataFrame) -> DataFrame:
@@ -161,13 +156,9 @@ def _profiles(base: DataFrame, messages: DataFrame) -> DataFrame:
 
 def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk tier of each active customer's message in the feed, read as a stream."""
-    folder = new_folder(spark, "message-scores")
-    job = MessageScores(spark, folder, *read_labelled_base(spark, data_dir))
-    return job.catch_up(read_table_stream(spark, data_dir, "contract_feed"))
+    return MessageScores(spark, data_dir, new_folder(spark, "message-scores")).catch_up()
 
 
 def stream_center_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored centers and their labels after they have followed the feed as a stream."""
-    folder = new_folder(spark, "adaptive-centers")
-    job = AdaptiveCenters(spark, folder, *read_labelled_base(spark, data_dir))
-    return job.catch_up(read_table_stream(spark, data_dir, "contract_feed"))
+    return AdaptiveCenters(spark, data_dir, new_folder(spark, "adaptive-centers")).catch_up()

@@ -1,0 +1,56 @@
+from itertools import combinations, pairwise
+
+import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from ebbwatch.functions import kmeans_1d
+from tests import brute_force
+
+tenures = st.one_of(st.integers(-5, 80), st.integers(-(2**31), 2**31 - 1))
+
+
+def histogram(values):
+    return np.unique(values, return_counts=True)
+
+
+def error_of_cuts(values, starts):
+    months = sorted(set(values))
+    ranges = (months[start:end] for start, end in pairwise([*starts, len(months)]))
+    return sum(brute_force.squared_error([v for v in values if v in part]) for part in ranges)
+
+
+@settings(deadline=None)
+@given(st.lists(tenures, min_size=1, max_size=10), st.integers(1, 5))
+def test_no_way_of_cutting_the_values_has_less_error(values, k):
+    months, weights = histogram(values)
+    starts, errors = kmeans_1d.optimal_clusters(months, weights, k)
+
+    cuts = combinations(range(1, len(months)), min(k, len(months)) - 1)
+    least = float(min(error_of_cuts(values, (0, *cut)) for cut in cuts))
+    assert len(starts) == min(k, len(months))
+    assert float(error_of_cuts(values, starts)) == pytest.approx(least, rel=1e-12)
+    assert errors[-1] == pytest.approx(least, rel=1e-12)
+
+
+@settings(deadline=None)
+@given(st.lists(tenures, min_size=30, max_size=150))
+def test_errors_equal_those_of_the_quadratic_method(values):
+    _, errors = kmeans_1d.optimal_clusters(*histogram(values), 30)
+    assert list(errors) == pytest.approx(brute_force.least_errors(values, 30), rel=1e-12, abs=0)
+
+
+def test_trillions_of_customers_do_not_overflow():
+    months = np.array([1, 2, 10, 2**31 - 1])
+    starts, errors = kmeans_1d.optimal_clusters(months, np.full(4, 10**12), 3)
+    assert list(starts) == [0, 2, 3]
+    assert errors[-1] == 10**12 / 2
+
+
+def test_random_start_draws_different_values_and_depends_on_the_seed():
+    months, weights = np.arange(50.0), np.arange(50) + 1
+    first, again, other = (kmeans_1d.random_start(months, weights, 10, seed) for seed in (1, 1, 2))
+    assert len(set(first)) == 10
+    assert list(first) == list(again) != list(other)
+    assert list(kmeans_1d.random_start(months[:3], weights[:3], 10, 1)) == [0, 1, 2]
