@@ -3,14 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.columns import first_true
 from ebbwatch.vocabulary import ACTIVE, CHURNED, NOT_RISK, RISK, UNKNOWN
 
 # A cluster is a risk if at least this share of its customers with a known status has left.
 RISK_THRESHOLD_PERCENT = 50
 
-# The fewest and the most risk points of each tier.
-TIERS = {"No risk": (0, 0), "Low risk": (1, 2), "Medium risk": (3, 3), "High risk": (4, 5)}
+# The tier of a customer with 0, 1, ... 5 risk points.
+TIER_BY_POINTS = ("No risk", "Low risk", "Low risk", "Medium risk", "High risk", "High risk")
+TIERS = tuple(dict.fromkeys(TIER_BY_POINTS))
 
 COUNT_COLUMNS = ("customers", "churned", "active")
 
@@ -62,4 +62,4 @@ def rate_and_label() -> dict[str, Column]:
 
 
 def risk_tier(points: Column) -> Column:
-    return first_true([(points.between(*span), tier) for tier, span in TIERS.items()], UNKNOWN)
+    return F.coalesce(F.get(F.lit(list(TIER_BY_POINTS)), points), F.lit(UNKNOWN))

@@ -82,7 +82,7 @@ def plain_decimal(number: Column) -> Column:
     text = number.cast("string")
     sign = _only_if(number < 0, "-")
     digits = F.regexp_replace(text, r"^-|\.|0*E.*", "")
-    whole_digits = F.substring_index(text, "E", -1).try_cast("int") + 1
+    whole_digits = F.get(F.split(text, "E"), 1).cast("int") + 1
     small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -whole_digits), digits)
     padded = F.rpad(digits, F.greatest(F.length(digits), whole_digits + 1), "0")
     large = F.concat(sign, F.overlay(padded, F.lit("."), whole_digits + 1, 0))

@@ -14,8 +14,8 @@ PHONE_PHRASES = {"multiple lines": 2, "phone service": 1}
 NO_SERVICE = "none"
 
 # Tenure and cost in a subscription description, and an amount that fills a whole field. The
-# lookbehind keeps the search linear in a long run of digits.
-MONTHS_PATTERN = r"(?<!\d)(\d+)\s+months"
+# lookbehind tries a run of digits only from its start, which keeps the search linear.
+MONTHS_PATTERN = r"(\d(?<!\d\d)\d*)\s+months"
 COST_PATTERN = r"monthly cost of\s+(\d+\.\d+)"
 AMOUNT_PATTERN = r"\A *(-?\d+(?:\.\d+)?) *\z"
 
@@ -52,7 +52,8 @@ def churn(subscription_description: Column) -> Column:
 
 
 def months_subscribed(subscription_description: Column) -> Column:
-    return F.regexp_extract(subscription_description, MONTHS_PATTERN, 1).try_cast("int")
+    digits = F.regexp_extract(subscription_description, MONTHS_PATTERN, 1)
+    return F.nullif(digits, F.lit("")).try_cast("int")
 
 
 def monthly_cost(subscription_description: Column) -> Column:

@@ -83,15 +83,19 @@ def clean_delivery(delivery: Delivery) -> DataFrame:
     are parsed before the join, so long notes are never shuffled.
     """
     parts = parse_delivery(delivery)
-    counts = skew.row_counts(parts)
-    # The truncated mean of zeros and ones is their minimum. So one count of the ids finds both the
-    # hot ids and the fill value, and the join runs only once.
-    ids = skew.count_keys(parts, "customer_id", F.min("dependents").alias("dependents"))
-    joined_dependents = F.min(F.when(F.least(*counts) > 0, F.col("dependents"))).alias("fill")
-    census = checkpoint(ids.groupBy(skew.hot_key("customer_id", *counts)).agg(joined_dependents))
-    filled = F.coalesce("dependents", census.agg(F.min("fill")).scalar())
-    customers = skew.join_all(parts, "customer_id", hot_keys=census)
-    return customers.withColumn("dependents", filled).select(schemas.SUBSCRIBERS.names)
+    # The truncated mean of zeros and ones is their minimum. So a single 0 among the rows that are
+    # probed for hot ids settles it, and only without one must all rows be looked at.
+    least_flag = F.min("dependents").alias("dependents")
+    least_joined = F.min(F.when(F.least(*skew.row_counts(parts)) > 0, F.col("dependents")))
+    probed = skew.probe_keys(parts, "customer_id", least_flag)
+    findings = probed.groupBy(skew.hot_key(parts, "customer_id")).agg(least_joined.alias("least"))
+    findings = checkpoint(findings)
+    mean = findings.agg(F.min("least")).first()[0]
+    if mean != 0:
+        mean = skew.count_keys(parts, "customer_id", least_flag).agg(least_joined).first()[0]
+    customers = skew.join_all(parts, "customer_id", hot_keys=findings)
+    filled = customers.withColumn("dependents", F.coalesce("dependents", F.lit(mean)))
+    return filled.select(schemas.SUBSCRIBERS.names)
 
 
 def fill_with_means(rows: DataFrame, columns: Sequence[str], keep_types: bool = True) -> DataFrame:

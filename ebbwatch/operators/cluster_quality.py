@@ -11,7 +11,7 @@ from ebbwatch.functions import churn, kmeans_1d
 from ebbwatch.functions.columns import flag, named, total
 from ebbwatch.functions.segments import FAMILIES, SEGMENT_KEY
 from ebbwatch.operators import placement, segments, skew, tenure_clusters
-from ebbwatch.operators.placement import ClusterIndex
+from ebbwatch.operators.placement import FAR, ClusterIndex
 from ebbwatch.operators.tenure_clusters import CLUSTERS_PER_SEGMENT, MAX_STEPS, TOLERANCE
 from ebbwatch.sources.storage import checkpoint
 
@@ -188,9 +188,10 @@ def _cluster_counts_by_seed(ranges: DataFrame, seeds: Sequence[int], k: int) ->
             sums = [np.bincount(owner, counts)[owner] for owner in owners]
             return list(np.column_stack(sums).astype(np.int64))
 
+        borders = ranges["cluster_to"].to_numpy(np.int64)[:-1]
         return ranges[SEGMENT_KEY].assign(
-            reach_from=ranges["cluster_from"],
-            reach_to=ranges["cluster_to"],
+            reach_from=np.append(-FAR, borders + 1),
+            reach_to=np.append(borders, FAR),
             churned=by_seed(ranges["churned"]),
             active=by_seed(ranges["active"]),
         )

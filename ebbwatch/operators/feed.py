@@ -71,22 +71,18 @@ def distinct_customers(messages: DataFrame) -> DataFrame:
     # Sketches pass over empty text, so they are given the id's hash.
     customer = F.when(F.isnotnull("customer_id"), F.xxhash64("customer_id"))
     counted = {"customers": customer, "churned_customers": F.when(churn.is_churned(), customer)}
-    months = (
+    sketches = [F.theta_sketch_agg(ids, _SKETCH_LOG_SIZE).alias(name) for name, ids in counted.items()]
+    parts = checkpoint(
         cleaning.parse_contracts(messages)
-        .groupBy(_month_of_change().alias("month"))
-        .agg(
-            F.count("*").alias("feed_rows"),
-            *(F.theta_sketch_agg(ids, _SKETCH_LOG_SIZE).alias(name) for name, ids in counted.items()),
-        )
-    )
-    months = checkpoint(months.select(_month_name("month").alias("report_month"), "*"))
-    overall = months.agg(
-        F.lit(ALL).alias("report_month"),
-        F.zeroifnull(F.sum("feed_rows")).alias("feed_rows"),
-        *(F.theta_union_agg(name, _SKETCH_LOG_SIZE).alias(name) for name in counted),
+        .groupBy(_month_of_change().alias("month"), skew.task_group())
+        .agg(F.count("*").alias("feed_rows"), *sketches)
     )
-    estimates = [F.theta_sketch_estimate(name).alias(name) for name in counted]
-    return skew.stack([months, overall]).select("report_month", "feed_rows", *estimates)
+    figures = [F.zeroifnull(F.sum("feed_rows")).alias("feed_rows")] + [
+        F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_LOG_SIZE)).alias(name)
+        for name in counted
+    ]
+    months = parts.groupBy(_month_name("month").alias("report_month")).agg(*figures)
+    return months.union(parts.agg(F.lit(ALL), *figures))
 
 
 def frequent_customers(messages: DataFrame, min_percent: float = 1) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import churn, exact
-from ebbwatch.functions.segments import FAMILIES, FAMILY_COLUMNS, SEGMENT_KEY
+from ebbwatch.functions.segments import FAMILIES, FAMILY_COLUMNS
 from ebbwatch.operators import placement, segments, skew
 from ebbwatch.operators.placement import ClusterIndex
 from ebbwatch.sources import schemas
@@ -37,21 +37,22 @@ def family_labels(customers: DataFrame, clusters: DataFrame, family: str) -> Dat
     """Each active customer who has a cluster in the family, with its range, rate and label."""
     details = F.struct("cluster_from", "cluster_to", "churn_rate", "risk_label")
     index = ClusterIndex(clusters, "cluster", details)
-    placed = index.place(customers.where(churn.is_active()), [family])
+    placed = index.place(customers.where(churn.is_active()))
     return placed.where(index.column(family).isNotNull()).select(
         "customer_id", *FAMILY_COLUMNS[family], "months_subscribed", f"{family}_cluster.*"
     )
 
 
-def customer_labels(customers: DataFrame, clusters: DataFrame) -> DataFrame:
-    """One row for each active customer and each cluster they belong to, in all families."""
-    index = ClusterIndex(clusters, "cluster", F.struct(*SEGMENT_KEY, "center_id", "risk_label"))
+def labels_by_family(customers: DataFrame, clusters: DataFrame) -> dict[str, DataFrame]:
+    """For each family, the active customers who have a cluster there, with its center and label."""
+    index = ClusterIndex(clusters, "cluster", F.struct("segment", "center_id", "risk_label"))
     placed = index.place(customers.where(churn.is_active()))
-    each_family = F.inline(F.array([index.column(family) for family in FAMILIES]))
-    labels = placed.select("customer_id", "months_subscribed", each_family)
-    return labels.where(F.isnotnull("center_id")).select(
-        "customer_id", *SEGMENT_KEY, "months_subscribed", "center_id", "risk_label"
-    )
+    return {
+        family: placed.select("customer_id", "months_subscribed", f"{family}_cluster.*")
+        .where(F.isnotnull("center_id"))
+        .select("customer_id", "segment", "months_subscribed", "center_id", "risk_label")
+        for family in FAMILIES
+    }
 
 
 def label_shares(clusters: DataFrame) -> DataFrame:

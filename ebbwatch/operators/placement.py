@@ -9,14 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.segments import FAMILIES, SEGMENT_KEY, named_segment_no, segment_no
+from ebbwatch.functions.segments import (
+    FAMILIES,
+    SEGMENT_KEY,
+    SEGMENTS,
+    named_segment_no,
+    segment_no,
+)
 from ebbwatch.operators.skew import broadcast_if_small
 
 # Beyond every tenure that an int can hold.
 FAR = 2**32
 
-# Up to this tenure each month has its own entry in a `ClusterIndex`. Longer tenures share one entry,
-# as do negative ones, and are told apart there by the reach.
+# Up to this tenure each month has its own key in a `ClusterIndex`. Longer tenures share one key, as
+# do negative ones, and are told apart by a range.
 _INDEXED_MONTHS = 240
 
 
@@ -54,48 +60,65 @@ def assign(histogram: DataFrame, centers: DataFrame) -> DataFrame:
 class ClusterIndex:
     """Gives customers one value, such as the label, of their cluster in each family.
 
-    The index has about one entry for each segment and month, whatever the number of customers.
-    Placing a customer costs one hash lookup per family, and no shuffle.
+    The index has about one entry per month of tenure, which holds the values of all segments. So a
+    customer is placed in all families by a single hash lookup, and without a shuffle.
     """
 
     def __init__(self, clusters: DataFrame, name: str, value: Column):
         """`value` is computed from a row of `clusters`, and appears as `<family>_<name>`."""
-        first, last = F.col("reach_from"), F.col("reach_to")
-        entries = clusters.where(first <= last).select(
-            named_segment_no().alias("entry_segment"),
-            F.explode(F.sequence(_entry_month(first), _entry_month(last))).alias("entry_month"),
-            first,
-            last,
-            value.alias("entry_value"),
-        )
-        self._entries = broadcast_if_small(entries)
+        self._entries = broadcast_if_small(_entries(clusters, value))
         self._name = name
 
     def column(self, family: str) -> Column:
         """The column that `place` adds for a family."""
         return F.col(f"{family}_{self._name}")
 
-    def place(self, customers: DataFrame, families: Sequence[str] = FAMILIES) -> DataFrame:
+    def place(self, customers: DataFrame) -> DataFrame:
         """Add a column for each family. It is null for a customer who has no cluster there."""
-        month = _entry_month(F.col("months_subscribed"))
-        holds_tenure = (F.col("entry_month") == month) & _in_reach()
-        for family in families:
-            in_segment = F.col("entry_segment") == segment_no(family)
-            customers = (
-                customers.join(self._entries, in_segment & holds_tenure, "left")
-                .withColumnRenamed("entry_value", f"{family}_{self._name}")
-                .drop(*self._entries.columns)
-            )
-        return customers
+        holds_tenure = (F.col("entry_month") == _entry_month("months_subscribed")) & _in_reach()
+        values = [
+            F.get("by_segment", segment_no(family)).alias(f"{family}_{self._name}")
+            for family in FAMILIES
+        ]
+        return customers.join(self._entries, holds_tenure, "left").select(*customers.columns, *values)
+
+
+def _entries(clusters: DataFrame, value: Column) -> DataFrame:
+    """Under each key, the ranges of tenure in which no segment changes its cluster."""
+    month = F.col("entry_month")
+    piece = F.struct(
+        named_segment_no().alias("segment_no"),
+        F.greatest("reach_from", F.when(month >= 0, month)).alias("first"),
+        F.col("reach_to").alias("last"),
+        value.alias("value"),
+    )
+    months = F.sequence(_entry_month("reach_from"), _entry_month("reach_to"))
+    by_segment = f"""
+        transform(sequence(0, {len(SEGMENTS) - 1}),
+            number -> get(filter(pieces, piece -> piece.segment_no = number), 0).value)"""
+    return (
+        clusters.where("reach_from <= reach_to")
+        .withColumn("entry_month", F.explode(months))
+        .groupBy(month)
+        .agg(F.collect_list(piece).alias("pieces"))
+        .withColumn("reach_from", F.explode(F.array_distinct("pieces.first")))
+        .withColumn("pieces", F.expr("filter(pieces, p -> reach_from BETWEEN p.first AND p.last)"))
+        .selectExpr(
+            "entry_month",
+            "reach_from",
+            "array_min(pieces.last) AS reach_to",
+            f"{by_segment} AS by_segment",
+        )
+    )
 
 
 def _in_reach() -> Column:
     return F.col("months_subscribed").between(F.col("reach_from"), F.col("reach_to"))
 
 
-def _entry_month(months: Column) -> Column:
+def _entry_month(months: str) -> Column:
     return _clamp(months, -1, _INDEXED_MONTHS + 1).cast("int")
 
 
-def _clamp(value: Column, low: int, high: int) -> Column:
+def _clamp(value: Column | str, low: int, high: int) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

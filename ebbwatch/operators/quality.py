@@ -40,15 +40,19 @@ _RECOGNIZED = {
 def id_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's missing ids, and its repeated ids as exact copies or conflicts.
 
-    Rows are first counted by their whole content. That spreads a hot id over all tasks and leaves
-    only counts to be added per id.
+    Only the ids are shuffled to find the few that are suspect. Their rows are then counted by whole
+    content, which spreads a hot id over all tasks and leaves only counts to be added per id.
     """
+    frames = [_with_empty_for_null_id(table) for table in tables.values()]
+    is_suspect = ~has_id() | (F.greatest(F.lit(0), *skew.row_counts(frames)) > 1)
+    counted = skew.count_keys([frame.select("customer_id") for frame in frames], "customer_id")
+    suspects = checkpoint(counted.where(is_suspect).select("customer_id"))
     variants = skew.stack(
-        _with_empty_for_null_id(table)
-        .groupBy(table.columns)
+        skew.narrow(frame, suspects, "customer_id")
+        .groupBy(frame.columns)
         .count()
         .select(F.lit(name).alias("table_name"), "customer_id", "count")
-        for name, table in tables.items()
+        for name, frame in zip(tables, frames)
     )
     ids = variants.groupBy("table_name", "customer_id").agg(
         F.sum("count").alias("row_count"), F.count("*").alias("variants")

@@ -15,6 +15,7 @@ from ebbwatch.functions import churn, exact
 from ebbwatch.functions.churn import TIERS
 from ebbwatch.functions.columns import as_rows, first_true, flag, named, total
 from ebbwatch.functions.segments import FAMILIES, segment_name, segment_no
+from ebbwatch.operators import skew
 from ebbwatch.operators.placement import ClusterIndex
 from ebbwatch.sources.storage import checkpoint
 from ebbwatch.vocabulary import RISK, UNKNOWN
@@ -114,24 +115,21 @@ def threshold_sweep(
     customers: DataFrame, clusters: DataFrame, percents: Sequence[int] = THRESHOLD_PERCENTS
 ) -> DataFrame:
     """The size of each tier if a cluster were a risk from each of these churn percentages on."""
+    percents = sorted(percents)
     rate = churn.whole_percent(F.col("churned"), F.col("active"))
-    index = ClusterIndex(clusters, "percent", rate)
-    points = {
-        f"points_at_{percent}": total(flag(index.column(family) >= percent) for family in FAMILIES)
-        for percent in percents
-    }
-    patterns = index.place(customers.where(churn.is_active())).groupBy(named(points)).count()
-    return patterns.agg(
-        as_rows(
-            {
-                "threshold_percent": percent,
-                "risk_tier": tier,
-                "customer_count": _sum_if(F.col(name).between(*span), "count"),
-            }
-            for percent, name in zip(percents, points)
-            for tier, span in TIERS.items()
-        )
+    reached = F.size(F.filter(F.lit(percents), lambda percent: rate >= percent))
+    index = ClusterIndex(clusters, "thresholds", reached)
+    levels = [index.column(family) for family in FAMILIES]
+    patterns = index.place(customers.where(churn.is_active())).groupBy(levels).count()
+
+    thresholds = F.posexplode(F.lit(percents)).alias("position", "threshold_percent")
+    tier = churn.risk_tier(total(flag(level > F.col("position")) for level in levels))
+    sizes = patterns.select("*", thresholds).withColumn("risk_tier", tier)
+    every_tier = customers.sparkSession.range(0, 1, numPartitions=1).select(
+        F.explode(F.lit(list(TIERS))).alias("risk_tier"), thresholds, F.lit(0).alias("count")
     )
+    tiers = skew.stack([sizes, every_tier]).groupBy("threshold_percent", "risk_tier")
+    return tiers.agg(F.sum("count").alias("customer_count"))
 
 
 def backtest(customers: DataFrame, clusters: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import churn, exact
-from ebbwatch.functions.columns import as_rows
 from ebbwatch.functions.segments import FAMILIES, SEGMENTS, family_name, segment_name, segment_no
+from ebbwatch.operators import skew
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
-# An estimated percentile is off by at most one in this many of its group's values.
-_QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size is exact up to as many values, and beyond off by about 0.1% in rank.
+_SKETCH_SIZE = 2000
 
 
 def memberships(customers: DataFrame) -> DataFrame:
@@ -64,21 +64,21 @@ def quantiles(
     customers: DataFrame, measures: Sequence[str], percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
     """Estimated percentiles of each measure among each segment's active and churned customers."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    summaries = as_rows(
-        {
-            "measure": measure,
-            "value_count": F.count(measure),
-            "estimates": F.percentile_approx(measure, fractions, _QUANTILE_ACCURACY),
-        }
-        for measure in measures
+    sketches = (
+        _stacked(customers.where(F.isnotnull("churn")), FAMILIES)
+        .groupBy("segment_no", "churn", skew.task_group())
+        .agg(*(F.kll_sketch_agg_double(name, _SKETCH_SIZE).alias(name) for name in measures))
+        .unpivot(["segment_no", "churn"], list(measures), "measure", "sketch")
+        .groupBy("segment_no", "churn", "measure")
+        .agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
     )
-    members = _stacked(customers.where(F.isnotnull("churn")), FAMILIES)
-    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
+    ranks = F.lit([percentile / 100 for percentile in percentiles])
+    values = F.kll_sketch_get_quantile_double("sketch", ranks)
+    by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), values))
     estimates = (
-        members.groupBy("segment_no", "churn")
-        .agg(summaries)
-        .select("*", F.explode(by_percentile).alias("percentile", "estimate"))
+        sketches.where(F.col("value_count") > 0)
+        .select("*", by_percentile.alias("percentile", "estimate"))
         .select("segment_no", "churn", "measure", "percentile", "value_count", "estimate")
     )
     return _with_names(estimates)

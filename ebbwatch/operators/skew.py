@@ -10,6 +10,7 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from ebbwatch.functions.columns import total
 from ebbwatch.sources.storage import checkpoint
@@ -18,8 +19,12 @@ BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SLICE = 50_000
 MAX_SLICES = 65_536
 
-# To spot hot keys it is enough to see this many of the rows that fill one slice.
-_SIGHTINGS_PER_SLICE = 50
+# Hot keys are sought in this share of the rows. That decides how work is spread, never its result.
+PROBED_SHARE = 1 / 16
+
+_HOT_KEY = "struct<key_hash: bigint, slices: array<int>>"
+_HASH_ENTRY_BYTES = 64
+_TASKS_PER_GROUP = 1024
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,73 +32,103 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
-def size_in_bytes(frame: DataFrame) -> int:
-    """Measure a frame, erring on the high side: each row as text, and a word for each column."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(frame.columns)
-    return frame.agg(F.sum(row_bytes)).first()[0] or 0
+def task_group() -> Column:
+    """Group by this as well, and then again without it, so that no task merges all tasks' sketches."""
+    return F.floor(F.spark_partition_id() / _TASKS_PER_GROUP)
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether a stored frame, measured row by row, fits in `BROADCAST_BYTES` as a hash table."""
+    row_bytes = _HASH_ENTRY_BYTES + _bytes_of(F.struct("*"), frame.schema)
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        return 8 + total(_bytes_of(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, StringType):
+        return 16 + F.zeroifnull(F.octet_length(value))
+    if isinstance(data_type, ArrayType | MapType):
+        return 16 + 8 * F.zeroifnull(F.octet_length(value.cast("string")))
+    return F.lit(8)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Compute a frame once, and mark it for broadcast only if its measured size allows that."""
     frame = checkpoint(frame)
-    return F.broadcast(frame) if size_in_bytes(frame) <= BROADCAST_BYTES else frame
+    return F.broadcast(frame) if is_small(frame) else frame
+
+
+def narrow(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """At least the rows of `table` whose key is among the stored `rows`, without any shuffle.
+
+    If the keys are too many to broadcast, that is the whole table.
+    """
+    keys = rows.select(key)
+    return table.join(F.broadcast(keys), key, "semi") if is_small(keys) else table
 
 
 class Lookup:
     """A table with few rows per key, to be joined to rows among which some keys may be hot."""
 
     def __init__(self, table: DataFrame, key: str):
-        self._table = checkpoint(table)
+        self.table = checkpoint(table)
         self._key = key
-        self._is_small = size_in_bytes(self._table) <= BROADCAST_BYTES
+        self._is_small = is_small(self.table)
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """An inner, left, semi or anti join: by broadcast if the table is small, else in slices."""
         if self._is_small:
-            return rows.join(F.broadcast(self._table), self._key, how)
-        sightings = rows.select(self._key).sample(min(1.0, _SIGHTINGS_PER_SLICE / ROWS_PER_SLICE), 1)
-        estimate = F.col("count") * max(1.0, ROWS_PER_SLICE / _SIGHTINGS_PER_SLICE)
-        hot_keys = sightings.groupBy(self._key).count().select(hot_key(self._key, estimate, F.lit(1)))
-        return _join_in_slices([rows, self._table], self._key, checkpoint(hot_keys), how)
+            return rows.join(F.broadcast(self.table), self._key, how)
+        hot_keys = _find_hot_keys([rows], self._key)
+        return _join_in_slices([rows, self.table], self._key, hot_keys, how)
 
 
 def count_keys(frames: Sequence[DataFrame], key: str, *measures: Column) -> DataFrame:
     """Each key with its number of rows in each frame (`rows_0`, `rows_1`, ...) and the measures."""
     stacked = stack(frame.withColumn("frame_no", F.lit(no)) for no, frame in enumerate(frames))
-    counts = [F.count_if(F.col("frame_no") == no).alias(f"rows_{no}") for no in range(len(frames))]
+    counts = [F.expr(f"count_if(frame_no = {no}) AS rows_{no}") for no in range(len(frames))]
     return stacked.groupBy(key).agg(*counts, *measures)
 
 
+def probe_keys(frames: Sequence[DataFrame], key: str, *measures: Column) -> DataFrame:
+    """As `count_keys`, but on `PROBED_SHARE` of each frame's rows."""
+    return count_keys([frame.sample(PROBED_SHARE, seed=1) for frame in frames], key, *measures)
+
+
 def row_counts(frames: Sequence[DataFrame]) -> list[Column]:
-    """The count columns of `count_keys`."""
+    """The count columns of `count_keys` and `probe_keys`."""
     return [F.col(f"rows_{no}") for no in range(len(frames))]
 
 
-def hot_key(key: str, *counts: Column) -> Column:
-    """Into how many slices to cut a key's rows in each frame. Null for a key that is not hot.
+def hot_key(frames: Sequence[DataFrame], key: str) -> Column:
+    """For a row of `probe_keys`: into how many slices to cut the key's rows in each frame, or null.
 
     A task joins one slice of each frame, so the numbers multiply to the tasks that the key's joined
     rows need. They are shared out so that the frames with the most rows are cut the most.
     """
-    log_counts = [F.log(F.greatest(count, F.lit(1))) for count in counts]
-    log_load = total(log_counts)
-    tasks = F.least(F.exp(log_load) / ROWS_PER_SLICE, F.lit(MAX_SLICES))
-    slices = [F.rint(F.pow(tasks, log_count / log_load)).cast("int") for log_count in log_counts]
-    plan = F.struct(F.xxhash64(key).alias("key_hash"), F.array(slices).alias("slices"))
-    return F.when(tasks >= 2, plan).alias("hot_key")
+    log_rows = [F.log1p(F.greatest(seen - 1, F.lit(0)) / PROBED_SHARE) for seen in row_counts(frames)]
+    log_joined_rows = total(log_rows)
+    tasks = F.least(F.exp(log_joined_rows) / ROWS_PER_SLICE, F.lit(MAX_SLICES))
+    slices = [F.rint(F.pow(tasks, F.try_divide(own, log_joined_rows))) for own in log_rows]
+    plan = F.struct(F.xxhash64(key), F.array(slices))
+    return F.when(tasks >= 2, plan).cast(_HOT_KEY).alias("hot_key")
 
 
 def join_all(frames: Sequence[DataFrame], key: str, hot_keys: DataFrame | None = None) -> DataFrame:
     """The inner join of the frames on `key`.
 
-    A caller that counts the keys anyway can save a pass by giving a stored `hot_key` column.
+    A caller that probes the keys anyway can save a pass by giving a stored `hot_key` column.
     """
     if hot_keys is None:
-        plans = count_keys(frames, key).select(hot_key(key, *row_counts(frames)))
-        hot_keys = checkpoint(plans.dropna())
+        hot_keys = _find_hot_keys(frames, key)
     return _join_in_slices(frames, key, hot_keys, "inner")
 
 
+def _find_hot_keys(frames: Sequence[DataFrame], key: str) -> DataFrame:
+    return checkpoint(probe_keys(frames, key).select(hot_key(frames, key)).dropna())
+
+
 def _join_in_slices(
     frames: Sequence[DataFrame], key: str, hot_keys: DataFrame, how: str
 ) -> DataFrame:
@@ -116,7 +151,7 @@ def _in_slices(
     sliced = frame.withColumns({"salt": salt, "key_hash": F.xxhash64(key)})
     sliced = sliced.join(plans, "key_hash", "left")
     for no, axis in enumerate(axes):
-        slices = F.coalesce(F.col("slices")[no], F.lit(1))
+        slices = F.coalesce(F.get("slices", no), F.lit(1))
         every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
         sliced = sliced.withColumn(axis, F.pmod("salt", slices) if axis == own_axis else every_slice)
     return sliced.select(*frame.columns, *axes)

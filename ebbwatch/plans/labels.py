@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.operators import labels
 from ebbwatch.sources.storage import new_folder
-from ebbwatch.sources.tables import read_parquet, read_table, run_together, save_mode, write_table
+from ebbwatch.sources.tables import read_parquet, read_table, save_mode, write_table, write_tables
 
 
 class LabelledBase(NamedTuple):
@@ -32,15 +32,13 @@ def write_labels(
     spark = customers.sparkSession
     save_mode(spark, folder, overwrite=overwrite)
     clusters = write_cluster_labels(clusters, folder, overwrite=overwrite)
-
-    def write_customers() -> DataFrame:
-        rows = labels.customer_labels(customers, clusters)
-        return write_table(rows, f"{folder}/customers", overwrite=overwrite, partition_by=["family"])
-
-    def write_shares() -> DataFrame:
-        return write_table(labels.label_shares(clusters), f"{folder}/shares", overwrite=overwrite)
-
-    return run_together(spark, [write_customers, write_shares])[0]
+    outputs = {
+        f"customers/family={family}": rows
+        for family, rows in labels.labels_by_family(customers, clusters).items()
+    }
+    write_tables({**outputs, "shares": labels.label_shares(clusters)}, folder, overwrite=overwrite)
+    stored = read_parquet(spark, f"{folder}/customers")
+    return stored.select("customer_id", "family", *stored.drop("customer_id", "family").columns)
 
 
 def write_cluster_labels(clusters: DataFrame, folder: str, *, overwrite: bool = False) -> DataFrame:

@@ -145,13 +145,13 @@ def _profiles(base: DataFrame, messages: DataFrame) -> DataFrame:
 
     Values that name no segment become null, which leaves an id 50 different rows at most.
     """
-    senders = skew.Lookup(messages.select("customer_id").distinct(), "customer_id")
     deciding = {
         column: F.when(segment_no(family).isNotNull(), F.col(column))
         for family in _BASE_FAMILIES
         for column in FAMILY_COLUMNS[family]
     }
-    return senders.join(base.select("customer_id", *named(deciding)), "semi").distinct()
+    senders = skew.narrow(base, messages, "customer_id")
+    return senders.select("customer_id", *named(deciding)).distinct()
 
 
 def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
