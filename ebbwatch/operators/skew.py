@@ -19,8 +19,9 @@ BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SLICE = 50_000
 MAX_SLICES = 65_536
 
-# Hot keys are sought in this share of the rows. That decides how work is spread, never its result.
-PROBED_SHARE = 1 / 16
+# Hot keys are sought in so many of the rows that the least hot is still seen this often. That
+# decides how work is spread, never its result.
+_SIGHTINGS = 4
 
 _HOT_KEY = "struct<key_hash: bigint, slices: array<int>>"
 _HASH_ENTRY_BYTES = 64
@@ -92,8 +93,14 @@ def count_keys(frames: Sequence[DataFrame], key: str, *measures: Column) -> Data
 
 
 def probe_keys(frames: Sequence[DataFrame], key: str, *measures: Column) -> DataFrame:
-    """As `count_keys`, but on `PROBED_SHARE` of each frame's rows."""
-    return count_keys([frame.sample(PROBED_SHARE, seed=1) for frame in frames], key, *measures)
+    """As `count_keys`, but on just enough of each frame's rows to notice the hot keys."""
+    share = _probed_share(frames)
+    return count_keys([frame.sample(share, seed=1) for frame in frames], key, *measures)
+
+
+def _probed_share(frames: Sequence[DataFrame]) -> float:
+    """A key fills a slice with the fewest rows if they are spread evenly over the frames."""
+    return min(1.0, _SIGHTINGS / ROWS_PER_SLICE ** (1 / len(frames)))
 
 
 def row_counts(frames: Sequence[DataFrame]) -> list[Column]:
@@ -107,7 +114,8 @@ def hot_key(frames: Sequence[DataFrame], key: str) -> Column:
     A task joins one slice of each frame, so the numbers multiply to the tasks that the key's joined
     rows need. They are shared out so that the frames with the most rows are cut the most.
     """
-    log_rows = [F.log1p(F.greatest(seen - 1, F.lit(0)) / PROBED_SHARE) for seen in row_counts(frames)]
+    share = _probed_share(frames)
+    log_rows = [F.log1p(F.greatest(seen - 1, F.lit(0)) / share) for seen in row_counts(frames)]
     log_joined_rows = total(log_rows)
     tasks = F.least(F.exp(log_joined_rows) / ROWS_PER_SLICE, F.lit(MAX_SLICES))
     slices = [F.rint(F.pow(tasks, F.try_divide(own, log_joined_rows))) for own in log_rows]

@@ -56,4 +56,3 @@ def nothing_fits(monkeypatch):
     """Make a few rows behave as a great many: no table is broadcast, and a few rows make a key hot."""
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 4)
-    monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
