@@ -3,18 +3,27 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch import plans, streaming
+from ebbwatch.operators.cleaning import clean_delivery
+from ebbwatch.plans import updates
 from ebbwatch.plans.end_to_end import STAGES, ChurnRun
 from ebbwatch.plans.export import export_descriptions
+from ebbwatch.plans.labels import read_cluster_labels
+from ebbwatch.plans.landing import load_raw_tables
+from ebbwatch.plans.quality import screen_delivery
 from ebbwatch.plans.resumable import ResumableRun
+from ebbwatch.plans.risk import write_tiers
 from ebbwatch.sources import schemas
-from ebbwatch.sources.delivery import RAW_FORMATS
-from ebbwatch.sources.tables import MissingColumnError, read_parquet, read_table, write_table
+from ebbwatch.sources.csv_files import read_landed_lines
+from ebbwatch.sources.delivery import RAW_FORMATS, read_delivery
+from ebbwatch.sources.tables import MissingColumnError, read_parquet, write_table
+from ebbwatch.sources.versions import SnapshotTable
 from ebbwatch.streaming.cleaning import CustomerAssembly
 from ebbwatch.streaming.contracts import ContractHistory, LatestContracts, StatusChanges
 from ebbwatch.streaming.landing import CsvLanding
@@ -51,24 +60,75 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the billing export as a delivery of descriptions."""
     options = {"multiline": args.multiline, "overwrite": args.overwrite}
     export_descriptions(spark, args.export_csv, args.raw_dir, **options)
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load landed CSV files as a Parquet delivery, setting broken lines aside."""
+    lines = read_landed_lines(spark, args.landing_dir)
+    ledger = load_raw_tables(lines, args.raw_dir, overwrite=args.overwrite)
+    _show_counts(ledger, "file_kind", "status")
+
+
+def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split a delivery into sound customers and a quarantine."""
+    delivery = read_delivery(spark, args.raw_dir, args.raw_format)
+    _show_counts(screen_delivery(delivery, args.output, overwrite=args.overwrite), "status")
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    folders = (args.raw_dir, args.cleaned_dir, args.processed_dir)
-    run = ChurnRun(spark, *folders, raw_format=args.raw_format, overwrite=args.overwrite)
+    """Take a delivery through cleaning, reports and labels to risk tiers."""
+    run = ChurnRun(
+        spark,
+        args.raw_dir,
+        args.cleaned_dir,
+        args.processed_dir,
+        raw_format=args.raw_format,
+        overwrite=args.overwrite,
+        clusters_per_segment=args.clusters,
+        threshold_percent=args.threshold,
+    )
     run.run(args.stages)
     if "summary" in args.stages:
         read_parquet(spark, run.path("summary")).show()
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start or continue a run from a delivery to its summary."""
     centers = read_parquet(spark, args.centers, schemas.TENURE_CENTERS) if args.centers else None
     ResumableRun(spark, args.raw_dir, args.run_dir, centers, args.raw_format).summary().show()
 
 
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a delivery's active customers by tier, under the labels of an earlier run."""
+    clusters = read_cluster_labels(spark, args.labels_dir)
+    customers = clean_delivery(read_delivery(spark, args.raw_dir, args.raw_format))
+    tiers = write_tiers(customers, clusters, args.output, overwrite=args.overwrite)
+    _show_counts(tiers, "risk_tier")
+
+
+def _create_base(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a standing customer table from a clean table."""
+    updates.create_base(read_parquet(spark, args.clean_table, schemas.SUBSCRIBERS), args.base)
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean a delivery and upsert it into a standing customer table."""
+    delivery = read_delivery(spark, args.raw_dir, args.raw_format)
+    _show_counts(updates.merge_delivery(SnapshotTable(spark, args.base), delivery), "change")
+
+
+def _apply_feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Update a standing customer table from each customer's latest contract message."""
+    messages = read_parquet(spark, args.feed, schemas.CONTRACT_FEED)
+    base, unmatched = SnapshotTable(spark, args.base), SnapshotTable(spark, args.unmatched)
+    updates.apply_feed(base, messages, unmatched)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of Parquet tables."""
     result = find_queries()[args.name](spark, args.data_dir)
     if args.output:
         write_table(result, args.output, overwrite=args.overwrite)
@@ -77,50 +137,60 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start or continue a streaming job."""
     job = STREAM_JOBS[args.name](spark, args.data_dir, args.job_dir)
     job.start(args.every).awaitTermination()
 
 
+def _show_counts(rows: DataFrame, *keys: str) -> None:
+    rows.groupBy(*keys).count().orderBy(*keys).show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ebbwatch", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=summary, description=summary)
+    def command(name: str, action: Callable, *paths: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(action=action)
+        for path in paths:
+            subparser.add_argument(path)
         return subparser
 
-    export = command("export", _export, "Write the billing export as a delivery of descriptions.")
-    export.add_argument("export_csv")
-    export.add_argument("raw_dir")
+    export = command("export", _export, "export_csv", "raw_dir")
     export.add_argument("--multiline", action="store_true", help="fields may hold line breaks")
+    load = command("load", _load, "landing_dir", "raw_dir")
+    screen = command("screen", _screen, "raw_dir", "output")
 
-    run = command("run", _run, "Take a delivery through cleaning, reports and labels to tiers.")
-    run.add_argument("raw_dir")
-    run.add_argument("cleaned_dir")
-    run.add_argument("processed_dir")
+    run = command("run", _run, "raw_dir", "cleaned_dir", "processed_dir")
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
+    run.add_argument("--clusters", type=int, help="tenure clusters per segment")
+    run.add_argument("--threshold", type=int, help="churn percentage that makes a cluster a risk")
+    run.set_defaults(clusters=ChurnRun.clusters_per_segment, threshold=ChurnRun.threshold_percent)
 
-    resume = command("resume", _resume, "Start or continue a run from a delivery to its summary.")
-    resume.add_argument("raw_dir")
-    resume.add_argument("run_dir")
+    resume = command("resume", _resume, "raw_dir", "run_dir")
     resume.add_argument("--centers", help="Parquet table of centers to use in place of a fit")
+    score = command("score", _score, "raw_dir", "labels_dir", "output")
+
+    command("create-base", _create_base, "clean_table", "base")
+    merge = command("merge", _merge, "raw_dir", "base")
+    command("apply-feed", _apply_feed, "feed", "base", "unmatched")
 
     names = sorted(find_queries())
-    query = command("query", _query, "Run a ready-made query on a folder of Parquet tables.")
+    query = command("query", _query)
     query.add_argument("name", choices=names, metavar="name", help=", ".join(names))
     query.add_argument("data_dir")
     query.add_argument("--output", help="store the whole result here instead of showing its start")
 
-    stream = command("stream", _stream, "Start or continue a streaming job.")
+    stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAM_JOBS, metavar="name", help=", ".join(STREAM_JOBS))
     stream.add_argument("data_dir")
     stream.add_argument("job_dir")
     stream.add_argument("--every", help='keep running, and look for input e.g. every "5 minutes"')
 
-    for subparser in (run, resume):
+    for subparser in (screen, run, resume, score, merge):
         subparser.add_argument("--raw-format", choices=RAW_FORMATS, default="csv")
-    for subparser in (export, run, query):
+    for subparser in (export, load, screen, run, score, query):
         subparser.add_argument("--overwrite", action="store_true", help="replace existing outputs")
     return parser
 
@@ -128,6 +198,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Use the session that is active, or the one that `spark-submit` configures."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("ebbwatch").setLevel(logging.INFO)
     spark = (
         SparkSession.getActiveSession()
         or SparkSession.builder.appName("ebbwatch")

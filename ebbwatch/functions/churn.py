@@ -48,16 +48,19 @@ def whole_percent(churned: Column, active: Column) -> Column:
     return F.when(known > 0, F.call_function("div", churned * 100, known))
 
 
-def is_risk(churned: Column, active: Column) -> Column:
-    return whole_percent(churned, active) >= RISK_THRESHOLD_PERCENT
+def is_risk(
+    churned: Column, active: Column, threshold_percent: int = RISK_THRESHOLD_PERCENT
+) -> Column:
+    """Whether a cluster's churn rate reaches the threshold. Null if no status in it is known."""
+    return whole_percent(churned, active) >= threshold_percent
 
 
-def rate_and_label() -> dict[str, Column]:
+def rate_and_label(threshold_percent: int = RISK_THRESHOLD_PERCENT) -> dict[str, Column]:
     """`churn_rate` and `risk_label` of a row that holds a cluster's counts."""
     churned, active = F.col("churned"), F.col("active")
     return {
         "churn_rate": rate(churned, active),
-        "risk_label": F.when(is_risk(churned, active), RISK).otherwise(NOT_RISK),
+        "risk_label": F.when(is_risk(churned, active, threshold_percent), RISK).otherwise(NOT_RISK),
     }
 
 

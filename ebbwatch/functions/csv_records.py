@@ -14,23 +14,22 @@ from ebbwatch.functions.columns import first_true
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
+# In a sound record: a field and the comma after it, capturing the field without its outer quotes.
+_FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
+
 # Each type holds all values of the types before it.
 TYPES = ("int", "bigint", "double", "string")
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still quoted. Null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return first_true(
-        [(~line.contains('"'), F.split(line, ",")), (line.rlike(_RECORD), quoted_fields)]
-    )
+    """The line's fields, with inner quotes still doubled. Null if its quoting is broken."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
+    return first_true([(~line.contains('"'), F.split(line, ",")), (line.rlike(_RECORD), fields)])
 
 
 def field_value(field: Column) -> Column:
-    """A field of `split_fields` without its quotes. Null if it is empty."""
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    unquoted = F.replace(inside, F.lit('""'), F.lit('"'))
-    return first_true([(field.isin("", '""'), None), (field.startswith('"'), unquoted)], field)
+    """The text that a field of `split_fields` stands for. Null if it is empty."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def type_rank(value: Column) -> Column:

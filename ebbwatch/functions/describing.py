@@ -11,6 +11,9 @@ from ebbwatch.vocabulary import ADD_ONS
 
 _NO_SERVICE = "None"
 
+# At least one decimal, and room for as many as the smallest double has.
+_PLAIN_DECIMAL = "0.0" + "#" * 324
+
 
 def is_set(column: str) -> Column:
     return F.col(column) == "Yes"
@@ -78,15 +81,8 @@ def contract_description() -> Column:
 
 
 def plain_decimal(number: Column) -> Column:
-    """A double in its few needed digits, with a point and no exponent: 70.0, 0.0002, 12000000.0."""
-    text = number.cast("string")
-    sign = _only_if(number < 0, "-")
-    digits = F.regexp_replace(text, r"^-|\.|0*E.*", "")
-    whole_digits = F.get(F.split(text, "E"), 1).cast("int") + 1
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -whole_digits), digits)
-    padded = F.rpad(digits, F.greatest(F.length(digits), whole_digits + 1), "0")
-    large = F.concat(sign, F.overlay(padded, F.lit("."), whole_digits + 1, 0))
-    return first_true([(~text.contains("E"), text), (whole_digits <= 0, small)], default=large)
+    """A double in just the digits it needs, with a point and no exponent: 70.0, 0.0002."""
+    return F.call_function("format_number", number, F.lit(_PLAIN_DECIMAL))
 
 
 def _only_if(condition: Column, text: str) -> Column:

@@ -52,8 +52,7 @@ def churn(subscription_description: Column) -> Column:
 
 
 def months_subscribed(subscription_description: Column) -> Column:
-    digits = F.regexp_extract(subscription_description, MONTHS_PATTERN, 1)
-    return F.nullif(digits, F.lit("")).try_cast("int")
+    return _digits(subscription_description, MONTHS_PATTERN).try_cast("int")
 
 
 def monthly_cost(subscription_description: Column) -> Column:
@@ -73,8 +72,13 @@ def payment_method(contract_description: Column) -> Column:
     return classify(contract_description, {name: name for name in PAYMENT_METHODS}, UNKNOWN)
 
 
+def _digits(text: Column, pattern: str) -> Column:
+    """No match gives null here, since a failed cast of empty text costs a Java exception."""
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
+
 def _finite_number(text: Column, pattern: str) -> Column:
-    number = F.regexp_extract(text, pattern, 1).try_cast("double")
+    number = _digits(text, pattern).cast("double")
     # A number too large for a double is read as infinity, which times zero is NaN. Unlike a
     # CASE, this form lets Spark run the pattern once.
     return F.nanvl(number + number * 0, F.lit(None))

@@ -1,6 +1,7 @@
 """Phrase search in free text. Phrases match anywhere, and only ASCII case is ignored."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Collection, Mapping
 from functools import reduce
 from operator import or_
 
@@ -9,25 +10,27 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.columns import first_true
 
-# The only letters outside ASCII whose lower case holds an ASCII letter.
-_ASCII_LOOKALIKES = ("\N{KELVIN SIGN}", "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}")
-
-
-def _fold_case(text: Column) -> Column:
-    """Folding once and searching bytes is several times faster than a regex for each phrase."""
-    for letter in _ASCII_LOOKALIKES:
-        text = F.replace(text, F.lit(letter), F.lit("?"))
-    return F.lower(text)
+# The only letters outside ASCII whose lower case holds an ASCII letter, and the part of a phrase
+# that each could pass for. The second keeps its dot as a character of its own.
+_LOOKALIKES = {"\N{KELVIN SIGN}": "k", "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}": "i$"}
 
 
 def mentions(text: Column, *phrases: str) -> Column:
     """Whether the text holds any of the phrases. Null for null text."""
-    folded = _fold_case(text)
+    folded = _fold_case(text, phrases)
     return reduce(or_, (folded.contains(phrase.lower()) for phrase in phrases))
 
 
 def classify(text: Column, values: Mapping[str, object], default: object = None) -> Column:
     """The value of the first listed phrase that the text holds, else the default."""
-    folded = _fold_case(text)
+    folded = _fold_case(text, values)
     cases = [(folded.contains(phrase.lower()), value) for phrase, value in values.items()]
     return first_true(cases, default)
+
+
+def _fold_case(text: Column, phrases: Collection[str]) -> Column:
+    """Folding once and searching bytes is several times faster than a regex for each phrase."""
+    for letter, passes_for in _LOOKALIKES.items():
+        if any(re.search(passes_for, phrase.lower()) for phrase in phrases):
+            text = F.replace(text, F.lit(letter), F.lit("?"))
+    return F.lower(text)

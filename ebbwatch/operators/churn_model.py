@@ -1,7 +1,5 @@
 """A probability of churn, learned by logistic regression, as a graded alternative to risk points."""
 
-import math
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array

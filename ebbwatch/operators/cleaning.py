@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ebbwatch.functions import parsing
 from ebbwatch.functions.columns import flag, total
 from ebbwatch.operators import skew
+from ebbwatch.operators.stacking import count_keys, in_all
 from ebbwatch.sources import schemas
 from ebbwatch.sources.delivery import Delivery
-from ebbwatch.sources.storage import checkpoint
 
 # The columns of the customer table that come from a contract row.
 CONTRACT_COLUMNS = (
@@ -86,14 +86,15 @@ def clean_delivery(delivery: Delivery) -> DataFrame:
     # The truncated mean of zeros and ones is their minimum. So a single 0 among the rows that are
     # probed for hot ids settles it, and only without one must all rows be looked at.
     least_flag = F.min("dependents").alias("dependents")
-    least_joined = F.min(F.when(F.least(*skew.row_counts(parts)) > 0, F.col("dependents")))
+
+    def least_joined_flag(ids: DataFrame) -> int | None:
+        return ids.where(in_all(parts)).agg(least_flag).first()[0]
+
     probed = skew.probe_keys(parts, "customer_id", least_flag)
-    findings = probed.groupBy(skew.hot_key(parts, "customer_id")).agg(least_joined.alias("least"))
-    findings = checkpoint(findings)
-    mean = findings.agg(F.min("least")).first()[0]
+    mean = least_joined_flag(probed)
     if mean != 0:
-        mean = skew.count_keys(parts, "customer_id", least_flag).agg(least_joined).first()[0]
-    customers = skew.join_all(parts, "customer_id", hot_keys=findings)
+        mean = least_joined_flag(count_keys(parts, "customer_id", least_flag))
+    customers = skew.join_all(parts, "customer_id", probed)
     filled = customers.withColumn("dependents", F.coalesce("dependents", F.lit(mean)))
     return filled.select(schemas.SUBSCRIBERS.names)
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from ebbwatch.functions import churn, kmeans_1d
 from ebbwatch.functions.columns import flag, named, total
 from ebbwatch.functions.segments import FAMILIES, SEGMENT_KEY
-from ebbwatch.operators import placement, segments, skew, tenure_clusters
+from ebbwatch.operators import placement, segments, tenure_clusters
 from ebbwatch.operators.placement import FAR, ClusterIndex
+from ebbwatch.operators.stacking import stack
 from ebbwatch.operators.tenure_clusters import CLUSTERS_PER_SEGMENT, MAX_STEPS, TOLERANCE
 from ebbwatch.sources.storage import checkpoint
 
@@ -77,7 +78,7 @@ def _least_errors_by_blocks(histogram: DataFrame, max_k: int) -> DataFrame:
     whole_segments = tenures.where(F.col("position") == F.col("last"))
     customers = F.col(through[0]).cast("bigint").alias("customers")
     return (
-        skew.stack(curve)
+        stack(curve)
         .join(whole_segments, tenure_key)
         .select(*SEGMENT_KEY, "k", customers, "least_error")
     )
@@ -149,25 +150,27 @@ def unstable_labels(
     """
     ranges = tenure_clusters.tenure_ranges(customers, FAMILIES, k)
     points = F.zip_with("churned", "active", lambda left, stay: flag(churn.is_risk(left, stay)))
-    index = ClusterIndex(_cluster_counts_by_seed(ranges, seeds, k), "points", points)
-    by_family = {family: index.column(family) for family in FAMILIES}
-    wavering = [
-        F.when(F.array_min(by_seed) < F.array_max(by_seed), family)
-        for family, by_seed in by_family.items()
-    ]
-    totals = [
-        total(F.coalesce(by_seed[position], F.lit(0)) for by_seed in by_family.values())
-        for position in range(len(seeds))
-    ]
-    spreads = index.place(customers.where(churn.is_active())).select(
+    # One bit for each seed, set where that seed's cluster is a risk.
+    bits = F.aggregate(points, F.lit(0).cast("bigint"), lambda so_far, point: so_far * 2 + point)
+    index = ClusterIndex(_cluster_counts_by_seed(ranges, seeds, k), "risks", bits)
+    placed = index.place(customers.where(churn.is_active()))
+    risks = placed.withColumns({family: F.zeroifnull(index.column(family)) for family in FAMILIES})
+
+    wavers = {family: ~F.col(family).isin(0, 2 ** len(seeds) - 1) for family in FAMILIES}
+    points_by_seed = F.transform(
+        F.lit(list(range(len(seeds)))),
+        lambda bit: total(F.getbit(family, bit) for family in FAMILIES).cast("int"),
+    )
+    wavering = [F.when(wavers[family], family) for family in FAMILIES]
+    spreads = risks.where(F.greatest(*wavers.values())).select(
         "customer_id",
         "months_subscribed",
         F.concat_ws(",", *wavering).alias("unstable_families"),
-        F.array_min(F.array(totals)).alias("min_points"),
-        F.array_max(F.array(totals)).alias("max_points"),
+        F.array_min(points_by_seed).alias("min_points"),
+        F.array_max(points_by_seed).alias("max_points"),
     )
     lowest, highest = (churn.risk_tier(F.col(name)) for name in ("min_points", "max_points"))
-    return spreads.where(F.col("unstable_families") != "").withColumns(
+    return spreads.withColumns(
         {"lowest_tier": lowest, "highest_tier": highest, "tier_changes": lowest != highest}
     )
 

@@ -21,11 +21,15 @@ MESSAGE_ORDER = ("changed_at", "feed_id")
 _SKETCH_LOG_SIZE = 14
 
 
-def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = MESSAGE_ORDER) -> DataFrame:
-    """The row that is greatest in `order` for each key."""
-    others = F.struct(rows.drop(*keys).columns)
-    greatest = rows.groupBy(*keys).agg(F.max_by(others, F.struct(*order)).alias("row"))
-    return greatest.select(*keys, "row.*")
+def newest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = MESSAGE_ORDER
+) -> DataFrame:
+    """The row that is greatest in `order` for each key.
+
+    Spark applies the limit on the rank within each task first, so a task sends one row per key.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    return rows.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
 
 
 def latest_contracts(messages: DataFrame) -> DataFrame:

@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions import churn, exact
 from ebbwatch.functions.segments import FAMILIES, FAMILY_COLUMNS
-from ebbwatch.operators import placement, segments, skew
+from ebbwatch.operators import placement, segments
 from ebbwatch.operators.placement import ClusterIndex
+from ebbwatch.operators.stacking import stack
 from ebbwatch.sources import schemas
 
 
-def label_centers(customers: DataFrame, centers: DataFrame) -> DataFrame:
-    """The cluster table of the given centers. A center that attracts nobody is kept, as no risk."""
+def label_centers(
+    customers: DataFrame, centers: DataFrame, threshold_percent: int = churn.RISK_THRESHOLD_PERCENT
+) -> DataFrame:
+    """The cluster table of the given centers. One that attracts nobody is kept, as no risk."""
     centers = centers.select(schemas.TENURE_CENTERS.names)
     members = placement.assign(segments.tenure_histogram(customers), centers)
     clusters = (
-        skew.stack([centers, placement.with_reach(centers), members])
+        stack([centers, placement.with_reach(centers), members])
         .groupBy(centers.columns)
         .agg(
             F.min("reach_from").alias("reach_from"),
@@ -30,7 +33,8 @@ def label_centers(customers: DataFrame, centers: DataFrame) -> DataFrame:
             *churn.added_counts(),
         )
     )
-    return clusters.fillna(0, churn.COUNT_COLUMNS).withColumns(churn.rate_and_label())
+    counted = clusters.fillna(0, churn.COUNT_COLUMNS)
+    return counted.withColumns(churn.rate_and_label(threshold_percent))
 
 
 def family_labels(customers: DataFrame, clusters: DataFrame, family: str) -> DataFrame:

@@ -4,8 +4,6 @@ The tenures that are nearest to a center form a range, its reach: `reach_from` t
 reaches of a segment's clusters cover every whole number, so they also place tenures never seen.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from ebbwatch.functions.segments import (
     named_segment_no,
     segment_no,
 )
-from ebbwatch.operators.skew import broadcast_if_small
+from ebbwatch.operators.sizes import broadcast_if_small
 
 # Beyond every tenure that an int can hold.
 FAR = 2**32
@@ -73,6 +71,10 @@ class ClusterIndex:
         """The column that `place` adds for a family."""
         return F.col(f"{family}_{self._name}")
 
+    def columns(self) -> list[Column]:
+        """The columns that `place` adds, in the order of `FAMILIES`."""
+        return [self.column(family) for family in FAMILIES]
+
     def place(self, customers: DataFrame) -> DataFrame:
         """Add a column for each family. It is null for a customer who has no cluster there."""
         holds_tenure = (F.col("entry_month") == _entry_month("months_subscribed")) & _in_reach()

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from ebbwatch.functions import parsing
 from ebbwatch.functions.columns import as_rows, first_true, total
 from ebbwatch.functions.text import mentions
-from ebbwatch.operators import skew
+from ebbwatch.operators import sizes, skew
 from ebbwatch.operators.cleaning import has_id
+from ebbwatch.operators.stacking import count_keys, row_counts, stack
 from ebbwatch.sources.delivery import Delivery
 from ebbwatch.sources.storage import checkpoint
 from ebbwatch.vocabulary import CONTRACT_TYPES, PAYMENT_METHODS
@@ -45,11 +46,11 @@ def id_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     content, which spreads a hot id over all tasks and leaves only counts to be added per id.
     """
     frames = [_with_empty_for_null_id(table) for table in tables.values()]
-    is_suspect = ~has_id() | (F.greatest(F.lit(0), *skew.row_counts(frames)) > 1)
-    counted = skew.count_keys([frame.select("customer_id") for frame in frames], "customer_id")
+    is_suspect = ~has_id() | (F.greatest(F.lit(0), *row_counts(frames)) > 1)
+    counted = count_keys([frame.select("customer_id") for frame in frames], "customer_id")
     suspects = checkpoint(counted.where(is_suspect).select("customer_id"))
-    variants = skew.stack(
-        skew.narrow(frame, suspects, "customer_id")
+    variants = stack(
+        sizes.narrow(frame, suspects, "customer_id")
         .groupBy(frame.columns)
         .count()
         .select(F.lit(name).alias("table_name"), "customer_id", "count")
@@ -66,8 +67,8 @@ def id_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def join_losses(delivery: Delivery) -> DataFrame:
     """How many ids and rows the join of a delivery loses or multiplies, without running it."""
-    counts = skew.row_counts(delivery)
-    ids = skew.count_keys([table.where(has_id()) for table in delivery], "customer_id")
+    counts = row_counts(delivery)
+    ids = count_keys([table.where(has_id()) for table in delivery], "customer_id")
     presence = [(count > 0).alias(f"in_{name}") for name, count in zip(Delivery._fields, counts)]
     return ids.groupBy(presence).agg(
         F.count("*").alias("id_count"),
@@ -79,7 +80,7 @@ def join_losses(delivery: Delivery) -> DataFrame:
 
 def fallback_profile(delivery: Delivery) -> DataFrame:
     """For each parsed field, how often its text is missing or unrecognized. One scan per table."""
-    profile = skew.stack(map(_fallback_counts, delivery))
+    profile = stack(map(_fallback_counts, delivery))
     fallbacks = F.col("null_rows") + F.col("unmatched_rows")
     return profile.withColumn("fallback_share", F.try_divide(fallbacks, "total_rows"))
 
@@ -106,7 +107,7 @@ def screen_customers(delivery: Delivery) -> DataFrame:
     aggregate decides every id, however many rows it has.
     """
     names = Delivery._fields
-    stacked = skew.stack(
+    stacked = stack(
         table.select("customer_id", F.struct(table.drop("customer_id").columns).alias(name))
         for name, table in zip(names, delivery)
     )
@@ -142,7 +143,7 @@ def accepted_customers(screened: DataFrame) -> DataFrame:
 
 def quarantined_rows(delivery: Delivery, screened: DataFrame) -> DataFrame:
     """Every raw row of the ids that were not accepted, with its `table_name` and their `status`."""
-    rows = skew.stack(
+    rows = stack(
         table.select(F.lit(name).alias("table_name"), "*")
         for name, table in delivery.by_table_name().items()
     )

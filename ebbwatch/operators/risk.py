@@ -15,10 +15,10 @@ from ebbwatch.functions import churn, exact
 from ebbwatch.functions.churn import TIERS
 from ebbwatch.functions.columns import as_rows, first_true, flag, named, total
 from ebbwatch.functions.segments import FAMILIES, segment_name, segment_no
-from ebbwatch.operators import skew
 from ebbwatch.operators.placement import ClusterIndex
+from ebbwatch.operators.stacking import stack
 from ebbwatch.sources.storage import checkpoint
-from ebbwatch.vocabulary import RISK, UNKNOWN
+from ebbwatch.vocabulary import NOT_RISK, RISK, UNKNOWN
 
 THRESHOLD_PERCENTS = tuple(range(10, 100, 10))
 CALLS_PER_PAYMENT_METHOD = 100
@@ -28,31 +28,40 @@ class RiskScorer:
     """Scores any number of customer tables with one cluster table."""
 
     def __init__(self, clusters: DataFrame):
-        self._index = ClusterIndex(clusters, "label", F.col("risk_label"))
+        self._index = _point_index(clusters)
 
     def explain(self, customers: DataFrame) -> DataFrame:
         """Add each `<family>_label`, `risk_points` and `risk_tier`. Only the active get labels."""
+        points = [F.when(churn.is_active(), point) for point in self._index.columns()]
         labels = {
-            f"{family}_label": F.when(churn.is_active(), self._index.column(family))
-            for family in FAMILIES
+            f"{family}_label": F.get(F.lit([NOT_RISK, RISK]), point)
+            for family, point in zip(FAMILIES, points)
         }
-        labelled = self._index.place(customers).withColumns(labels)
-        return _with_points_and_tier(labelled, [F.col(label) == RISK for label in labels])
+        scored = _with_points_and_tier(self._index.place(customers), points)
+        return scored.select(*customers.columns, *named(labels), "risk_points", "risk_tier")
 
     def score_active(self, customers: DataFrame) -> DataFrame:
         """The active customers with their `risk_points` and `risk_tier`."""
-        scored = self.explain(customers.where(churn.is_active()))
+        scored = self._as_if_active(customers.where(churn.is_active()))
         return scored.select(*customers.columns, "risk_points", "risk_tier")
 
     def with_state(self, customers: DataFrame, name: str) -> DataFrame:
         """Add a column with an active customer's tier, else "Churned" or "Unknown"."""
         cases = [(churn.is_active(), F.col("risk_tier")), (churn.is_churned(), "Churned")]
         state = first_true(cases, UNKNOWN).alias(name)
-        return self.explain(customers).select(*customers.columns, state)
+        return self._as_if_active(customers).select(*customers.columns, state)
 
+    def _as_if_active(self, customers: DataFrame) -> DataFrame:
+        return _with_points_and_tier(self._index.place(customers), self._index.columns())
 
-def _with_points_and_tier(customers: DataFrame, risks: Sequence[Column]) -> DataFrame:
-    scored = customers.withColumn("risk_points", total(map(flag, risks)))
+
+def _point_index(clusters: DataFrame) -> ClusterIndex:
+    return ClusterIndex(clusters, "point", flag(F.col("risk_label") == RISK))
+
+
+def _with_points_and_tier(customers: DataFrame, points: Sequence[Column]) -> DataFrame:
+    """`points` holds 1 or 0 for each family, or null where the customer has no cluster."""
+    scored = customers.withColumn("risk_points", total(map(F.zeroifnull, points)))
     return scored.withColumn("risk_tier", churn.risk_tier(F.col("risk_points")))
 
 
@@ -91,8 +100,8 @@ def tier_evidence(scored: DataFrame, clusters: DataFrame) -> DataFrame:
 
 def family_overlaps(customers: DataFrame, clusters: DataFrame) -> DataFrame:
     """For each two families, how many active customers both, one or neither call a risk."""
-    index = ClusterIndex(clusters, "label", F.col("risk_label"))
-    flags = {family: index.column(family).eqNullSafe(RISK) for family in FAMILIES}
+    index = _point_index(clusters)
+    flags = {family: index.column(family).eqNullSafe(1) for family in FAMILIES}
     patterns = index.place(customers.where(churn.is_active())).groupBy(named(flags)).count()
 
     def comparison(family_a: str, family_b: str) -> dict[str, object]:
@@ -119,7 +128,7 @@ def threshold_sweep(
     rate = churn.whole_percent(F.col("churned"), F.col("active"))
     reached = F.size(F.filter(F.lit(percents), lambda percent: rate >= percent))
     index = ClusterIndex(clusters, "thresholds", reached)
-    levels = [index.column(family) for family in FAMILIES]
+    levels = index.columns()
     patterns = index.place(customers.where(churn.is_active())).groupBy(levels).count()
 
     thresholds = F.posexplode(F.lit(percents)).alias("position", "threshold_percent")
@@ -128,7 +137,7 @@ def threshold_sweep(
     every_tier = customers.sparkSession.range(0, 1, numPartitions=1).select(
         F.explode(F.lit(list(TIERS))).alias("risk_tier"), thresholds, F.lit(0).alias("count")
     )
-    tiers = skew.stack([sizes, every_tier]).groupBy("threshold_percent", "risk_tier")
+    tiers = stack([sizes, every_tier]).groupBy("threshold_percent", "risk_tier")
     return tiers.agg(F.sum("count").alias("customer_count"))
 
 
@@ -139,15 +148,15 @@ def backtest(customers: DataFrame, clusters: DataFrame) -> DataFrame:
     """
     churned, active = F.col("churned"), F.col("active")
     without_one = {
-        "if_churned": churn.is_risk(churned - 1, active),
-        "if_active": churn.is_risk(churned, active - 1),
+        "if_churned": flag(churn.is_risk(churned - 1, active)),
+        "if_active": flag(churn.is_risk(churned, active - 1)),
     }
-    index = ClusterIndex(clusters, "risk", F.struct(named(without_one)))
-    risks = [
-        F.when(churn.is_churned(), risk["if_churned"]).otherwise(risk["if_active"])
-        for risk in map(index.column, FAMILIES)
+    index = ClusterIndex(clusters, "point", F.struct(named(without_one)))
+    points = [
+        F.when(churn.is_churned(), point["if_churned"]).otherwise(point["if_active"])
+        for point in index.columns()
     ]
-    scored = _with_points_and_tier(index.place(customers.where(F.isnotnull("churn"))), risks)
+    scored = _with_points_and_tier(index.place(customers.where(F.isnotnull("churn"))), points)
 
     def outcome(tier: str) -> dict[str, object]:
         size, lost = (_sum_if(F.col("risk_tier") == tier, name) for name in ("customers", "churned"))

@@ -5,17 +5,18 @@ no window. Here the rows of a hot key are cut into slices that different tasks w
 are left alone, and without a hot key the plan is that of a plain join.
 """
 
-from collections.abc import Iterable, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-from ebbwatch.functions.columns import total
+from ebbwatch.operators import sizes
+from ebbwatch.operators.stacking import count_keys, row_counts, stack
 from ebbwatch.sources.storage import checkpoint
 
-BROADCAST_BYTES = 64 * 2**20
+# A key is hot if its joined rows fill two slices. Beyond `MAX_SLICES`, its slices grow instead.
 ROWS_PER_SLICE = 50_000
 MAX_SLICES = 65_536
 
@@ -23,79 +24,41 @@ MAX_SLICES = 65_536
 # decides how work is spread, never its result.
 _SIGHTINGS = 4
 
-_HOT_KEY = "struct<key_hash: bigint, slices: array<int>>"
-_HASH_ENTRY_BYTES = 64
 _TASKS_PER_GROUP = 1024
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames. A column that a frame lacks is null in its rows."""
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
-
-
-def task_group() -> Column:
-    """Group by this as well, and then again without it, so that no task merges all tasks' sketches."""
-    return F.floor(F.spark_partition_id() / _TASKS_PER_GROUP)
-
-
-def is_small(frame: DataFrame) -> bool:
-    """Whether a stored frame, measured row by row, fits in `BROADCAST_BYTES` as a hash table."""
-    row_bytes = _HASH_ENTRY_BYTES + _bytes_of(F.struct("*"), frame.schema)
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
-
-
-def _bytes_of(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, StructType):
-        return 8 + total(_bytes_of(value[field.name], field.dataType) for field in data_type)
-    if isinstance(data_type, StringType):
-        return 16 + F.zeroifnull(F.octet_length(value))
-    if isinstance(data_type, ArrayType | MapType):
-        return 16 + 8 * F.zeroifnull(F.octet_length(value.cast("string")))
-    return F.lit(8)
-
-
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, and mark it for broadcast only if its measured size allows that."""
-    frame = checkpoint(frame)
-    return F.broadcast(frame) if is_small(frame) else frame
-
-
-def narrow(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """At least the rows of `table` whose key is among the stored `rows`, without any shuffle.
-
-    If the keys are too many to broadcast, that is the whole table.
-    """
-    keys = rows.select(key)
-    return table.join(F.broadcast(keys), key, "semi") if is_small(keys) else table
-
-
 class Lookup:
     """A table with few rows per key, to be joined to rows among which some keys may be hot."""
 
     def __init__(self, table: DataFrame, key: str):
-        self.table = checkpoint(table)
+        self._table = checkpoint(table)
         self._key = key
-        self._is_small = is_small(self.table)
+        self._bytes = sizes.hash_table_bytes(self._table)
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
-        """An inner, left, semi or anti join: by broadcast if the table is small, else in slices."""
-        if self._is_small:
-            return rows.join(F.broadcast(self.table), self._key, how)
-        hot_keys = _find_hot_keys([rows], self._key)
-        return _join_in_slices([rows, self.table], self._key, hot_keys, how)
+        """An inner, left, semi or anti join: by broadcast if the table is small, else in slices.
 
+        As long as one task's share of the table is small, neither side has to be sorted.
+        """
+        if self._bytes <= sizes.BROADCAST_BYTES:
+            return rows.join(F.broadcast(self._table), self._key, how)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        method = "shuffle_hash" if self._bytes / tasks <= sizes.BROADCAST_BYTES else "merge"
+        hot_keys = _hot_keys([rows], self._key, probe_keys([rows], self._key))
+        return _join_in_slices([rows, self._table], self._key, hot_keys, how, method)
 
-def count_keys(frames: Sequence[DataFrame], key: str, *measures: Column) -> DataFrame:
-    """Each key with its number of rows in each frame (`rows_0`, `rows_1`, ...) and the measures."""
-    stacked = stack(frame.withColumn("frame_no", F.lit(no)) for no, frame in enumerate(frames))
-    counts = [F.expr(f"count_if(frame_no = {no}) AS rows_{no}") for no in range(len(frames))]
-    return stacked.groupBy(key).agg(*counts, *measures)
+
+def join_all(frames: Sequence[DataFrame], key: str, probed: DataFrame | None = None) -> DataFrame:
+    """The inner join of the frames on `key`. A caller that has their `probe_keys` saves a pass."""
+    if probed is None:
+        probed = probe_keys(frames, key)
+    return _join_in_slices(frames, key, _hot_keys(frames, key, probed), "inner")
 
 
 def probe_keys(frames: Sequence[DataFrame], key: str, *measures: Column) -> DataFrame:
-    """As `count_keys`, but on just enough of each frame's rows to notice the hot keys."""
+    """As `count_keys`, but stored, and on just enough rows to notice the hot keys of a join."""
     share = _probed_share(frames)
-    return count_keys([frame.sample(share, seed=1) for frame in frames], key, *measures)
+    return checkpoint(count_keys([frame.sample(share, seed=1) for frame in frames], key, *measures))
 
 
 def _probed_share(frames: Sequence[DataFrame]) -> float:
@@ -103,65 +66,49 @@ def _probed_share(frames: Sequence[DataFrame]) -> float:
     return min(1.0, _SIGHTINGS / ROWS_PER_SLICE ** (1 / len(frames)))
 
 
-def row_counts(frames: Sequence[DataFrame]) -> list[Column]:
-    """The count columns of `count_keys` and `probe_keys`."""
-    return [F.col(f"rows_{no}") for no in range(len(frames))]
-
-
-def hot_key(frames: Sequence[DataFrame], key: str) -> Column:
-    """For a row of `probe_keys`: into how many slices to cut the key's rows in each frame, or null.
+def _hot_keys(frames: Sequence[DataFrame], key: str, probed: DataFrame) -> DataFrame:
+    """Each `hot_key`, and into how many `slices` to cut its rows in each frame.
 
     A task joins one slice of each frame, so the numbers multiply to the tasks that the key's joined
     rows need. They are shared out so that the frames with the most rows are cut the most.
     """
-    share = _probed_share(frames)
-    log_rows = [F.log1p(F.greatest(seen - 1, F.lit(0)) / share) for seen in row_counts(frames)]
-    log_joined_rows = total(log_rows)
-    tasks = F.least(F.exp(log_joined_rows) / ROWS_PER_SLICE, F.lit(MAX_SLICES))
-    slices = [F.rint(F.pow(tasks, F.try_divide(own, log_joined_rows))) for own in log_rows]
-    plan = F.struct(F.xxhash64(key), F.array(slices))
-    return F.when(tasks >= 2, plan).cast(_HOT_KEY).alias("hot_key")
-
-
-def join_all(frames: Sequence[DataFrame], key: str, hot_keys: DataFrame | None = None) -> DataFrame:
-    """The inner join of the frames on `key`.
-
-    A caller that probes the keys anyway can save a pass by giving a stored `hot_key` column.
-    """
-    if hot_keys is None:
-        hot_keys = _find_hot_keys(frames, key)
-    return _join_in_slices(frames, key, hot_keys, "inner")
-
-
-def _find_hot_keys(frames: Sequence[DataFrame], key: str) -> DataFrame:
-    return checkpoint(probe_keys(frames, key).select(hot_key(frames, key)).dropna())
+    # A single sighting is no sign of further rows.
+    rows = [1 + F.greatest(n - 1, F.lit(0)) / _probed_share(frames) for n in row_counts(frames)]
+    joined_rows = reduce(mul, rows)
+    tasks = F.least(joined_rows / ROWS_PER_SLICE, F.lit(MAX_SLICES))
+    slices = F.array([F.rint(F.pow(own, "exponent")).cast("int") for own in rows])
+    return (
+        probed.where(tasks >= 2)
+        .withColumn("exponent", F.log(tasks) / F.log(joined_rows))
+        .select(F.col(key).alias("hot_key"), slices.alias("slices"))
+    )
 
 
 def _join_in_slices(
-    frames: Sequence[DataFrame], key: str, hot_keys: DataFrame, how: str
+    frames: Sequence[DataFrame], key: str, hot_keys: DataFrame, how: str, method: str | None = None
 ) -> DataFrame:
-    plans = hot_keys.select("hot_key.*").dropna()
-    on = [key]
-    if not plans.isEmpty():
-        plans = broadcast_if_small(plans)
+    axes = []
+    if hot_bytes := sizes.hash_table_bytes(hot_keys):
+        hot_keys = F.broadcast(hot_keys) if hot_bytes <= sizes.BROADCAST_BYTES else hot_keys
         axes = [f"slice_{no}" for no in range(len(frames))]
-        frames = [_in_slices(frame, key, plans, axes, own) for frame, own in zip(frames, axes)]
-        on += axes
-    return reduce(lambda left, right: left.join(right, on, how), frames).drop(*on[1:])
+        frames = [_in_slices(frame, key, hot_keys, axes, own) for frame, own in zip(frames, axes)]
+    joined, *others = frames
+    for other in others:
+        joined = joined.join(other.hint(method) if method else other, [key, *axes], how)
+    return joined.drop(*axes)
 
 
 def _in_slices(
-    frame: DataFrame, key: str, plans: DataFrame, axes: Sequence[str], own_axis: str
+    frame: DataFrame, key: str, hot_keys: DataFrame, axes: Sequence[str], own_axis: str
 ) -> DataFrame:
     """Put each row in one slice of its own frame, and copy it to every slice of the others."""
     # The salt does not depend on the order of rows, so a retried task sends them the same way.
     salt = F.hash(F.spark_partition_id(), *frame.columns)
-    sliced = frame.withColumns({"salt": salt, "key_hash": F.xxhash64(key)})
-    sliced = sliced.join(plans, "key_hash", "left")
+    sliced = frame.withColumn("salt", salt).join(hot_keys, F.equal_null(key, "hot_key"), "left")
     for no, axis in enumerate(axes):
         slices = F.coalesce(F.get("slices", no), F.lit(1))
-        every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-        sliced = sliced.withColumn(axis, F.pmod("salt", slices) if axis == own_axis else every_slice)
+        one_slice, every_slice = F.pmod("salt", slices), F.explode(F.sequence(F.lit(0), slices - 1))
+        sliced = sliced.withColumn(axis, one_slice if axis == own_axis else every_slice)
     return sliced.select(*frame.columns, *axes)
 
 
@@ -183,3 +130,8 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     previous = F.lag(whole_row).over(Window.partitionBy("range_no", key).orderBy(*order))
     scanned = stack([ranges, lent]).withColumn("previous", previous)
     return scanned.where(F.isnull("lent")).drop("range_no", "lent")
+
+
+def task_group() -> Column:
+    """Group by this too, and then again without it, so that no task merges all tasks' sketches."""
+    return F.floor(F.spark_partition_id() / _TASKS_PER_GROUP)

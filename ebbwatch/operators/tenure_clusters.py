@@ -35,15 +35,18 @@ _CLUSTER_SCHEMA = """
 
 
 def fit(
-    customers: DataFrame, families: Sequence[str] = FAMILIES, k: int = CLUSTERS_PER_SEGMENT
+    customers: DataFrame,
+    families: Sequence[str] = FAMILIES,
+    k: int = CLUSTERS_PER_SEGMENT,
+    threshold_percent: int = churn.RISK_THRESHOLD_PERCENT,
 ) -> DataFrame:
     """The cluster table with the least squared error at `k` clusters in each non-empty segment.
 
-    The optimum needs no random start, so the result depends on neither a seed nor the partitioning.
+    The optimum needs no random start, so the result depends on no seed and no partitioning.
     """
     clusters = _merge_ranges(by_segment(tenure_ranges(customers, families, k)), k)
     center_id = named_segment_no().cast("bigint") * k + F.col("cluster_no")
-    return clusters.withColumns({"center_id": center_id, **churn.rate_and_label()})
+    return clusters.withColumns({"center_id": center_id, **churn.rate_and_label(threshold_percent)})
 
 
 def tenure_ranges(customers: DataFrame, families: Sequence[str], k: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ebbwatch.operators import feed, skew
 from ebbwatch.operators.cleaning import CONTRACT_COLUMNS
 from ebbwatch.operators.risk import RiskScorer
+from ebbwatch.operators.stacking import count_keys, in_all, row_counts, stack
 from ebbwatch.sources.storage import checkpoint
 from ebbwatch.vocabulary import UNKNOWN
 
@@ -15,14 +16,17 @@ def merge_customers(standing: DataFrame, delivered: DataFrame) -> DataFrame:
 
     `change` tells whether a row is "updated", "inserted" or "kept".
     """
-    standing = standing.select(delivered.columns)
-    delivered = checkpoint(delivered.distinct())
-    standing_rows, delivered_rows = skew.row_counts([standing, delivered])
-    change = F.when(standing_rows > 0, "updated").otherwise("inserted")
-    ids = skew.count_keys([standing, delivered], "customer_id").where(delivered_rows > 0)
-    changes = skew.Lookup(ids.select("customer_id", change.alias("change")), "customer_id")
-    kept = changes.join(standing, "anti").withColumn("change", F.lit("kept"))
-    return kept.unionByName(changes.join(delivered, "inner"))
+    columns = delivered.columns
+    tables = [standing.select(columns), checkpoint(delivered.distinct())]
+    in_both = count_keys(tables, "customer_id").where(in_all(tables))
+    rows = stack(
+        table.withColumn("change", F.lit(change))
+        for table, change in zip(tables, ("kept", "inserted"))
+    )
+    marked = _mark_ids(rows, in_both, "replaced")
+    change = F.when(F.col("replaced"), "updated").otherwise(F.col("change"))
+    current = marked.where(F.isnull("replaced") | (F.col("change") == "inserted"))
+    return current.select(*columns, change.alias("change"))
 
 
 def apply_messages(customers: DataFrame, messages: DataFrame) -> DataFrame:
@@ -41,12 +45,11 @@ def apply_messages(customers: DataFrame, messages: DataFrame) -> DataFrame:
 
 def unmatched_messages(customers: DataFrame, messages: DataFrame) -> DataFrame:
     """The messages without an id, or with one that no customer has."""
-    customer_rows, _ = skew.row_counts([customers, messages])
+    customer_rows, _ = row_counts([customers, messages])
     ids = [table.select("customer_id") for table in (customers, messages)]
-    strangers = skew.count_keys(ids, "customer_id").where(customer_rows == 0)
-    lookup = skew.Lookup(strangers.select("customer_id", F.lit(True).alias("unknown")), "customer_id")
-    flagged = lookup.join(messages, "left")
-    return flagged.where(F.isnull("customer_id") | F.col("unknown")).select(messages.columns)
+    strangers = count_keys(ids, "customer_id").where(customer_rows == 0)
+    marked = _mark_ids(messages, strangers, "unknown")
+    return marked.where(F.isnull("customer_id") | F.col("unknown")).select(messages.columns)
 
 
 def tier_moves(customers: DataFrame, messages: DataFrame, scorer: RiskScorer) -> DataFrame:
@@ -54,3 +57,9 @@ def tier_moves(customers: DataFrame, messages: DataFrame, scorer: RiskScorer) ->
     updated = apply_messages(scorer.with_state(customers, "state_before"), messages)
     moves = scorer.with_state(updated, "state_after").groupBy("state_before", "state_after")
     return moves.agg(F.count("*").alias("customer_count"))
+
+
+def _mark_ids(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """Add a column that is true where the row's id is one of the distinct `ids`, else null."""
+    marks = ids.select("customer_id", F.lit(True).alias(name))
+    return skew.Lookup(marks, "customer_id").join(rows, "left")

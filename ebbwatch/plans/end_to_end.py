@@ -1,10 +1,12 @@
 """The whole run, from a raw delivery to reports, freshly fitted risk tiers and their summary."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.functions.churn import RISK_THRESHOLD_PERCENT
 from ebbwatch.operators import risk, tenure_clusters
 from ebbwatch.plans.cleaning import write_clean_table
 from ebbwatch.plans.labels import read_cluster_labels, write_labels
@@ -14,6 +16,8 @@ from ebbwatch.sources import schemas
 from ebbwatch.sources.storage import new_folder
 from ebbwatch.sources.tables import read_parquet, run_together, save_mode
 
+logger = logging.getLogger(__name__)
+
 STAGES = ("clean", "reports", "labels", "tiers", "summary")
 
 
@@ -22,7 +26,7 @@ class ChurnRun:
     """Five stages that share nothing but their stored outputs, so that each can also run alone.
 
     The clean table is `<cleaned_dir>/subscribers.parquet`. Every later stage writes to the folder
-    of its name in `processed_dir`.
+    of its name in `processed_dir`. The reports run beside the three risk stages.
     """
 
     spark: SparkSession
@@ -31,6 +35,8 @@ class ChurnRun:
     processed_dir: str
     raw_format: str = "csv"
     overwrite: bool = False
+    clusters_per_segment: int = tenure_clusters.CLUSTERS_PER_SEGMENT
+    threshold_percent: int = RISK_THRESHOLD_PERCENT
 
     def run(self, stages: Sequence[str] = STAGES) -> None:
         """Run the named stages in their order. If one may not write its output, none starts."""
@@ -39,17 +45,18 @@ class ChurnRun:
             raise ValueError(f"Unknown stages {sorted(unknown)}. Use {', '.join(STAGES)}.")
         save_mode(self.spark, *map(self.path, stages), overwrite=self.overwrite)
 
-        def run_in_order(*steps) -> None:
-            for step in steps:
-                if step.__name__ in stages:
+        def run_in_order(**steps: Callable[[], None]) -> None:
+            for stage, step in steps.items():
+                if stage in stages:
                     step()
+                    logger.info("Stage %s is stored in %s", stage, self.path(stage))
 
-        run_in_order(self.clean)
+        run_in_order(clean=self.clean)
         run_together(
             self.spark,
             [
-                lambda: run_in_order(self.reports),
-                lambda: run_in_order(self.labels, self.tiers, self.summary),
+                lambda: run_in_order(reports=self.reports),
+                lambda: run_in_order(labels=self.labels, tiers=self.tiers, summary=self.summary),
             ],
         )
 
@@ -76,7 +83,9 @@ class ChurnRun:
 
     def labels(self) -> None:
         customers = self.read_customers()
-        clusters = tenure_clusters.fit(customers)
+        clusters = tenure_clusters.fit(
+            customers, k=self.clusters_per_segment, threshold_percent=self.threshold_percent
+        )
         write_labels(customers, clusters, self.path("labels"), overwrite=self.overwrite)
 
     def tiers(self) -> None:
@@ -89,7 +98,7 @@ class ChurnRun:
 
 
 def churn_risk_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all stages on the delivery, and show each active customer's tier with its five reasons."""
+    """Run all stages on the delivery, and show each active customer's tier and its five reasons."""
     folder = new_folder(spark, "churn-run")
     run = ChurnRun(spark, data_dir, f"{folder}/cleaned", f"{folder}/processed", "parquet")
     run.run()

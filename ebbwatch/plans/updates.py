@@ -8,10 +8,21 @@ from ebbwatch.plans.labels import read_labelled_base
 from ebbwatch.sources import schemas
 from ebbwatch.sources.delivery import Delivery, read_delivery
 from ebbwatch.sources.storage import new_folder
-from ebbwatch.sources.tables import read_table, run_together
+from ebbwatch.sources.tables import read_table, run_together, save_mode
 from ebbwatch.sources.versions import SnapshotTable
 
 
+def create_base(customers: DataFrame, path: str) -> SnapshotTable:
+    """Store the customers as the first version of a standing table that does not exist yet."""
+    spark = customers.sparkSession
+    standing = SnapshotTable(spark, path)
+    was_stopped = standing.exists() and not standing.finished()
+    if not was_stopped:
+        save_mode(spark, path, overwrite=False)
+    standing.replace(customers)
+    return standing
+
+
 def merge_delivery(standing: SnapshotTable, delivery: Delivery) -> DataFrame:
     """Clean a delivery and upsert it. Returns the new table, with each row's `change`."""
     delivered = cleaning.clean_delivery(delivery)
@@ -32,9 +43,7 @@ def apply_feed(standing: SnapshotTable, messages: DataFrame, unmatched: Snapshot
 
 
 def _copy_subscribers(spark: SparkSession, data_dir: str) -> SnapshotTable:
-    standing = SnapshotTable(spark, new_folder(spark, "subscribers"))
-    standing.replace(read_table(spark, data_dir, "subscribers"))
-    return standing
+    return create_base(read_table(spark, data_dir, "subscribers"), new_folder(spark, "subscribers"))
 
 
 def merge_delivery_into_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """CSV files with a header, quoted as in RFC 4180 and read by a declared schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,6 +45,20 @@ def read_account_export(spark: SparkSession, path: str, *, multiline: bool = Fal
     return _typed(accounts, path, schemas.ACCOUNT_EXTRACT)
 
 
+def read_landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The files in `<landing_dir>/<kind of file>/`, unparsed, as a `csv_lines` table."""
+    pattern = f"{landing_dir}/*/*"
+    tables.require_input(spark, pattern)
+    lines = _with_row_numbers(spark.read.text(pattern), restart_by=["file_path"])
+    return lines.select(
+        F.col("scan_no").alias("line_id"),
+        F.substring_index("file_path", "/", -1).alias("file_name"),
+        F.split_part("file_path", F.lit("/"), F.lit(-2)).alias("file_kind"),
+        (F.col("row_no") + 1).cast("int").alias("line_no"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def _read_text(spark: SparkSession, path: str, schema: StructType, multiline: bool) -> DataFrame:
     """All columns as text, with the names that the schema has for them."""
     tables.require_input(spark, path)
@@ -62,7 +78,7 @@ def _typed(text: DataFrame, path: str, schema: StructType) -> DataFrame:
     return text.select([F.col(field.name).try_cast(field.dataType) for field in schema])
 
 
-def _with_row_numbers(rows: DataFrame) -> DataFrame:
+def _with_row_numbers(rows: DataFrame, restart_by: Sequence[str] = ()) -> DataFrame:
     """Number rows from 0 in file order. Only one count per file block is sorted, not the rows."""
     block = ["file_path", "file_block_start"]
     rows = storage.checkpoint(
@@ -72,7 +88,8 @@ def _with_row_numbers(rows: DataFrame) -> DataFrame:
             F.monotonically_increasing_id().alias("scan_no"),
         )
     )
-    rows_before = F.sum("rows").over(Window.orderBy(block)) - F.col("rows")
+    blocks_so_far = Window.partitionBy(*restart_by).orderBy(block)
+    rows_before = F.sum("rows").over(blocks_so_far) - F.col("rows")
     shifts = (
         rows.groupBy(block)
         .agg(F.count("*").alias("rows"), F.min("scan_no").alias("first_scan_no"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ebbwatch.sources import schemas, storage
+from ebbwatch.sources.versions import SnapshotTable
 
 Result = TypeVar("Result")
 
@@ -50,8 +51,10 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the input table `<data_dir>/<name>.parquet`."""
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", schemas.TABLES[name])
+    """Read the input table `<data_dir>/<name>.parquet`: a file, a folder or a `SnapshotTable`."""
+    snapshots = SnapshotTable(spark, f"{data_dir}/{name}.parquet")
+    path = snapshots.current_folder() if snapshots.exists() else snapshots.path
+    return read_parquet(spark, path, schemas.TABLES[name])
 
 
 def write_table(

@@ -18,6 +18,8 @@ _MARKER_PATH = re.compile(rf"(.*/version=(\d+)/attempt=\w+)/{_MARKER}")
 
 
 class VersionedOutput:
+    """A folder of numbered versions, each written once."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -41,11 +43,18 @@ class VersionedOutput:
 class SnapshotTable(VersionedOutput):
     """A table that is replaced as a whole. Readers see the old rows or the new, never a mix."""
 
-    def read(self) -> DataFrame:
+    def exists(self) -> bool:
+        """Whether a version has been started here, finished or not."""
+        return bool(storage.matching_paths(self.spark, f"{self.path}/version=0/attempt=*"))
+
+    def current_folder(self) -> str:
         versions = self.finished()
         if not versions:
             raise FileNotFoundError(f"Table {self.path} has no finished version.")
-        return self.spark.read.parquet(versions[max(versions)])
+        return versions[max(versions)]
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.current_folder())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store `rows`, which may derive from the current version, and return the new version."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.operators import cleaning, skew
+from ebbwatch.operators.stacking import stack
 from ebbwatch.sources import schemas
 from ebbwatch.sources.delivery import TABLE_NAMES, Delivery
 from ebbwatch.sources.storage import new_folder
@@ -35,7 +36,7 @@ class CustomerAssembly(StreamJob):
 
     def prepare(self, customers: DataFrame, services: DataFrame, contracts: DataFrame) -> DataFrame:
         parts = cleaning.parse_delivery(Delivery(customers, services, contracts))
-        return skew.stack(
+        return stack(
             part.withColumn("source", F.lit(source)) for source, part in parts._asdict().items()
         )
 
@@ -57,7 +58,7 @@ class CustomerAssembly(StreamJob):
             earlier = self._arrivals.read(before=batch_id).where(from_source)
             waiting = skew.Lookup(partners, "customer_id").join(earlier, "semi")
             rows.append(waiting.withColumn(is_new, F.lit(False)))
-        return skew.stack(rows).select("customer_id", *_COLUMNS[source], is_new)
+        return stack(rows).select("customer_id", *_COLUMNS[source], is_new)
 
 
 def stream_clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:

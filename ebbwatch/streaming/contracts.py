@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.operators import cleaning, feed, skew
+from ebbwatch.operators.stacking import stack
 from ebbwatch.sources.storage import new_folder
 from ebbwatch.streaming.job import StreamJob
 from ebbwatch.streaming.sinks import AppendTable, UpsertTable
@@ -75,7 +76,7 @@ class StatusChanges(StreamJob):
         arrived = self._statuses.write(batch_id, self._statuses.unseen(batch.distinct(), batch_id))
         history = arrived.withColumn("is_new", F.lit(True))
         if self._statuses.existed_before(batch_id):
-            history = skew.stack([history, self._possible_neighbours(arrived, batch_id)])
+            history = stack([history, self._possible_neighbours(arrived, batch_id)])
         revised = F.when(F.col("is_new"), F.isnotnull("change")).otherwise(F.col("previous.is_new"))
         revision = {
             "previous_feed_id": F.col("previous.feed_id"),

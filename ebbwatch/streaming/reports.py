@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions import churn, exact
 from ebbwatch.operators import cleaning, feed, reports, skew
+from ebbwatch.operators.stacking import stack
 from ebbwatch.sources import schemas
 from ebbwatch.sources.storage import checkpoint, new_folder
 from ebbwatch.sources.tables import read_table, run_together
@@ -72,7 +73,7 @@ class LiveDashboard(StreamJob):
         so_far = self._tally.read(batch_id) if has_tally else _counted(self._base, 1)
         entries = [so_far, _counted(superseded, -1), _counted(before, -1), _counted(after, 1)]
         customers = F.sum("customers").alias("customers")
-        tally = skew.stack(entries).groupBy("churn", "monthly_cost").agg(customers)
+        tally = stack(entries).groupBy("churn", "monthly_cost").agg(customers)
         stored = self._tally.write(batch_id, tally.where(F.col("customers") != 0))
         self._summary.write(batch_id, _headline_figures(stored))
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ebbwatch.functions import churn
 from ebbwatch.functions.columns import named
 from ebbwatch.functions.segments import FAMILY_COLUMNS, segment_no
-from ebbwatch.operators import cleaning, feed, placement, segments, skew
+from ebbwatch.operators import cleaning, feed, placement, segments, sizes, skew
 from ebbwatch.operators.risk import RiskScorer
+from ebbwatch.operators.stacking import stack
 from ebbwatch.plans.labels import read_labelled_base
 from ebbwatch.sources.storage import checkpoint, new_folder
 from ebbwatch.streaming.job import StreamJob
@@ -51,7 +52,7 @@ class MessageScores(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         messages = checkpoint(batch)
-        profiles = skew.Lookup(_profiles(self._base, messages), "customer_id")
+        profiles = skew.Lookup(_profiles(self._base, messages).distinct(), "customer_id")
         scores = (
             self._scorer.score_active(profiles.join(messages, "left"))
             .groupBy("feed_id", "customer_id")
@@ -117,7 +118,7 @@ class AdaptiveCenters(StreamJob):
             "risk_label": F.when(is_risk, RISK).otherwise(NOT_RISK),
             "as_of": now,
         }
-        members = skew.stack([held, attracted]).groupBy("center_id", "family", "segment", "center")
+        members = stack([held, attracted]).groupBy("center_id", "family", "segment", "center")
         return members.agg(pull.alias("pull"), *churn.added_counts()).withColumns(updated)
 
     def _weighted_histogram(self, messages: DataFrame) -> DataFrame:
@@ -150,8 +151,8 @@ def _profiles(base: DataFrame, messages: DataFrame) -> DataFrame:
         for family in _BASE_FAMILIES
         for column in FAMILY_COLUMNS[family]
     }
-    senders = skew.narrow(base, messages, "customer_id")
-    return senders.select("customer_id", *named(deciding)).distinct()
+    senders = sizes.narrow(base, messages, "customer_id")
+    return senders.select("customer_id", *named(deciding))
 
 
 def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:

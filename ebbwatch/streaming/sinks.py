@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ebbwatch.operators.sizes import narrow
 from ebbwatch.operators.skew import Lookup
 from ebbwatch.sources.storage import checkpoint
 from ebbwatch.sources.versions import VersionedOutput
@@ -43,14 +44,15 @@ class AppendTable:
     def unseen(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """The messages whose `feed_id` no earlier micro-batch has stored.
 
-        Message numbers rise with time, so the range filter lets Parquet skip most of the table.
+        Message numbers rise with time, so the range filter lets Parquet skip most of the table. What
+        is left of it is shuffled only if the batch is too large to broadcast its numbers.
         """
         if not self.existed_before(batch_id):
             return messages
         messages = checkpoint(messages)
         low, high = messages.agg(F.min("feed_id"), F.max("feed_id")).first()
         seen = self.read(before=batch_id).where(F.col("feed_id").between(low, high))
-        return messages.join(seen, "feed_id", "anti")
+        return messages.join(narrow(seen, messages, "feed_id"), "feed_id", "anti")
 
     def _folders(self, before: int | None) -> dict[int, str]:
         finished = self._versions.finished().items()

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from ebbwatch.operators import skew
+from ebbwatch.operators import sizes, skew
 from ebbwatch.sources.schemas import TABLES
 from tests.tables import odd_tables, write_tables
 
@@ -54,5 +54,5 @@ def data_dir(request):
 @pytest.fixture
 def nothing_fits(monkeypatch):
     """Make a few rows behave as a great many: no table is broadcast, and a few rows make a key hot."""
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(sizes, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 4)

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ebbwatch.operators import skew
+from ebbwatch.operators.stacking import stack
 from tests.comparing import assert_same_rows
 
 TASKS = 16
@@ -47,7 +48,7 @@ def test_join_without_hot_keys_is_a_plain_join(cluster):
 @pytest.mark.usefixtures("nothing_fits")
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_too_large_to_broadcast_gives_the_rows_of_a_plain_join(cluster, how):
-    rows = skew.stack(keyed(cluster, "a", 200, 50, hot_key) for hot_key in (0, -1, None))
+    rows = stack(keyed(cluster, "a", 200, 50, hot_key) for hot_key in (0, -1, None))
     table = keyed(cluster, "b", 150, 2)
     assert_same_rows(skew.Lookup(table, "key").join(rows, how), rows.join(table, "key", how))
 
