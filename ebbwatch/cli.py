@@ -19,6 +19,7 @@ from ebbwatch.plans.landing import load_raw_tables
 from ebbwatch.plans.quality import screen_delivery
 from ebbwatch.plans.resumable import ResumableRun
 from ebbwatch.plans.risk import write_tiers
+from ebbwatch.session import start_session
 from ebbwatch.sources import schemas
 from ebbwatch.sources.csv_files import read_landed_lines
 from ebbwatch.sources.delivery import RAW_FORMATS, read_delivery
@@ -146,8 +147,16 @@ def _show_counts(rows: DataFrame, *keys: str) -> None:
     rows.groupBy(*keys).count().orderBy(*keys).show()
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a Spark setting of the form KEY=VALUE")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ebbwatch", description=__doc__)
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, action: Callable, *paths: str) -> argparse.ArgumentParser:
@@ -200,12 +209,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ebbwatch").setLevel(logging.INFO)
-    spark = (
-        SparkSession.getActiveSession()
-        or SparkSession.builder.appName("ebbwatch")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
-        .getOrCreate()
-    )
+    spark = SparkSession.getActiveSession() or start_session(dict(args.conf))
     try:
         args.action(spark, args)
     except (FileExistsError, FileNotFoundError, MissingColumnError) as error:

@@ -46,15 +46,15 @@ FAMILIES = tuple(FAMILY_COLUMNS)
 SEGMENT_KEY = ["family", "segment"]
 
 
-def segment_no(family: str) -> Column:
-    """The number of a customer's segment in a family. Null if there is none."""
+def segment_numbers(family: str) -> list[int]:
     if family not in FAMILIES:
         raise ValueError(f"Unknown family {family!r}. Use one of {', '.join(FAMILIES)}.")
-    cases = " ".join(
-        f"WHEN {segment.condition} THEN {number}"
-        for number, segment in enumerate(SEGMENTS)
-        if segment.family == family
-    )
+    return [number for number, segment in enumerate(SEGMENTS) if segment.family == family]
+
+
+def segment_no(family: str) -> Column:
+    """The number of a customer's segment in a family. Null if there is none."""
+    cases = " ".join(f"WHEN {SEGMENTS[no].condition} THEN {no}" for no in segment_numbers(family))
     return F.expr(f"CASE {cases} END")
 
 

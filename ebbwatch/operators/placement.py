@@ -77,12 +77,19 @@ class ClusterIndex:
 
     def place(self, customers: DataFrame) -> DataFrame:
         """Add a column for each family. It is null for a customer who has no cluster there."""
-        holds_tenure = (F.col("entry_month") == _entry_month("months_subscribed")) & _in_reach()
         values = [
-            F.get("by_segment", segment_no(family)).alias(f"{family}_{self._name}")
-            for family in FAMILIES
+            self.value_in(segment_no(family)).alias(f"{family}_{self._name}") for family in FAMILIES
         ]
-        return customers.join(self._entries, holds_tenure, "left").select(*customers.columns, *values)
+        return self.look_up(customers).select(*customers.columns, *values)
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """Join each row to the entry for its `months_subscribed`, from which `value_in` reads."""
+        holds_tenure = (F.col("entry_month") == _entry_month("months_subscribed")) & _in_reach()
+        return rows.join(self._entries, holds_tenure, "left")
+
+    def value_in(self, segment: Column | int) -> Column:
+        """The value that a row's tenure has in the segment with this number."""
+        return F.get("by_segment", segment)
 
 
 def _entries(clusters: DataFrame, value: Column) -> DataFrame:

@@ -11,7 +11,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions import churn, exact
+from ebbwatch.functions import churn, exact, profiles
 from ebbwatch.functions.churn import TIERS
 from ebbwatch.functions.columns import as_rows, first_true, flag, named, total
 from ebbwatch.functions.segments import FAMILIES, segment_name, segment_no
@@ -45,6 +45,17 @@ class RiskScorer:
         scored = self._as_if_active(customers.where(churn.is_active()))
         return scored.select(*customers.columns, "risk_points", "risk_tier")
 
+    def score_messages(self, messages: DataFrame) -> DataFrame:
+        """Add `risk_points` and `risk_tier` to messages, each by the riskiest of its `profiles`."""
+
+        def point_of(segment: Column | int) -> Column:
+            return F.zeroifnull(self._index.value_in(segment))
+
+        told = [point_of(segment_no(name)) for name in FAMILIES if name not in profiles.FAMILIES]
+        from_base = profiles.most_points(F.col("profiles"), point_of)
+        scored = _with_points_and_tier(self._index.look_up(messages), [*told, from_base])
+        return scored.select(*messages.columns, "risk_points", "risk_tier")
+
     def with_state(self, customers: DataFrame, name: str) -> DataFrame:
         """Add a column with an active customer's tier, else "Churned" or "Unknown"."""
         cases = [(churn.is_active(), F.col("risk_tier")), (churn.is_churned(), "Churned")]

@@ -12,6 +12,7 @@ from operator import mul
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.columns import total
 from ebbwatch.operators import sizes
 from ebbwatch.operators.stacking import count_keys, row_counts, stack
 from ebbwatch.sources.storage import checkpoint
@@ -56,9 +57,9 @@ def join_all(frames: Sequence[DataFrame], key: str, probed: DataFrame | None = N
 
 
 def probe_keys(frames: Sequence[DataFrame], key: str, *measures: Column) -> DataFrame:
-    """As `count_keys`, but stored, and on just enough rows to notice the hot keys of a join."""
-    share = _probed_share(frames)
-    return checkpoint(count_keys([frame.sample(share, seed=1) for frame in frames], key, *measures))
+    """The `count_keys` of the keys that recur among just enough rows to notice the hot ones."""
+    samples = [frame.sample(_probed_share(frames), seed=1) for frame in frames]
+    return checkpoint(count_keys(samples, key, *measures).where(total(row_counts(frames)) > 1))
 
 
 def _probed_share(frames: Sequence[DataFrame]) -> float:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.functions import churn
+from ebbwatch.functions import churn, profiles
 from ebbwatch.functions.columns import named
 from ebbwatch.functions.segments import FAMILY_COLUMNS, segment_no
 from ebbwatch.operators import cleaning, feed, placement, segments, sizes, skew
@@ -20,9 +20,6 @@ from ebbwatch.vocabulary import NOT_RISK, RISK
 # After this long, a message counts half as much toward a center and its churn rate.
 HALF_LIFE = timedelta(days=90)
 
-# The families whose segments a message does not tell, so that they come from the standing base.
-_BASE_FAMILIES = ("demographic", "services")
-
 _SCORE = "feed_id bigint, customer_id string, risk_points int, risk_tier string"
 _OBSERVATION = """
     feed_id bigint, customer_id string, received_at timestamp_ntz, churn int,
@@ -52,13 +49,10 @@ class MessageScores(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         messages = checkpoint(batch)
-        profiles = skew.Lookup(_profiles(self._base, messages).distinct(), "customer_id")
-        scores = (
-            self._scorer.score_active(profiles.join(messages, "left"))
-            .groupBy("feed_id", "customer_id")
-            .agg(F.max("risk_points").alias("risk_points"))
-            .withColumn("risk_tier", churn.risk_tier(F.col("risk_points")))
-        )
+        senders = sizes.narrow(self._base, messages, "customer_id").groupBy("customer_id")
+        known = skew.Lookup(senders.agg(profiles.profile_set().alias("profiles")), "customer_id")
+        scored = self._scorer.score_messages(known.join(messages, "left"))
+        scores = scored.select("feed_id", "customer_id", "risk_points", "risk_tier").distinct()
         self._scores.write(batch_id, self._scores.unseen(scores, batch_id))
 
     def result(self) -> DataFrame:
@@ -100,8 +94,9 @@ class AdaptiveCenters(StreamJob):
 
     def _moved(self, centers: DataFrame, messages: DataFrame) -> DataFrame:
         times = centers.select("as_of").union(messages.select("received_at"))
-        clock = checkpoint(times.agg(F.min("as_of").alias("first"), F.max("as_of").alias("now")))
-        first, now = (clock.select(name).scalar() for name in clock.columns)
+        # As text, the two times come back untouched by any time zone.
+        span = times.agg(F.min("as_of").cast("string"), F.max("as_of").cast("string")).first()
+        first, now = (F.lit(time).cast("timestamp_ntz") for time in span)
 
         kept = centers.withColumn("weight", self._weight(F.coalesce("as_of", first), now))
         faded = {name: F.col(name) * F.col("weight") for name in churn.COUNT_COLUMNS}
@@ -122,9 +117,8 @@ class AdaptiveCenters(StreamJob):
         return members.agg(pull.alias("pull"), *churn.added_counts()).withColumns(updated)
 
     def _weighted_histogram(self, messages: DataFrame) -> DataFrame:
-        profiles = _profiles(self._base, messages)
-        one_each = feed.newest(profiles, ["customer_id"], order=profiles.columns)
-        completed = skew.Lookup(one_each, "customer_id").join(messages, "left")
+        senders = _one_profile_each(sizes.narrow(self._base, messages, "customer_id"))
+        completed = skew.Lookup(senders, "customer_id").join(messages, "left")
         conditions = (F.lit(True), churn.is_churned(), churn.is_active())
         weights = [
             F.sum(F.when(condition, F.col("weight")).otherwise(0)).alias(name)
@@ -141,18 +135,18 @@ def _observations(messages: DataFrame) -> DataFrame:
     return cleaning.parse_contracts(messages).drop("changed_at", "total_charges", "paperless")
 
 
-def _profiles(base: DataFrame, messages: DataFrame) -> DataFrame:
-    """What the base knows of the messages' customers that decides their other segments.
+def _one_profile_each(customers: DataFrame) -> DataFrame:
+    """For each id, the values that decide the segments which a message does not tell.
 
-    Values that name no segment become null, which leaves an id 50 different rows at most.
+    Values that name no segment become null, and of several rows the greatest is taken.
     """
     deciding = {
         column: F.when(segment_no(family).isNotNull(), F.col(column))
-        for family in _BASE_FAMILIES
+        for family in profiles.FAMILIES
         for column in FAMILY_COLUMNS[family]
     }
-    senders = sizes.narrow(base, messages, "customer_id")
-    return senders.select("customer_id", *named(deciding))
+    rows = customers.select("customer_id", *named(deciding))
+    return feed.newest(rows, ["customer_id"], order=list(deciding))
 
 
 def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,25 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from ebbwatch.operators import sizes, skew
+from ebbwatch.session import start_session
 from ebbwatch.sources.schemas import TABLES
 from tests.tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # No result may depend on the session's time zone, so the tests run far from UTC.
-        .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .getOrCreate()
+    session = start_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.retainedExecutions": "10",
+            # No result may depend on the session's time zone, so the tests run far from UTC.
+            "spark.sql.session.timeZone": "Pacific/Auckland",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

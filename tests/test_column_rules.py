@@ -12,6 +12,11 @@ from ebbwatch.operators import cleaning
 from ebbwatch.operators.reports import charge_range
 from tests.comparing import rows_of
 
+
+def field_values(line):
+    return F.transform(csv_records.split_fields(line), csv_records.field_value)
+
+
 TEXT_RULES = {
     parsing.gender: {None: "Male", "Female senior": "Female", "FEMALE": "Female", "x": "Male"},
     parsing.dependents: {
@@ -53,15 +58,18 @@ TEXT_RULES = {
         None: "Unknown",
     },
     parsing.contract_type: {"two year or ONE YEAR": "One year", "Prepaid": "Unknown"},
-    csv_records.split_fields: {
-        "": [""],
-        'a,"b,""c""",': ["a", '"b,""c"""', ""],
+    field_values: {
+        "": [None],
+        '""': [None],
+        " ": [" "],
+        '""""': ['"'],
+        '"a ""b"""': ['a "b"'],
+        'a,"b,""c""",': ["a", 'b,"c"', None],
         'a,"b': None,
         'a,b"': None,
         '"a" ,b': None,
-        '"' + '""' * 50_000 + '"': ['"' + '""' * 50_000 + '"'],
+        '"' + '""' * 50_000 + '"': ['"' * 50_000],
     },
-    csv_records.field_value: {"": None, '""': None, " ": " ", '"a ""b"""': 'a "b"', '""""': '"'},
     csv_records.type_rank: {"-007": 0, "2147483648": 1, "9" * 20: 2, "1.5": 2, " 1": 3, "+1": 3},
 }
 

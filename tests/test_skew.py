@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ebbwatch.operators import skew
+from ebbwatch.operators import sizes, skew
 from ebbwatch.operators.stacking import stack
 from tests.comparing import assert_same_rows
 
@@ -55,7 +55,7 @@ def test_lookup_too_large_to_broadcast_gives_the_rows_of_a_plain_join(cluster, h
 
 @pytest.mark.parametrize("hot_key", [0, None])
 def test_lookup_too_large_to_broadcast_spreads_a_hot_key(cluster, monkeypatch, hot_key):
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(sizes, "BROADCAST_BYTES", 1000)
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 200)
     lookup = skew.Lookup(keyed(cluster, "b", 30_000, 1), "key")
     joined = lookup.join(keyed(cluster, "a", 30_000, 10_000, hot_key), "left")
