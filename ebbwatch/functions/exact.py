@@ -47,6 +47,14 @@ def add_sums(sums: str) -> Column:
     return _parts(F.sum(f"{sums}.terms"), F.sum(f"{sums}.exact"), F.sum(f"{sums}.huge"))
 
 
+def difference(parts: Column, less: Column) -> Column:
+    """One sum less another."""
+    exact, huge = (
+        F.coalesce(parts[name] - less[name], parts[name], -less[name]) for name in ("exact", "huge")
+    )
+    return _parts(parts["terms"] + less["terms"], exact, huge)
+
+
 def unrounded(parts: Column) -> Column:
     """The sum as a double. Null without terms."""
     exact, huge = parts["exact"].cast("double"), parts["huge"]

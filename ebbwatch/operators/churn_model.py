@@ -6,18 +6,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.columns import named
+from ebbwatch.functions.columns import first_true, named
 from ebbwatch.functions.segments import segment_name, segment_no
 from ebbwatch.sources.storage import checkpoint
+from ebbwatch.vocabulary import ACTIVE, CHURNED
 
 # What the billing export calls the columns that the model reads.
-ACCOUNT_COLUMNS = {
+_ACCOUNT_COLUMNS = {
     "senior_citizen": "senior",
     "tenure": "months_subscribed",
     "monthly_charges": "monthly_cost",
     "contract": "contract_type",
 }
 
+PROBABILITY_BANDS = 10
+
 # Longer tenures count as this one, so that a mistyped number cannot tilt the fit.
 _LONGEST_TENURE = 120
 _TYPICAL_TENURE = 24
@@ -28,6 +31,12 @@ _HASHED_FEATURES = 2**12
 _PRIOR_CUSTOMERS = 10
 
 
+def as_customers(accounts: DataFrame) -> DataFrame:
+    """The billing export with the customer table's names for the features, and its churn codes."""
+    churn = first_true([(F.col("churn") == "Yes", CHURNED), (F.col("churn") == "No", ACTIVE)])
+    return accounts.withColumnsRenamed(_ACCOUNT_COLUMNS).withColumn("churn", churn)
+
+
 def with_churn_probability(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Add `churn_probability` to the accounts, learned from the customers with a known status.
 
@@ -55,6 +64,22 @@ def with_churn_probability(accounts: DataFrame, customers: DataFrame) -> DataFra
     return scored.select(*accounts.columns, probability.alias("churn_probability"))
 
 
+def calibration(scored: DataFrame, bands: int = PROBABILITY_BANDS) -> DataFrame:
+    """For equal bands of `churn_probability`, the churn that was predicted and that took place."""
+    probability, outcome = F.col("churn_probability"), F.col("churn")
+    band = F.least(F.floor(probability * bands), F.lit(bands - 1))
+    return (
+        scored.where(outcome.isNotNull())
+        .groupBy((band / bands).alias("probability_from"))
+        .agg(
+            F.count("*").alias("accounts"),
+            F.avg(probability).alias("predicted_rate"),
+            F.avg(outcome).alias("churn_rate"),
+            F.avg((probability - outcome) ** 2).alias("mean_squared_error"),
+        )
+    )
+
+
 def _features() -> dict[str, Column]:
     categories = {
         f"{name}_value": F.lower(F.trim(F.col(name).cast("string")))

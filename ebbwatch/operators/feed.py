@@ -1,7 +1,7 @@
 """The contract feed: messages that each hold an account's whole state at one time.
 
 Messages come late, come twice, and pile up under a few resellers' ids. Everything here therefore
-reduces a task's own messages before any shuffle.
+reduces a task's own messages before any shuffle, or spreads an id's messages over many tasks.
 """
 
 from collections.abc import Sequence
@@ -9,21 +9,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions import churn, exact
-from ebbwatch.operators import cleaning, reports, skew
-from ebbwatch.sources.storage import checkpoint
-from ebbwatch.vocabulary import ALL
+from ebbwatch.functions import churn
+from ebbwatch.operators import cleaning, skew
 
 # Of two messages for one customer, the one that is greater in these columns holds the later state.
 MESSAGE_ORDER = ("changed_at", "feed_id")
 
-# A sketch keeps 2^14 hashes. It is exact up to that many ids, and off by about 0.8% beyond.
-_SKETCH_LOG_SIZE = 14
+
+def addressed(messages: DataFrame) -> DataFrame:
+    return messages.where(F.isnotnull("customer_id"))
+
+
+def delay() -> Column:
+    """How long after its change a message arrived."""
+    return F.col("received_at") - F.col("changed_at")
+
+
+def month_of(time: Column) -> Column:
+    """The first day of the month, whatever the session's time zone."""
+    return F.trunc(time.cast("date"), "month")
 
 
-def newest(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = MESSAGE_ORDER
-) -> DataFrame:
+def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = MESSAGE_ORDER) -> DataFrame:
     """The row that is greatest in `order` for each key.
 
     Spark applies the limit on the rank within each task first, so a task sends one row per key.
@@ -34,100 +41,29 @@ def newest(
 
 def latest_contracts(messages: DataFrame) -> DataFrame:
     """Each customer's typed state by their latest message. Only that message is parsed."""
-    latest = newest(_addressed(messages), ["customer_id"])
+    latest = newest(addressed(messages), ["customer_id"])
     return cleaning.parse_contracts(latest).select(
         "customer_id", "feed_id", "changed_at", *cleaning.CONTRACT_COLUMNS
     )
 
 
-def month_end_figures(messages: DataFrame) -> DataFrame:
-    """The dashboard's figures at the end of each month in which a customer's state changed.
-
-    A state holds from its month until the customer's next one. States are added up by that span
-    first, and only these totals are repeated for each month of the span.
-    """
-    dated = _addressed(messages).withColumn("since", _month_of_change())
-    states = cleaning.parse_contracts(newest(dated, ["customer_id", "since"]))
-    until = F.lead("since").over(Window.partitionBy("customer_id").orderBy("since"))
-    spans = checkpoint(reports.headline_totals(states.withColumn("until", until), ["since", "until"]))
-
-    def in_span(month: Column) -> Column:
-        return (month >= F.col("since")) & (F.isnull("until") | (month < F.col("until")))
-
-    months = spans.withColumn("months", spans.agg(F.collect_set("since")).scalar())
-    return (
-        months.withColumn("month", F.explode(F.filter("months", in_span)))
-        .groupBy(_month_name("month").alias("report_month"))
-        .agg(
-            F.sum("active_customers").alias("active_customers"),
-            F.sum("total_customers").alias("total_customers"),
-            exact.rounded_sum(exact.add_sums("revenue")).alias("expected_revenue"),
-        )
-    )
-
-
-def distinct_customers(messages: DataFrame) -> DataFrame:
-    """Estimates of the different customers, and those reported churned, per month and in all.
-
-    Only theta sketches are shuffled, and the months' sketches are united for the total. A sketch
-    depends on the set of ids alone, not on their order or repeats.
-    """
-    # Sketches pass over empty text, so they are given the id's hash.
-    customer = F.when(F.isnotnull("customer_id"), F.xxhash64("customer_id"))
-    counted = {"customers": customer, "churned_customers": F.when(churn.is_churned(), customer)}
-    sketches = [F.theta_sketch_agg(ids, _SKETCH_LOG_SIZE).alias(name) for name, ids in counted.items()]
-    parts = checkpoint(
-        cleaning.parse_contracts(messages)
-        .groupBy(_month_of_change().alias("month"), skew.task_group())
-        .agg(F.count("*").alias("feed_rows"), *sketches)
-    )
-    figures = [F.zeroifnull(F.sum("feed_rows")).alias("feed_rows")] + [
-        F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_LOG_SIZE)).alias(name)
-        for name in counted
-    ]
-    months = parts.groupBy(_month_name("month").alias("report_month")).agg(*figures)
-    return months.union(parts.agg(F.lit(ALL), *figures))
-
-
-def frequent_customers(messages: DataFrame, min_percent: float = 1) -> DataFrame:
-    """The ids that hold at least `min_percent` of the messages with an id, and their exact counts.
+def monthly_states(messages: DataFrame) -> DataFrame:
+    """Each customer's typed state at the end of each `month` in which they sent a message.
 
-    A first pass keeps a fixed number of counters per task, which cannot miss such an id. A second
-    pass counts just those candidates. The other ids are never shuffled.
+    A window over one customer's states is safe: even a reseller has only one per month.
     """
-    ids = _addressed(messages).select("customer_id")
-    suspects = ids.freqItems(["customer_id"], support=min_percent / 200)
-    candidates = suspects.select(F.explode("customer_id_freqItems").alias("customer_id"))
-    lookup = skew.Lookup(candidates.withColumn("candidate", F.col("customer_id")), "customer_id")
-    counts = checkpoint(lookup.join(ids, "left").groupBy("candidate").count())
-    counted = counts.where(F.isnotnull("candidate")).select(
-        F.col("candidate").alias("customer_id"),
-        F.col("count").alias("estimated_rows"),
-        counts.agg(F.sum("count")).scalar().alias("total_rows"),
-    )
-    return counted.where(F.col("estimated_rows") * 100 >= F.col("total_rows") * min_percent)
+    dated = addressed(messages).withColumn("month", month_of(F.col("changed_at")))
+    return cleaning.parse_contracts(newest(dated, ["customer_id", "month"]))
 
 
 def statuses(messages: DataFrame) -> DataFrame:
     """The messages that tell whether a known customer is subscribed, reduced to that."""
-    parsed = cleaning.parse_contracts(_addressed(messages)).where(F.isnotnull("churn"))
+    parsed = cleaning.parse_contracts(addressed(messages)).where(F.isnotnull("churn"))
     return parsed.select("feed_id", "customer_id", "changed_at", "churn")
 
 
 def with_status_change(history: DataFrame) -> DataFrame:
-    """Add to distinct `statuses` the customer's `previous` one, and the `change` from it, if any."""
+    """Add to distinct `statuses` the customer's `previous` one and the `change` from it, if any."""
     differs = F.col("churn") != F.col("previous.churn")
     change = F.when(differs & churn.is_churned(), "cancelled").when(differs, "returned")
     return skew.with_previous(history, "customer_id", MESSAGE_ORDER).withColumn("change", change)
-
-
-def _addressed(messages: DataFrame) -> DataFrame:
-    return messages.where(F.isnotnull("customer_id"))
-
-
-def _month_of_change() -> Column:
-    return F.trunc(F.col("changed_at").cast("date"), "month")
-
-
-def _month_name(month: str) -> Column:
-    return F.date_format(month, "yyyy-MM")

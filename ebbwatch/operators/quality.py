@@ -1,4 +1,4 @@
-"""Checks of what cleaning takes for granted: one row per customer, and text that it can read."""
+"""Checks of what the jobs take for granted: one row per customer, readable text, sane amounts."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import parsing
-from ebbwatch.functions.columns import as_rows, first_true, total
+from ebbwatch.functions.columns import as_rows, first_true, named, total
 from ebbwatch.functions.text import mentions
 from ebbwatch.operators import sizes, skew
 from ebbwatch.operators.cleaning import has_id
@@ -19,6 +19,9 @@ from ebbwatch.vocabulary import CONTRACT_TYPES, PAYMENT_METHODS
 
 ACCEPTED = "accepted"
 
+# Prices change over the years, but not so much that a customer's total is off by this factor.
+PLAUSIBLE_FACTOR = 5
+
 # For each parsed field: the column it is read from, and the test that its text is recognized.
 _RECOGNIZED = {
     "gender": ("customer_description", lambda text: mentions(text, "male")),
@@ -100,6 +103,27 @@ def _fallback_counts(table: DataFrame) -> DataFrame:
     )
 
 
+def implausible_amounts(customers: DataFrame, factor: float = PLAUSIBLE_FACTOR) -> DataFrame:
+    """The customers whose tenure, monthly cost and total billed cannot all be right.
+
+    The `problem` is "negative" if one of them is, "total_too_low" if tenure times cost is over
+    `factor` times the total, as after a slipped decimal point, and "total_too_high" for the
+    reverse. A month that is under way may or may not have been billed. `implied_cost` is the
+    monthly cost that would explain the total.
+    """
+    months, cost, billed = map(F.col, ("months_subscribed", "monthly_cost", "total_charges"))
+    problem = first_true(
+        [
+            (F.least(months, cost, billed) < 0, "negative"),
+            (months * cost - cost > billed * factor, "total_too_low"),
+            (billed > (months * cost + cost) * factor, "total_too_high"),
+        ]
+    )
+    findings = {"problem": problem, "implied_cost": F.try_divide(billed, months)}
+    suspects = customers.where(problem.isNotNull())
+    return suspects.select("customer_id", "churn", months, cost, billed, *named(findings))
+
+
 def screen_customers(delivery: Delivery) -> DataFrame:
     """One row per id with its `status`, its number of `raw_rows` and, if accepted, its raw fields.
 

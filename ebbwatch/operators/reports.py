@@ -12,7 +12,7 @@ from ebbwatch.functions import churn, exact, parsing, segments
 from ebbwatch.functions.columns import as_rows, first_true
 from ebbwatch.functions.text import mentions
 from ebbwatch.operators.cleaning import has_id
-from ebbwatch.vocabulary import ADD_ONS, ALL
+from ebbwatch.vocabulary import ADD_ONS, ALL, NO_SEGMENT
 
 HOUSEHOLD = ("gender", "senior", "partner", "dependents")
 BILLING = ("contract_type", "payment_method")
@@ -99,7 +99,7 @@ def charge_range_cohorts(customers: DataFrame) -> DataFrame:
 
 def charge_ranges_against_segments(customers: DataFrame) -> DataFrame:
     """How the report's charge ranges and the clustering's charge segments overlap."""
-    segment = F.coalesce(segments.segment_name(segments.segment_no("charge")), F.lit("none"))
+    segment = F.coalesce(segments.segment_name(segments.segment_no("charge")), F.lit(NO_SEGMENT))
     return customers.groupBy(
         charge_range(F.col("monthly_cost")).alias("charge_range"), segment.alias("charge_segment")
     ).agg(

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import churn, exact
 from ebbwatch.functions.segments import FAMILIES, SEGMENTS, family_name, segment_name, segment_no
 from ebbwatch.operators import skew
+from ebbwatch.operators.stacking import stack
+from ebbwatch.vocabulary import NO_SEGMENT
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
@@ -60,6 +62,44 @@ def churn_rates(customers: DataFrame) -> DataFrame:
     return _with_names(rates)
 
 
+def drift(base: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each segment's share of the base and of a delivery, and how far the two have drifted apart.
+
+    `family_drift` is the family's population stability index, the sum of its segments' `drift`.
+    Below 0.1 is commonly read as stable and above 0.25 as a different population. The index adds
+    half a customer to every count, so that it stays finite if one side lacks a segment.
+    """
+    rows = stack(
+        table.withColumn("is_delivered", F.lit(is_delivered))
+        for table, is_delivered in ((base, False), (delivered, True))
+    )
+    each_family = F.posexplode(F.array([segment_no(family) for family in FAMILIES]))
+    counts = (
+        rows.select("is_delivered", each_family.alias("family_no", "segment_no"))
+        .groupBy("family_no", "segment_no")
+        .agg(
+            F.count_if(~F.col("is_delivered")).alias("base"),
+            F.count_if("is_delivered").alias("delivery"),
+        )
+    )
+    family = Window.partitionBy("family_no")
+
+    def share(customers: Column) -> Column:
+        return F.try_divide(customers, F.sum(customers).over(family))
+
+    old, new = (share(F.col(side) + 0.5) for side in ("base", "delivery"))
+    shares = {f"{side}_share": share(F.col(side)) for side in ("base", "delivery")}
+    has_both = shares["base_share"].isNotNull() & shares["delivery_share"].isNotNull()
+    terms = counts.withColumns({**shares, "drift": F.when(has_both, (new - old) * F.ln(new / old))})
+    return terms.select(
+        F.get(F.lit(list(FAMILIES)), "family_no").alias("family"),
+        F.coalesce(segment_name(F.col("segment_no")), F.lit(NO_SEGMENT)).alias("segment"),
+        *shares,
+        "drift",
+        F.sum("drift").over(family).alias("family_drift"),
+    )
+
+
 def quantiles(
     customers: DataFrame, measures: Sequence[str], percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:

@@ -2,20 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.operators import feed
+from ebbwatch.operators import feed_reports
 from ebbwatch.sources.tables import read_table
 
 
 def month_end_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's figures as they stood at the end of each month."""
-    return feed.month_end_figures(read_table(spark, data_dir, "contract_feed"))
+    return feed_reports.month_end_figures(read_table(spark, data_dir, "contract_feed"))
+
+
+def monthly_revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into new, returned, cancelled and repriced accounts."""
+    return feed_reports.revenue_movements(read_table(spark, data_dir, "contract_feed"))
+
+
+def win_back_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's cancellations were followed by a return, and how soon."""
+    return feed_reports.win_backs(read_table(spark, data_dir, "contract_feed"))
+
+
+def late_message_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a report misses if it waits an hour up to a month for messages, to set that wait by."""
+    return feed_reports.missed_messages(read_table(spark, data_dir, "contract_feed"))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many customers the feed names, and reports as churned, per month and in all."""
-    return feed.distinct_customers(read_table(spark, data_dir, "contract_feed"))
+    return feed_reports.distinct_customers(read_table(spark, data_dir, "contract_feed"))
 
 
 def approx_frequent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that hold a hundredth of the feed or more, and so distort any count by id."""
-    return feed.frequent_customers(read_table(spark, data_dir, "contract_feed"))
+    return feed_reports.frequent_customers(read_table(spark, data_dir, "contract_feed"))

@@ -39,3 +39,8 @@ def join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_fallback_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each field would silently get its default because its text cannot be read."""
     return quality.fallback_profile(read_delivery(spark, data_dir))
+
+
+def billing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscribers whose tenure, cost and total contradict each other and distort the means."""
+    return quality.implausible_amounts(read_table(spark, data_dir, "subscribers"))

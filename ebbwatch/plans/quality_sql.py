@@ -86,3 +86,14 @@ SELECT customer_id,
 FROM ({_RAW_IDS})
 GROUP BY customer_id
 """
+
+IMPLAUSIBLE_AMOUNTS = """
+SELECT customer_id, churn, months_subscribed, monthly_cost, total_charges,
+    CASE WHEN months_subscribed < 0 OR monthly_cost < 0 OR total_charges < 0 THEN 'negative'
+        WHEN months_subscribed * monthly_cost - monthly_cost > 5 * total_charges
+            THEN 'total_too_low'
+        WHEN total_charges > 5 * (months_subscribed * monthly_cost + monthly_cost)
+            THEN 'total_too_high' END AS problem,
+    total_charges / nullif(months_subscribed, 0) AS implied_cost
+FROM subscribers WHERE problem IS NOT NULL
+"""

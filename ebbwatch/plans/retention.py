@@ -18,7 +18,14 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported account's probability of churn, learned from the subscribers."""
-    export = read_table(spark, data_dir, "account_extract").drop("churn")
-    accounts = export.withColumnsRenamed(churn_model.ACCOUNT_COLUMNS)
-    scored = churn_model.with_churn_probability(accounts, read_table(spark, data_dir, "subscribers"))
-    return scored.select("row_no", "customer_id", "churn_probability")
+    return _score_accounts(spark, data_dir).select("row_no", "customer_id", "churn_probability")
+
+
+def churn_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the exported accounts, which the model never saw, churned as often as it says."""
+    return churn_model.calibration(_score_accounts(spark, data_dir))
+
+
+def _score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    accounts = churn_model.as_customers(read_table(spark, data_dir, "account_extract"))
+    return churn_model.with_churn_probability(accounts, read_table(spark, data_dir, "subscribers"))

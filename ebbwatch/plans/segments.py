@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import churn
-from ebbwatch.operators import segments
+from ebbwatch.operators import cleaning, segments
+from ebbwatch.sources.delivery import read_delivery
 from ebbwatch.sources.tables import read_table
 
 
@@ -25,6 +26,12 @@ def segment_churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.churn_rates(read_table(spark, data_dir, "subscribers"))
 
 
+def delivery_segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a delivery is made up enough like the standing base to be scored with its labels."""
+    delivered = cleaning.clean_delivery(read_delivery(spark, data_dir))
+    return segments.drift(read_table(spark, data_dir, "subscribers"), delivered)
+
+
 def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of monthly cost and lifetime value by segment and status."""
     subscribers = read_table(spark, data_dir, "subscribers")

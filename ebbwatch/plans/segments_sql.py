@@ -1,6 +1,7 @@
 """The queries on segments in DuckDB SQL."""
 
-from ebbwatch.plans.shared_sql import members, rounded_sum
+from ebbwatch.plans.cleaning_sql import CLEAN_CUSTOMERS
+from ebbwatch.plans.shared_sql import by_family, members, rounded_sum
 
 _MEMBERS = members("subscribers")
 
@@ -28,3 +29,22 @@ SELECT family, segment, count(customer_id) AS customers, count(*) FILTER (churn
 FROM segments LEFT JOIN {_MEMBERS} USING (family, segment)
 GROUP BY family, segment
 """
+
+SEGMENT_DRIFT = f"""
+WITH customers AS MATERIALIZED (
+    SELECT *, false AS delivered FROM subscribers
+    UNION ALL SELECT *, true FROM ({CLEAN_CUSTOMERS})),
+counts AS (
+    SELECT family, coalesce(segment, 'none') AS segment,
+        count(*) FILTER (NOT delivered) AS b, count(*) FILTER (delivered) AS d
+    FROM {by_family("customers")} GROUP BY ALL),
+shares AS (
+    SELECT family, segment,
+        b / nullif(sum(b) OVER f, 0) AS base_share, d / nullif(sum(d) OVER f, 0) AS delivery_share,
+        (b + 0.5) / sum(b + 0.5) OVER f AS p, (d + 0.5) / sum(d + 0.5) OVER f AS q
+    FROM counts WINDOW f AS (PARTITION BY family))
+SELECT * EXCLUDE (p, q),
+    CASE WHEN base_share + delivery_share IS NOT NULL THEN (q - p) * ln(q / p) END AS drift,
+    sum(drift) OVER (PARTITION BY family) AS family_drift
+FROM shares
+"""

@@ -105,7 +105,7 @@ class DailyChurnNotices(StreamJob):
     ):
         super().__init__(spark, data_dir, job_dir)
         self.late = AppendTable(spark, f"{job_dir}/late", schemas.CONTRACT_FEED)
-        self._is_late = F.col("received_at") - F.col("changed_at") > F.lit(late_after)
+        self._is_late = feed.delay() > F.lit(late_after)
         self._notices = AppendTable(spark, f"{job_dir}/notices", _NOTICE)
         self._days = UpsertTable(spark, f"{job_dir}/days", _DAY, _add_days, fold_every=1)
 

@@ -30,3 +30,6 @@ NOT_RISK = "Not Risk"
 
 # Stands in a report column that the row is not grouped by.
 ALL = "All"
+
+# Stands in a report for the customers who are in no segment of a family.
+NO_SEGMENT = "none"

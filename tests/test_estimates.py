@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.operators import churn_model
-from ebbwatch.operators.feed import distinct_customers
+from ebbwatch.operators.feed_reports import distinct_customers
 from ebbwatch.operators.segments import PERCENTILES
 from ebbwatch.plans import feed, retention, segments
 from ebbwatch.plans.shared_sql import members, typed_contracts

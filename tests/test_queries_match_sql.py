@@ -42,6 +42,7 @@ SQL = {
     quality.join_loss_audit: quality_sql.JOIN_LOSSES,
     quality.parse_fallback_profile: quality_sql.FALLBACK_PROFILE,
     quality.quarantine_bad_customers: quality_sql.SCREENED_CUSTOMERS,
+    quality.billing_anomalies: quality_sql.IMPLAUSIBLE_AMOUNTS,
     reports.contract_payment_report: reports_sql.BILLING_COHORTS,
     reports.demographic_revenue_report: reports_sql.HOUSEHOLD_COHORTS,
     reports.charge_range_report: reports_sql.CHARGE_RANGE_COHORTS,
@@ -52,6 +53,7 @@ SQL = {
     segments.segment_membership: segments_sql.MEMBERSHIPS,
     segments.segment_tenure_histogram: segments_sql.TENURE_HISTOGRAM,
     segments.segment_churn_rates: segments_sql.SEGMENT_CHURN_RATES,
+    segments.delivery_segment_drift: segments_sql.SEGMENT_DRIFT,
     clustering.cluster_silhouette: clustering_sql.SILHOUETTES,
     labels.stored_cluster_churn_rates: labels_sql.CLUSTER_CHURN_RATES,
     labels.stored_cluster_labels: labels_sql.CUSTOMER_LABELS,
@@ -71,10 +73,14 @@ SQL = {
     updates.apply_contract_feed: updates_sql.UPDATED_CUSTOMERS,
     updates.tier_migration: updates_sql.TIER_MOVES,
     feed.month_end_dashboard: feed_sql.MONTH_END_FIGURES,
+    feed.monthly_revenue_movements: feed_sql.REVENUE_MOVEMENTS,
+    feed.win_back_report: feed_sql.WIN_BACKS,
+    feed.late_message_cutoffs: feed_sql.MISSED_MESSAGES,
     feed.approx_frequent_customers: feed_sql.FREQUENT_CUSTOMERS,
 }
 
 JOINS_ON_IDS = [
+    quality.key_violations,
     quality.quarantine_bad_customers,
     risk.score_new_delivery,
     updates.merge_delivery_into_subscribers,
