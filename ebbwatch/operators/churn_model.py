@@ -1,4 +1,4 @@
-"""A probability of churn, learned by logistic regression, as a graded alternative to risk points."""
+"""A probability of churn, learned by logistic regression, as a finer measure than risk points."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher

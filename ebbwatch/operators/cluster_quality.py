@@ -1,4 +1,4 @@
-"""How good tenure clusters are: the error by their number, their silhouette, and their stability."""
+"""How good tenure clusters are: the error by their number, their silhouette and their stability."""
 
 from collections.abc import Sequence
 
@@ -20,7 +20,7 @@ SEEDS = (1, 2, 3, 4, 5)
 
 
 def least_errors(customers: DataFrame, max_k: int = CLUSTERS_PER_SEGMENT) -> DataFrame:
-    """For each segment and each `k` up to `max_k`, the least squared error that k clusters reach."""
+    """For each segment and each `k` up to `max_k`, the least squared error of k clusters."""
     histogram = checkpoint(segments.tenure_histogram(customers))
     if not tenure_clusters.fits_in_tasks(histogram):
         return _least_errors_by_blocks(histogram, max_k)
@@ -63,12 +63,13 @@ def _least_errors_by_blocks(histogram: DataFrame, max_k: int) -> DataFrame:
     # `toDF` makes new columns, which Spark needs to tell the two sides of a cogroup apart.
     ends = tenures.toDF(*tenures.columns).select(*tenure_key, *through, *as_end).groupBy(task_key)
     starts = tenures.withColumn("error_before", F.when(F.col("position") > 0, float("inf")))
+    error_schema = "family string, segment string, position bigint, least_error double"
     curve = []
     for k in range(1, max_k + 1):
         tasks = starts.fillna({"error_before": 0}).select("*", *as_start).groupBy(task_key)
         errors = checkpoint(
             tasks.cogroup(ends)
-            .applyInPandas(extend, "family string, segment string, position long, least_error double")
+            .applyInPandas(extend, error_schema)
             .groupBy(tenure_key)
             .agg(F.min("least_error").alias("least_error"))
         )

@@ -1,4 +1,4 @@
-"""From the structured billing export to descriptions, and what is lost on the way there and back."""
+"""From the structured billing export to descriptions, and what is lost going there and back."""
 
 from collections.abc import Sequence
 

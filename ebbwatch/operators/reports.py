@@ -48,7 +48,10 @@ def largest_first(report: DataFrame, keys: Sequence[str]) -> DataFrame:
 def billing_cohorts(customers: DataFrame) -> DataFrame:
     """The `churned_cohorts` of all three `BILLING_REPORTS`, stacked and named in `report`."""
     report = first_true(
-        [(_is_rolled_up("payment_method"), "contract"), (_is_rolled_up("contract_type"), "payment")],
+        [
+            (_is_rolled_up("payment_method"), "contract"),
+            (_is_rolled_up("contract_type"), "payment"),
+        ],
         default="contract_payment",
     )
     subtotals = (

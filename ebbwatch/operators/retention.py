@@ -56,7 +56,7 @@ def forecast(customers: DataFrame, months: int = FORECAST_MONTHS) -> DataFrame:
 
 
 def _with_stay_rate(tenures: DataFrame) -> DataFrame:
-    """Add how many customers reached each tenure, and the share of them that did not leave at it."""
+    """Add how many customers reached each tenure, and the share of them that stayed beyond it."""
     at_least_as_long = Window.partitionBy("contract_type").orderBy(F.desc("months_subscribed"))
     reached = tenures.withColumn("at_risk", F.sum("customers").over(at_least_as_long))
     return reached.withColumn("stay_rate", 1 - F.col("churned") / F.col("at_risk"))

@@ -170,7 +170,8 @@ def backtest(customers: DataFrame, clusters: DataFrame) -> DataFrame:
     scored = _with_points_and_tier(index.place(customers.where(F.isnotnull("churn"))), points)
 
     def outcome(tier: str) -> dict[str, object]:
-        size, lost = (_sum_if(F.col("risk_tier") == tier, name) for name in ("customers", "churned"))
+        in_tier = F.col("risk_tier") == tier
+        size, lost = _sum_if(in_tier, "customers"), _sum_if(in_tier, "churned")
         return {
             "risk_tier": tier,
             "customers": size,
@@ -183,7 +184,7 @@ def backtest(customers: DataFrame, clusters: DataFrame) -> DataFrame:
 
 
 def revenue_by_tier(scored: DataFrame) -> DataFrame:
-    """The scored customers' monthly revenue, and its share of theirs in all, by tier and contract."""
+    """The scored customers' monthly revenue by tier and contract, and its share of the total."""
     groups = checkpoint(
         scored.groupBy("risk_tier", "contract_type").agg(
             F.count("*").alias("customer_count"), exact.sum_of("monthly_cost").alias("revenue")

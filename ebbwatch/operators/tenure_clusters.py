@@ -113,7 +113,7 @@ def refine(
     max_steps: int = MAX_STEPS,
     tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """Move given centers by Lloyd's steps, so that a refit is repeatable and ids keep their meaning.
+    """Move given centers by Lloyd's steps, so that a refit is repeatable and clusters keep ids.
 
     Returns each center at its new place, with its `customers` and its segment's steps in `rounds`.
     A tie goes to the lower `center_id`, and a center that attracts nobody stays where it is.
@@ -128,7 +128,8 @@ def refine(
             return start.assign(customers=0, rounds=0)
         start = start.sort_values("center_id")
         months, weights = tenures["months_subscribed"].to_numpy(float), tenures["customers"].values
-        moved, steps = kmeans_1d.settle(months, weights, start["center"].values, max_steps, tolerance)
+        positions = start["center"].to_numpy()
+        moved, steps = kmeans_1d.settle(months, weights, positions, max_steps, tolerance)
         sizes = np.bincount(kmeans_1d.nearest(months, moved), weights, len(moved))
         return start.assign(center=moved, customers=sizes.astype(np.int64), rounds=steps)
 

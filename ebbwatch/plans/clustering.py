@@ -10,7 +10,7 @@ from ebbwatch.sources.tables import read_table, write_table, write_tables
 def label_family(
     customers: DataFrame, family: str, folder: str, *, overwrite: bool = False
 ) -> DataFrame:
-    """Fit one family, store its customers' `labels` and the labels' `shares`, and return the labels."""
+    """Fit one family, store its customers' `labels` and their `shares`, and return the labels."""
     clusters = checkpoint(tenure_clusters.fit(customers, [family]))
     outputs = {
         "labels": labels.family_labels(customers, clusters, family),

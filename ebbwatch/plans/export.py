@@ -19,7 +19,7 @@ def export_descriptions(
     multiline: bool = False,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Read the billing export from CSV, write the three raw CSV tables, and return all their texts."""
+    """Read the billing export from CSV, write the three raw CSV tables, and return their texts."""
     accounts = csv_files.read_account_export(spark, export_path, multiline=multiline)
     described = storage.checkpoint(descriptions.describe_accounts(accounts, uncertain_rows))
     write_csv_delivery(descriptions.as_delivery(described), raw_dir, overwrite=overwrite)

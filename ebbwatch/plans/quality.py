@@ -9,7 +9,7 @@ from ebbwatch.sources.tables import read_table, write_tables
 
 
 def screen_delivery(delivery: Delivery, folder: str, *, overwrite: bool = False) -> DataFrame:
-    """Store sound customers in `accepted` and all other rows in `quarantine`, and return each id."""
+    """Store sound customers in `accepted` and other rows in `quarantine`, and return each id."""
     screened = checkpoint(quality.screen_customers(delivery))
     outputs = {
         "accepted": quality.accepted_customers(screened),

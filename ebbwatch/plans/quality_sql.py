@@ -5,7 +5,8 @@ from ebbwatch.plans.shared_sql import AMOUNT, COST, MONTHS, has
 
 def _ids(table: str) -> str:
     return f"""
-    SELECT '{table}' AS table_name, customer_id, count(*) AS row_count, count(DISTINCT t) AS variants
+    SELECT '{table}' AS table_name, customer_id, count(*) AS row_count,
+        count(DISTINCT t) AS variants
     FROM (SELECT * REPLACE (coalesce(customer_id, '') AS customer_id) FROM {table}) t
     GROUP BY customer_id"""
 
@@ -37,7 +38,11 @@ GROUP BY ALL
 
 _STATUS = has("text", "is subscribed", "was subscribed")
 _PAYMENT = has(
-    "text", "electronic check", "mailed check", "credit card (automatic)", "bank transfer (automatic)"
+    "text",
+    "electronic check",
+    "mailed check",
+    "credit card (automatic)",
+    "bank transfer (automatic)",
 )
 _FIELD_TESTS = {
     "customer_description AS text FROM raw_customers": {"gender": has("text", "male")},

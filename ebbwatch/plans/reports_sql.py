@@ -45,7 +45,8 @@ _SHOWN = ", ".join(
 
 COHORT_SUBTOTALS = f"""
 SELECT coalesce(nullif(concat_ws(',', {_GROUPED}), ''), 'total') AS grouped_by, {_SHOWN},
-    count(*) AS customers, count(*) FILTER (churn = 1) AS churned, avg(churn) AS churn_rate, {_MEANS}
+    count(*) AS customers, count(*) FILTER (churn = 1) AS churned, avg(churn) AS churn_rate,
+    {_MEANS}
 FROM subscribers s
 GROUP BY CUBE ({", ".join(f"s.{name}" for name in _ATTRIBUTES)})
 HAVING count(*) > 0

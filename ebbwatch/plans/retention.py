@@ -12,7 +12,7 @@ def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Today's active customers and their revenue over the next twelve months, allowing for churn."""
+    """Today's active customers and their revenue over the next twelve months, after churn."""
     return retention.forecast(read_table(spark, data_dir, "subscribers"))
 
 

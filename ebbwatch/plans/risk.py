@@ -15,7 +15,7 @@ from ebbwatch.sources.tables import write_table
 def write_tiers(
     customers: DataFrame, clusters: DataFrame, path: str, *, overwrite: bool = False
 ) -> DataFrame:
-    """Store the scored active customers in one pass, each tier at its `tier_path`, even if empty."""
+    """Store the scored active customers in one pass. Even an empty tier has its `tier_path`."""
     spark = customers.sparkSession
     scored = RiskScorer(clusters).score_active(customers)
     stored = write_table(scored, path, overwrite=overwrite, partition_by=["risk_tier"])

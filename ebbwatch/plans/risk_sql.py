@@ -89,7 +89,8 @@ GROUP BY ALL
 TIER_BACKTEST = f"""
 {labelled_base()},
 others AS (
-    SELECT row_id, (sum(churn) OVER cluster - churn) / nullif(count(churn) OVER cluster - 1, 0) AS rate
+    SELECT row_id,
+        (sum(churn) OVER cluster - churn) / nullif(count(churn) OVER cluster - 1, 0) AS rate
     FROM base_placed WINDOW cluster AS (PARTITION BY center_id)),
 points AS (
     SELECT churn, {tier("count(*) FILTER (rate >= 0.5)")} AS risk_tier

@@ -20,7 +20,8 @@ WITH segments(family, segment) AS (
     UNION ALL SELECT 'charge', unnest(['0-24', '24-48', '48-72', '72-96', '96+'])
     UNION ALL SELECT 'contract', unnest(['Month-to-month', 'One year', 'Two year'])
     UNION ALL SELECT 'payment', unnest(
-        ['Electronic check', 'Mailed check', 'Bank transfer (automatic)', 'Credit card (automatic)'])
+        ['Electronic check', 'Mailed check',
+            'Bank transfer (automatic)', 'Credit card (automatic)'])
     UNION ALL SELECT 'services', unnest(range(1, 10))::VARCHAR)
 SELECT family, segment, count(customer_id) AS customers, count(*) FILTER (churn = 1) AS churned,
     avg(churn) AS churn_rate,

@@ -107,7 +107,7 @@ def members(table: str) -> str:
 
 
 def placed(name: str, table: str) -> str:
-    """Common table expressions: `<name>`, with a `row_id`, and `<name>_placed`, with its centers."""
+    """Common table expressions: `<name>` with a `row_id`, and `<name>_placed` with its centers."""
     return f"""
     {name} AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id FROM {table}),
     {name}_placed AS MATERIALIZED (
@@ -150,4 +150,5 @@ MESSAGES = typed_contracts("(SELECT DISTINCT * FROM contract_feed)")
 LATEST_MESSAGES = f"""(
     FROM {MESSAGES}
     WHERE customer_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, feed_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY changed_at DESC, feed_id DESC) = 1)"""

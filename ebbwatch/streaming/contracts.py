@@ -1,4 +1,4 @@
-"""Keep the contract feed as typed tables: every message, each latest state, each change of status."""
+"""Keep the contract feed as typed tables: all messages, latest states and changes of status."""
 
 from functools import partial
 
@@ -89,7 +89,7 @@ class StatusChanges(StreamJob):
         return self._changes.read().where(F.isnotnull("change")).drop("revision")
 
     def _possible_neighbours(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """Each customer's stored statuses from their earliest new one on, and the last before it."""
+        """Each customer's stored statuses from their earliest new one on, and the one before."""
         earliest = arrived.groupBy("customer_id").agg(F.min("changed_at").alias("earliest"))
         stored = skew.Lookup(earliest, "customer_id").join(self._statuses.read(batch_id), "inner")
         place = F.when(F.col("changed_at") >= F.col("earliest"), F.col("feed_id"))

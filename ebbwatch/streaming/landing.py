@@ -21,7 +21,7 @@ _LINE_COUNTS = """
 
 
 class CsvLanding(StreamJob):
-    """Appends sound lines to `records[kind]` and broken ones to `quarantine`, and counts by file."""
+    """Appends sound lines to `records[kind]` and broken ones to `quarantine`, counting by file."""
 
     inputs = ("csv_lines",)
 
@@ -56,5 +56,5 @@ def _add_line_counts(counts: DataFrame) -> DataFrame:
 
 
 def stream_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed lines as a stream, and count each file's loaded, rejected and skipped ones."""
+    """Load the landed lines as a stream, and count the loaded, rejected and skipped by file."""
     return CsvLanding(spark, data_dir, new_folder(spark, "csv-landing")).catch_up()

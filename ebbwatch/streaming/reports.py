@@ -36,9 +36,9 @@ _latest_per_customer = partial(feed.newest, keys=["customer_id"])
 class LiveDashboard(StreamJob):
     """Keeps the headline figures. A customer's latest message stands in for all their base rows.
 
-    The job holds a tally of customers by status and cost. A micro-batch takes out what its customers
-    counted as before and adds what they count as now, so the base is added up only once. The
-    subscribers must stay the same for the life of `job_dir`.
+    The job holds a tally of customers by status and cost. A micro-batch takes out what its
+    customers counted as before and adds what they count as now, so the base is added up only once.
+    The subscribers must stay the same for the life of `job_dir`.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, job_dir: str):
@@ -96,8 +96,8 @@ def _headline_figures(tally: DataFrame) -> DataFrame:
 class DailyChurnNotices(StreamJob):
     """Keeps the number and mean tenure of churn notices by day and contract type.
 
-    Late messages go to the `late` table. A message's own two times tell whether it is late, so unlike
-    a watermark the outcome does not depend on how the stream is cut into batches.
+    Late messages go to the `late` table. A message's own two times tell whether it is late, so
+    unlike with a watermark the outcome does not depend on how the stream is cut into batches.
     """
 
     def __init__(

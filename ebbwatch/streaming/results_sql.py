@@ -14,7 +14,8 @@ from ebbwatch.plans.shared_sql import (
 )
 
 _STATE = """
-    changed_at, churn, months_subscribed, monthly_cost, total_charges, contract_type, payment_method"""
+    changed_at, churn, months_subscribed, monthly_cost, total_charges, contract_type,
+    payment_method"""
 
 LINE_COUNTS = f"""
 SELECT file_name, file_kind, count(*) AS total_lines,
@@ -77,12 +78,16 @@ _OBSERVED_MESSAGES = f"""(
     SELECT m.*, gender, senior, amount_services
     FROM {MESSAGES} m LEFT JOIN (
         SELECT customer_id,
-            CASE WHEN s.gender IN ('Male', 'Female') AND s.senior IN (0, 1) THEN s.gender END AS gender,
-            CASE WHEN s.gender IN ('Male', 'Female') AND s.senior IN (0, 1) THEN s.senior END AS senior,
-            CASE WHEN s.amount_services BETWEEN 1 AND 9 THEN s.amount_services END AS amount_services
+            CASE WHEN s.gender IN ('Male', 'Female') AND s.senior IN (0, 1)
+                THEN s.gender END AS gender,
+            CASE WHEN s.gender IN ('Male', 'Female') AND s.senior IN (0, 1)
+                THEN s.senior END AS senior,
+            CASE WHEN s.amount_services BETWEEN 1 AND 9
+                THEN s.amount_services END AS amount_services
         FROM subscribers s) USING (customer_id)
-    QUALIFY row_number() OVER (PARTITION BY feed_id
-        ORDER BY gender DESC NULLS LAST, senior DESC NULLS LAST, amount_services DESC NULLS LAST) = 1)"""
+    QUALIFY 1 = row_number() OVER (PARTITION BY feed_id
+        ORDER BY gender DESC NULLS LAST, senior DESC NULLS LAST, amount_services DESC NULLS LAST)
+)"""
 
 CENTERS_AFTER_ONE_BATCH = f"""
 WITH {placed("base", "subscribers")}, {placed("messages", _OBSERVED_MESSAGES)},

@@ -62,8 +62,8 @@ class MessageScores(StreamJob):
 class AdaptiveCenters(StreamJob):
     """Streaming k-means that forgets: centers and labels drift toward the recent messages.
 
-    Each message joins the nearest center of each of its segments, once, and pulls that center toward
-    its tenure by its share of the center's weight. Weights halve with every `half_life` between a
+    Each message joins the nearest center of each of its segments, once, and pulls it toward its
+    own tenure by its share of the center's weight. Weights halve with every `half_life` between a
     message's arrival and the newest arrival, `as_of`, so `customers`, `churned` and `active` are
     faded counts. At the first message, each stored center weighs as much as its subscribers.
     """

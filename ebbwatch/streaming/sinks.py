@@ -44,8 +44,8 @@ class AppendTable:
     def unseen(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """The messages whose `feed_id` no earlier micro-batch has stored.
 
-        Message numbers rise with time, so the range filter lets Parquet skip most of the table. What
-        is left of it is shuffled only if the batch is too large to broadcast its numbers.
+        Message numbers rise with time, so the range filter lets Parquet skip most of the table.
+        The rest is shuffled only if the batch is too large to broadcast its numbers.
         """
         if not self.existed_before(batch_id):
             return messages
@@ -70,7 +70,7 @@ class UpsertTable(AppendTable):
     """A table with one row per key, in which a micro-batch writes just the keys that it touches.
 
     `merge` reduces the rows of several micro-batches to one per key, and is applied on reading.
-    Every `fold_every` micro-batches the merged table is stored, and earlier versions fall out of use.
+    Every `fold_every` micro-batches the merged table is stored, and earlier versions go unread.
     """
 
     def __init__(

@@ -33,7 +33,8 @@ def least_errors(values: list[int], max_k: int) -> list[float]:
 
     def error(start: int, end: int) -> float:
         members = size[end] - size[start]
-        return (members * (square[end] - square[start]) - (total[end] - total[start]) ** 2) / members
+        squares, months = square[end] - square[start], total[end] - total[start]
+        return (members * squares - months**2) / members
 
     errors = [[error(start, end) for start in range(end)] for end in range(len(size))]
     best, curve = [0.0] + [float("inf")] * len(counts), []
@@ -58,7 +59,7 @@ def lloyd(values: list[int], centers: dict[int, float]) -> tuple[dict, dict, int
     def assigned() -> dict[int, list[int]]:
         groups = {center_id: [] for center_id in centers}
         for value, count in Counter(values).items():
-            nearest = min(centers, key=lambda center_id: (abs(value - centers[center_id]), center_id))
+            nearest = min(centers, key=lambda key: (abs(value - centers[key]), key))
             groups[nearest] += [value] * count
         return groups
 
@@ -86,7 +87,7 @@ def best_of_many_starts(points: np.ndarray, k: int, starts: int = 10) -> float:
             centers = np.vstack([centers, drawn[gains.argmin()]])
         for _ in range(30):
             owners = distances(centers).argmin(axis=1)
-            centers = np.array([points[owners == owner].mean(axis=0) for owner in np.unique(owners)])
+            centers = np.array([points[owners == no].mean(axis=0) for no in np.unique(owners)])
         return distances(centers).min(axis=1).sum()
 
     return min(one_start() for _ in range(starts))

@@ -53,6 +53,6 @@ def data_dir(request):
 
 @pytest.fixture
 def nothing_fits(monkeypatch):
-    """Make a few rows behave as a great many: no table is broadcast, and a few rows make a key hot."""
+    """Make a few rows behave as a great many: nothing is broadcast, and keys turn hot early."""
     monkeypatch.setattr(sizes, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 4)

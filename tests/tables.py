@@ -136,7 +136,8 @@ def odd_tables() -> dict[str, list[dict]]:
     ids = [f"c{number}" for number in range(120)] + ["C1", "c1 ", "\N{SNOWMAN}", RESELLER]
 
     def raw(make_row, hot_rows: int) -> list[dict]:
-        keys = dice.sample(ids, 115) + dice.sample(ids, 10) + [None, None, ""] + [RESELLER] * hot_rows
+        keys = dice.sample(ids, 115) + dice.sample(ids, 10)
+        keys += [None, None, "", *[RESELLER] * hot_rows]
         return with_copies([{"customer_id": key, **make_row(dice)} for key in keys])
 
     def with_copies(rows: list[dict]) -> list[dict]:
@@ -234,7 +235,8 @@ def _message(dice: random.Random, feed_id: int, ids: list[str]) -> dict:
     day = dice.choice([0, 30.99999, 31, 95.1, 96, 270.1, 364.5, 365]) + dice.choice([0, 0, 3])
     row = message(feed_id, day, customer_id=dice.choice(ids), **_contract_texts(dice))
     week = timedelta(days=7)
-    delay = _mostly(dice, timedelta(minutes=2), [-week, week, week + timedelta.resolution, 5 * week])
+    odd_delays = [-week, week, week + timedelta.resolution, 5 * week]
+    delay = _mostly(dice, timedelta(minutes=2), odd_delays)
     return row | {"received_at": row["changed_at"] + delay}
 
 

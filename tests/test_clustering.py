@@ -31,17 +31,19 @@ def assert_describes_members(clusters, data_dir, k, slack):
     segments = brute_force.members_by_segment(data_dir)
     assert {(cluster.family, cluster.segment) for cluster in clusters} == set(segments)
     for segment, customers in segments.items():
-        own = sorted((c for c in clusters if (c.family, c.segment) == segment), key=lambda c: c.center)
+        own = [cluster for cluster in clusters if (cluster.family, cluster.segment) == segment]
+        own.sort(key=lambda cluster: cluster.center)
         assert [cluster.cluster_no for cluster in own] == list(range(len(own)))
         assert len(own) <= k
         assert all(low.cluster_to < high.cluster_from for low, high in pairwise(own))
         assert sum(cluster.customers for cluster in own) == len(customers)
         error = 0
         for cluster in own:
-            inside = [row for row in customers if cluster.cluster_from <= row[0] <= cluster.cluster_to]
+            inside = [c for c in customers if cluster.cluster_from <= c[0] <= cluster.cluster_to]
             months, churns = zip(*inside)
             assert (cluster.cluster_from, cluster.cluster_to) == (min(months), max(months))
-            assert (cluster.customers, cluster.center) == pytest.approx((len(months), np.mean(months)))
+            assert cluster.customers == len(months)
+            assert cluster.center == pytest.approx(np.mean(months))
             assert cluster.churn_rate == brute_force.churn_rate(churns)
             assert cluster.risk_label == brute_force.risk_label(churns)
             error += brute_force.squared_error(months)
@@ -107,7 +109,7 @@ def expected_least_errors(data_dir, max_k):
     return [
         (*segment, k, len(customers), error)
         for segment, customers in brute_force.members_by_segment(data_dir).items()
-        for k, error in enumerate(brute_force.least_errors([c[0] for c in customers], max_k), start=1)
+        for k, error in enumerate(brute_force.least_errors([c[0] for c in customers], max_k), 1)
     ]
 
 
@@ -199,7 +201,8 @@ def test_clusters_on_several_features_are_settled_and_near_the_best(spark, reque
 
 def test_clusters_on_several_features_do_not_depend_on_partitioning(spark, sample_dir):
     customers = read_table(spark, sample_dir, "subscribers")
-    assert_same_rows(*(feature_clusters.label_by_features(customers.repartition(n)) for n in (1, 7)))
+    one, seven = (feature_clusters.label_by_features(customers.repartition(n)) for n in (1, 7))
+    assert_same_rows(one, seven)
 
 
 @pytest.mark.parametrize("tenures", [[], [None], [5, 5], [5, 5, 60]])

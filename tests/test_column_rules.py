@@ -116,7 +116,8 @@ def test_half_of_the_known_customers_make_a_risk(spark):
 
 def test_charges_are_written_without_an_exponent(spark):
     dice = random.Random(1)
-    values = [0.0, 70.0, 1e7, 1e-4, -1.5e-9] + [dice.uniform(-9, 9) * 10.0**e for e in range(-12, 15)]
+    values = [0.0, 70.0, 1e7, 1e-4, -1.5e-9]
+    values += [dice.uniform(-9, 9) * 10.0**exponent for exponent in range(-12, 15)]
     expected = {value: np.format_float_positional(value, trim="0") for value in values}
     assert apply(spark, describing.plain_decimal, values, "double") == expected
 
@@ -130,7 +131,8 @@ def test_sums_and_means_equal_decimal_arithmetic(spark):
     ]
     rows = [(number, value) for number, values in enumerate(groups) for value in values]
     amounts = spark.createDataFrame(rows, "number int, amount double")
-    halves = amounts.groupBy("number", F.hash("amount") % 2).agg(exact.sum_of("amount").alias("sum"))
+    half = F.hash("amount") % 2
+    halves = amounts.groupBy("number", half).agg(exact.sum_of("amount").alias("sum"))
     total = exact.add_sums("sum")
     results = halves.groupBy("number").agg(exact.rounded_sum(total), exact.rounded_mean(total))
 
@@ -142,7 +144,9 @@ def test_sums_and_means_equal_decimal_arithmetic(spark):
     assert sorted(rows_of(results)) == expected
 
 
-@pytest.mark.parametrize(("values", "expected"), [([None], (None, None)), ([4e40, 1.5], (4e40, 2e40))])
+@pytest.mark.parametrize(
+    ("values", "expected"), [([None], (None, None)), ([4e40, 1.5], (4e40, 2e40))]
+)
 def test_sums_without_terms_or_beyond_any_decimal(spark, values, expected):
     amounts = spark.createDataFrame([(value,) for value in values], "amount double")
     total = exact.sum_of("amount")

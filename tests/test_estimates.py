@@ -42,7 +42,9 @@ def test_few_distinct_customers_are_counted_exactly(spark, data_dir):
         SELECT coalesce(month, 'All') AS report_month, count(*) AS feed_rows,
             count(DISTINCT customer_id) AS customers,
             count(DISTINCT customer_id) FILTER (churn = 1) AS churned_customers
-        FROM (SELECT *, strftime(changed_at, '%Y-%m') AS month FROM {typed_contracts("contract_feed")})
+        FROM (
+            SELECT *, strftime(changed_at, '%Y-%m') AS month
+            FROM {typed_contracts("contract_feed")})
         GROUP BY ROLLUP (month)"""
     assert_matches_sql(feed.approx_distinct_customers(spark, data_dir), exact, data_dir)
 

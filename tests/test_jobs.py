@@ -39,7 +39,8 @@ from tests.tables import frame, subscriber
 
 
 def rows_in_file_order(folder: Path) -> list[dict]:
-    return [row for part in sorted(folder.glob("*.parquet")) for row in pq.read_table(part).to_pylist()]
+    parts = sorted(folder.glob("*.parquet"))
+    return [row for part in parts for row in pq.read_table(part).to_pylist()]
 
 
 def test_exported_descriptions_survive_their_files(spark, data_dir, tmp_path):
@@ -47,7 +48,8 @@ def test_exported_descriptions_survive_their_files(spark, data_dir, tmp_path):
     write_csv(read_table(spark, data_dir, "account_extract"), accounts)
     described = export.export_descriptions(spark, accounts, raw_dir, multiline=True)
     assert_matches_sql(described, export_sql.DESCRIPTIONS, data_dir)
-    for stored, table in zip(read_delivery(spark, raw_dir, "multiline-csv"), as_delivery(described)):
+    read_back = read_delivery(spark, raw_dir, "multiline-csv")
+    for stored, table in zip(read_back, as_delivery(described)):
         assert_same_rows(stored, table)
 
 
@@ -77,7 +79,8 @@ def test_uncertain_dependents_are_filled_from_the_joined_customers_only(spark, o
 def test_landed_lines_become_a_delivery_and_a_quarantine(spark, odd_dir, tmp_path):
     landing.load_raw_tables(read_table(spark, odd_dir, "csv_lines"), str(tmp_path))
     for kind, table in read_delivery(spark, str(tmp_path))._asdict().items():
-        loaded = f"FROM ({landing_sql.LINE_LEDGER}) WHERE status = 'loaded' AND file_kind = '{kind}'"
+        loaded = f"""
+            FROM ({landing_sql.LINE_LEDGER}) WHERE status = 'loaded' AND file_kind = '{kind}'"""
         assert_matches_sql(table, f"SELECT {', '.join(table.columns)} {loaded}", odd_dir)
     rejected = f"""
         SELECT file_name, file_kind, line_no, line_text, status
@@ -91,7 +94,8 @@ def test_screening_stores_each_raw_row_as_accepted_or_quarantined(spark, odd_dir
     screened = f"(SELECT customer_id, status FROM ({quality_sql.SCREENED_CUSTOMERS}))"
     accepted = f"""
         SELECT DISTINCT * EXCLUDE (status)
-        FROM {screened} NATURAL JOIN raw_customers NATURAL JOIN raw_services NATURAL JOIN raw_contracts
+        FROM {screened}
+        NATURAL JOIN raw_customers NATURAL JOIN raw_services NATURAL JOIN raw_contracts
         WHERE status = 'accepted'"""
     raw_rows = " UNION ALL BY NAME ".join(
         f"SELECT '{name}' AS table_name, * REPLACE (coalesce(customer_id, '') AS customer_id) "
@@ -105,7 +109,8 @@ def test_screening_stores_each_raw_row_as_accepted_or_quarantined(spark, odd_dir
 
 def test_reports_are_stored_in_their_order(spark, odd_dir, tmp_path):
     reports.write_all_reports(read_table(spark, odd_dir, "subscribers"), str(tmp_path))
-    falling = dict.fromkeys(["contract", "payment", "contract_payment", "demographic"], "customer_count")
+    by_size = ["contract", "payment", "contract_payment", "demographic"]
+    falling = dict.fromkeys(by_size, "customer_count")
     for name, column in {**falling, "charge": "charge_range"}.items():
         values = [row[column] for row in rows_in_file_order(tmp_path / name)]
         assert len(values) > 3 and values == sorted(values, reverse=True)
@@ -131,7 +136,9 @@ def test_each_family_of_labels_can_be_read_alone(spark, odd_dir, tmp_path):
     folder = f"{tmp_path}/labels"
     labels.write_labels(*labels.read_labelled_base(spark, odd_dir), folder)
     for family in FAMILIES:
-        own = f"SELECT * EXCLUDE (family) FROM ({labels_sql.CUSTOMER_LABELS}) WHERE family = '{family}'"
+        own = f"""
+            SELECT * EXCLUDE (family)
+            FROM ({labels_sql.CUSTOMER_LABELS}) WHERE family = '{family}'"""
         assert_matches_sql(spark.read.parquet(f"{folder}/customers/family={family}"), own, odd_dir)
     assert_matches_sql(spark.read.parquet(f"{folder}/shares"), labels_sql.LABEL_SHARES, odd_dir)
 
@@ -180,7 +187,8 @@ def standing(spark, odd_dir, tmp_path):
 
 
 def test_merging_a_delivery_again_changes_no_customer(spark, odd_dir, standing):
-    first, second = (updates.merge_delivery(standing, read_delivery(spark, odd_dir)) for _ in range(2))
+    delivery = read_delivery(spark, odd_dir)
+    first, second = (updates.merge_delivery(standing, delivery) for _ in range(2))
     assert_same_rows(first.select(schemas.SUBSCRIBERS.names), standing.read().drop("change"))
     assert {row.change for row in second.collect()} == {"kept", "updated"}
 

@@ -64,7 +64,8 @@ def test_lookup_too_large_to_broadcast_spreads_a_hot_key(cluster, monkeypatch, h
 
 def test_previous_row_is_found_without_giving_a_key_to_one_task(cluster):
     rows = keyed(cluster, "position", 3000, 1500).withColumn("key", F.col("key") % 400)
-    previous = F.lag(F.struct("key", "position")).over(Window.partitionBy("key").orderBy("position"))
+    in_order = Window.partitionBy("key").orderBy("position")
+    previous = F.lag(F.struct("key", "position")).over(in_order)
     scanned = skew.with_previous(rows, "key", ["position"])
     assert_same_rows(
         *(

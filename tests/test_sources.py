@@ -20,7 +20,8 @@ def test_any_text_survives_a_csv_file(spark, tmp_path, alphabet, multiline):
     rows = [(text, text) for text in texts]
     path = str(tmp_path / "texts.csv")
     csv_files.write_csv(spark.createDataFrame(rows, schemas.RAW_CUSTOMERS), path)
-    assert_same_rows(csv_files.read_csv(spark, path, schemas.RAW_CUSTOMERS, multiline=multiline), rows)
+    read_back = csv_files.read_csv(spark, path, schemas.RAW_CUSTOMERS, multiline=multiline)
+    assert_same_rows(read_back, rows)
 
 
 @pytest.mark.parametrize("multiline", [False, True])

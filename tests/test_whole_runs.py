@@ -56,7 +56,8 @@ def test_whole_run_explains_each_tier_by_the_fitted_ranges(spark, odd_dir, stage
             LEFT JOIN '{staged_run.path("labels")}/clusters/*.parquet' c
                 ON m.family = c.family AND m.segment = c.segment
                 AND months_subscribed BETWEEN cluster_from AND cluster_to)
-        SELECT customer_id, months_subscribed, family, segment, cluster_from, cluster_to, risk_label,
+        SELECT customer_id, months_subscribed, family, segment, cluster_from, cluster_to,
+            risk_label,
             count(*) FILTER (risk_label = 'Risk') OVER (PARTITION BY row_id)::INT AS risk_points,
             {tier("risk_points")} AS risk_tier
         FROM labelled WHERE churn = 0"""
@@ -94,7 +95,8 @@ def test_stopped_run_goes_on_from_its_finished_stages(spark, odd_dir, tmp_path,
     assert_matches_sql(start("the raw tables are not read again"), DELIVERY_TIER_SUMMARY, odd_dir)
     finished = files_in(tmp_path)
     assert at_stop.items() <= finished.items()
-    written_since = {path.relative_to(tmp_path).parts[0] for path in finished.keys() - at_stop.keys()}
+    new_files = finished.keys() - at_stop.keys()
+    written_since = {path.relative_to(tmp_path).parts[0] for path in new_files}
     assert written_since == {"tiers", "summary"}
 
     assert_matches_sql(start(odd_dir), DELIVERY_TIER_SUMMARY, odd_dir)
