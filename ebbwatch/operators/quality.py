@@ -52,8 +52,9 @@ def id_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     is_suspect = ~has_id() | (F.greatest(F.lit(0), *row_counts(frames)) > 1)
     counted = count_keys([frame.select("customer_id") for frame in frames], "customer_id")
     suspects = checkpoint(counted.where(is_suspect).select("customer_id"))
+    only_suspects = sizes.key_filter(suspects, "customer_id")
     variants = stack(
-        sizes.narrow(frame, suspects, "customer_id")
+        only_suspects(frame)
         .groupBy(frame.columns)
         .count()
         .select(F.lit(name).alias("table_name"), "customer_id", "count")

@@ -4,6 +4,8 @@ Spark's own estimate of a computed table can be off by orders of magnitude, and
 learns the true size only after it has shuffled the other side of the join as well.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
@@ -32,13 +34,16 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame
 
 
-def narrow(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """At least the rows of `table` whose key is among the stored `rows`, without any shuffle.
+def key_filter(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps at least those rows of a table whose key is among the stored `rows`.
 
-    If the keys are too many to broadcast, that is the whole table.
+    It only spares later steps work, and never shuffles: if the keys are too many to broadcast, it
+    keeps the whole table.
     """
     keys = rows.select(key)
-    return table.join(F.broadcast(keys), key, "semi") if is_small(keys) else table
+    if not is_small(keys):
+        return lambda table: table
+    return lambda table: table.join(F.broadcast(keys), key, "semi")
 
 
 def _bytes_of(value: Column, data_type: DataType) -> Column:

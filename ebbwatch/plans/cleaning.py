@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.operators import cleaning
 from ebbwatch.sources.delivery import read_delivery
-from ebbwatch.sources.tables import read_table, save_mode, write_table
+from ebbwatch.sources.tables import read_table, require_free, write_table
 
 NUMERIC_COLUMNS = ("months_subscribed", "monthly_cost", "total_charges")
 
@@ -18,7 +18,7 @@ def write_clean_table(
     overwrite: bool = False,
 ) -> DataFrame:
     """Clean the delivery in `raw_dir`, store the typed customers at `path`, and return them."""
-    save_mode(spark, path, overwrite=overwrite)
+    require_free(spark, path, overwrite=overwrite)
     customers = cleaning.clean_delivery(read_delivery(spark, raw_dir, raw_format))
     return write_table(customers, path, overwrite=overwrite)
 

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.operators import cluster_quality, feature_clusters, labels, tenure_clusters
 from ebbwatch.sources.storage import checkpoint, new_folder
-from ebbwatch.sources.tables import read_table, write_table, write_tables
+from ebbwatch.sources.tables import read_table, read_tables, require_free, write_table, write_tables
 
 
 def label_family(
     customers: DataFrame, family: str, folder: str, *, overwrite: bool = False
 ) -> DataFrame:
     """Fit one family, store its customers' `labels` and their `shares`, and return the labels."""
+    spark = customers.sparkSession
+    require_free(spark, f"{folder}/labels", f"{folder}/shares", overwrite=overwrite)
     clusters = checkpoint(tenure_clusters.fit(customers, [family]))
     outputs = {
         "labels": labels.family_labels(customers, clusters, family),
@@ -68,8 +70,8 @@ def fit_segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refine_stored_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit every segment from its stored centers, which keep their ids."""
-    subscribers = read_table(spark, data_dir, "subscribers")
-    return tenure_clusters.refine(subscribers, read_table(spark, data_dir, "tenure_centers"))
+    subscribers, centers = read_tables(spark, data_dir, "subscribers", "tenure_centers")
+    return tenure_clusters.refine(subscribers, centers)
 
 
 def cluster_count_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +81,8 @@ def cluster_count_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the stored centers still fit each segment."""
-    subscribers = read_table(spark, data_dir, "subscribers")
-    return cluster_quality.silhouettes(subscribers, read_table(spark, data_dir, "tenure_centers"))
+    subscribers, centers = read_tables(spark, data_dir, "subscribers", "tenure_centers")
+    return cluster_quality.silhouettes(subscribers, centers)
 
 
 def label_stability_across_seeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from ebbwatch.plans.reports import write_all_reports
 from ebbwatch.plans.risk import write_summary, write_tiers
 from ebbwatch.sources import schemas
 from ebbwatch.sources.storage import new_folder
-from ebbwatch.sources.tables import read_parquet, run_together, save_mode
+from ebbwatch.sources.tables import read_parquet, require_free, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ class ChurnRun:
         unknown = set(stages) - set(STAGES)
         if unknown:
             raise ValueError(f"Unknown stages {sorted(unknown)}. Use {', '.join(STAGES)}.")
-        save_mode(self.spark, *map(self.path, stages), overwrite=self.overwrite)
+        require_free(self.spark, *map(self.path, stages), overwrite=self.overwrite)
 
         def run_in_order(**steps: Callable[[], None]) -> None:
             for stage, step in steps.items():

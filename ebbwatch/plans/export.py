@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.operators import descriptions
 from ebbwatch.sources import csv_files, storage
-from ebbwatch.sources.delivery import write_csv_delivery
-from ebbwatch.sources.tables import read_table
+from ebbwatch.sources.delivery import csv_paths, write_csv_delivery
+from ebbwatch.sources.tables import read_table, require_free
 
 
 def export_descriptions(
@@ -20,6 +20,7 @@ def export_descriptions(
     overwrite: bool = False,
 ) -> DataFrame:
     """Read the billing export from CSV, write the three raw CSV tables, and return their texts."""
+    require_free(spark, *csv_paths(raw_dir), overwrite=overwrite)
     accounts = csv_files.read_account_export(spark, export_path, multiline=multiline)
     described = storage.checkpoint(descriptions.describe_accounts(accounts, uncertain_rows))
     write_csv_delivery(descriptions.as_delivery(described), raw_dir, overwrite=overwrite)

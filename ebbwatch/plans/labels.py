@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.operators import labels
 from ebbwatch.sources.storage import new_folder
-from ebbwatch.sources.tables import read_parquet, read_table, save_mode, write_table, write_tables
+from ebbwatch.sources.tables import (
+    read_parquet,
+    read_tables,
+    require_free,
+    write_table,
+    write_tables,
+)
 
 
 class LabelledBase(NamedTuple):
@@ -16,8 +22,7 @@ class LabelledBase(NamedTuple):
 
 def read_labelled_base(spark: SparkSession, data_dir: str) -> LabelledBase:
     """The subscribers, and the cluster table that they give the stored centers."""
-    subscribers = read_table(spark, data_dir, "subscribers")
-    centers = read_table(spark, data_dir, "tenure_centers")
+    subscribers, centers = read_tables(spark, data_dir, "subscribers", "tenure_centers")
     return LabelledBase(subscribers, labels.label_centers(subscribers, centers))
 
 
@@ -28,9 +33,10 @@ def write_labels(
 
     `clusters` holds the label of each cluster and is what later stages score with. `customers`
     holds each active customer's labels, one partition per family, and `shares` their percentages.
+    Each family scans just its own few columns, which spares sorting five rows per customer.
     """
     spark = customers.sparkSession
-    save_mode(spark, folder, overwrite=overwrite)
+    require_free(spark, folder, overwrite=overwrite)
     clusters = write_cluster_labels(clusters, folder, overwrite=overwrite)
     outputs = {
         f"customers/family={family}": rows

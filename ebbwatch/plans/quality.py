@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.operators import quality
-from ebbwatch.sources.delivery import Delivery, read_delivery
+from ebbwatch.sources.delivery import TABLE_NAMES, Delivery, read_delivery
 from ebbwatch.sources.storage import checkpoint, new_folder
-from ebbwatch.sources.tables import read_table, write_tables
+from ebbwatch.sources.tables import read_table, read_tables, require_free, write_tables
 
 
 def screen_delivery(delivery: Delivery, folder: str, *, overwrite: bool = False) -> DataFrame:
     """Store sound customers in `accepted` and other rows in `quarantine`, and return each id."""
+    spark = delivery.customers.sparkSession
+    require_free(spark, f"{folder}/accepted", f"{folder}/quarantine", overwrite=overwrite)
     screened = checkpoint(quality.screen_customers(delivery))
     outputs = {
         "accepted": quality.accepted_customers(screened),
@@ -26,9 +28,8 @@ def quarantine_bad_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and repeated ids in the tables that should hold each customer once."""
-    tables = read_delivery(spark, data_dir).by_table_name()
-    tables["subscribers"] = read_table(spark, data_dir, "subscribers")
-    return quality.id_violations(tables)
+    names = (*TABLE_NAMES, "subscribers")
+    return quality.id_violations(dict(zip(names, read_tables(spark, data_dir, *names))))
 
 
 def join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 from ebbwatch.operators import reports
 from ebbwatch.operators.reports import BILLING, BILLING_REPORTS, HOUSEHOLD
 from ebbwatch.sources.storage import checkpoint, new_folder
-from ebbwatch.sources.tables import read_table, run_together, write_table, write_tables
+from ebbwatch.sources.tables import (
+    read_table,
+    read_tables,
+    require_free,
+    run_together,
+    write_table,
+    write_tables,
+)
 
 
 def write_billing_reports(
     customers: DataFrame, folder: str, *, overwrite: bool = False
 ) -> DataFrame:
     """Store `contract`, `payment` and `contract_payment` from one scan, and return them stacked."""
+    paths = [f"{folder}/{name}" for name in BILLING_REPORTS]
+    require_free(customers.sparkSession, *paths, overwrite=overwrite)
     cohorts = checkpoint(reports.billing_cohorts(customers))
     figures = cohorts.drop("report", *BILLING).columns
     outputs = {
@@ -86,5 +95,5 @@ def charge_bin_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_feature_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn with and without each phone option, kind of internet and add-on."""
-    services = read_table(spark, data_dir, "raw_services")
-    return reports.churn_by_service_feature(services, read_table(spark, data_dir, "raw_contracts"))
+    services, contracts = read_tables(spark, data_dir, "raw_services", "raw_contracts")
+    return reports.churn_by_service_feature(services, contracts)

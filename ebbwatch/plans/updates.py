@@ -8,7 +8,7 @@ from ebbwatch.plans.labels import read_labelled_base
 from ebbwatch.sources import schemas
 from ebbwatch.sources.delivery import Delivery, read_delivery
 from ebbwatch.sources.storage import new_folder
-from ebbwatch.sources.tables import read_table, run_together, save_mode
+from ebbwatch.sources.tables import read_table, require_free, run_together
 from ebbwatch.sources.versions import SnapshotTable
 
 
@@ -18,7 +18,7 @@ def create_base(customers: DataFrame, path: str) -> SnapshotTable:
     standing = SnapshotTable(spark, path)
     was_stopped = standing.exists() and not standing.finished()
     if not was_stopped:
-        save_mode(spark, path, overwrite=False)
+        require_free(spark, path, overwrite=False)
     standing.replace(customers)
     return standing
 

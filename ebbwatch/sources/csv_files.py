@@ -17,10 +17,8 @@ _NULL_TEXT = chr(0xFDD0)
 
 def write_csv(frame: DataFrame, path: str, *, overwrite: bool = False) -> None:
     """Write CSV files from which `read_csv` recovers every text, blanks included."""
-    mode = tables.save_mode(frame.sparkSession, path, overwrite=overwrite)
-    frame.write.csv(
-        path, mode=mode, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT
-    )
+    tables.make_room(frame.sparkSession, path, overwrite=overwrite)
+    frame.write.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
 
 
 def read_csv(

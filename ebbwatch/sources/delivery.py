@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.sources import csv_files, schemas, tables
 
 TABLE_NAMES = ("raw_customers", "raw_services", "raw_contracts")
-RAW_FORMATS = ("csv", "multiline-csv", "parquet")
+RAW_FORMATS = ("csv", "multiline-csv", "parquet", "screened")
 
 
 class Delivery(NamedTuple):
@@ -21,24 +21,33 @@ class Delivery(NamedTuple):
 
 
 def read_delivery(spark: SparkSession, raw_dir: str, raw_format: str = "parquet") -> Delivery:
-    """Read the three tables from `<raw_dir>/<table>.parquet` or `<raw_dir>/<table>.csv`."""
+    """Read the three tables from `<raw_dir>/<table>.parquet` or `<raw_dir>/<table>.csv`.
+
+    A "screened" delivery comes from the screening job, whose `accepted` table holds all three.
+    """
     if raw_format not in RAW_FORMATS:
         raise ValueError(f"Unknown format {raw_format!r}. Use one of {', '.join(RAW_FORMATS)}.")
 
     def read(name: str) -> DataFrame:
         if raw_format == "parquet":
             return tables.read_table(spark, raw_dir, name)
+        if raw_format == "screened":
+            return tables.read_parquet(spark, f"{raw_dir}/accepted", schemas.TABLES[name])
         path, multiline = f"{raw_dir}/{name}.csv", raw_format == "multiline-csv"
         return csv_files.read_csv(spark, path, schemas.TABLES[name], multiline=multiline)
 
     return Delivery(*tables.run_together(spark, [partial(read, name) for name in TABLE_NAMES]))
 
 
+def csv_paths(raw_dir: str) -> list[str]:
+    return [f"{raw_dir}/{name}.csv" for name in TABLE_NAMES]
+
+
 def write_csv_delivery(delivery: Delivery, raw_dir: str, *, overwrite: bool = False) -> None:
     """Write the three tables as `<raw_dir>/<table>.csv`. If one may not be written, none is."""
     spark = delivery.customers.sparkSession
-    paths = [f"{raw_dir}/{name}.csv" for name in TABLE_NAMES]
-    tables.save_mode(spark, *paths, overwrite=overwrite)
+    paths = csv_paths(raw_dir)
+    tables.require_free(spark, *paths, overwrite=overwrite)
     writes = [
         partial(csv_files.write_csv, table, path, overwrite=overwrite)
         for table, path in zip(delivery, paths)

@@ -1,10 +1,14 @@
 """Paths on any Hadoop file system, and the shared folder that holds intermediate results."""
 
+import logging
 import tempfile
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,6 +32,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Keep what lies at `path` beside it as `.<name>.until-<time>`, which readers skip."""
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    kept = f"{folder}{slash}.{name}.until-{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, kept)[1]):
+        raise OSError(f"Could not move {path} to {kept}.")
+    logger.info("The earlier %s is kept as %s", path, kept)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 

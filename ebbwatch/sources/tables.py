@@ -30,14 +30,18 @@ def require_columns(path: str, found: Iterable[str], declared: Iterable[str]) ->
         raise MissingColumnError(f"Input {path} lacks the columns {', '.join(missing)}.")
 
 
-def save_mode(spark: SparkSession, *paths: str, overwrite: bool) -> str:
-    """The mode in which to write `paths`. Fails before any work if one may not be written."""
-    if overwrite:
-        return "overwrite"
+def require_free(spark: SparkSession, *paths: str, overwrite: bool) -> None:
+    """Fail if an output exists and may not be overwritten. Jobs ask this before any work."""
     for path in paths:
-        if storage.exists(spark, path):
+        if not overwrite and storage.exists(spark, path):
             raise FileExistsError(f"Output {path} exists. Ask to overwrite it, or name another.")
-    return "errorifexists"
+
+
+def make_room(spark: SparkSession, path: str, *, overwrite: bool) -> None:
+    """Free a path for writing. What is overwritten is kept, so no failed run or typo loses data."""
+    require_free(spark, path, overwrite=overwrite)
+    if overwrite and storage.exists(spark, path):
+        storage.set_aside(spark, path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -57,13 +61,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, path, schemas.TABLES[name])
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several input tables, listing their files at the same time."""
+    return run_together(spark, [partial(read_table, spark, data_dir, name) for name in names])
+
+
 def write_table(
     frame: DataFrame, path: str, *, overwrite: bool = False, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Store a frame, and return the stored table."""
     spark = frame.sparkSession
-    mode = save_mode(spark, path, overwrite=overwrite)
-    frame.write.mode(mode).partitionBy(*partition_by).parquet(path)
+    make_room(spark, path, overwrite=overwrite)
+    frame.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
@@ -72,7 +81,7 @@ def write_tables(
 ) -> dict[str, DataFrame]:
     """Store each frame as `<folder>/<name>`. If one may not be written, none is."""
     spark = next(iter(frames.values())).sparkSession
-    save_mode(spark, *(f"{folder}/{name}" for name in frames), overwrite=overwrite)
+    require_free(spark, *(f"{folder}/{name}" for name in frames), overwrite=overwrite)
     writes = [
         partial(write_table, frame, f"{folder}/{name}", overwrite=overwrite)
         for name, frame in frames.items()

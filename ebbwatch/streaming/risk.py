@@ -49,7 +49,7 @@ class MessageScores(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         messages = checkpoint(batch)
-        senders = sizes.narrow(self._base, messages, "customer_id").groupBy("customer_id")
+        senders = _senders(self._base, messages).groupBy("customer_id")
         known = skew.Lookup(senders.agg(profiles.profile_set().alias("profiles")), "customer_id")
         scored = self._scorer.score_messages(known.join(messages, "left"))
         scores = scored.select("feed_id", "customer_id", "risk_points", "risk_tier").distinct()
@@ -117,7 +117,7 @@ class AdaptiveCenters(StreamJob):
         return members.agg(pull.alias("pull"), *churn.added_counts()).withColumns(updated)
 
     def _weighted_histogram(self, messages: DataFrame) -> DataFrame:
-        senders = _one_profile_each(sizes.narrow(self._base, messages, "customer_id"))
+        senders = _one_profile_each(_senders(self._base, messages))
         completed = skew.Lookup(senders, "customer_id").join(messages, "left")
         conditions = (F.lit(True), churn.is_churned(), churn.is_active())
         weights = [
@@ -135,6 +135,10 @@ def _observations(messages: DataFrame) -> DataFrame:
     return cleaning.parse_contracts(messages).drop("changed_at", "total_charges", "paperless")
 
 
+def _senders(base: DataFrame, messages: DataFrame) -> DataFrame:
+    return base.transform(sizes.key_filter(messages, "customer_id"))
+
+
 def _one_profile_each(customers: DataFrame) -> DataFrame:
     """For each id, the values that decide the segments which a message does not tell.
 

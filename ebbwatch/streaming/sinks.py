@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbwatch.operators.sizes import narrow
+from ebbwatch.operators.sizes import key_filter
 from ebbwatch.operators.skew import Lookup
 from ebbwatch.sources.storage import checkpoint
 from ebbwatch.sources.versions import VersionedOutput
@@ -52,7 +52,7 @@ class AppendTable:
         messages = checkpoint(messages)
         low, high = messages.agg(F.min("feed_id"), F.max("feed_id")).first()
         seen = self.read(before=batch_id).where(F.col("feed_id").between(low, high))
-        return messages.join(narrow(seen, messages, "feed_id"), "feed_id", "anti")
+        return messages.join(seen.transform(key_filter(messages, "feed_id")), "feed_id", "anti")
 
     def _folders(self, before: int | None) -> dict[int, str]:
         finished = self._versions.finished().items()

@@ -7,6 +7,8 @@ from ebbwatch.session import start_session
 from ebbwatch.sources.schemas import TABLES
 from tests.tables import odd_tables, write_tables
 
+TASKS = 16
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -26,6 +28,16 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def cluster(spark):
+    """A session in which Spark neither broadcasts small tables nor merges small tasks by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", TASKS)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -1,13 +1,14 @@
 """The rules for single values, on their edges. All texts are made up."""
 
 import random
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.functions import churn, csv_records, describing, exact, parsing, segments
+from ebbwatch.functions import churn, csv_records, describing, exact, parsing, profiles, segments
 from ebbwatch.operators import cleaning
 from ebbwatch.operators.reports import charge_range
 from tests.comparing import rows_of
@@ -165,3 +166,24 @@ def test_mean_of_an_integer_column_is_cut_unless_the_column_may_widen(spark, kee
     rows = spark.createDataFrame([(flag, None) for flag in (1, 0, None, 1)], "flag int, blank int")
     filled = cleaning.fill_with_means(rows, ["flag", "blank"], keep_types)
     assert rows_of(filled) == [(1, None, 0), (0, None, 0), (fill, None, 1), (1, None, 0)]
+
+
+def test_a_set_of_profiles_has_the_points_of_its_riskiest_member(spark):
+    dice = random.Random(3)
+    rows = [
+        (customer, dice.choice(["Male", "Female", "x"]), dice.randrange(2), dice.randrange(11))
+        for customer in range(300)
+        for _ in range(customer % 4 + 1)
+    ]
+    risky = {"Male/1", "Female/0", "1", "4", "9"}
+    expected = Counter()
+    for customer, gender, senior, services in rows:
+        points = len({f"{gender}/{senior}", str(services)} & risky)
+        expected[customer] = max(expected[customer], points)
+
+    def point_of(number):
+        return F.lit(int(segments.SEGMENTS[number].name in risky))
+
+    base = spark.createDataFrame(rows, "id int, gender string, senior int, amount_services int")
+    points = base.groupBy("id").agg(profiles.most_points(profiles.profile_set(), point_of))
+    assert dict(rows_of(points)) == dict(expected)

@@ -1,6 +1,8 @@
 """Sketches against exact answers, and the churn model against outcomes that it has not seen."""
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from ebbwatch.operators.feed_reports import distinct_customers
 from ebbwatch.operators.segments import PERCENTILES
 from ebbwatch.plans import feed, retention, segments
 from ebbwatch.plans.shared_sql import members, typed_contracts
+from ebbwatch.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.tables import frame, message, subscriber
 
@@ -92,3 +95,24 @@ def test_customers_with_one_outcome_predict_that_outcome(spark, churns, expected
     customers = frame(spark, "subscribers", [subscriber(churn=churn) for churn in churns])
     scored = churn_model.with_churn_probability(customers.drop("churn"), customers)
     assert {row.churn_probability for row in scored.collect()} == {expected}
+
+
+def test_accounts_own_outcomes_do_not_reach_their_probability(spark, odd_dir):
+    customers = read_table(spark, odd_dir, "subscribers")
+    accounts = frame(spark, "subscribers", [subscriber(churn=churn) for churn in (0, 1, None)])
+    scored = churn_model.with_churn_probability(accounts, customers)
+    assert len({row.churn_probability for row in scored.collect()}) == 1
+
+
+def test_calibration_compares_each_band_of_predictions_with_its_known_outcomes(spark, odd_dir):
+    outcomes = dict(rows_of(run_sql("SELECT row_no, churn FROM account_extract", odd_dir)))
+    bands = defaultdict(list)
+    for row_no, _, probability in rows_of(retention.churn_probability_model(spark, odd_dir)):
+        if outcomes[row_no] in ("Yes", "No"):
+            bands[min(int(probability * 10), 9)].append((probability, outcomes[row_no] == "Yes"))
+    expected = [
+        (band / 10, len(rows), *map(fmean, zip(*rows)), fmean((p - left) ** 2 for p, left in rows))
+        for band, rows in bands.items()
+    ]
+    assert len(expected) > 3
+    assert_same_rows(retention.churn_model_calibration(spark, odd_dir), expected)

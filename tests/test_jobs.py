@@ -175,8 +175,32 @@ def test_output_is_replaced_only_on_request(spark, sample_dir, tmp_path, name):
         job(f"{tmp_path}/out")
     assert set(tmp_path.rglob("*.parquet")) == first_files
     job(f"{tmp_path}/out", overwrite=True)
-    second_files = set(tmp_path.rglob("*.parquet"))
-    assert second_files and second_files.isdisjoint(first_files)
+    all_files = set(tmp_path.rglob("*.parquet"))
+    set_aside = {path for path in all_files if ".until-" in str(path)}
+    assert all_files > set_aside and all_files.isdisjoint(first_files)
+    assert {path.name for path in set_aside} == {path.name for path in first_files}
+
+
+def test_overwritten_partitions_are_not_read_with_the_new_ones(spark, odd_dir, tmp_path):
+    base, folder = labels.read_labelled_base(spark, odd_dir), f"{tmp_path}/labels"
+    labels.write_labels(*base, folder)
+    rewritten = labels.write_labels(*base, folder, overwrite=True)
+    assert_matches_sql(rewritten, labels_sql.CUSTOMER_LABELS, odd_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "output"),
+    [
+        (reports.write_billing_reports, "subscribers", "payment"),
+        (lambda rows, path: clustering.label_family(rows, "charge", path), "subscribers", "shares"),
+        (landing.load_raw_tables, "csv_lines", "quarantine.parquet"),
+    ],
+)
+def test_existing_output_is_refused_before_any_work(spark, odd_dir, tmp_path, job, table, output):
+    (tmp_path / output).mkdir()
+    never_read = read_table(spark, odd_dir, table).where(F.raise_error("was read").isNull())
+    with pytest.raises(FileExistsError, match=output):
+        job(never_read, str(tmp_path))
 
 
 @pytest.fixture

@@ -7,18 +7,7 @@ from pyspark.sql import functions as F
 from ebbwatch.operators import sizes, skew
 from ebbwatch.operators.stacking import stack
 from tests.comparing import assert_same_rows
-
-TASKS = 16
-
-
-@pytest.fixture
-def cluster(spark):
-    """A session in which Spark neither broadcasts small tables nor merges small tasks by itself."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    session.conf.set("spark.sql.shuffle.partitions", TASKS)
-    return session
+from tests.conftest import TASKS
 
 
 def keyed(session, name, rows, hot_rows, hot_key=0):

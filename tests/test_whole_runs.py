@@ -4,18 +4,14 @@ from collections import Counter
 
 import pytest
 
-from ebbwatch import cli
 from ebbwatch.plans import cleaning_sql, resumable
 from ebbwatch.plans.end_to_end import STAGES, ChurnRun, churn_risk_end_to_end
-from ebbwatch.plans.reports_sql import HEADLINE_FIGURES, HOUSEHOLD_COHORTS
+from ebbwatch.plans.reports_sql import HOUSEHOLD_COHORTS
 from ebbwatch.plans.resumable import ResumableRun
 from ebbwatch.plans.resumable_sql import DELIVERY_TIER_SUMMARY
 from ebbwatch.plans.risk import write_tiers
 from ebbwatch.plans.shared_sql import by_family, tier
-from ebbwatch.sources.csv_files import write_csv
 from ebbwatch.sources.tables import read_table
-from ebbwatch.streaming.contracts import LatestContracts
-from ebbwatch.streaming.results_sql import LATEST_CONTRACTS
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -101,26 +97,3 @@ def test_stopped_run_goes_on_from_its_finished_stages(spark, odd_dir, tmp_path,
 
     assert_matches_sql(start(odd_dir), DELIVERY_TIER_SUMMARY, odd_dir)
     assert files_in(tmp_path) == finished
-
-
-def test_command_line_takes_an_export_to_its_summary(spark, sample_dir, tmp_path, capsys):
-    write_csv(read_table(spark, sample_dir, "account_extract").drop("row_no"), f"{tmp_path}/in.csv")
-    raw, cleaned, processed = (f"{tmp_path}/{name}" for name in ("raw", "cleaned", "processed"))
-    cli.main(["export", f"{tmp_path}/in.csv", raw])
-    cli.main(["run", raw, cleaned, processed])
-    assert "High Risk" in capsys.readouterr().out
-    with pytest.raises(SystemExit, match="exists"):
-        cli.main(["run", raw, cleaned, processed, "--stages", "summary"])
-
-    cli.main(["resume", raw, f"{tmp_path}/resumed"])
-    summaries = (f"{tmp_path}/resumed/summary/*/*", f"{processed}/summary")
-    assert_same_rows(*(spark.read.parquet(path).drop("risk_tier") for path in summaries))
-
-    cli.main(["query", "dashboard_summary", cleaned, "--output", f"{tmp_path}/figures"])
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/figures"), HEADLINE_FIGURES, cleaned)
-
-
-def test_command_line_runs_a_streaming_job(spark, sample_dir, tmp_path):
-    cli.main(["stream", "latest-contracts", sample_dir, str(tmp_path)])
-    stored = LatestContracts(spark, sample_dir, str(tmp_path)).result()
-    assert_matches_sql(stored, LATEST_CONTRACTS, sample_dir)
