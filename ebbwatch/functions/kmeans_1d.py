@@ -1,4 +1,4 @@
-"""K-means on a histogram of one integer feature. Runs inside tasks, one segment at a time.
+"""Exact k-means on a histogram of one integer feature. Runs inside tasks, one segment at a time.
 
 On a line the best clusters are ranges of neighbouring values, so dynamic programming finds the
 true optimum (Wang and Song, R Journal, 2011). A range's best start never moves left as its end
@@ -72,33 +72,3 @@ def optimal_clusters(
     while bounds[0] > 0:
         bounds.insert(0, choices.pop()[bounds[0] - 1])
     return np.array(bounds[:-1]), least_errors
-
-
-def nearest(values: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """The position of each value's nearest center. A tie goes to the first."""
-    return np.abs(values[:, None] - centers).argmin(axis=1)
-
-
-def random_start(values: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Draw up to k centers as k-means++ does (Arthur and Vassilvitskii, SODA 2007)."""
-    generator = np.random.default_rng(seed)
-    centers, odds, distances = [], weights, np.inf
-    for _ in range(min(k, len(values))):
-        centers.append(generator.choice(values, p=odds / odds.sum()))
-        distances = np.minimum(distances, (values - centers[-1]) ** 2)
-        odds = weights * distances
-    return np.sort(centers)
-
-
-def settle(
-    values: np.ndarray, weights: np.ndarray, centers: np.ndarray, max_steps: int, tolerance: float
-) -> tuple[np.ndarray, int]:
-    """Lloyd's steps until no center moves beyond the tolerance: the centers and the steps taken."""
-    steps, moving = 0, True
-    while moving and steps < max_steps:
-        owners = nearest(values, centers)
-        counts = np.bincount(owners, weights, len(centers))
-        sums = np.bincount(owners, weights * values, len(centers))
-        means = np.divide(sums, counts, out=centers.copy(), where=counts > 0)
-        steps, moving, centers = steps + 1, np.abs(means - centers).max() > tolerance, means
-    return centers, steps

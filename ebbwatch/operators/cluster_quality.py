@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions import churn, kmeans_1d
+from ebbwatch.functions import churn, kmeans, kmeans_1d
 from ebbwatch.functions.columns import flag, named, total
 from ebbwatch.functions.segments import FAMILIES, SEGMENT_KEY
 from ebbwatch.operators import placement, segments, tenure_clusters
@@ -184,9 +184,9 @@ def _cluster_counts_by_seed(ranges: DataFrame, seeds: Sequence[int], k: int) ->
         months, weights = ranges["center"].to_numpy(), ranges["customers"].to_numpy()
         owners = []
         for seed in seeds:
-            start = kmeans_1d.random_start(months, weights, k, seed)
-            centers, _ = kmeans_1d.settle(months, weights, start, MAX_STEPS, TOLERANCE)
-            owners.append(kmeans_1d.nearest(months, centers))
+            start = kmeans.random_start(months, weights, k, seed)
+            centers, _ = kmeans.settle(months, weights, start, MAX_STEPS, TOLERANCE)
+            owners.append(kmeans.nearest(months, centers))
 
         def by_seed(counts: pd.Series) -> list[np.ndarray]:
             sums = [np.bincount(owner, counts)[owner] for owner in owners]

@@ -1,24 +1,32 @@
-"""K-means on several features at once, with MLlib."""
+"""K-means on several features at once.
+
+Customers with equal features count as one weighted point. Tasks condense the points to a good
+start, from which Lloyd's steps run on all of them as Spark aggregates. MLlib's KMeans accepts no
+start, and its own ignores weights: with a few popular tariffs it ends at several times the error.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions import churn
+from ebbwatch.functions import churn, kmeans
 from ebbwatch.functions.columns import named
-from ebbwatch.operators.tenure_clusters import CLUSTERS_PER_SEGMENT, MAX_STEPS, TOLERANCE
+from ebbwatch.operators.tenure_clusters import CLUSTERS_PER_SEGMENT, MAX_STEPS
 from ebbwatch.sources.storage import checkpoint
 
 FEATURES = ("months_subscribed", "monthly_cost", "amount_services")
 SEED = 1
 
-_POINTS_PER_TASK = 50_000
+# For each cluster that is wanted, a task takes about this many points and condenses them to few.
+_BLOCK_POINTS = 320
+_CONDENSED_POINTS = 10
+
+# The fit ends with the first step that lowers the squared error by less than this share.
+_SMALL_GAIN = 0.005
 
 
 def label_by_features(
@@ -29,46 +37,100 @@ def label_by_features(
 ) -> DataFrame:
     """The customers who have all features, with their `cluster_no`, its churn rate and its label.
 
-    Each feature is divided by its standard deviation, and a constant one is ignored. The iterations
-    run on the different feature values, weighted by their customers, not on the customers.
+    Each feature is divided by its standard deviation, and a constant one is ignored.
     """
     complete = customers.dropna(subset=list(features))
-    points = checkpoint(complete.groupBy(*features).agg(*churn.counts()))
-    model = _fit(points, features, k, seed)
-
-    def with_cluster_no(rows: DataFrame) -> DataFrame:
-        if model is None:
-            return rows.withColumn("cluster_no", F.lit(0))
-        return model.transform(rows).select(*rows.columns, "cluster_no")
-
-    clusters = with_cluster_no(points).groupBy("cluster_no").agg(*churn.added_counts())
+    scaled = _scaled_features(complete, features)
+    rows, axes = complete.withColumns(scaled), list(scaled)
+    points = checkpoint(rows.groupBy(axes).agg(*churn.counts()))
+    centers, clusters = _settle(points, axes, _start(points, axes, k, seed))
     labels = clusters.select("cluster_no", *named(churn.rate_and_label()))
     # There are at most k labels.
-    labelled = with_cluster_no(complete).join(F.broadcast(labels), "cluster_no", "left")
+    labelled = _with_nearest(rows, axes, centers).join(F.broadcast(labels), "cluster_no", "left")
     return labelled.select(*customers.columns, *labels.columns)
 
 
-def _fit(points: DataFrame, features: Sequence[str], k: int, seed: int) -> PipelineModel | None:
-    """A model that adds `cluster_no`, or None if there are not two points to tell apart."""
-    point_count = points.count()
-    if point_count < 2:
-        return None
-    assembler = VectorAssembler(inputCols=list(features), outputCol="unscaled")
-    deviations = Summarizer.std(F.col("unscaled"), F.col("customers"))
-    spread = assembler.transform(points).agg(deviations).first()[0]
-    scales = [1 / deviation if deviation else 0.0 for deviation in spread]
-    scaler = ElementwiseProduct(scalingVec=scales, inputCol="unscaled", outputCol="features")
-    # The random start is drawn partition by partition. A fixed layout makes it depend on the seed
-    # alone, not on the files or the cluster.
-    tasks = math.ceil(point_count / _POINTS_PER_TASK)
-    laid_out = points.repartition(tasks, *features).sortWithinPartitions(*features)
-    kmeans = KMeans(
-        k=min(k, point_count),
-        seed=seed,
-        maxIter=MAX_STEPS,
-        tol=TOLERANCE,
-        weightCol="customers",
-        predictionCol="cluster_no",
+def _scaled_features(customers: DataFrame, features: Sequence[str]) -> dict[str, Column]:
+    deviations = customers.agg(*map(F.stddev, features)).first()
+    scales = [_steady(1 / deviation) if deviation else 0.0 for deviation in deviations]
+    # Told that there are no nulls, Spark generates distance code small enough for the JIT compiler.
+    return {
+        f"scaled_{name}": F.coalesce(F.col(name) * scale, F.lit(0.0))
+        for name, scale in zip(features, scales)
+    }
+
+
+def _start(points: DataFrame, axes: list[str], k: int, seed: int) -> np.ndarray:
+    """Condense blocks of points until a single block is left, and merge that down to k centers."""
+
+    def condense(block: pd.DataFrame) -> pd.DataFrame:
+        places, weights = as_arrays(block)
+        drawn = kmeans.random_start(places, weights, _CONDENSED_POINTS * k, seed)
+        return as_block(*kmeans.step(places, weights, drawn))
+
+    def merge(block: pd.DataFrame) -> pd.DataFrame:
+        merged = kmeans.merge_down(*as_arrays(condense(block)), k)
+        settled, _ = kmeans.settle(*as_arrays(block), merged, MAX_STEPS, tolerance=0)
+        return as_block(*kmeans.step(*as_arrays(block), settled))
+
+    def as_arrays(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        block = block.sort_values([*axes, "customers"])
+        return block[axes].to_numpy(), block["customers"].to_numpy()
+
+    def as_block(places: np.ndarray, weights: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame(places, columns=axes).assign(customers=weights)[weights > 0]
+
+    points = points.select(*axes, F.col("customers").cast("double"))
+    at_most = points.count()
+    if not at_most:
+        return np.zeros((1, len(axes)))
+    while (blocks := math.ceil(at_most / (_BLOCK_POINTS * k))) > 1:
+        # Hashing makes the blocks, and so the start, depend on the points and the seed alone.
+        block_no = F.pmod(F.hash(*axes), F.lit(blocks))
+        spread = points.withColumn("block_no", block_no).repartition(blocks, "block_no")
+        points = spread.groupBy("block_no").applyInPandas(condense, points.schema)
+        at_most = blocks * _CONDENSED_POINTS * k
+    centers = points.groupBy().applyInPandas(merge, points.schema)
+    return np.array(sorted(centers.select(axes).collect()))
+
+
+def _settle(
+    points: DataFrame, axes: Sequence[str], start: np.ndarray
+) -> tuple[np.ndarray, DataFrame]:
+    """Lloyd's steps, one aggregate each. Returns the last centers and their clusters' counts."""
+    weight = F.col("customers")
+    figures = {axis: F.sum(F.col(axis) * weight) / F.sum(weight) for axis in axes}
+    figures["error"] = F.sum(F.col("squared_distance") * weight)
+    means, earlier_error = start, math.inf
+    for _ in range(MAX_STEPS):
+        centers = means
+        members = _with_nearest(points, axes, centers).groupBy("cluster_no")
+        clusters = members.agg(*churn.added_counts(), *named(figures))
+        found = sorted(clusters.collect())
+        error = sum(cluster.error for cluster in found)
+        if error == 0 or error >= (1 - _SMALL_GAIN) * earlier_error:
+            break
+        means = np.array([[cluster[axis] for axis in axes] for cluster in found])
+        earlier_error = error
+    return centers, clusters
+
+
+def _with_nearest(rows: DataFrame, axes: Sequence[str], centers: np.ndarray) -> DataFrame:
+    """Add the nearest center's position as `cluster_no`, and the `squared_distance` to it."""
+
+    def squared_distance(center: np.ndarray) -> str:
+        gaps = [f"{axis} - {_steady(place)}D" for axis, place in zip(axes, center)]
+        return " + ".join(f"pow({gap}, 2)" for gap in gaps)
+
+    to_each = F.expr(f"array({', '.join(map(squared_distance, centers))})")
+    position = F.array_position("to_each", F.col("squared_distance")).cast("int") - 1
+    return (
+        rows.withColumn("to_each", to_each)
+        .withColumn("squared_distance", F.array_min("to_each"))
+        .withColumn("cluster_no", position)
     )
-    fitted = kmeans.fit(scaler.transform(assembler.transform(laid_out)))
-    return PipelineModel([assembler, scaler, fitted])
+
+
+def _steady(number: float) -> float:
+    """Drop the last digits, which only show the order in which rows were added up."""
+    return float(f"{number:.10g}")

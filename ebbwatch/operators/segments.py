@@ -125,7 +125,7 @@ def quantiles(
 
 
 def _stacked(customers: DataFrame, families: Sequence[str]) -> DataFrame:
-    numbers = F.explode(F.array([segment_no(family) for family in families]))
+    numbers = F.stack(F.lit(len(families)), *map(segment_no, families))
     return customers.withColumn("segment_no", numbers).where(F.isnotnull("segment_no"))
 
 

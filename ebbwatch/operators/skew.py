@@ -58,7 +58,7 @@ def join_all(frames: Sequence[DataFrame], key: str, probed: DataFrame | None = N
 
 def probe_keys(frames: Sequence[DataFrame], key: str, *measures: Column) -> DataFrame:
     """The `count_keys` of the keys that recur among just enough rows to notice the hot ones."""
-    samples = [frame.sample(_probed_share(frames), seed=1) for frame in frames]
+    samples = [frame.sample(_probed_share(frames), seed=no) for no, frame in enumerate(frames)]
     return checkpoint(count_keys(samples, key, *measures).where(total(row_counts(frames)) > 1))
 
 

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions import churn, kmeans_1d
+from ebbwatch.functions import churn, kmeans, kmeans_1d
 from ebbwatch.functions.churn import COUNT_COLUMNS
 from ebbwatch.functions.segments import FAMILIES, SEGMENT_KEY, SEGMENTS, named_segment_no
 from ebbwatch.operators import placement, segments
@@ -129,8 +129,8 @@ def refine(
         start = start.sort_values("center_id")
         months, weights = tenures["months_subscribed"].to_numpy(float), tenures["customers"].values
         positions = start["center"].to_numpy()
-        moved, steps = kmeans_1d.settle(months, weights, positions, max_steps, tolerance)
-        sizes = np.bincount(kmeans_1d.nearest(months, moved), weights, len(moved))
+        moved, steps = kmeans.settle(months, weights, positions, max_steps, tolerance)
+        _, sizes = kmeans.step(months, weights, moved)
         return start.assign(center=moved, customers=sizes.astype(np.int64), rounds=steps)
 
     paired = centers.groupBy(SEGMENT_KEY).cogroup(histogram.groupBy(SEGMENT_KEY))

@@ -18,27 +18,39 @@ _MARKER_PATH = re.compile(rf"(.*/version=(\d+)/attempt=\w+)/{_MARKER}")
 
 
 class VersionedOutput:
-    """A folder of numbered versions, each written once."""
+    """A folder of versions that are numbered without gaps, each written once."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._known: dict[int, str] = {}
 
     def finished(self) -> dict[int, str]:
-        """The folder of each finished version, oldest first."""
-        markers = storage.matching_paths(self.spark, f"{self.path}/version=*/attempt=*/{_MARKER}")
-        found = map(_MARKER_PATH.fullmatch, markers)
-        return dict(sorted((int(marker[2]), marker[1]) for marker in found))
+        """The folder of each finished version, oldest first.
+
+        Only the first call lists them all. Later ones just look for the next version, so their cost
+        does not grow with the age of a streaming job.
+        """
+        known = self._known or self._find("*")
+        while known and (newer := self._find(max(known) + 1)):
+            known = known | newer
+        self._known = known
+        return known
 
     def write_once(self, version: int, write: Callable[[str], object]) -> str:
         """The folder of `version`. Unless it is finished already, `write` fills a new one."""
-        folder = self.finished().get(version)
+        folder = self._find(version).get(version)
         if folder is None:
             folder = f"{self.path}/version={version}/attempt=a{uuid.uuid4().hex}"
             write(folder)
             storage.create_marker(self.spark, f"{folder}/{_MARKER}")
         return folder
 
+    def _find(self, version: int | str) -> dict[int, str]:
+        pattern = f"{self.path}/version={version}/attempt=*/{_MARKER}"
+        markers = map(_MARKER_PATH.fullmatch, storage.matching_paths(self.spark, pattern))
+        return dict(sorted((int(marker[2]), marker[1]) for marker in markers))
+
 
 class SnapshotTable(VersionedOutput):
     """A table that is replaced as a whole. Readers see the old rows or the new, never a mix."""

@@ -45,6 +45,7 @@ class StreamJob(ABC):
         return (
             self.prepare(*(self.read_stream(name, files_per_batch) for name in self.inputs))
             .writeStream.foreachBatch(self.process)
+            .queryName(f"{type(self).__name__} in {self.job_dir}")
             .option("checkpointLocation", f"{self.job_dir}/checkpoint")
             .trigger(**trigger)
             .start()

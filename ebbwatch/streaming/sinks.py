@@ -31,6 +31,11 @@ class AppendTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a micro-batch's rows unless they are stored already. Returns what is stored."""
+        if max(self._versions.finished(), default=batch_id) > batch_id:
+            raise RuntimeError(
+                f"Table {self._versions.path} is ahead of micro-batch {batch_id}, so the stream's "
+                "checkpoint is lost or is another's. Start the job in a new folder."
+            )
         writer = rows.select(self._schema.names).write.partitionBy(*self._partition_by)
         return self._read([self._versions.write_once(batch_id, writer.parquet)])
 

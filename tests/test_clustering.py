@@ -1,11 +1,12 @@
 """Fitted clusters against brute force."""
 
+import random
 from itertools import pairwise
 
 import numpy as np
 import pytest
 
-from ebbwatch.functions import kmeans_1d
+from ebbwatch.functions import kmeans
 from ebbwatch.functions.segments import FAMILIES, FAMILY_COLUMNS
 from ebbwatch.operators import cluster_quality, feature_clusters, labels, tenure_clusters
 from ebbwatch.operators.risk import RiskScorer
@@ -152,7 +153,7 @@ def test_unstable_labels_are_those_that_differ_between_seeds(spark, data_dir):
         tenures = [months for months, _ in customers]
         for seed in cluster_quality.SEEDS:
             histogram = np.unique(np.array(tenures, float), return_counts=True)
-            start = dict(enumerate(kmeans_1d.random_start(*histogram, 30, seed)))
+            start = dict(enumerate(kmeans.random_start(*histogram, 30, seed)))
             for group in map(set, brute_force.lloyd(tenures, start)[1].values()):
                 label = brute_force.risk_label([row[1] for row in customers if row[0] in group])
                 for months in group:
@@ -176,14 +177,8 @@ def test_unstable_labels_are_those_that_differ_between_seeds(spark, data_dir):
     assert_same_rows(clustering.label_stability_across_seeds(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "larger_dir"])
-def test_clusters_on_several_features_are_settled_and_near_the_best(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def assert_settled_and_near_the_best(result):
     features = list(feature_clusters.FEATURES)
-    result = clustering.cluster_multi_feature(spark, data_dir)
-    complete = read_table(spark, data_dir, "subscribers").dropna(subset=features)
-    assert_same_rows(result.select(result.columns[:5]), complete.select(result.columns[:5]))
-
     customers = result.toPandas()
     clusters = customers.groupby("cluster_no")
     assert customers["cluster_no"].between(0, 29).all()
@@ -199,13 +194,43 @@ def test_clusters_on_several_features_are_settled_and_near_the_best(spark, reque
     assert error <= 1.5 * brute_force.best_of_many_starts(points, 30)
 
 
-def test_clusters_on_several_features_do_not_depend_on_partitioning(spark, sample_dir):
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "larger_dir"])
+def test_clusters_on_several_features_are_settled_and_near_the_best(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    result = clustering.cluster_multi_feature(spark, data_dir)
+    complete = read_table(spark, data_dir, "subscribers").dropna(subset=feature_clusters.FEATURES)
+    assert_same_rows(result.select(result.columns[:5]), complete.select(result.columns[:5]))
+    assert_settled_and_near_the_best(result)
+
+
+@pytest.mark.parametrize(("different", "popular"), [(33, 0), (500, 20)])
+def test_few_or_popular_feature_values_are_clustered_as_well(spark, different, popular):
+    dice = random.Random(4)
+    rows = [
+        subscriber(
+            months_subscribed=dice.randrange(70),
+            monthly_cost=dice.uniform(20, 120),
+            amount_services=dice.randrange(9),
+        )
+        for _ in range(different)
+    ]
+    customers = frame(spark, "subscribers", rows + rows[:popular] * 200)
+    assert_settled_and_near_the_best(feature_clusters.label_by_features(customers))
+
+
+def test_points_that_are_condensed_many_times_are_clustered_as_well(spark, larger_dir, monkeypatch):
+    monkeypatch.setattr(feature_clusters, "_BLOCK_POINTS", 40)
+    assert_settled_and_near_the_best(clustering.cluster_multi_feature(spark, larger_dir))
+
+
+def test_clusters_on_several_features_do_not_depend_on_partitioning(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(feature_clusters, "_BLOCK_POINTS", 20)
     customers = read_table(spark, sample_dir, "subscribers")
     one, seven = (feature_clusters.label_by_features(customers.repartition(n)) for n in (1, 7))
     assert_same_rows(one, seven)
 
 
-@pytest.mark.parametrize("tenures", [[], [None], [5, 5], [5, 5, 60]])
+@pytest.mark.parametrize("tenures", [[], [None], [5, 5], [5, 5, 60], [*range(29), 10**6]])
 def test_few_points_and_constant_features_can_be_clustered(spark, tenures):
     customers = frame(spark, "subscribers", [subscriber(months_subscribed=m) for m in tenures])
     labelled = feature_clusters.label_by_features(customers).collect()

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ebbwatch.functions import kmeans_1d
+from ebbwatch.functions import kmeans, kmeans_1d
 from tests import brute_force
 
 tenures = st.one_of(st.integers(-5, 80), st.integers(-(2**31), 2**31 - 1))
@@ -50,7 +50,7 @@ def test_trillions_of_customers_do_not_overflow():
 
 def test_random_start_draws_different_values_and_depends_on_the_seed():
     months, weights = np.arange(50.0), np.arange(50) + 1
-    first, again, other = (kmeans_1d.random_start(months, weights, 10, seed) for seed in (1, 1, 2))
+    first, again, other = (kmeans.random_start(months, weights, 10, seed) for seed in (1, 1, 2))
     assert len(set(first)) == 10
     assert list(first) == list(again) != list(other)
-    assert list(kmeans_1d.random_start(months[:3], weights[:3], 10, 1)) == [0, 1, 2]
+    assert list(kmeans.random_start(months[:3], weights[:3], 10, 1)) == [0, 1, 2]

@@ -1,15 +1,17 @@
 """Reading and writing. The damaged files in these tests are made up."""
 
 import itertools
+import os
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.operators import feed
 from ebbwatch.sources import csv_files, schemas, storage, tables
-from ebbwatch.sources.versions import SnapshotTable
-from ebbwatch.streaming.sinks import UpsertTable
+from ebbwatch.sources.versions import SnapshotTable, VersionedOutput
+from ebbwatch.streaming.sinks import AppendTable, UpsertTable
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -96,6 +98,27 @@ def test_upsert_table_reads_only_the_versions_since_its_last_fold(spark, tmp_pat
     assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"version=3", "version=4"}
 
 
+def test_versions_are_listed_once_and_newer_ones_are_still_found(spark, tmp_path, monkeypatch):
+    writer, reader = (VersionedOutput(spark, str(tmp_path)) for _ in range(2))
+    writer.write_once(0, os.makedirs)
+    assert list(reader.finished()) == [0]
+    for version in (1, 2):
+        writer.write_once(version, os.makedirs)
+    listing = Mock(wraps=storage.matching_paths)
+    monkeypatch.setattr(storage, "matching_paths", listing)
+    assert list(reader.finished()) == [0, 1, 2]
+    assert not any("version=*" in call.args[1] for call in listing.call_args_list)
+
+
+def test_stream_that_starts_over_is_not_taken_for_a_repeat(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    for batch_id in (0, 1, 1):
+        table.write(batch_id, spark.range(1))
+    with pytest.raises(RuntimeError, match="checkpoint is lost"):
+        table.write(0, spark.range(5))
+    assert table.read().count() == 2
+
+
 def test_work_folders_lie_in_the_folder_that_the_session_names(spark):
     first, second = (storage.new_folder(spark, "work") for _ in range(2))
     assert first != second

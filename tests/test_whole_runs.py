@@ -12,7 +12,7 @@ from ebbwatch.plans.resumable_sql import DELIVERY_TIER_SUMMARY
 from ebbwatch.plans.risk import write_tiers
 from ebbwatch.plans.shared_sql import by_family, tier
 from ebbwatch.sources.tables import read_table
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, rows_of
 
 
 def files_in(folder):
