@@ -33,8 +33,8 @@ def counts() -> list[Column]:
 
 
 def added_counts() -> list[Column]:
-    """Aggregate rows that already hold `COUNT_COLUMNS`."""
-    return [F.sum(name).alias(name) for name in COUNT_COLUMNS]
+    """Aggregate rows that already hold `COUNT_COLUMNS`. Without any count, the sum is 0."""
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in COUNT_COLUMNS]
 
 
 def rate(churned: Column, active: Column) -> Column:

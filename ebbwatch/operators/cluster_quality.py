@@ -106,7 +106,8 @@ def silhouettes(customers: DataFrame, centers: DataFrame) -> DataFrame:
     No two customers are compared. The mean squared distance to a cluster follows from its mean and
     variance, and on a line the nearest other cluster is one of the two neighbours.
     """
-    members = checkpoint(placement.assign(segments.tenure_histogram(customers), centers))
+    histogram = segments.tenure_histogram(customers)
+    members = checkpoint(placement.assign(histogram, placement.with_reach(centers)))
     months, weight, size = F.col("months_subscribed"), F.col("customers"), F.col("size")
 
     def weighted_mean(value: Column) -> Column:

@@ -13,28 +13,24 @@ from ebbwatch.functions.segments import FAMILIES, FAMILY_COLUMNS
 from ebbwatch.operators import placement, segments
 from ebbwatch.operators.placement import ClusterIndex
 from ebbwatch.operators.stacking import stack
-from ebbwatch.sources import schemas
 
 
 def label_centers(
     customers: DataFrame, centers: DataFrame, threshold_percent: int = churn.RISK_THRESHOLD_PERCENT
 ) -> DataFrame:
     """The cluster table of the given centers. One that attracts nobody is kept, as no risk."""
-    centers = centers.select(schemas.TENURE_CENTERS.names)
-    members = placement.assign(segments.tenure_histogram(customers), centers)
+    reaches = placement.with_reach(centers)
+    members = placement.assign(segments.tenure_histogram(customers), reaches)
     clusters = (
-        stack([centers, placement.with_reach(centers), members])
-        .groupBy(centers.columns)
+        stack([reaches, members])
+        .groupBy(reaches.columns)
         .agg(
-            F.min("reach_from").alias("reach_from"),
-            F.max("reach_to").alias("reach_to"),
             F.min("months_subscribed").alias("cluster_from"),
             F.max("months_subscribed").alias("cluster_to"),
             *churn.added_counts(),
         )
     )
-    counted = clusters.fillna(0, churn.COUNT_COLUMNS)
-    return counted.withColumns(churn.rate_and_label(threshold_percent))
+    return clusters.withColumns(churn.rate_and_label(threshold_percent))
 
 
 def family_labels(customers: DataFrame, clusters: DataFrame, family: str) -> DataFrame:

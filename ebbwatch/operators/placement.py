@@ -4,7 +4,7 @@ The tenures that are nearest to a center form a range, its reach: `reach_from` t
 reaches of a segment's clusters cover every whole number, so they also place tenures never seen.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.segments import (
@@ -15,6 +15,7 @@ from ebbwatch.functions.segments import (
     segment_no,
 )
 from ebbwatch.operators.sizes import broadcast_if_small
+from ebbwatch.sources import schemas
 
 # Beyond every tenure that an int can hold.
 FAR = 2**32
@@ -27,32 +28,34 @@ _INDEXED_MONTHS = 240
 def with_reach(centers: DataFrame) -> DataFrame:
     """The centers with their reach. A tenure midway between two goes to the lower `center_id`.
 
-    Of equal centers only the one with the lowest id is returned, as the others attract nobody.
+    Of equal centers only the one with the lowest id has a reach, as the others attract nobody.
     """
-    rising = Window.partitionBy(SEGMENT_KEY).orderBy("center", "center_id")
-    center = F.col("center")
-    distinct = centers.withColumn("repeats", center.eqNullSafe(F.lag(center).over(rising)))
-    paired = distinct.where(~F.col("repeats")).withColumn(
-        "next", F.lead(F.struct("center", "center_id")).over(rising)
+    rising = "(PARTITION BY family, segment ORDER BY center, center_id)"
+    own = f"if(center = lag(center) OVER {rising}, NULL, struct(center, center_id))"
+    neighbours = centers.selectExpr("*", f"{own} AS own").selectExpr(
+        "*",
+        f"lag(own) IGNORE NULLS OVER {rising} AS below",
+        f"lead(own) IGNORE NULLS OVER {rising} AS above",
+    )
+    reach_from = f"if(below IS NULL, {-FAR}, {_border('below', 'own')} + 1)"
+    reach_to = f"if(above IS NULL, {FAR}, {_border('own', 'above')})"
+    return neighbours.selectExpr(
+        *schemas.TENURE_CENTERS.names,
+        f"if(own IS NULL, NULL, {reach_from}) AS reach_from",
+        f"if(own IS NULL, NULL, {reach_to}) AS reach_to",
     )
-    midpoint = center / 2 + F.col("next.center") / 2
-    contested = F.rint(_clamp(midpoint, -FAR, FAR)).cast("bigint")
 
-    def claim(position: str, center_id: str) -> Column:
-        return F.struct(F.abs(contested - F.col(position)), center_id)
 
-    keeps_contested = claim("center", "center_id") < claim("next.center", "next.center_id")
-    reach_to = F.when(F.isnull("next"), FAR).when(keeps_contested, contested)
-    reach_from = F.coalesce(F.lag("reach_to").over(rising) + 1, F.lit(-FAR))
-    return paired.withColumn("reach_to", reach_to.otherwise(contested - 1)).select(
-        *centers.columns, reach_from.alias("reach_from"), "reach_to"
-    )
+def _border(low: str, high: str) -> str:
+    """SQL for the last tenure that goes to the lower of two neighbouring centers."""
+    midway = f"bigint(rint(least(greatest({low}.center / 2 + {high}.center / 2, {-FAR}), {FAR})))"
+    claims = [f"(abs({midway} - {side}.center), {side}.center_id)" for side in (low, high)]
+    return f"{midway} - if({claims[0]} < {claims[1]}, 0, 1)"
 
 
-def assign(histogram: DataFrame, centers: DataFrame) -> DataFrame:
-    """Add the nearest center's `center_id` and `center` to each row of a tenure histogram."""
-    reaches = with_reach(centers.select(*SEGMENT_KEY, "center_id", "center"))
-    return histogram.join(reaches, SEGMENT_KEY).where(_in_reach()).drop("reach_from", "reach_to")
+def assign(histogram: DataFrame, reaches: DataFrame) -> DataFrame:
+    """Join each row of a tenure histogram to its nearest center, given them `with_reach`."""
+    return histogram.join(reaches, SEGMENT_KEY).where(_in_reach())
 
 
 class ClusterIndex:
@@ -93,7 +96,11 @@ class ClusterIndex:
 
 
 def _entries(clusters: DataFrame, value: Column) -> DataFrame:
-    """Under each key, the ranges of tenure in which no segment changes its cluster."""
+    """Under each key, the ranges of tenure in which no segment changes its cluster.
+
+    Each cluster is cut into one piece for every key that it reaches. A key of a single month then
+    gives one entry, and a shared key gives one wherever a piece starts.
+    """
     month = F.col("entry_month")
     piece = F.struct(
         named_segment_no().alias("segment_no"),

@@ -71,7 +71,9 @@ def tenure_ranges(customers: DataFrame, families: Sequence[str], k: int) -> Data
 
 
 def fits_in_tasks(rows: DataFrame) -> bool:
-    """Whether every segment has few enough rows to be handed to one task."""
+    """Whether every segment has few enough rows for one task. As a rule, all together have."""
+    if rows.offset(TENURES_PER_TASK).isEmpty():
+        return True
     return rows.groupBy(SEGMENT_KEY).count().where(F.col("count") > TENURES_PER_TASK).isEmpty()
 
 
@@ -145,7 +147,7 @@ def _refine_by_joins(
     def with_members(state: DataFrame) -> DataFrame:
         months = F.sum(F.col("months_subscribed").cast("double") * F.col("customers"))
         members = (
-            placement.assign(histogram, state)
+            placement.assign(histogram, placement.with_reach(state))
             .groupBy("center_id")
             .agg(F.sum("customers").alias("customers"), (months / F.sum("customers")).alias("mean"))
         )

@@ -29,18 +29,19 @@ def merge_customers(standing: DataFrame, delivered: DataFrame) -> DataFrame:
     return current.select(*columns, change.alias("change"))
 
 
-def apply_messages(customers: DataFrame, messages: DataFrame) -> DataFrame:
-    """Update each row from its customer's latest message, which `feed_id` names.
-
-    A value that the message leaves null or unknown keeps what the row had.
-    """
+def latest_updates(messages: DataFrame) -> skew.Lookup:
+    """What each customer's latest message tells. A value that it leaves unknown is null."""
     latest = feed.latest_contracts(messages)
     told = latest.replace(UNKNOWN, None, ["contract_type", "payment_method"]).select(
         "customer_id", "feed_id", F.struct(*CONTRACT_COLUMNS).alias("told")
     )
-    matched = skew.Lookup(told, "customer_id").join(customers, "left")
+    return skew.Lookup(told, "customer_id")
+
+
+def apply_updates(customers: DataFrame, latest: skew.Lookup) -> DataFrame:
+    """Give each row the values that its `latest_updates` tell, and that message's `feed_id`."""
     updated = {name: F.coalesce(f"told.{name}", name) for name in CONTRACT_COLUMNS}
-    return matched.withColumns(updated).drop("told")
+    return latest.join(customers, "left").withColumns(updated).drop("told")
 
 
 def unmatched_messages(customers: DataFrame, messages: DataFrame) -> DataFrame:
@@ -52,9 +53,9 @@ def unmatched_messages(customers: DataFrame, messages: DataFrame) -> DataFrame:
     return marked.where(F.isnull("customer_id") | F.col("unknown")).select(messages.columns)
 
 
-def tier_moves(customers: DataFrame, messages: DataFrame, scorer: RiskScorer) -> DataFrame:
-    """Count customers by their state before and after the messages, under unchanged labels."""
-    updated = apply_messages(scorer.with_state(customers, "state_before"), messages)
+def tier_moves(customers: DataFrame, latest: skew.Lookup, scorer: RiskScorer) -> DataFrame:
+    """Count customers by their state before and after the updates, under unchanged labels."""
+    updated = apply_updates(scorer.with_state(customers, "state_before"), latest)
     moves = scorer.with_state(updated, "state_after").groupBy("state_before", "state_after")
     return moves.agg(F.count("*").alias("customer_count"))
 

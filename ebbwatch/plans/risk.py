@@ -9,7 +9,7 @@ from ebbwatch.operators.risk import RiskScorer
 from ebbwatch.plans.labels import read_labelled_base, write_cluster_labels
 from ebbwatch.sources import storage
 from ebbwatch.sources.delivery import read_delivery
-from ebbwatch.sources.tables import write_table
+from ebbwatch.sources.tables import run_together, write_table
 
 
 def write_tiers(
@@ -95,8 +95,11 @@ def high_risk_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_new_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tiers of a delivery's active customers under the labels of the standing base."""
-    scorer = RiskScorer(read_labelled_base(spark, data_dir).clusters)
-    scored = scorer.score_active(cleaning.clean_delivery(read_delivery(spark, data_dir)))
-    return scored.select(
+    steps = [
+        lambda: RiskScorer(read_labelled_base(spark, data_dir).clusters),
+        lambda: cleaning.clean_delivery(read_delivery(spark, data_dir)),
+    ]
+    scorer, delivered = run_together(spark, steps)
+    return scorer.score_active(delivered).select(
         "customer_id", "months_subscribed", "monthly_cost", "risk_points", "risk_tier"
     )

@@ -1,5 +1,7 @@
 """Jobs that update the stored customer table. Each makes a new version, and is safe to repeat."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.operators import cleaning, updates
@@ -35,11 +37,15 @@ def apply_feed(standing: SnapshotTable, messages: DataFrame, unmatched: Snapshot
     The messages that belong to no customer are stored in `unmatched`.
     """
     customers = standing.read().select(schemas.SUBSCRIBERS.names)
-    steps = [
-        lambda: standing.replace(updates.apply_messages(customers, messages)),
-        lambda: unmatched.replace(updates.unmatched_messages(customers, messages)),
-    ]
-    return run_together(standing.spark, steps)[0]
+
+    def update() -> DataFrame:
+        return standing.replace(updates.apply_updates(customers, updates.latest_updates(messages)))
+
+    def set_aside() -> DataFrame:
+        return unmatched.replace(updates.unmatched_messages(customers, messages))
+
+    updated, _ = run_together(standing.spark, [update, set_aside])
+    return updated
 
 
 def _copy_subscribers(spark: SparkSession, data_dir: str) -> SnapshotTable:
@@ -62,4 +68,6 @@ def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers change tier, leave or come back once the contract feed is applied."""
     subscribers, clusters = read_labelled_base(spark, data_dir)
     messages = read_table(spark, data_dir, "contract_feed")
-    return updates.tier_moves(subscribers, messages, RiskScorer(clusters))
+    steps = [partial(updates.latest_updates, messages), partial(RiskScorer, clusters)]
+    latest, scorer = run_together(spark, steps)
+    return updates.tier_moves(subscribers, latest, scorer)

@@ -1,6 +1,7 @@
 """Risk on the contract feed: score each message, and let the clusters follow the messages."""
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,7 @@ class MessageScores(StreamJob):
 
     def __init__(self, spark: SparkSession, data_dir: str, job_dir: str):
         super().__init__(spark, data_dir, job_dir)
-        self._base, clusters = read_labelled_base(spark, data_dir)
-        self._scorer = RiskScorer(clusters)
+        self._base, self._clusters = read_labelled_base(spark, data_dir)
         self._scores = AppendTable(spark, f"{job_dir}/scores", _SCORE, ["risk_tier"])
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -58,6 +58,11 @@ class MessageScores(StreamJob):
     def result(self) -> DataFrame:
         return self._scores.read()
 
+    @cached_property
+    def _scorer(self) -> RiskScorer:
+        """Made at the first micro-batch, so that reading the result does not scan the base."""
+        return RiskScorer(self._clusters)
+
 
 class AdaptiveCenters(StreamJob):
     """Streaming k-means that forgets: centers and labels drift toward the recent messages.
@@ -102,7 +107,8 @@ class AdaptiveCenters(StreamJob):
         faded = {name: F.col(name) * F.col("weight") for name in churn.COUNT_COLUMNS}
         held = kept.withColumns({**faded, "months_subscribed": F.col("center")})
         weighted = messages.withColumn("weight", self._weight(F.col("received_at"), now))
-        attracted = placement.assign(self._weighted_histogram(weighted), centers)
+        histogram = self._weighted_histogram(weighted)
+        attracted = placement.assign(histogram, placement.with_reach(centers))
 
         pull = F.sum((F.col("months_subscribed") - F.col("center")) * F.col("customers"))
         rate = churn.rate(F.col("churned"), F.col("active"))
