@@ -105,7 +105,7 @@ def _settle(
     for _ in range(MAX_STEPS):
         centers = means
         members = _with_nearest(points, axes, centers).groupBy("cluster_no")
-        clusters = members.agg(*churn.added_counts(), *named(figures))
+        clusters = checkpoint(members.agg(*churn.added_counts(), *named(figures)))
         found = sorted(clusters.collect())
         error = sum(cluster.error for cluster in found)
         if error == 0 or error >= (1 - _SMALL_GAIN) * earlier_error:

@@ -98,6 +98,19 @@ def test_stops_neither_lose_nor_double_input(spark, tmp_path, monkeypatch, job_t
     assert_matches_sql(inbox.job(spark, job_type).catch_up(), JOBS[job_type], inbox.data_dir)
 
 
+@pytest.mark.usefixtures("nothing_fits")
+@pytest.mark.parametrize(
+    "job_type",
+    [cleaning.CustomerAssembly, contracts.StatusChanges, reports.LiveDashboard, risk.MessageScores],
+)
+def test_result_is_the_same_with_hot_ids_and_no_broadcast(spark, tmp_path, job_type):
+    inbox, land_third = odd_inbox(tmp_path, job_type)
+    for third in range(3):
+        land_third(third)
+    result = inbox.job(spark, job_type).catch_up(files_per_batch=2)
+    assert_matches_sql(result, JOBS[job_type], inbox.data_dir)
+
+
 def test_landed_lines_reach_their_tables_or_the_quarantine(spark, tmp_path):
     inbox, land_third = odd_inbox(tmp_path, landing.CsvLanding)
     for third in range(3):
