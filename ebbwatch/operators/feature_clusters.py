@@ -51,13 +51,14 @@ def label_by_features(
 
 
 def _scaled_features(customers: DataFrame, features: Sequence[str]) -> dict[str, Column]:
-    deviations = customers.agg(*map(F.stddev, features)).first()
-    scales = [_steady(1 / deviation) if deviation else 0.0 for deviation in deviations]
-    # Told that there are no nulls, Spark generates distance code small enough for the JIT compiler.
-    return {
-        f"scaled_{name}": F.coalesce(F.col(name) * scale, F.lit(0.0))
-        for name, scale in zip(features, scales)
-    }
+    def scaled(name: str, mean: float | None, deviation: float | None) -> Column:
+        if not deviation or not math.isfinite(deviation):
+            return F.lit(0.0)
+        # Told that there are no nulls, Spark generates distance code that the JIT still compiles.
+        return F.coalesce((F.col(name) - _steady(mean)) / _steady(deviation), F.lit(0.0))
+
+    spreads = customers.agg(*(F.array(F.avg(name), F.stddev(name)) for name in features)).first()
+    return {f"scaled_{name}": scaled(name, *spread) for name, spread in zip(features, spreads)}
 
 
 def _start(points: DataFrame, axes: list[str], k: int, seed: int) -> np.ndarray:
