@@ -15,9 +15,7 @@ from ebbwatch.operators.cleaning import has_id
 from ebbwatch.operators.stacking import count_keys, row_counts, stack
 from ebbwatch.sources.delivery import Delivery
 from ebbwatch.sources.storage import checkpoint
-from ebbwatch.vocabulary import CONTRACT_TYPES, PAYMENT_METHODS
-
-ACCEPTED = "accepted"
+from ebbwatch.vocabulary import ACCEPTED, CONTRACT_TYPES, PAYMENT_METHODS
 
 # Prices change over the years, but not so much that a customer's total is off by this factor.
 PLAUSIBLE_FACTOR = 5
@@ -162,10 +160,6 @@ def screen_customers(delivery: Delivery) -> DataFrame:
     return ids.withColumn("status", status).select("customer_id", "status", "raw_rows", *raw_fields)
 
 
-def accepted_customers(screened: DataFrame) -> DataFrame:
-    return screened.where(F.col("status") == ACCEPTED).drop("status", "raw_rows")
-
-
 def quarantined_rows(delivery: Delivery, screened: DataFrame) -> DataFrame:
     """Every raw row of the ids that were not accepted, with its `table_name` and their `status`."""
     rows = stack(

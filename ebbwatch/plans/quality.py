@@ -4,20 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.operators import quality
 from ebbwatch.sources.delivery import TABLE_NAMES, Delivery, read_delivery
-from ebbwatch.sources.storage import checkpoint, new_folder
-from ebbwatch.sources.tables import read_table, read_tables, require_free, write_tables
+from ebbwatch.sources.storage import new_folder
+from ebbwatch.sources.tables import (
+    read_table,
+    read_tables,
+    require_free,
+    write_partitioned,
+    write_table,
+)
+from ebbwatch.vocabulary import ACCEPTED
 
 
 def screen_delivery(delivery: Delivery, folder: str, *, overwrite: bool = False) -> DataFrame:
-    """Store sound customers in `accepted` and other rows in `quarantine`, and return each id."""
+    """Split a delivery into sound customers and a quarantine, and return each id's status.
+
+    `customers` holds each id once, by status. Its partition `status=accepted` has the raw fields
+    too, and is the screened delivery. `quarantine` holds every raw row of all other ids.
+    """
     spark = delivery.customers.sparkSession
-    require_free(spark, f"{folder}/accepted", f"{folder}/quarantine", overwrite=overwrite)
-    screened = checkpoint(quality.screen_customers(delivery))
-    outputs = {
-        "accepted": quality.accepted_customers(screened),
-        "quarantine": quality.quarantined_rows(delivery, screened),
-    }
-    write_tables(outputs, folder, overwrite=overwrite)
+    customers, quarantine = f"{folder}/customers", f"{folder}/quarantine"
+    require_free(spark, customers, quarantine, overwrite=overwrite)
+    verdicts = quality.screen_customers(delivery)
+    screened = write_partitioned(verdicts, customers, "status", [ACCEPTED], overwrite=overwrite)
+    write_table(quality.quarantined_rows(delivery, screened), quarantine, overwrite=overwrite)
     return screened.select("customer_id", "status", "raw_rows")
 
 

@@ -9,20 +9,15 @@ from ebbwatch.operators.risk import RiskScorer
 from ebbwatch.plans.labels import read_labelled_base, write_cluster_labels
 from ebbwatch.sources import storage
 from ebbwatch.sources.delivery import read_delivery
-from ebbwatch.sources.tables import run_together, write_table
+from ebbwatch.sources.tables import run_together, write_partitioned, write_table
 
 
 def write_tiers(
     customers: DataFrame, clusters: DataFrame, path: str, *, overwrite: bool = False
 ) -> DataFrame:
     """Store the scored active customers in one pass. Even an empty tier has its `tier_path`."""
-    spark = customers.sparkSession
     scored = RiskScorer(clusters).score_active(customers)
-    stored = write_table(scored, path, overwrite=overwrite, partition_by=["risk_tier"])
-    for tier in TIERS:
-        if not storage.exists(spark, tier_path(path, tier)):
-            write_table(scored.drop("risk_tier").where(F.lit(False)), tier_path(path, tier))
-    return stored
+    return write_partitioned(scored, path, "risk_tier", TIERS, overwrite=overwrite)
 
 
 def tier_path(path: str, tier: str) -> str:

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.sources import csv_files, schemas, tables
+from ebbwatch.vocabulary import ACCEPTED
 
 TABLE_NAMES = ("raw_customers", "raw_services", "raw_contracts")
 RAW_FORMATS = ("csv", "multiline-csv", "parquet", "screened")
@@ -23,7 +24,7 @@ class Delivery(NamedTuple):
 def read_delivery(spark: SparkSession, raw_dir: str, raw_format: str = "parquet") -> Delivery:
     """Read the three tables from `<raw_dir>/<table>.parquet` or `<raw_dir>/<table>.csv`.
 
-    A "screened" delivery comes from the screening job, whose `accepted` table holds all three.
+    A "screened" delivery comes from the screening job, whose accepted customers hold all three.
     """
     if raw_format not in RAW_FORMATS:
         raise ValueError(f"Unknown format {raw_format!r}. Use one of {', '.join(RAW_FORMATS)}.")
@@ -32,7 +33,8 @@ def read_delivery(spark: SparkSession, raw_dir: str, raw_format: str = "parquet"
         if raw_format == "parquet":
             return tables.read_table(spark, raw_dir, name)
         if raw_format == "screened":
-            return tables.read_parquet(spark, f"{raw_dir}/accepted", schemas.TABLES[name])
+            accepted = f"{raw_dir}/customers/status={ACCEPTED}"
+            return tables.read_parquet(spark, accepted, schemas.TABLES[name])
         path, multiline = f"{raw_dir}/{name}.csv", raw_format == "multiline-csv"
         return csv_files.read_csv(spark, path, schemas.TABLES[name], multiline=multiline)
 

@@ -76,6 +76,17 @@ def write_table(
     return spark.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
+def write_partitioned(
+    frame: DataFrame, path: str, column: str, expected: Iterable[str], *, overwrite: bool = False
+) -> DataFrame:
+    """Store a frame by `column`. Each `expected` value can be read alone, even if it has no row."""
+    stored = write_table(frame, path, overwrite=overwrite, partition_by=[column])
+    for partition in (f"{path}/{column}={value}" for value in expected):
+        if not storage.exists(frame.sparkSession, partition):
+            write_table(frame.drop(column).where("false"), partition)
+    return stored
+
+
 def write_tables(
     frames: Mapping[str, DataFrame], folder: str, *, overwrite: bool = False
 ) -> dict[str, DataFrame]:

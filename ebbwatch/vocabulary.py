@@ -24,6 +24,9 @@ ADD_ONS = (
     "streaming movies",
 )
 
+# The status of a customer who has passed the screening of a delivery.
+ACCEPTED = "accepted"
+
 # Labels of a tenure cluster.
 RISK = "Risk"
 NOT_RISK = "Not Risk"

@@ -103,10 +103,16 @@ def test_screening_stores_each_raw_row_as_accepted_or_quarantined(spark, odd_dir
         for name in TABLE_NAMES
     )
     quarantined = f"FROM {screened} NATURAL JOIN ({raw_rows}) WHERE status <> 'accepted'"
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/accepted"), accepted, odd_dir)
+    stored = spark.read.parquet(f"{tmp_path}/customers/status=accepted")
+    assert_matches_sql(stored.drop("raw_rows"), accepted, odd_dir)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/quarantine"), quarantined, odd_dir)
 
 
+def test_screened_delivery_can_be_read_when_nobody_was_accepted(spark, empty_dir, tmp_path):
+    quality.screen_delivery(read_delivery(spark, empty_dir), str(tmp_path))
+    assert clean_delivery(read_delivery(spark, str(tmp_path), "screened")).isEmpty()
+
+
 def test_reports_are_stored_in_their_order(spark, odd_dir, tmp_path):
     reports.write_all_reports(read_table(spark, odd_dir, "subscribers"), str(tmp_path))
     by_size = ["contract", "payment", "contract_payment", "demographic"]
