@@ -12,23 +12,24 @@ logger = logging.getLogger(__name__)
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.createNewFile(location)
 
 
@@ -36,8 +37,8 @@ def set_aside(spark: SparkSession, path: str) -> None:
     """Keep what lies at `path` beside it as `.<name>.until-<time>`, which readers skip."""
     folder, slash, name = path.rstrip("/").rpartition("/")
     kept = f"{folder}{slash}.{name}.until-{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
-    file_system, location = _locate(spark, path)
-    if not file_system.rename(location, _locate(spark, kept)[1]):
+    file_system, location = locate(spark, path)
+    if not file_system.rename(location, locate(spark, kept)[1]):
         raise OSError(f"Could not move {path} to {kept}.")
     logger.info("The earlier %s is kept as %s", path, kept)
 
