@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from ebbwatch.functions.columns import total
 from ebbwatch.sources.storage import checkpoint
@@ -49,7 +49,7 @@ def key_filter(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
 def _bytes_of(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         return 8 + total(_bytes_of(value[field.name], field.dataType) for field in data_type)
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return 16 + F.zeroifnull(F.octet_length(value))
     if isinstance(data_type, ArrayType | MapType):
         return 16 + 8 * F.zeroifnull(F.octet_length(value.cast("string")))
