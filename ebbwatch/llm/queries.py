@@ -6,10 +6,21 @@ unless `tokenizer_dir` is given.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.llm import byte_bpe, mixing, token_files, warc
+from ebbwatch.llm import (
+    byte_bpe,
+    embedding_dedup,
+    licenses,
+    mixing,
+    near_dedup,
+    quality_rules,
+    substring_dedup,
+    token_files,
+    toxicity,
+    warc,
+)
 from ebbwatch.sources.storage import new_folder
 from ebbwatch.sources.tables import read_parquet
 
@@ -26,10 +37,24 @@ def standard_vocabulary(tokenizer_dir: str | None = None) -> byte_bpe.Vocabulary
     return byte_bpe.Vocabulary.from_file(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
 
 
+def is_held_out() -> Column:
+    """A quarter of the ids, whose labels are kept from the toxicity model in order to test it."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def standard_toxicity(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    return toxicity.fit_toxicity(documents, labels.where(~is_held_out()))
+
+
 def standard_mix(documents: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(documents, mixing.repeating_weights(*SOURCE_WEIGHTS), [MIX_BUDGET])
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and component at a cosine of 0.9."""
+    return embedding_dedup.link_embeddings(read(spark, data_dir, "embeddings"))
+
+
 def byte_bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -54,6 +79,46 @@ def rans_token_files(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in each document, and the strictest of them."""
+    return licenses.scan_licenses(read(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether its label was held out."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    scored = standard_toxicity(documents, read(spark, data_dir, "labels")).score(documents)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_decision_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and its verdict under the fixed and the learned rules."""
+    documents = read(spark, data_dir, "documents")
+    rules = quality_rules.learn_quality_rules(documents, read(spark, data_dir, "labels"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    judged = quality_rules.apply_quality_rules(documents, rules)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rule")
+
+
+def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, by five-word shingles at a similarity of 0.8."""
+    classes = near_dedup.near_duplicate_classes(read(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "kept")
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses if every 50 bytes that an earlier one holds are removed."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint")
+    return substring_dedup.remove_repeats(documents).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
     documents = read(spark, data_dir, "documents")
