@@ -80,7 +80,8 @@ def scan_licenses(
     rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     scales = as_rows({"scale": no, "stride": b.stride} for no, b in enumerate(BANDINGS))
     hashed = rows.select("row_key", _hashed_shingles(F.col("text")).alias("hashes"))
-    hits = index.join(_band_keys(hashed.select("*", scales), bands), "inner")
+    windows = _band_keys(hashed.select("*", scales), bands)
+    hits = index.join(windows.select("row_key", "start", "band_key"), "inner")
 
     # Hits less than a template's length apart share a passage, so it is verified once.
     cell = F.floor(F.col("start") / F.col("length")).cast("int").alias("cell")
