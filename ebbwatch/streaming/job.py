@@ -11,6 +11,9 @@ from ebbwatch.sources.tables import require_input
 # A backlog is worked off in micro-batches of this many files, so a stop loses little work.
 FILES_PER_BATCH = 10_000
 
+# A late delivery that is moved into place keeps its old time. Spark would skip it after a week.
+_MAX_FILE_AGE = "3650000d"
+
 
 class StreamJob(ABC):
     """Follows the tables `inputs` in `data_dir`, and keeps its own and its checkpoint in `job_dir`.
@@ -62,4 +65,5 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(schemas.TABLES[name])
         # As a pattern, the path may name a single file as well as a folder.
         pattern = f"{self.data_dir}/{{{name}.parquet}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _MAX_FILE_AGE}
+        return reader.options(**options).parquet(pattern)
