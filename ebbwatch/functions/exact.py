@@ -2,8 +2,9 @@
 
 A sum of doubles depends on the order of addition, and a mean that lies on half a cent can then go
 either way. Casting every value to a decimal cures that but costs several times the scan. So a sum
-is kept in parts: everyday amounts as whole cents, odd ones as decimals, and the absurdly large,
-which no decimal holds, as doubles. Such sums can be added again, to roll a report up.
+is kept in parts: everyday amounts as whole cents, and odd ones as their whole numbers and their
+fractions, in a wide decimal each. Only amounts that no decimal can add up, from 10^21 on, remain
+doubles. Such sums can be added again, to roll a report up, and are rounded once, at the end.
 """
 
 from decimal import Decimal
@@ -11,67 +12,75 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SUM_TYPE = "struct<terms: bigint, exact: decimal(38,12), huge: double>"
-
-# A bigint holds the cents of nine trillion amounts of this size.
-_CENTS_LIMIT = 10_000
-_DECIMAL_LIMIT = 1e12
-_DECIMAL = "decimal(24,12)"
-
-
-def sum_of(column: str) -> Column:
-    """Aggregate the non-null values of a numeric column into a `SUM_TYPE`."""
-    value = F.col(column).cast("double")
-    cents = F.rint(value * 100)
-    everyday = (F.abs(value) <= _CENTS_LIMIT) & (cents / 100 == value)
-    huge = F.abs(value) >= _DECIMAL_LIMIT
-    in_cents = F.sum(F.when(everyday, cents.cast("bigint"))) * Decimal("0.01")
-    in_decimals = F.sum(F.when(~everyday & ~huge, value.cast(_DECIMAL)))
-    exact = F.coalesce(in_cents + in_decimals, in_cents, in_decimals)
-    return _parts(F.count(value), exact, F.sum(F.when(huge, value)))
-
-
-def weighted_sum_of(column: str, copies: str) -> Column:
-    """As `sum_of`, for rows that each stand for `copies` equal values."""
-    value = F.col(column)
-    huge = F.abs(value) >= _DECIMAL_LIMIT
-    return _parts(
-        F.sum(F.when(value.isNotNull(), F.col(copies))),
-        F.sum(F.when(~huge, value.cast(_DECIMAL) * F.col(copies).cast("decimal(13,0)"))),
-        F.sum(F.when(huge, value * F.col(copies))),
-    )
+_PARTS = {
+    "terms": "bigint",
+    "cents": "bigint",
+    "whole": "decimal(33,0)",
+    "fraction": "decimal(37,25)",
+    "huge": "double",
+}
+SUM_TYPE = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _PARTS.items())}>"
+
+# With these limits, each part holds the sum of a trillion amounts.
+_CENTS_LIMIT = "1e4"
+_DECIMAL_LIMIT = "1e21"
+
+# From here on a double has no decimals left to round.
+_ROUNDED_BELOW = 2.0**52
+
+
+def sum_of(column: str, copies: str | None = None) -> Column:
+    """Aggregate the non-null values of a numeric column into a `SUM_TYPE`.
+
+    If the column `copies` is named, each row stands for that many equal values.
+    """
+    value = f"double({column})"
+    everyday = f"(abs({value}) <= {_CENTS_LIMIT} AND rint({value} * 100) / 100 = {value})"
+    huge = f"abs({value}) >= {_DECIMAL_LIMIT}"
+    odd = f"NOT {everyday} AND NOT {huge}"
+    fine, coarse = (f"cast({value} AS decimal(38,{scale})) % 1" for scale in (25, 13))
+    terms = [
+        (f"{column} IS NOT NULL", "1L"),
+        (everyday, f"bigint(rint({value} * 100))"),
+        (odd, f"cast({value} - {value} % 1 AS decimal(23,0))"),
+        (odd, f"cast(if(abs({value}) < 1e12, {fine}, {coarse}) AS decimal(25,25))"),
+        (huge, value),
+    ]
+    sums = []
+    for (condition, term), kind in zip(terms, _PARTS.values()):
+        if copies:
+            term = f"{term} * cast({copies} AS {'decimal(12,0)' if 'decimal' in kind else kind})"
+        sums.append(f"zeroifnull(sum(if({condition}, cast({term} AS {kind}), NULL)))")
+    return _sum(sums)
 
 
 def add_sums(sums: str) -> Column:
     """Aggregate a column of `SUM_TYPE`."""
-    return _parts(F.sum(f"{sums}.terms"), F.sum(f"{sums}.exact"), F.sum(f"{sums}.huge"))
+    return _sum([f"zeroifnull(sum({sums}.{name}))" for name in _PARTS])
 
 
-def difference(parts: Column, less: Column) -> Column:
-    """One sum less another."""
-    exact, huge = (
-        F.coalesce(parts[name] - less[name], parts[name], -less[name]) for name in ("exact", "huge")
-    )
-    return _parts(parts["terms"] + less["terms"], exact, huge)
+def difference(parts: str, less: str) -> Column:
+    """One column of sums less another."""
+    signs = {name: "+" if name == "terms" else "-" for name in _PARTS}
+    return _sum([f"{parts}.{name} {sign} {less}.{name}" for name, sign in signs.items()])
 
 
 def unrounded(parts: Column) -> Column:
     """The sum as a double. Null without terms."""
-    exact, huge = parts["exact"].cast("double"), parts["huge"]
-    return F.coalesce(exact + huge, exact, huge)
+    cut = F.floor(parts["fraction"], 3)
+    rest = F.pmod(parts["fraction"], F.lit(Decimal("0.001")))
+    total = _plus(parts, cut).cast("double") + rest.cast("double") + parts["huge"]
+    return F.when(parts["terms"] > 0, total)
 
 
 def rounded_sum(parts: Column) -> Column:
     """The sum, half up to two decimals. Null without terms."""
-    exact = F.round(parts["exact"], 2).cast("double")
-    return F.when(parts["huge"].isNull(), exact).otherwise(F.round(unrounded(parts), 2))
+    return _rounded_share(parts, F.least(parts["terms"], F.lit(1)))
 
 
 def rounded_mean(parts: Column) -> Column:
     """The mean of the terms, half up to two decimals. Null without terms."""
-    exact = _rounded_ratio(parts["exact"], parts["terms"])
-    nearest = F.round(F.try_divide(unrounded(parts), parts["terms"]), 2)
-    return F.when(parts["huge"].isNull(), exact).otherwise(nearest)
+    return _rounded_share(parts, parts["terms"])
 
 
 def percentage(count: Column, out_of: Column) -> Column:
@@ -79,12 +88,30 @@ def percentage(count: Column, out_of: Column) -> Column:
     return _rounded_ratio(count * Decimal(100), out_of)
 
 
-def _parts(terms: Column, exact: Column, huge: Column) -> Column:
-    return F.struct(terms, exact, huge).cast(SUM_TYPE)
+def _sum(parts: list[str]) -> Column:
+    return F.expr(f"cast(struct({', '.join(parts)}) AS {SUM_TYPE})")
+
+
+def _plus(parts: Column, thousandths: Column) -> Column:
+    return parts["whole"] + (parts["cents"] * Decimal("0.01") + thousandths)
+
+
+def _rounded_share(parts: Column, count: Column) -> Column:
+    """Halves of cents are whole thousandths, so the sum may first be cut to those, toward 0."""
+
+    def rounded(parts: Column) -> Column:
+        below, above = (_plus(parts, cut(parts["fraction"], 3)) for cut in (F.floor, F.ceil))
+        rough = F.try_divide(below.cast("double") + parts["huge"], count)
+        exact = _rounded_ratio(F.when(below >= 0, below).otherwise(above), count)
+        is_small = (parts["huge"] == 0) & (F.abs(rough) < _ROUNDED_BELOW)
+        return F.when(is_small, exact).otherwise(F.round(rough, 2))
+
+    # As the argument of a lambda, the sum is written out once in the plan and not at each use.
+    return F.transform(F.array(parts), rounded)[0]
 
 
 def _rounded_ratio(amount: Column, count: Column) -> Column:
     """Divides into whole half-hundredths, since a decimal quotient would be rounded twice."""
     halves = F.call_function("div", F.abs(amount), count * Decimal("0.005"))
     hundredths = F.shiftright(halves + 1, 1) * F.signum(amount).cast("bigint")
-    return F.when(count > 0, hundredths / 100)
+    return F.when(count > 0, (hundredths * Decimal("0.01")).cast("double"))

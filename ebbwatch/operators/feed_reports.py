@@ -71,7 +71,7 @@ def revenue_movements(messages: DataFrame) -> DataFrame:
         default="unreadable",
     )
     active_change = flag(is_active) - flag(was_active)
-    revenue_change = exact.rounded_sum(exact.difference(F.col("gained"), F.col("lost")))
+    revenue_change = exact.rounded_sum(exact.difference("gained", "lost"))
     return (
         steps.where((active_change != 0) | ~pays.eqNullSafe(paid))
         .groupBy(_report_month(), movement.alias("movement"))

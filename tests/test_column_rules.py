@@ -126,6 +126,9 @@ def test_charges_are_written_without_an_exponent(spark):
 def test_sums_and_means_equal_decimal_arithmetic(spark):
     dice = random.Random(2)
     groups = [[1.005], [-1.005], [0.01, 0.02], [0.1, 0.2, None, -0.3], [9999.99, 10000.01, 0.005]]
+    groups += [[70.35499999999999], [-70.35499999999999], [70.355, -1e-20], [-0.005, 1e-24]]
+    groups += [[1000000000000.01] * 300 + [-1e12] * 300, [1e20, 0.015, -1e20], [123456789012345.67]]
+    groups += [[dice.uniform(-9, 9) * 10.0**power for _ in range(5)] for power in range(-6, 14)]
     groups += [
         [dice.randrange(-(10**7), 10**7) / dice.choice([1, 100, 1000]) for _ in range(size % 7 + 1)]
         for size in range(300)
@@ -154,6 +157,13 @@ def test_sums_without_terms_or_beyond_any_decimal(spark, values, expected):
     assert rows_of(amounts.agg(exact.rounded_sum(total), exact.rounded_mean(total))) == [expected]
 
 
+def test_a_row_may_stand_for_many_copies(spark):
+    rows = [(1000000000000.01, 300), (-1e12, 300), (0.1234999999999999, 10), (0.5, 10**11)]
+    amounts = spark.createDataFrame(rows, "amount double, copies bigint")
+    total = exact.rounded_sum(exact.sum_of("amount", copies="copies"))
+    assert rows_of(amounts.agg(total)) == [(50_000_000_004.23,)]
+
+
 def test_percentages_go_half_up_also_for_trillions(spark):
     shares = [(1, 800), (1, 3), (0, 0), (5 * 10**8, 10**13), (5 * 10**8, 10**13 + 1)]
     counts = spark.createDataFrame(shares, "part long, whole long")
