@@ -13,6 +13,10 @@ from pyspark import cloudpickle
 # Tasks get these functions with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Errors within this factor differ only by rounding. The leftmost start wins among them, so the
+# choice is the same however the starts are divided among tasks.
+TIE_FACTOR = 1 + 1e-14
+
 
 def running_moments(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Count, sum and sum of squares of the first 0, 1, ... n values, as three rows of integers.
@@ -49,7 +53,9 @@ def add_cluster(
         start = np.arange(sizes.sum()) + np.repeat(low - offsets, sizes)
         weight, linear, square = ends[:, end] - starts[:, start]
         totals = errors[start] + ((weight * square - linear * linear) / weight).astype(float)
-        winners = np.lexsort((totals, end))[offsets]
+        limits = np.repeat(np.minimum.reduceat(totals, offsets) * TIE_FACTOR, sizes)
+        tied = np.flatnonzero(totals <= limits)
+        winners = tied[np.searchsorted(tied, offsets)]
         best[solved], least[solved - 1] = start[winners], totals[winners]
     return least, best[1:-1]
 

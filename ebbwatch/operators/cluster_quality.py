@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions import churn, kmeans, kmeans_1d
 from ebbwatch.functions.columns import flag, named, total
-from ebbwatch.functions.segments import FAMILIES, SEGMENT_KEY
-from ebbwatch.operators import placement, segments, tenure_clusters
+from ebbwatch.functions.segments import FAMILIES, SEGMENT_KEY, named_segment_no
+from ebbwatch.operators import placement, segments, tenure_clusters, wide_segments
 from ebbwatch.operators.placement import FAR, ClusterIndex
-from ebbwatch.operators.stacking import stack
 from ebbwatch.operators.tenure_clusters import CLUSTERS_PER_SEGMENT, MAX_STEPS, TOLERANCE
 from ebbwatch.sources.storage import checkpoint
 
@@ -23,7 +22,7 @@ def least_errors(customers: DataFrame, max_k: int = CLUSTERS_PER_SEGMENT) -> Dat
     """For each segment and each `k` up to `max_k`, the least squared error of k clusters."""
     histogram = checkpoint(segments.tenure_histogram(customers))
     if not tenure_clusters.fits_in_tasks(histogram):
-        return _least_errors_by_blocks(histogram, max_k)
+        return wide_segments.least_errors(histogram, max_k, tenure_clusters.TENURES_PER_TASK)
 
     def solve(key: tuple, tenures: pd.DataFrame) -> pd.DataFrame:
         tenures = tenures.sort_values("months_subscribed")
@@ -36,70 +35,6 @@ def least_errors(customers: DataFrame, max_k: int = CLUSTERS_PER_SEGMENT) -> Dat
     return tenure_clusters.by_segment(histogram).applyInPandas(solve, schema)
 
 
-def _least_errors_by_blocks(histogram: DataFrame, max_k: int) -> DataFrame:
-    """The same optimum for segments too wide for one task, adding one cluster per Spark job.
-
-    A task finds the best last cluster that starts in one block of tenures and ends in another.
-    """
-    before, through = ([f"{side}_{power}" for power in range(3)] for side in ("before", "through"))
-
-    def extend(starts: pd.DataFrame, ends: pd.DataFrame) -> pd.DataFrame:
-        starts, ends = starts.sort_values("position"), ends.sort_values("position")
-        to_integers = np.frompyfunc(int, 1, 1)
-        errors, _ = kmeans_1d.add_cluster(
-            starts["error_before"].to_numpy(),
-            to_integers(starts[before].to_numpy().T),
-            to_integers(ends[through].to_numpy().T),
-        )
-        return ends[[*SEGMENT_KEY, "position"]].assign(least_error=errors)
-
-    tenures = checkpoint(_with_running_moments(histogram, before, through))
-    block, last_block = (
-        F.floor(F.col(name) / tenure_clusters.TENURES_PER_TASK) for name in ("position", "last")
-    )
-    as_start = named({"from_block": block, "to_block": F.explode(F.sequence(block, last_block))})
-    as_end = named({"from_block": F.explode(F.sequence(F.lit(0), block)), "to_block": block})
-    tenure_key, task_key = [*SEGMENT_KEY, "position"], [*SEGMENT_KEY, "from_block", "to_block"]
-    # `toDF` makes new columns, which Spark needs to tell the two sides of a cogroup apart.
-    ends = tenures.toDF(*tenures.columns).select(*tenure_key, *through, *as_end).groupBy(task_key)
-    starts = tenures.withColumn("error_before", F.when(F.col("position") > 0, float("inf")))
-    error_schema = "family string, segment string, position bigint, least_error double"
-    curve = []
-    for k in range(1, max_k + 1):
-        tasks = starts.fillna({"error_before": 0}).select("*", *as_start).groupBy(task_key)
-        errors = checkpoint(
-            tasks.cogroup(ends)
-            .applyInPandas(extend, error_schema)
-            .groupBy(tenure_key)
-            .agg(F.min("least_error").alias("least_error"))
-        )
-        curve.append(errors.withColumn("k", F.lit(k)))
-        shifted = {"position": F.col("position") + 1, "error_before": F.col("least_error")}
-        starts = tenures.join(errors.select(*SEGMENT_KEY, *named(shifted)), tenure_key, "left")
-    whole_segments = tenures.where(F.col("position") == F.col("last"))
-    customers = F.col(through[0]).cast("bigint").alias("customers")
-    return (
-        stack(curve)
-        .join(whole_segments, tenure_key)
-        .select(*SEGMENT_KEY, "k", customers, "least_error")
-    )
-
-
-def _with_running_moments(
-    histogram: DataFrame, before: Sequence[str], through: Sequence[str]
-) -> DataFrame:
-    """Each tenure's position, and the count, sum and sum of squares before it and including it."""
-    segment = Window.partitionBy(SEGMENT_KEY)
-    rising = segment.orderBy("months_subscribed")
-    months = F.col("months_subscribed").cast("bigint")
-    columns = {"position": F.count("*").over(rising) - 1, "last": F.count("*").over(segment) - 1}
-    for power, factor in enumerate((1, months, months * months)):
-        term = F.col("customers").cast("decimal(17,0)") * factor
-        columns[through[power]] = F.sum(term).over(rising)
-        columns[before[power]] = F.sum(term).over(rising) - term
-    return histogram.select(*SEGMENT_KEY, *named(columns))
-
-
 def silhouettes(customers: DataFrame, centers: DataFrame) -> DataFrame:
     """Each segment's squared error and mean silhouette, by squared distance, under given centers.
 
@@ -150,11 +85,12 @@ def unstable_labels(
     Each comes with those families, their fewest and most risk points over the seeds, the tiers of
     both, and whether these differ. One scan fits all seeds, and one more scores with all of them.
     """
-    ranges = tenure_clusters.tenure_ranges(customers, FAMILIES, k)
+    histogram = checkpoint(segments.tenure_histogram(customers))
+    refit = _counts_by_seed if tenure_clusters.fits_in_tasks(histogram) else _wide_counts_by_seed
     points = F.zip_with("churned", "active", lambda left, stay: flag(churn.is_risk(left, stay)))
     # One bit for each seed, set where that seed's cluster is a risk.
     bits = F.aggregate(points, F.lit(0).cast("bigint"), lambda so_far, point: so_far * 2 + point)
-    index = ClusterIndex(_cluster_counts_by_seed(ranges, seeds, k), "risks", bits)
+    index = ClusterIndex(refit(histogram, seeds, k), "risks", bits)
     placed = index.place(customers.where(churn.is_active()))
     risks = placed.withColumns({family: F.zeroifnull(index.column(family)) for family in FAMILIES})
 
@@ -177,12 +113,12 @@ def unstable_labels(
     )
 
 
-def _cluster_counts_by_seed(ranges: DataFrame, seeds: Sequence[int], k: int) -> DataFrame:
-    """Each range of tenure with the churned and active customers of its cluster under each seed."""
+def _counts_by_seed(histogram: DataFrame, seeds: Sequence[int], k: int) -> DataFrame:
+    """Each tenure's reach, with the churned and active customers of its cluster by seed."""
 
-    def refit(ranges: pd.DataFrame) -> pd.DataFrame:
-        ranges = ranges.sort_values("cluster_from")
-        months, weights = ranges["center"].to_numpy(), ranges["customers"].to_numpy()
+    def refit(tenures: pd.DataFrame) -> pd.DataFrame:
+        tenures = tenures.sort_values("months_subscribed")
+        months, weights = tenures["months_subscribed"].to_numpy(float), tenures["customers"].values
         owners = []
         for seed in seeds:
             start = kmeans.random_start(months, weights, k, seed)
@@ -193,16 +129,51 @@ def _cluster_counts_by_seed(ranges: DataFrame, seeds: Sequence[int], k: int) ->
             sums = [np.bincount(owner, counts)[owner] for owner in owners]
             return list(np.column_stack(sums).astype(np.int64))
 
-        borders = ranges["cluster_to"].to_numpy(np.int64)[:-1]
-        return ranges[SEGMENT_KEY].assign(
+        borders = months.astype(np.int64)[:-1]
+        return tenures[SEGMENT_KEY].assign(
             reach_from=np.append(-FAR, borders + 1),
             reach_to=np.append(borders, FAR),
-            churned=by_seed(ranges["churned"]),
-            active=by_seed(ranges["active"]),
+            churned=by_seed(tenures["churned"]),
+            active=by_seed(tenures["active"]),
         )
 
     schema = """
         family string, segment string, reach_from bigint, reach_to bigint,
         churned array<bigint>, active array<bigint>
     """
-    return tenure_clusters.by_segment(ranges).applyInPandas(refit, schema)
+    return tenure_clusters.by_segment(histogram).applyInPandas(refit, schema)
+
+
+def _wide_counts_by_seed(histogram: DataFrame, seeds: Sequence[int], k: int) -> DataFrame:
+    """The same for wide segments. Each seed works on a copy of the segment under its own name."""
+    months, seed_no = F.col("months_subscribed").cast("bigint"), F.col("seed_no")
+    copies = histogram.select(
+        "*",
+        F.col("segment").alias("original"),
+        F.explode(F.sequence(F.lit(0), F.lit(len(seeds) - 1))).alias("seed_no"),
+    ).withColumns(
+        {
+            "tenure_id": (named_segment_no() * len(seeds) + seed_no) * FAR + months,
+            "segment": F.concat_ws("#", "segment", seed_no),
+        }
+    )
+    starts = wide_segments.random_starts(copies, k, seeds).select(
+        F.col("tenure_id").alias("center_id"), *SEGMENT_KEY, months.cast("double").alias("center")
+    )
+    centers = wide_segments.refine(copies, starts, MAX_STEPS, TOLERANCE)
+    cluster = Window.partitionBy("center_id")
+    rising = Window.partitionBy(SEGMENT_KEY).orderBy(months)
+    counts = [F.sum(name).over(cluster).alias(name) for name in ("churned", "active")]
+    return (
+        placement.assign(copies, placement.with_reach(centers))
+        .withColumn("fit", F.struct(seed_no, *counts))
+        .groupBy("family", F.col("original").alias("segment"), "months_subscribed")
+        .agg(F.sort_array(F.collect_list("fit")).alias("fits"))
+        .select(
+            *SEGMENT_KEY,
+            F.lag(months + 1, 1, -FAR).over(rising).alias("reach_from"),
+            F.nvl2(F.lead(months).over(rising), months, F.lit(FAR)).alias("reach_to"),
+            "fits.churned",
+            "fits.active",
+        )
+    )

@@ -2,20 +2,21 @@
 
 Spark reduces the customers to a tenure histogram, on which k-means has the same optimum as on the
 rows. All segments are then fitted side by side in one stage. No task is given more than
-`TENURES_PER_TASK` different tenures: each fit checks that, and spreads a wider segment out.
+`TENURES_PER_TASK` different tenures: each fit checks that, and otherwise reaches the same result
+through `wide_segments`.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import churn, kmeans, kmeans_1d
 from ebbwatch.functions.churn import COUNT_COLUMNS
 from ebbwatch.functions.segments import FAMILIES, SEGMENT_KEY, SEGMENTS, named_segment_no
-from ebbwatch.operators import placement, segments
+from ebbwatch.operators import segments, wide_segments
 from ebbwatch.operators.placement import FAR
 from ebbwatch.sources import schemas
 from ebbwatch.sources.storage import checkpoint
@@ -44,32 +45,27 @@ def fit(
 
     The optimum needs no random start, so the result depends on no seed and no partitioning.
     """
-    clusters = _merge_ranges(by_segment(tenure_ranges(customers, families, k)), k)
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}.")
+    histogram = checkpoint(segments.tenure_histogram(customers, families))
+    months = F.col("months_subscribed")
+    all_months = months.cast("double") * F.col("customers")
+    if fits_in_tasks(histogram):
+        one_month = {"cluster_from": months, "cluster_to": months, "all_months": all_months}
+        ranges = histogram.withColumns(one_month)
+    else:
+        members = wide_segments.optimal_clusters(histogram, k, TENURES_PER_TASK)
+        ranges = members.groupBy(*SEGMENT_KEY, "start").agg(
+            F.min(months).alias("cluster_from"),
+            F.max(months).alias("cluster_to"),
+            F.sum(all_months).alias("all_months"),
+            *churn.added_counts(),
+        )
+    clusters = _merge_ranges(by_segment(ranges), k)
     center_id = named_segment_no().cast("bigint") * k + F.col("cluster_no")
     return clusters.withColumns({"center_id": center_id, **churn.rate_and_label(threshold_percent)})
 
 
-def tenure_ranges(customers: DataFrame, families: Sequence[str], k: int) -> DataFrame:
-    """Each segment as ranges of tenure, few enough for one task, from which to form `k` clusters.
-
-    As a rule every month is a range. A segment with too many is cut into blocks of months that are
-    clustered apart, and their clusters are the ranges (Guha et al., FOCS 2000). A fit on those
-    still holds every customer, and is near the optimum instead of at it.
-    """
-    ranges_per_block = 2 * k
-    if not 1 <= ranges_per_block <= TENURES_PER_TASK // 2:
-        raise ValueError(f"k must be between 1 and {TENURES_PER_TASK // 4}, not {k}.")
-    months = F.col("months_subscribed")
-    one_month = {"center": months.cast("double"), "cluster_from": months, "cluster_to": months}
-    ranges = checkpoint(segments.tenure_histogram(customers, families)).withColumns(one_month)
-    block_months = TENURES_PER_TASK
-    while not fits_in_tasks(ranges):
-        blocks = ranges.withColumn("block", F.floor(F.col("cluster_from") / block_months))
-        ranges = checkpoint(_merge_ranges(blocks.groupBy(*SEGMENT_KEY, "block"), ranges_per_block))
-        block_months *= TENURES_PER_TASK // ranges_per_block
-    return ranges
-
-
 def fits_in_tasks(rows: DataFrame) -> bool:
     """Whether every segment has few enough rows for one task. As a rule, all together have."""
     if rows.offset(TENURES_PER_TASK).isEmpty():
@@ -84,13 +80,15 @@ def by_segment(rows: DataFrame) -> GroupedData:
 
 
 def _merge_ranges(groups: GroupedData, k: int) -> DataFrame:
+    """Form the cluster table from single months, or from at most `k` ranges, which stay apart."""
+
     def merge(key: tuple, ranges: pd.DataFrame) -> pd.DataFrame:
         ranges = ranges.sort_values("cluster_from")
-        centers, weights = ranges["center"].to_numpy(), ranges["customers"].to_numpy()
-        starts, _ = kmeans_1d.optimal_clusters(np.rint(centers).astype(np.int64), weights, k)
+        months, weights = ranges["cluster_from"].to_numpy(), ranges["customers"].to_numpy()
+        starts, _ = kmeans_1d.optimal_clusters(months, weights, k)
         counts = {name: np.add.reduceat(ranges[name].to_numpy(), starts) for name in COUNT_COLUMNS}
-        means = np.add.reduceat(centers * weights, starts) / counts["customers"]
-        least = ranges["cluster_from"].to_numpy()[starts]
+        means = np.add.reduceat(ranges["all_months"].to_numpy(), starts) / counts["customers"]
+        least = months[starts]
         greatest = np.maximum.reduceat(ranges["cluster_to"].to_numpy(), starts)
         borders = np.clip((means[:-1] + means[1:]) // 2, greatest[:-1], least[1:] - 1)
         return pd.DataFrame(
@@ -123,7 +121,7 @@ def refine(
     histogram = checkpoint(segments.tenure_histogram(customers))
     centers = centers.select(schemas.TENURE_CENTERS.names)
     if not fits_in_tasks(histogram):
-        return _refine_by_joins(histogram, centers, max_steps, tolerance)
+        return wide_segments.refine(histogram, centers, max_steps, tolerance)
 
     def settle(start: pd.DataFrame, tenures: pd.DataFrame) -> pd.DataFrame:
         if start.empty:
@@ -137,33 +135,3 @@ def refine(
 
     paired = centers.groupBy(SEGMENT_KEY).cogroup(histogram.groupBy(SEGMENT_KEY))
     return paired.applyInPandas(settle, f"{centers.schema.toDDL()}, customers bigint, rounds int")
-
-
-def _refine_by_joins(
-    histogram: DataFrame, centers: DataFrame, max_steps: int, tolerance: float
-) -> DataFrame:
-    """The same steps as Spark jobs, for histograms that are too wide for one task per segment."""
-
-    def with_members(state: DataFrame) -> DataFrame:
-        months = F.sum(F.col("months_subscribed").cast("double") * F.col("customers"))
-        members = (
-            placement.assign(histogram, placement.with_reach(state))
-            .groupBy("center_id")
-            .agg(F.sum("customers").alias("customers"), (months / F.sum("customers")).alias("mean"))
-        )
-        return state.join(members, "center_id", "left").fillna({"customers": 0})
-
-    moving = F.col("moving")
-    target = F.coalesce(F.when(moving, F.col("mean")), "center")
-    longest_move = F.max(F.abs(target - F.col("center"))).over(Window.partitionBy(SEGMENT_KEY))
-    step = {
-        "center": target,
-        "rounds": F.col("rounds") + moving.cast("int"),
-        "moving": longest_move > tolerance,
-    }
-    state = centers.withColumns({"rounds": F.lit(0), "moving": F.lit(True)})
-    for _ in range(max_steps):
-        state = checkpoint(with_members(state).withColumns(step).select(state.columns))
-        if state.where(moving).isEmpty():
-            break
-    return with_members(state).select(*centers.columns, "customers", "rounds")

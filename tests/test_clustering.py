@@ -56,12 +56,20 @@ def test_fitted_clusters_are_the_best_possible(spark, data_dir):
     assert_describes_members(clusters, data_dir, 30, slack=1 + 1e-9)
 
 
-def test_segments_too_wide_for_a_task_are_fitted_whole_and_nearly_as_well(
-    spark, odd_dir, monkeypatch
-):
+def test_segments_too_wide_for_a_task_are_fitted_the_same(spark, odd_dir, monkeypatch):
+    even = [subscriber(months_subscribed=months, amount_services=9) for months in range(300, 347)]
+    customers = read_table(spark, odd_dir, "subscribers").union(frame(spark, "subscribers", even))
+    in_tasks = sorted(rows_of(tenure_clusters.fit(customers, k=5)))
     monkeypatch.setattr(tenure_clusters, "TENURES_PER_TASK", 16)
-    clusters = tenure_clusters.fit(read_table(spark, odd_dir, "subscribers"), k=4).collect()
-    assert_describes_members(clusters, odd_dir, 4, slack=1.5)
+    assert sorted(rows_of(tenure_clusters.fit(customers, k=5))) == in_tasks
+
+
+def test_segments_too_wide_for_a_task_get_the_same_seeded_refits(spark, sample_dir, monkeypatch):
+    customers = read_table(spark, sample_dir, "subscribers")
+    in_tasks = rows_of(cluster_quality.unstable_labels(customers, seeds=(1, 2, 3), k=5))
+    assert in_tasks
+    monkeypatch.setattr(tenure_clusters, "TENURES_PER_TASK", 16)
+    assert_same_rows(cluster_quality.unstable_labels(customers, seeds=(1, 2, 3), k=5), in_tasks)
 
 
 def test_fit_does_not_depend_on_partitioning(spark, sample_dir):
@@ -237,3 +245,10 @@ def test_few_points_and_constant_features_can_be_clustered(spark, tenures):
     known = [months for months in tenures if months is not None]
     assert len(labelled) == len(known)
     assert len({row.cluster_no for row in labelled}) == len(set(known))
+
+
+@pytest.mark.parametrize("unit", [1e200, 1e-200])
+def test_a_feature_of_any_magnitude_still_counts(spark, unit):
+    customers = frame(spark, "subscribers", [subscriber(monthly_cost=no * unit) for no in range(3)])
+    labelled = feature_clusters.label_by_features(customers).collect()
+    assert len({row.cluster_no for row in labelled}) == 3
