@@ -21,8 +21,7 @@ _ACCOUNT_COLUMNS = {
 
 PROBABILITY_BANDS = 10
 
-# Longer tenures count as this one, so that a mistyped number cannot tilt the fit.
-_LONGEST_TENURE = 120
+# Stands in for a tenure that is not known.
 _TYPICAL_TENURE = 24
 
 _HASHED_FEATURES = 2**12
@@ -86,9 +85,8 @@ def _features() -> dict[str, Column]:
         for name in ("gender", "senior", "contract_type", "payment_method")
     }
     months = F.coalesce("months_subscribed", F.lit(_TYPICAL_TENURE))
-    tenure = F.least(F.greatest(months, F.lit(0)), F.lit(_LONGEST_TENURE))
     return {
         **categories,
         "charge_band": segment_name(segment_no("charge")),
-        "log_tenure": F.log1p(tenure),
+        "log_tenure": F.signum(months) * F.log1p(F.abs(months.cast("double"))),
     }

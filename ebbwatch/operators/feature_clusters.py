@@ -51,14 +51,22 @@ def label_by_features(
 
 
 def _scaled_features(customers: DataFrame, features: Sequence[str]) -> dict[str, Column]:
-    def scaled(name: str, mean: float | None, deviation: float | None) -> Column:
-        if not deviation or not math.isfinite(deviation):
+    """Features are first divided by a power of two near their largest, so no square overflows."""
+
+    def scaled(value: Column, mean: float | None, deviation: float | None) -> Column:
+        if not deviation:
             return F.lit(0.0)
         # Told that there are no nulls, Spark generates distance code that the JIT still compiles.
-        return F.coalesce((F.col(name) - _steady(mean)) / _steady(deviation), F.lit(0.0))
+        return F.coalesce((value - _steady(mean)) / _steady(deviation), F.lit(0.0))
 
-    spreads = customers.agg(*(F.array(F.avg(name), F.stddev(name)) for name in features)).first()
-    return {f"scaled_{name}": scaled(name, *spread) for name, spread in zip(features, spreads)}
+    largest = customers.agg(*(F.max(F.abs(F.col(name) * 1.0)) for name in features)).first()
+    units = [math.ldexp(0.5, math.frexp(size or 1)[1]) for size in largest]
+    values = [F.col(name) / unit for name, unit in zip(features, units)]
+    spreads = customers.agg(*(F.array(F.avg(value), F.stddev(value)) for value in values)).first()
+    return {
+        f"scaled_{name}": scaled(value, *spread)
+        for name, value, spread in zip(features, values, spreads)
+    }
 
 
 def _start(points: DataFrame, axes: list[str], k: int, seed: int) -> np.ndarray:
@@ -98,22 +106,24 @@ def _start(points: DataFrame, axes: list[str], k: int, seed: int) -> np.ndarray:
 def _settle(
     points: DataFrame, axes: Sequence[str], start: np.ndarray
 ) -> tuple[np.ndarray, DataFrame]:
-    """Lloyd's steps, one aggregate each. Returns the last centers and their clusters' counts."""
+    """Lloyd's steps, one aggregate each, up to the clusters that the next step hardly improves.
+
+    Returns their centers and their counts.
+    """
     weight = F.col("customers")
     figures = {axis: F.sum(F.col(axis) * weight) / F.sum(weight) for axis in axes}
     figures["error"] = F.sum(F.col("squared_distance") * weight)
-    means, earlier_error = start, math.inf
-    for _ in range(MAX_STEPS):
-        centers = means
+    centers, earlier, earlier_error = start, None, math.inf
+    while earlier_error > 0:
         members = _with_nearest(points, axes, centers).groupBy("cluster_no")
         clusters = checkpoint(members.agg(*churn.added_counts(), *named(figures)))
         found = sorted(clusters.collect())
         error = sum(cluster.error for cluster in found)
-        if error == 0 or error >= (1 - _SMALL_GAIN) * earlier_error:
+        if error >= (1 - _SMALL_GAIN) * earlier_error:
             break
-        means = np.array([[cluster[axis] for axis in axes] for cluster in found])
-        earlier_error = error
-    return centers, clusters
+        earlier, earlier_error = (centers, clusters), error
+        centers = np.array([[cluster[axis] for axis in axes] for cluster in found])
+    return earlier
 
 
 def _with_nearest(rows: DataFrame, axes: Sequence[str], centers: np.ndarray) -> DataFrame:
