@@ -51,6 +51,9 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
         return 8 + total(_bytes_of(value[field.name], field.dataType) for field in data_type)
     if isinstance(data_type, StringType | BinaryType):
         return 16 + F.zeroifnull(F.octet_length(value))
-    if isinstance(data_type, ArrayType | MapType):
+    if isinstance(data_type, ArrayType):
+        items = F.transform(value, lambda item: _bytes_of(item, data_type.elementType))
+        return 16 + F.zeroifnull(F.aggregate(items, F.lit(0).cast("bigint"), lambda a, b: a + b))
+    if isinstance(data_type, MapType):
         return 16 + 8 * F.zeroifnull(F.octet_length(value.cast("string")))
     return F.lit(8)

@@ -3,6 +3,8 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +35,24 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def set_aside(spark: SparkSession, path: str) -> None:
-    """Keep what lies at `path` beside it as `.<name>.until-<time>`, which readers skip."""
+def hidden_beside(path: str, label: str) -> str:
+    """The path `.<name>.<label>-<time>` beside `path`, which readers skip."""
     folder, slash, name = path.rstrip("/").rpartition("/")
-    kept = f"{folder}{slash}.{name}.until-{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+    return f"{folder}{slash}.{name}.{label}-{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
     file_system, location = locate(spark, path)
-    if not file_system.rename(location, locate(spark, kept)[1]):
-        raise OSError(f"Could not move {path} to {kept}.")
+    _, destination = locate(spark, target)
+    file_system.mkdirs(file_system.makeQualified(destination).getParent())
+    if not file_system.rename(location, destination):
+        raise OSError(f"Could not move {path} to {target}.")
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Keep what lies at `path` beside it as `.<name>.until-<time>`."""
+    kept = hidden_beside(path, "until")
+    move(spark, path, kept)
     logger.info("The earlier %s is kept as %s", path, kept)
 
 
@@ -69,3 +82,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def scratch_table(frame: DataFrame, **options: str) -> Iterator[DataFrame]:
+    """Store a frame as Parquet in a `new_folder`, which is removed when the block ends."""
+    spark = frame.sparkSession
+    folder = new_folder(spark, "scratch")
+    try:
+        frame.write.options(**options).parquet(folder)
+        yield spark.read.schema(frame.schema).parquet(folder)
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)

@@ -1,12 +1,14 @@
 """Parquet tables: checked on the way in, and never replaced by accident on the way out."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbwatch.sources import schemas, storage
@@ -14,6 +16,9 @@ from ebbwatch.sources.versions import SnapshotTable
 
 Result = TypeVar("Result")
 
+# In a sorted table, finding a key costs a page of this many rows.
+ROWS_PER_PAGE = 1000
+
 
 class MissingColumnError(ValueError):
     """An input lacks columns that its schema declares."""
@@ -37,11 +42,20 @@ def require_free(spark: SparkSession, *paths: str, overwrite: bool) -> None:
             raise FileExistsError(f"Output {path} exists. Ask to overwrite it, or name another.")
 
 
-def make_room(spark: SparkSession, path: str, *, overwrite: bool) -> None:
-    """Free a path for writing. What is overwritten is kept, so no failed run or typo loses data."""
+@contextmanager
+def replacing(spark: SparkSession, path: str, *, overwrite: bool) -> Iterator[str]:
+    """Gives the path to write to. An earlier output stays in place until the new one is whole.
+
+    It is then kept under a hidden name, so no failed run or typo loses data.
+    """
     require_free(spark, path, overwrite=overwrite)
-    if overwrite and storage.exists(spark, path):
-        storage.set_aside(spark, path)
+    if not (overwrite and storage.exists(spark, path)):
+        yield path
+        return
+    unfinished = storage.hidden_beside(path, "from")
+    yield unfinished
+    storage.set_aside(spark, path)
+    storage.move(spark, unfinished, path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -71,11 +85,25 @@ def write_table(
 ) -> DataFrame:
     """Store a frame, and return the stored table."""
     spark = frame.sparkSession
-    make_room(spark, path, overwrite=overwrite)
-    frame.write.partitionBy(*partition_by).parquet(path)
+    with replacing(spark, path, overwrite=overwrite) as target:
+        frame.write.partitionBy(*partition_by).parquet(target)
     return spark.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
+def sorted_writer(frame: DataFrame, key: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """Writes in order of `key` and in small pages, so that a filter on it skips nearly all."""
+    ordered = frame.repartitionByRange(key, F.hash(*frame.columns))
+    writer = ordered.sortWithinPartitions(*partition_by, key).write.partitionBy(*partition_by)
+    return writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+
+
+def sorted_copy(frame: DataFrame, key: str) -> DataFrame:
+    """A copy in the shared folder in which keys can be found without a scan."""
+    folder = storage.new_folder(frame.sparkSession, "sorted")
+    sorted_writer(frame, key).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def write_partitioned(
     frame: DataFrame, path: str, column: str, expected: Iterable[str], *, overwrite: bool = False
 ) -> DataFrame:
