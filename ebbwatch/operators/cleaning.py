@@ -1,6 +1,7 @@
 """From a delivery's descriptions to the typed customer table."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from ebbwatch.operators import skew
 from ebbwatch.operators.stacking import count_keys, in_all
 from ebbwatch.sources import schemas
 from ebbwatch.sources.delivery import Delivery
+from ebbwatch.sources.storage import checkpoint
+from ebbwatch.sources.tables import run_together
 
 # The columns of the customer table that come from a contract row.
 CONTRACT_COLUMNS = (
@@ -71,18 +74,25 @@ def parse_delivery(delivery: Delivery) -> Delivery:
     customers, services, contracts = (table.where(has_id()) for table in delivery)
     return Delivery(
         parse_customers(customers),
-        parse_services(services).select("customer_id", "amount_services"),
-        parse_contracts(contracts).select("customer_id", *CONTRACT_COLUMNS),
+        parse_services(services).drop("phone_count", "internet_count"),
+        parse_contracts(contracts).drop("paperless"),
     )
 
 
-def clean_delivery(delivery: Delivery) -> DataFrame:
+def stored_parts(delivery: Delivery) -> list[DataFrame]:
+    """The `parse_delivery` tables, stored so that probing and joining them parse nothing again."""
+    steps = [partial(checkpoint, part) for part in parse_delivery(delivery)]
+    return run_together(delivery.customers.sparkSession, steps)
+
+
+def clean_delivery(delivery: Delivery, distinct: bool = False) -> DataFrame:
     """One typed customer for each combination of the three tables' rows that share an id.
 
     Uncertain dependents take the mean of the other customers' flags, cut to a whole number. Texts
-    are parsed before the join, so long notes are never shuffled.
+    are parsed once and before the join, so long notes are never shuffled. With `distinct`, equal
+    customers come once, and their copies are dropped before they can multiply.
     """
-    parts = parse_delivery(delivery)
+    parts = stored_parts(delivery)
     # The truncated mean of zeros and ones is their minimum. So a single 0 among the rows that are
     # probed for hot ids settles it, and only without one must all rows be looked at.
     least_flag = F.min("dependents").alias("dependents")
@@ -94,9 +104,10 @@ def clean_delivery(delivery: Delivery) -> DataFrame:
     mean = least_joined_flag(probed)
     if mean != 0:
         mean = least_joined_flag(count_keys(parts, "customer_id", least_flag))
-    customers = skew.join_all(parts, "customer_id", probed)
-    filled = customers.withColumn("dependents", F.coalesce("dependents", F.lit(mean)))
-    return filled.select(schemas.SUBSCRIBERS.names)
+    parts[0] = parts[0].withColumn("dependents", F.coalesce("dependents", F.lit(mean)))
+    if distinct:
+        parts = [part.distinct() for part in parts]
+    return skew.join_all(parts, "customer_id", probed).select(schemas.SUBSCRIBERS.names)
 
 
 def fill_with_means(rows: DataFrame, columns: Sequence[str], keep_types: bool = True) -> DataFrame:

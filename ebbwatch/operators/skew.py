@@ -5,9 +5,10 @@ no window. Here the rows of a hot key are cut into slices that different tasks w
 are left alone, and without a hot key the plan is that of a plain join.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import mul
+from collections.abc import Callable, Sequence
+from functools import cached_property, reduce
+from itertools import batched
+from operator import mul, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,10 @@ _SIGHTINGS = 4
 
 _TASKS_PER_GROUP = 1024
 
+# Up to this many keys are named in a filter. Spark hands Parquet lists of ten as single values.
+_NAMED_KEYS = 200
+_KEYS_PER_LIST = 10
+
 
 class Lookup:
     """A table with few rows per key, to be joined to rows among which some keys may be hot."""
@@ -46,14 +51,27 @@ class Lookup:
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         method = "shuffle_hash" if self._bytes / tasks <= sizes.BROADCAST_BYTES else "merge"
         hot_keys = _hot_keys([rows], self._key, probe_keys([rows], self._key))
-        return _join_in_slices([rows, self._table], self._key, hot_keys, how, method)
+        return _join_in_slices([rows, self._table], self._key, hot_keys, _salt_by_task, how, method)
+
+    def seek(self, stored: DataFrame, how: str) -> DataFrame:
+        """An inner or semi join that skips the other keys' pages of a table sorted by the key."""
+        return self.join(stored.where(self._may_match), how)
+
+    @cached_property
+    def _may_match(self) -> Column:
+        key = F.col(self._key)
+        count, low, high = self._table.agg(F.count(key), F.min(key), F.max(key)).first()
+        if count > _NAMED_KEYS:
+            return key.between(low, high)
+        keys = [value for (value,) in self._table.select(key).dropna().collect()]
+        return reduce(or_, (key.isin(*few) for few in batched(keys, _KEYS_PER_LIST)), F.lit(False))
 
 
 def join_all(frames: Sequence[DataFrame], key: str, probed: DataFrame | None = None) -> DataFrame:
     """The inner join of the frames on `key`. A caller that has their `probe_keys` saves a pass."""
     if probed is None:
         probed = probe_keys(frames, key)
-    return _join_in_slices(frames, key, _hot_keys(frames, key, probed), "inner")
+    return _join_in_slices(frames, key, _hot_keys(frames, key, probed), _salt_in_turn, "inner")
 
 
 def probe_keys(frames: Sequence[DataFrame], key: str, *measures: Column) -> DataFrame:
@@ -86,31 +104,51 @@ def _hot_keys(frames: Sequence[DataFrame], key: str, probed: DataFrame) -> DataF
 
 
 def _join_in_slices(
-    frames: Sequence[DataFrame], key: str, hot_keys: DataFrame, how: str, method: str | None = None
+    frames: Sequence[DataFrame],
+    key: str,
+    hot_keys: DataFrame,
+    salted: Callable[[DataFrame], DataFrame],
+    how: str,
+    method: str | None = None,
 ) -> DataFrame:
     axes = []
     if hot_bytes := sizes.hash_table_bytes(hot_keys):
         hot_keys = F.broadcast(hot_keys) if hot_bytes <= sizes.BROADCAST_BYTES else hot_keys
         axes = [f"slice_{no}" for no in range(len(frames))]
-        frames = [_in_slices(frame, key, hot_keys, axes, own) for frame, own in zip(frames, axes)]
+        frames = [
+            _in_slices(salted(frame), key, hot_keys, axes, own) for frame, own in zip(frames, axes)
+        ]
     joined, *others = frames
     for other in others:
         joined = joined.join(other.hint(method) if method else other, [key, *axes], how)
     return joined.drop(*axes)
 
 
+def _salt_by_task(frame: DataFrame) -> DataFrame:
+    """Equal rows of one task stay together, which is harmless where a join multiplies no rows.
+
+    The salt does not depend on the order of rows, so a retried task sends them the same way.
+    """
+    return frame.withColumn("salt", F.hash(F.spark_partition_id(), *frame.columns))
+
+
+def _salt_in_turn(frame: DataFrame) -> DataFrame:
+    """Equal rows take the slices in turn. A task sorts its rows first, so a retry does the same."""
+    first_slice = F.hash(F.spark_partition_id(), *frame.columns)
+    ordered = frame.sortWithinPartitions(frame.columns)
+    return ordered.withColumn("salt", first_slice + F.monotonically_increasing_id())
+
+
 def _in_slices(
     frame: DataFrame, key: str, hot_keys: DataFrame, axes: Sequence[str], own_axis: str
 ) -> DataFrame:
     """Put each row in one slice of its own frame, and copy it to every slice of the others."""
-    # The salt does not depend on the order of rows, so a retried task sends them the same way.
-    salt = F.hash(F.spark_partition_id(), *frame.columns)
-    sliced = frame.withColumn("salt", salt).join(hot_keys, F.equal_null(key, "hot_key"), "left")
+    sliced = frame.join(hot_keys, F.equal_null(key, "hot_key"), "left")
     for no, axis in enumerate(axes):
         slices = F.coalesce(F.get("slices", no), F.lit(1))
         one_slice, every_slice = F.pmod("salt", slices), F.explode(F.sequence(F.lit(0), slices - 1))
         sliced = sliced.withColumn(axis, one_slice if axis == own_axis else every_slice)
-    return sliced.select(*frame.columns, *axes)
+    return sliced.select(*frame.columns, *axes).drop("salt")
 
 
 def with_previous(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

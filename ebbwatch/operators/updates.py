@@ -6,27 +6,24 @@ from pyspark.sql import functions as F
 from ebbwatch.operators import feed, skew
 from ebbwatch.operators.cleaning import CONTRACT_COLUMNS
 from ebbwatch.operators.risk import RiskScorer
-from ebbwatch.operators.stacking import count_keys, in_all, row_counts, stack
+from ebbwatch.operators.stacking import count_keys, row_counts
 from ebbwatch.sources.storage import checkpoint
 from ebbwatch.vocabulary import UNKNOWN
 
 
 def merge_customers(standing: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Put each delivered id's distinct rows in place of its standing ones, and keep all others.
+    """Put each delivered id's rows in place of its standing ones, and keep all others.
 
-    `change` tells whether a row is "updated", "inserted" or "kept".
+    `change` tells whether a row is "updated", "inserted" or "kept". The standing rows are probed
+    with the delivered ids, and are shuffled only if those are too many to broadcast.
     """
-    columns = delivered.columns
-    tables = [standing.select(columns), checkpoint(delivered.distinct())]
-    in_both = count_keys(tables, "customer_id").where(in_all(tables))
-    rows = stack(
-        table.withColumn("change", F.lit(change))
-        for table, change in zip(tables, ("kept", "inserted"))
-    )
-    marked = _mark_ids(rows, in_both, "replaced")
-    change = F.when(F.col("replaced"), "updated").otherwise(F.col("change"))
-    current = marked.where(F.isnull("replaced") | (F.col("change") == "inserted"))
-    return current.select(*columns, change.alias("change"))
+    delivered = checkpoint(delivered)
+    ids = skew.Lookup(delivered.select("customer_id").distinct(), "customer_id")
+    kept = ids.join(standing.select(delivered.columns), "anti").withColumn("change", F.lit("kept"))
+    replaced = ids.join(standing.select("customer_id"), "semi").distinct()
+    change = F.when(F.col("replaced"), "updated").otherwise("inserted").alias("change")
+    marked = _mark_ids(delivered, replaced, "replaced")
+    return kept.unionByName(marked.select(*delivered.columns, change))
 
 
 def latest_updates(messages: DataFrame) -> skew.Lookup:

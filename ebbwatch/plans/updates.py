@@ -27,7 +27,7 @@ def create_base(customers: DataFrame, path: str) -> SnapshotTable:
 
 def merge_delivery(standing: SnapshotTable, delivery: Delivery) -> DataFrame:
     """Clean a delivery and upsert it. Returns the new table, with each row's `change`."""
-    delivered = cleaning.clean_delivery(delivery)
+    delivered = cleaning.clean_delivery(delivery, distinct=True)
     return standing.replace(updates.merge_customers(standing.read(), delivered))
 
 

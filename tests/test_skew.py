@@ -29,6 +29,17 @@ def test_join_spreads_a_key_that_is_hot_in_any_table(cluster, monkeypatch, hot_r
     assert largest_task_share(sliced) < 2 / TASKS < 1 / 3 < largest_task_share(plain)
 
 
+def test_join_spreads_a_key_whose_rows_are_equal(cluster):
+    tables = [cluster.range(0, 200, numPartitions=1) for _ in range(3)]
+    copies = [
+        table.select((F.col("id") * 0).alias("key"), (F.col("id") * 0).alias(name))
+        for table, name in zip(tables, "abc")
+    ]
+    joined = skew.join_all(copies, "key")
+    assert joined.count() == 200**3
+    assert largest_task_share(joined) < 1 / 4
+
+
 def test_join_without_hot_keys_is_a_plain_join(cluster):
     a, b = (keyed(cluster, name, 100, 3) for name in "ab")
     assert skew.join_all([a, b], "key").sameSemantics(a.join(b, "key"))
