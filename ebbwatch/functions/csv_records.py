@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.columns import first_true
 
 # Possessive repeats never backtrack, so a line of any length is matched in linear time.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^,"]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 # In a sound record: a field and the comma after it, capturing the field without its outer quotes.
@@ -21,10 +22,29 @@ _FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
 TYPES = ("int", "bigint", "double", "string")
 
 
+def is_record(text: Column) -> Column:
+    return text.rlike(_RECORD)
+
+
+def has_odd_quotes(line: Column) -> Column:
+    """True for a broken line, and for the first and last line of a record that has several."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def opens_field(line: Column) -> Column:
+    """Whether the line is the sound start of a record, and ends within a quoted field."""
+    return line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+
+
+def closes_field(line: Column) -> Column:
+    """Whether the line is the sound end of a record if it starts within a quoted field."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\z')
+
+
 def split_fields(line: Column) -> Column:
     """The line's fields, with inner quotes still doubled. Null if its quoting is broken."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
-    return first_true([(~line.contains('"'), F.split(line, ",")), (line.rlike(_RECORD), fields)])
+    return first_true([(~line.contains('"'), F.split(line, ",")), (is_record(line), fields)])
 
 
 def field_value(field: Column) -> Column:

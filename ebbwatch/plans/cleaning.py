@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.operators import cleaning
-from ebbwatch.sources.delivery import read_delivery
+from ebbwatch.sources.delivery import RawPaths, read_delivery
 from ebbwatch.sources.tables import read_table, require_free, write_table
 
 NUMERIC_COLUMNS = ("months_subscribed", "monthly_cost", "total_charges")
@@ -11,15 +11,15 @@ NUMERIC_COLUMNS = ("months_subscribed", "monthly_cost", "total_charges")
 
 def write_clean_table(
     spark: SparkSession,
-    raw_dir: str,
+    raw: RawPaths,
     path: str,
     *,
     raw_format: str = "csv",
     overwrite: bool = False,
 ) -> DataFrame:
-    """Clean the delivery in `raw_dir`, store the typed customers at `path`, and return them."""
+    """Clean the delivery at `raw`, store the typed customers at `path`, and return them."""
     require_free(spark, path, overwrite=overwrite)
-    customers = cleaning.clean_delivery(read_delivery(spark, raw_dir, raw_format))
+    customers = cleaning.clean_delivery(read_delivery(spark, raw, raw_format))
     return write_table(customers, path, overwrite=overwrite)
 
 

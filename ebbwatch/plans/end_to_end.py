@@ -13,6 +13,7 @@ from ebbwatch.plans.labels import read_cluster_labels, write_labels
 from ebbwatch.plans.reports import write_all_reports
 from ebbwatch.plans.risk import write_summary, write_tiers
 from ebbwatch.sources import schemas
+from ebbwatch.sources.delivery import RawPaths
 from ebbwatch.sources.storage import new_folder
 from ebbwatch.sources.tables import read_parquet, require_free, run_together
 
@@ -30,7 +31,7 @@ class ChurnRun:
     """
 
     spark: SparkSession
-    raw_dir: str
+    raw: RawPaths
     cleaned_dir: str
     processed_dir: str
     raw_format: str = "csv"
@@ -76,7 +77,7 @@ class ChurnRun:
 
     def clean(self) -> None:
         options = {"raw_format": self.raw_format, "overwrite": self.overwrite}
-        write_clean_table(self.spark, self.raw_dir, self.path("clean"), **options)
+        write_clean_table(self.spark, self.raw, self.path("clean"), **options)
 
     def reports(self) -> None:
         write_all_reports(self.read_customers(), self.path("reports"), overwrite=self.overwrite)

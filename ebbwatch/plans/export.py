@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.operators import descriptions
 from ebbwatch.sources import csv_files, storage
 from ebbwatch.sources.delivery import csv_paths, write_csv_delivery
-from ebbwatch.sources.tables import read_table, require_free
+from ebbwatch.sources.tables import read_table, require_free, write_table
 
 
 def export_descriptions(
@@ -16,13 +16,13 @@ def export_descriptions(
     raw_dir: str,
     *,
     uncertain_rows: Sequence[int] = descriptions.UNCERTAIN_ROWS,
-    multiline: bool = False,
     overwrite: bool = False,
 ) -> DataFrame:
     """Read the billing export from CSV, write the three raw CSV tables, and return their texts."""
     require_free(spark, *csv_paths(raw_dir), overwrite=overwrite)
-    accounts = csv_files.read_account_export(spark, export_path, multiline=multiline)
-    described = storage.checkpoint(descriptions.describe_accounts(accounts, uncertain_rows))
+    accounts = csv_files.read_account_export(spark, export_path)
+    described = descriptions.describe_accounts(accounts, uncertain_rows)
+    described = write_table(described, storage.new_folder(spark, "descriptions"))
     write_csv_delivery(descriptions.as_delivery(described), raw_dir, overwrite=overwrite)
     return described
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.operators import labels, risk, tenure_clusters
 from ebbwatch.plans.cleaning import write_clean_table
 from ebbwatch.plans.risk import write_tiers
+from ebbwatch.sources.delivery import RawPaths
 from ebbwatch.sources.tables import read_parquet, write_table
 from ebbwatch.sources.versions import VersionedOutput
 
@@ -24,13 +25,13 @@ class ResumableRun:
     def __init__(
         self,
         spark: SparkSession,
-        raw_dir: str,
+        raw: RawPaths,
         run_dir: str,
         centers: DataFrame | None = None,
         raw_format: str = "csv",
     ):
         self._spark = spark
-        self._raw_dir = raw_dir
+        self._raw = raw
         self._run_dir = run_dir
         self._centers = centers
         self._raw_format = raw_format
@@ -52,7 +53,7 @@ class ResumableRun:
         return read_parquet(self._spark, output.write_once(0, write))
 
     def _write_clean(self, path: str) -> None:
-        write_clean_table(self._spark, self._raw_dir, path, raw_format=self._raw_format)
+        write_clean_table(self._spark, self._raw, path, raw_format=self._raw_format)
 
     def _write_labels(self, path: str) -> None:
         if self._centers is None:

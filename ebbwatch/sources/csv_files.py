@@ -1,72 +1,106 @@
 """CSV files with a header, quoted as in RFC 4180 and read by a declared schema."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ebbwatch.functions import csv_records
 from ebbwatch.sources import schemas, storage, tables
+from ebbwatch.sources.text_lines import BLOCK, read_records, with_block, with_row_numbers
 
-_DIALECT = {"header": True, "quote": '"', "escape": '"'}
+logger = logging.getLogger(__name__)
+
+_QUOTING = {"quote": '"', "escape": '"'}
 
 # An absent field is null and a quoted empty one is empty text. Spark reads both as null unless
 # some other text is named as the null value, so a Unicode noncharacter is.
-_NULL_TEXT = chr(0xFDD0)
+_PARSING = {**_QUOTING, "nullValue": chr(0xFDD0)}
 
 
 def write_csv(frame: DataFrame, path: str, *, overwrite: bool = False) -> None:
     """Write CSV files from which `read_csv` recovers every text, blanks included."""
-    tables.make_room(frame.sparkSession, path, overwrite=overwrite)
-    frame.write.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
+    blanks = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    with tables.replacing(frame.sparkSession, path, overwrite=overwrite) as target:
+        frame.write.csv(target, header=True, **blanks, **_QUOTING)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the columns of `schema` from a CSV file or a folder of them.
 
     Columns are found by name, whatever their order, case and underscores: `customerID` is
     `customer_id`. A value that is cut off or does not fit its type becomes null.
 
-    By default a record is a line, so large files are split among tasks and a broken line harms no
-    other. `multiline` allows line breaks inside quotes, at the price of one task per file.
+    Files are split among tasks, also if quoted fields hold line breaks. A line whose quote is never
+    closed is read as far as it goes and harms no other; a warning tells how many there are.
     """
-    return _typed(_read_text(spark, path, schema, multiline), path, schema)
+    return _typed(_read_text(spark, path, schema), path, schema)
 
 
-def read_account_export(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
+def read_account_export(spark: SparkSession, path: str) -> DataFrame:
     """Read the billing export. Without a `row_no` column, rows are numbered by their position."""
-    accounts = _read_text(spark, path, schemas.ACCOUNT_EXTRACT, multiline)
+    accounts = _read_text(spark, path, schemas.ACCOUNT_EXTRACT)
     if "row_no" not in accounts.columns:
-        accounts = _with_row_numbers(accounts)
+        accounts = with_row_numbers(accounts)
     return _typed(accounts, path, schemas.ACCOUNT_EXTRACT)
 
 
 def read_landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The files in `<landing_dir>/<kind of file>/`, unparsed, as a `csv_lines` table."""
-    pattern = f"{landing_dir}/*/*"
+    kind = F.split_part("file_path", F.lit("/"), F.lit(-2))
+    return _read_lines(spark, f"{landing_dir}/*/*", kind, name_prefix="")
+
+
+def read_delivery_lines(spark: SparkSession, name: str, paths: Mapping[str, str]) -> DataFrame:
+    """One delivery's lines, from a path for each kind of file, as if they had landed in `name`."""
+    kinds = (_read_lines(spark, path, F.lit(kind), f"{name}/") for kind, path in paths.items())
+    return reduce(DataFrame.union, kinds).drop("line_id")
+
+
+def _read_lines(spark: SparkSession, pattern: str, kind: Column, name_prefix: str) -> DataFrame:
     tables.require_input(spark, pattern)
-    lines = _with_row_numbers(spark.read.text(pattern), restart_by=["file_path"])
+    lines = with_row_numbers(with_block(spark.read.text(pattern)), restart_by=["file_path"])
     return lines.select(
         F.col("scan_no").alias("line_id"),
-        F.substring_index("file_path", "/", -1).alias("file_name"),
-        F.split_part("file_path", F.lit("/"), F.lit(-2)).alias("file_kind"),
+        F.concat(F.lit(name_prefix), F.substring_index("file_path", "/", -1)).alias("file_name"),
+        kind.alias("file_kind"),
         (F.col("row_no") + 1).cast("int").alias("line_no"),
         F.col("value").alias("line_text"),
     )
 
 
-def _read_text(spark: SparkSession, path: str, schema: StructType, multiline: bool) -> DataFrame:
-    """All columns as text, with the names that the schema has for them."""
+def _read_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All columns as text, with the names that the schema has for them, and each row's block."""
     tables.require_input(spark, path)
-    text = spark.read.csv(
-        path, multiLine=multiline, nullValue=_NULL_TEXT, enforceSchema=False, **_DIALECT
-    )
+    odd_lines = spark.read.text(path).where(csv_records.has_odd_quotes(F.col("value")))
+    by_line = partial(spark.read.csv, path, header=True, enforceSchema=False, **_PARSING)
+    text, has_odd_lines = tables.run_together(spark, [by_line, odd_lines.count])
+    text = _read_across_lines(spark, path, text.schema) if has_odd_lines else with_block(text)
     declared = {_plain_name(name): name for name in schema.names}
     return text.toDF(*(declared.get(_plain_name(name), name) for name in text.columns))
 
 
+def _read_across_lines(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    records = storage.checkpoint(read_records(spark, path).where(F.trim("value") != ""))
+    broken = records.where(csv_records.has_odd_quotes(F.col("value")))
+    count, first = broken.agg(F.count("*"), F.min(F.struct("file_path", "row_no"))).first()
+    if count:
+        message = "%d lines have an unbalanced quote, the first being line %d of %s"
+        logger.warning(message, count, first.row_no + 1, first.file_path)
+
+    parsed = records.withColumn("fields", F.from_csv("value", columns.toDDL(), _PARSING))
+    headers = parsed.groupBy("file_path").agg(F.min(F.struct("row_no", "fields")).alias("header"))
+    headers = storage.checkpoint(headers.select("file_path", "header.*"))
+    if headers.select(F.lower(F.to_json("fields"))).distinct().count() > 1:
+        raise ValueError(f"The files in {path} have different headers.")
+    rows = parsed.join(headers, ["file_path", "row_no"], "anti")
+    in_order = rows.repartition(*BLOCK).sortWithinPartitions(*BLOCK, "row_no")
+    return in_order.select("fields.*", *BLOCK)
+
+
 def _plain_name(name: str) -> str:
     return name.strip().lower().replace("_", "")
 
@@ -74,23 +108,3 @@ def _plain_name(name: str) -> str:
 def _typed(text: DataFrame, path: str, schema: StructType) -> DataFrame:
     tables.require_columns(path, text.columns, schema.names)
     return text.select([F.col(field.name).try_cast(field.dataType) for field in schema])
-
-
-def _with_row_numbers(rows: DataFrame, restart_by: Sequence[str] = ()) -> DataFrame:
-    """Number rows from 0 in file order. Only one count per file block is sorted, not the rows."""
-    block = ["file_path", "file_block_start"]
-    rows = storage.checkpoint(
-        rows.select(
-            "*",
-            *(f"_metadata.{name}" for name in block),
-            F.monotonically_increasing_id().alias("scan_no"),
-        )
-    )
-    blocks_so_far = Window.partitionBy(*restart_by).orderBy(block)
-    rows_before = F.sum("rows").over(blocks_so_far) - F.col("rows")
-    shifts = (
-        rows.groupBy(block)
-        .agg(F.count("*").alias("rows"), F.min("scan_no").alias("first_scan_no"))
-        .select(*block, (rows_before - F.col("first_scan_no")).alias("shift"))
-    )
-    return rows.join(shifts, block).withColumn("row_no", F.col("scan_no") + F.col("shift"))

@@ -1,5 +1,6 @@
 """A delivery: the three description files that together describe a set of customers."""
 
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -9,7 +10,10 @@ from ebbwatch.sources import csv_files, schemas, tables
 from ebbwatch.vocabulary import ACCEPTED
 
 TABLE_NAMES = ("raw_customers", "raw_services", "raw_contracts")
-RAW_FORMATS = ("csv", "multiline-csv", "parquet", "screened")
+RAW_FORMATS = ("csv", "parquet", "screened")
+
+# A delivery's folder, or the paths of its customers, services and contracts.
+RawPaths = str | Sequence[str]
 
 
 class Delivery(NamedTuple):
@@ -21,24 +25,25 @@ class Delivery(NamedTuple):
         return dict(zip(TABLE_NAMES, self))
 
 
-def read_delivery(spark: SparkSession, raw_dir: str, raw_format: str = "parquet") -> Delivery:
-    """Read the three tables from `<raw_dir>/<table>.parquet` or `<raw_dir>/<table>.csv`.
+def read_delivery(spark: SparkSession, raw: RawPaths, raw_format: str = "parquet") -> Delivery:
+    """Read the customers, services and contracts from three paths, or from one folder.
 
-    A "screened" delivery comes from the screening job, whose accepted customers hold all three.
+    A folder holds them as `<table>.parquet` or `<table>.csv`. A "screened" delivery is the folder
+    of the screening job, whose accepted customers hold all three.
     """
     if raw_format not in RAW_FORMATS:
         raise ValueError(f"Unknown format {raw_format!r}. Use one of {', '.join(RAW_FORMATS)}.")
-
-    def read(name: str) -> DataFrame:
-        if raw_format == "parquet":
-            return tables.read_table(spark, raw_dir, name)
-        if raw_format == "screened":
-            accepted = f"{raw_dir}/customers/status={ACCEPTED}"
-            return tables.read_parquet(spark, accepted, schemas.TABLES[name])
-        path, multiline = f"{raw_dir}/{name}.csv", raw_format == "multiline-csv"
-        return csv_files.read_csv(spark, path, schemas.TABLES[name], multiline=multiline)
-
-    return Delivery(*tables.run_together(spark, [partial(read, name) for name in TABLE_NAMES]))
+    paths = raw
+    if raw_format == "screened":
+        paths = [f"{raw}/customers/status={ACCEPTED}"] * len(TABLE_NAMES)
+    elif isinstance(raw, str):
+        paths = [f"{raw}/{name}.{raw_format}" for name in TABLE_NAMES]
+    read = csv_files.read_csv if raw_format == "csv" else tables.read_parquet
+    reads = [
+        partial(read, spark, path, schemas.TABLES[name])
+        for name, path in zip(TABLE_NAMES, paths, strict=True)
+    ]
+    return Delivery(*tables.run_together(spark, reads))
 
 
 def csv_paths(raw_dir: str) -> list[str]:
