@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import churn, exact
+from ebbwatch.functions.columns import as_rows, total
 from ebbwatch.functions.segments import FAMILIES, SEGMENTS, family_name, segment_name, segment_no
 from ebbwatch.operators import skew
 from ebbwatch.operators.stacking import stack
@@ -13,6 +14,21 @@ from ebbwatch.vocabulary import NO_SEGMENT
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
+ATTRIBUTES = (
+    "gender",
+    "senior",
+    "partner",
+    "dependents",
+    "amount_services",
+    "months_subscribed",
+    "monthly_cost",
+    "contract_type",
+    "payment_method",
+)
+
+# Gains of information that differ by no more than this many bits are equal.
+_NEGLIGIBLE_BITS = 1e-12
+
 # A KLL sketch of this size is exact up to as many values, and beyond off by about 0.1% in rank.
 _SKETCH_SIZE = 2000
 
@@ -23,15 +39,15 @@ def memberships(customers: DataFrame) -> DataFrame:
 
 
 def tenure_histogram(
-    customers: DataFrame, families: Sequence[str] = FAMILIES, counts: Sequence[Column] = ()
+    customers: DataFrame, families: Sequence[str] = FAMILIES, also_by: Sequence[Column] = ()
 ) -> DataFrame:
-    """Customers, churned and active for each segment and month of tenure, or the given counts.
+    """Customers, churned and active for each segment, month of tenure and value of `also_by`.
 
     This is all that tenure clustering needs to know, and its size follows the number of different
     tenures, not of customers. Tasks count their own rows first, so a large segment is no hot spot.
     """
     members = _stacked(customers.where(F.isnotnull("months_subscribed")), families)
-    histogram = members.groupBy("segment_no", "months_subscribed").agg(*(counts or churn.counts()))
+    histogram = members.groupBy("segment_no", "months_subscribed", *also_by).agg(*churn.counts())
     return _with_names(histogram)
 
 
@@ -62,6 +78,40 @@ def churn_rates(customers: DataFrame) -> DataFrame:
     return _with_names(rates)
 
 
+def churn_drivers(customers: DataFrame) -> DataFrame:
+    """The `ATTRIBUTES` ranked by their mutual information with churn, in bits.
+
+    Each value is a level of its own, except that monthly costs count by their charge segment.
+    """
+    levels = {name: F.col(name) for name in ATTRIBUTES} | {"monthly_cost": segment_no("charge")}
+    each = as_rows({"attribute": name, "level": v.cast("string")} for name, v in levels.items())
+    known = customers.where(F.isnotnull("churn")).select("churn", each)
+    counts = known.groupBy("attribute", "level").agg(*churn.counts())
+    one_row = customers.sparkSession.range(0, 1, numPartitions=1)
+    every_attribute = one_row.select(F.explode(F.lit(list(ATTRIBUTES))).alias("attribute"))
+
+    size, gain = F.col("customers"), F.col("information_gain")
+    shares = [F.try_divide(name, size) for name in ("churned", "active")]
+    entropy = -total(F.zeroifnull(share * F.log2(share)) for share in shares)
+    difference = entropy - F.try_divide("bits_left", size)
+    explained = F.when(difference >= _NEGLIGIBLE_BITS, difference).otherwise(0)
+    from_the_top = Window.orderBy(gain.desc())
+    ahead = F.filter("gains", lambda other: other - gain > _NEGLIGIBLE_BITS)
+    return (
+        stack([counts, every_attribute])
+        .groupBy("attribute")
+        .agg(
+            F.count(size).alias("levels"),
+            F.sum(size * entropy).alias("bits_left"),
+            *churn.added_counts(),
+        )
+        .withColumn("information_gain", explained)
+        .withColumn("gains", F.collect_list(gain).over(from_the_top))
+        .withColumns({"gain_share": F.try_divide(gain, entropy), "driver_rank": F.size(ahead) + 1})
+        .select("attribute", "levels", gain, "gain_share", "driver_rank")
+    )
+
+
 def drift(base: DataFrame, delivered: DataFrame) -> DataFrame:
     """Each segment's share of the base and of a delivery, and how far the two have drifted apart.
 

@@ -3,5 +3,6 @@
 A message or its copy may arrive any time later and must still count exactly once, so no watermark
 could ever let a state store forget anything. These jobs keep their state in Parquet tables instead.
 Each micro-batch is then an ordinary batch job, with partial aggregation, adaptive execution and
-hot-key handling. It shuffles and writes only the keys that it touches.
+hot-key handling. It shuffles and writes only the keys that it touches, and seeks them in tables
+that are kept sorted.
 """

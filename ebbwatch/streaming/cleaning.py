@@ -9,7 +9,7 @@ from ebbwatch.sources import schemas
 from ebbwatch.sources.delivery import TABLE_NAMES, Delivery
 from ebbwatch.sources.storage import new_folder
 from ebbwatch.streaming.job import StreamJob
-from ebbwatch.streaming.sinks import AppendTable
+from ebbwatch.streaming.sinks import AppendTable, HistoryTable
 
 # The customer columns that each stream brings.
 _COLUMNS = {
@@ -31,7 +31,9 @@ class CustomerAssembly(StreamJob):
     def __init__(self, spark: SparkSession, data_dir: str, job_dir: str):
         super().__init__(spark, data_dir, job_dir)
         arrival = f"{schemas.SUBSCRIBERS.toDDL()}, source string"
-        self._arrivals = AppendTable(spark, f"{job_dir}/arrivals", arrival, ["source"])
+        self._arrivals = HistoryTable(
+            spark, f"{job_dir}/arrivals", arrival, "customer_id", ["source"]
+        )
         self._customers = AppendTable(spark, f"{job_dir}/customers", schemas.SUBSCRIBERS)
 
     def prepare(self, customers: DataFrame, services: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ class CustomerAssembly(StreamJob):
         if self._arrivals.existed_before(batch_id):
             partners = arrived.where(~from_source).select("customer_id").distinct()
             earlier = self._arrivals.read(before=batch_id).where(from_source)
-            waiting = skew.Lookup(partners, "customer_id").join(earlier, "semi")
+            waiting = skew.Lookup(partners, "customer_id").seek(earlier, "semi")
             rows.append(waiting.withColumn(is_new, F.lit(False)))
         return stack(rows).select("customer_id", *_COLUMNS[source], is_new)
 

@@ -9,7 +9,7 @@ from ebbwatch.operators import cleaning, feed, skew
 from ebbwatch.operators.stacking import stack
 from ebbwatch.sources.storage import new_folder
 from ebbwatch.streaming.job import StreamJob
-from ebbwatch.streaming.sinks import AppendTable, UpsertTable
+from ebbwatch.streaming.sinks import HistoryTable, UpsertTable
 
 _STATE = """
     changed_at timestamp_ntz, churn int, months_subscribed int, monthly_cost double,
@@ -24,7 +24,7 @@ class ContractHistory(StreamJob):
     def __init__(self, spark: SparkSession, data_dir: str, job_dir: str):
         super().__init__(spark, data_dir, job_dir)
         schema = f"feed_id bigint, customer_id string, {_STATE}"
-        self._history = AppendTable(spark, f"{job_dir}/history", schema)
+        self._history = HistoryTable(spark, f"{job_dir}/history", schema)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return cleaning.parse_contracts(messages).drop("received_at", "paperless")
@@ -61,7 +61,9 @@ class StatusChanges(StreamJob):
 
     def __init__(self, spark: SparkSession, data_dir: str, job_dir: str):
         super().__init__(spark, data_dir, job_dir)
-        self._statuses = AppendTable(spark, f"{job_dir}/statuses", f"{_MESSAGE}, churn int")
+        self._statuses = HistoryTable(
+            spark, f"{job_dir}/statuses", f"{_MESSAGE}, churn int", "customer_id"
+        )
         self._changes = UpsertTable(
             spark,
             f"{job_dir}/changes",
@@ -91,7 +93,7 @@ class StatusChanges(StreamJob):
     def _possible_neighbours(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         """Each customer's stored statuses from their earliest new one on, and the one before."""
         earliest = arrived.groupBy("customer_id").agg(F.min("changed_at").alias("earliest"))
-        stored = skew.Lookup(earliest, "customer_id").join(self._statuses.read(batch_id), "inner")
+        stored = skew.Lookup(earliest, "customer_id").seek(self._statuses.read(batch_id), "inner")
         place = F.when(F.col("changed_at") >= F.col("earliest"), F.col("feed_id"))
         kept = feed.newest(stored.withColumn("place", place), ["customer_id", "place"])
         return kept.select(arrived.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ebbwatch.operators import landing
 from ebbwatch.operators.landing import FILE_KEY
 from ebbwatch.sources.schemas import FILE_FIELDS
-from ebbwatch.sources.storage import checkpoint, new_folder
+from ebbwatch.sources.storage import new_folder, scratch_table
 from ebbwatch.sources.tables import run_together
 from ebbwatch.streaming.job import StreamJob
 from ebbwatch.streaming.sinks import AppendTable, UpsertTable
@@ -38,13 +38,14 @@ class CsvLanding(StreamJob):
         return landing.without_spent_text(landing.classify_lines(lines))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = checkpoint(batch)
-        outputs = [
-            *((table, landing.records(lines, kind)) for kind, table in self.records.items()),
-            (self.quarantine, landing.rejected_lines(lines)),
-            (self._files, landing.line_counts(lines)),
-        ]
-        run_together(self.spark, [partial(table.write, batch_id, rows) for table, rows in outputs])
+        with scratch_table(batch) as lines:
+            outputs = [
+                *((table, landing.records(lines, kind)) for kind, table in self.records.items()),
+                (self.quarantine, landing.rejected_lines(lines)),
+                (self._files, landing.line_counts(lines)),
+            ]
+            writes = [partial(table.write, batch_id, rows) for table, rows in outputs]
+            run_together(self.spark, writes)
 
     def result(self) -> DataFrame:
         return self._files.read()

@@ -1,7 +1,7 @@
 """Reports that follow the contract feed: the dashboard's headline row and daily churn notices."""
 
 from datetime import timedelta
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,9 @@ from ebbwatch.operators import cleaning, feed, reports, skew
 from ebbwatch.operators.stacking import stack
 from ebbwatch.sources import schemas
 from ebbwatch.sources.storage import checkpoint, new_folder
-from ebbwatch.sources.tables import read_table, run_together
+from ebbwatch.sources.tables import read_table, run_together, sorted_copy
 from ebbwatch.streaming.job import StreamJob
-from ebbwatch.streaming.sinks import AppendTable, CurrentTable, UpsertTable
+from ebbwatch.streaming.sinks import CurrentTable, HistoryTable, UpsertTable
 
 # A message that is received more than this long after its change is late.
 LATE_AFTER = timedelta(days=7)
@@ -66,10 +66,16 @@ class LiveDashboard(StreamJob):
         stored = self._summary.read()
         return stored if stored.inputFiles() else reports.headline_figures(self._base)
 
+    @cached_property
+    def _by_id(self) -> DataFrame:
+        """The first micro-batch scans the base anyway. Later ones seek in this copy."""
+        return sorted_copy(self._base, "customer_id")
+
     def _refresh(self, before: DataFrame, after: DataFrame, batch_id: int) -> None:
         first_heard = after.select("customer_id").join(before, "customer_id", "anti")
-        superseded = skew.Lookup(first_heard, "customer_id").join(self._base, "semi")
         has_tally = self._tally.existed_before(batch_id)
+        ids = skew.Lookup(first_heard, "customer_id")
+        superseded = ids.seek(self._by_id, "semi") if has_tally else ids.join(self._base, "semi")
         so_far = self._tally.read(batch_id) if has_tally else _counted(self._base, 1)
         entries = [so_far, _counted(superseded, -1), _counted(before, -1), _counted(after, 1)]
         customers = F.sum("customers").alias("customers")
@@ -85,7 +91,7 @@ def _counted(accounts: DataFrame, customers: int) -> DataFrame:
 
 def _headline_figures(tally: DataFrame) -> DataFrame:
     active = F.when(churn.is_active(), F.col("customers"))
-    revenue = exact.weighted_sum_of("monthly_cost", copies="customers")
+    revenue = exact.sum_of("monthly_cost", copies="customers")
     return tally.agg(
         F.zeroifnull(F.sum(active)).alias("active_customers"),
         F.zeroifnull(F.sum("customers")).alias("total_customers"),
@@ -104,9 +110,9 @@ class DailyChurnNotices(StreamJob):
         self, spark: SparkSession, data_dir: str, job_dir: str, late_after: timedelta = LATE_AFTER
     ):
         super().__init__(spark, data_dir, job_dir)
-        self.late = AppendTable(spark, f"{job_dir}/late", schemas.CONTRACT_FEED)
+        self.late = HistoryTable(spark, f"{job_dir}/late", schemas.CONTRACT_FEED)
         self._is_late = feed.delay() > F.lit(late_after)
-        self._notices = AppendTable(spark, f"{job_dir}/notices", _NOTICE)
+        self._notices = HistoryTable(spark, f"{job_dir}/notices", _NOTICE)
         self._days = UpsertTable(spark, f"{job_dir}/days", _DAY, _add_days, fold_every=1)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

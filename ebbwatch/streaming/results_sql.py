@@ -74,7 +74,7 @@ SELECT feed_id, customer_id, max(m.risk_points) AS risk_points,
 FROM messages_scored m GROUP BY feed_id, customer_id
 """
 
-_OBSERVED_MESSAGES = f"""(
+OBSERVED_MESSAGES = f"""(
     SELECT m.*, gender, senior, amount_services
     FROM {MESSAGES} m LEFT JOIN (
         SELECT customer_id,
@@ -88,26 +88,3 @@ _OBSERVED_MESSAGES = f"""(
     QUALIFY 1 = row_number() OVER (PARTITION BY feed_id
         ORDER BY gender DESC NULLS LAST, senior DESC NULLS LAST, amount_services DESC NULLS LAST)
 )"""
-
-CENTERS_AFTER_ONE_BATCH = f"""
-WITH {placed("base", "subscribers")}, {placed("messages", _OBSERVED_MESSAGES)},
-weighted AS (
-    SELECT *,
-        0.5 ** (floor(epoch((SELECT max(received_at) FROM messages) - received_at)) / 86400 / 90)
-            AS weight
-    FROM (
-        SELECT center_id, months_subscribed, churn, received_at FROM messages_placed
-        UNION ALL
-        SELECT center_id, center, churn, (SELECT min(received_at) FROM messages)
-        FROM base_placed))
-SELECT center_id, family, segment,
-    coalesce(sum(weight * months_subscribed) / sum(weight), c.center) AS center,
-    coalesce(sum(weight), 0) AS customers,
-    coalesce(sum(weight) FILTER (churn = 1), 0) AS churned,
-    coalesce(sum(weight) FILTER (churn = 0), 0) AS active,
-    churned / nullif(churned + active, 0) AS churn_rate,
-    if(round(churn_rate, 9) >= 0.5, 'Risk', 'Not Risk') AS risk_label,
-    (SELECT max(received_at) FROM messages) AS as_of
-FROM tenure_centers c LEFT JOIN weighted USING (center_id)
-GROUP BY center_id, family, segment, c.center
-"""

@@ -3,29 +3,35 @@
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import churn, profiles
 from ebbwatch.functions.columns import named
 from ebbwatch.functions.segments import FAMILY_COLUMNS, segment_no
-from ebbwatch.operators import cleaning, feed, placement, segments, sizes, skew
+from ebbwatch.operators import cleaning, fading_clusters, feed, segments, skew
 from ebbwatch.operators.risk import RiskScorer
-from ebbwatch.operators.stacking import stack
 from ebbwatch.plans.labels import read_labelled_base
 from ebbwatch.sources.storage import checkpoint, new_folder
+from ebbwatch.sources.tables import run_together, sorted_copy
 from ebbwatch.streaming.job import StreamJob
-from ebbwatch.streaming.sinks import AppendTable, CurrentTable
-from ebbwatch.vocabulary import NOT_RISK, RISK
+from ebbwatch.streaming.sinks import CurrentTable, HistoryTable, UpsertTable
 
 # After this long, a message counts half as much toward a center and its churn rate.
 HALF_LIFE = timedelta(days=90)
 
+# The centers move once for the messages of each such period.
+PERIOD = timedelta(days=7)
+
 _SCORE = "feed_id bigint, customer_id string, risk_points int, risk_tier string"
 _OBSERVATION = """
     feed_id bigint, customer_id string, received_at timestamp_ntz, churn int,
     months_subscribed int, monthly_cost double, contract_type string, payment_method string
 """
+_COUNTS = """
+    period bigint, family string, segment string, months_subscribed int, customers bigint,
+    churned bigint, active bigint
+"""
 _CENTER = """
     center_id bigint, family string, segment string, center double, customers double,
     churned double, active double, churn_rate double, risk_label string, as_of timestamp_ntz
@@ -42,16 +48,15 @@ class MessageScores(StreamJob):
     def __init__(self, spark: SparkSession, data_dir: str, job_dir: str):
         super().__init__(spark, data_dir, job_dir)
         self._base, self._clusters = read_labelled_base(spark, data_dir)
-        self._scores = AppendTable(spark, f"{job_dir}/scores", _SCORE, ["risk_tier"])
+        self._scores = HistoryTable(spark, f"{job_dir}/scores", _SCORE, partition_by=["risk_tier"])
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return _observations(messages).where(churn.is_active()).drop("received_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        messages = checkpoint(batch)
-        senders = _senders(self._base, messages).groupBy("customer_id")
-        known = skew.Lookup(senders.agg(profiles.profile_set().alias("profiles")), "customer_id")
-        scored = self._scorer.score_messages(known.join(messages, "left"))
+        steps = [lambda: checkpoint(batch), lambda: self._profiles, lambda: self._scorer]
+        messages, by_id, scorer = run_together(self.spark, steps)
+        scored = scorer.score_messages(_with_profiles(messages, by_id))
         scores = scored.select("feed_id", "customer_id", "risk_points", "risk_tier").distinct()
         self._scores.write(batch_id, self._scores.unseen(scores, batch_id))
 
@@ -63,86 +68,77 @@ class MessageScores(StreamJob):
         """Made at the first micro-batch, so that reading the result does not scan the base."""
         return RiskScorer(self._clusters)
 
+    @cached_property
+    def _profiles(self) -> DataFrame:
+        sets = self._base.groupBy("customer_id").agg(profiles.profile_set().alias("profiles"))
+        return sorted_copy(sets, "customer_id")
+
 
 class AdaptiveCenters(StreamJob):
     """Streaming k-means that forgets: centers and labels drift toward the recent messages.
 
-    Each message joins the nearest center of each of its segments, once, and pulls it toward its
-    own tenure by its share of the center's weight. Weights halve with every `half_life` between a
-    message's arrival and the newest arrival, `as_of`, so `customers`, `churned` and `active` are
-    faded counts. At the first message, each stored center weighs as much as its subscribers.
+    Each message counts once, in the `period` in which it was received, and each stored center
+    starts with the weight of its subscribers. The job keeps these counts and leads the centers
+    through them as `fading_clusters` describes, so any batching gives the same centers.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, job_dir: str, half_life: timedelta = HALF_LIFE
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        job_dir: str,
+        half_life: timedelta = HALF_LIFE,
+        period: timedelta = PERIOD,
     ):
         super().__init__(spark, data_dir, job_dir)
-        self._base, clusters = read_labelled_base(spark, data_dir)
-        self._half_life = half_life
-        self._observations = AppendTable(spark, f"{job_dir}/observations", _OBSERVATION)
+        self._base, self._clusters = read_labelled_base(spark, data_dir)
+        self._half_life, self._period = half_life, period
+        self._observations = HistoryTable(spark, f"{job_dir}/observations", _OBSERVATION)
+        self._counts = UpsertTable(spark, f"{job_dir}/counts", _COUNTS, _add_counts)
         self._centers = CurrentTable(spark, f"{job_dir}/centers", _CENTER)
-        self._start = clusters.to(self._centers.read().schema)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return _observations(messages)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = self._observations.unseen(batch.distinct(), batch_id)
-        messages = self._observations.write(batch_id, unseen)
-        has_moved = self._centers.existed_before(batch_id)
-        centers = self._centers.read(batch_id) if has_moved else checkpoint(self._start)
-        self._centers.write(batch_id, self._moved(centers, messages))
+        def count() -> None:
+            unseen = self._observations.unseen(batch.distinct(), batch_id)
+            steps = [lambda: self._observations.write(batch_id, unseen), lambda: self._profiles]
+            completed = _with_profiles(*run_together(self.spark, steps))
+            period = fading_clusters.period_no(F.col("received_at"), self._period).alias("period")
+            self._counts.write(batch_id, segments.tenure_histogram(completed, also_by=[period]))
+
+        run_together(self.spark, [count, lambda: self._start])
+        self._centers.write(batch_id, self._follow(self._counts.read(before=batch_id + 1)))
 
     def result(self) -> DataFrame:
         stored = self._centers.read()
-        return stored if stored.inputFiles() else self._start
-
-    def _moved(self, centers: DataFrame, messages: DataFrame) -> DataFrame:
-        times = centers.select("as_of").union(messages.select("received_at"))
-        # As text, the two times come back untouched by any time zone.
-        span = times.agg(F.min("as_of").cast("string"), F.max("as_of").cast("string")).first()
-        first, now = (F.lit(time).cast("timestamp_ntz") for time in span)
-
-        kept = centers.withColumn("weight", self._weight(F.coalesce("as_of", first), now))
-        faded = {name: F.col(name) * F.col("weight") for name in churn.COUNT_COLUMNS}
-        held = kept.withColumns({**faded, "months_subscribed": F.col("center")})
-        weighted = messages.withColumn("weight", self._weight(F.col("received_at"), now))
-        histogram = self._weighted_histogram(weighted)
-        attracted = placement.assign(histogram, placement.with_reach(centers))
-
-        pull = F.sum((F.col("months_subscribed") - F.col("center")) * F.col("customers"))
-        rate = churn.rate(F.col("churned"), F.col("active"))
-        is_risk = rate * 100 >= churn.RISK_THRESHOLD_PERCENT
-        updated = {
-            "center": F.col("center") + F.zeroifnull(F.try_divide("pull", "customers")),
-            "churn_rate": rate,
-            "risk_label": F.when(is_risk, RISK).otherwise(NOT_RISK),
-            "as_of": now,
-        }
-        members = stack([held, attracted]).groupBy("center_id", "family", "segment", "center")
-        return members.agg(pull.alias("pull"), *churn.added_counts()).withColumns(updated)
-
-    def _weighted_histogram(self, messages: DataFrame) -> DataFrame:
-        senders = _one_profile_each(_senders(self._base, messages))
-        completed = skew.Lookup(senders, "customer_id").join(messages, "left")
-        conditions = (F.lit(True), churn.is_churned(), churn.is_active())
-        weights = [
-            F.sum(F.when(condition, F.col("weight")).otherwise(0)).alias(name)
-            for name, condition in zip(churn.COUNT_COLUMNS, conditions)
-        ]
-        return segments.tenure_histogram(completed, counts=weights)
-
-    def _weight(self, then: Column, now: Column) -> Column:
-        seconds = F.zeroifnull((now - then).cast("bigint"))
-        return F.pow(0.5, seconds / self._half_life.total_seconds())
+        return stored if stored.inputFiles() else self._follow(self._counts.read(before=0))
+
+    def _follow(self, counts: DataFrame) -> DataFrame:
+        return fading_clusters.follow(self._start, counts, self._period, self._half_life)
+
+    @cached_property
+    def _start(self) -> DataFrame:
+        return checkpoint(self._clusters)
+
+    @cached_property
+    def _profiles(self) -> DataFrame:
+        return sorted_copy(_one_profile_each(self._base), "customer_id")
+
+
+def _add_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(counts.drop(*churn.COUNT_COLUMNS).columns).agg(*churn.added_counts())
 
 
 def _observations(messages: DataFrame) -> DataFrame:
     return cleaning.parse_contracts(messages).drop("changed_at", "total_charges", "paperless")
 
 
-def _senders(base: DataFrame, messages: DataFrame) -> DataFrame:
-    return base.transform(sizes.key_filter(messages, "customer_id"))
+def _with_profiles(messages: DataFrame, by_id: DataFrame) -> DataFrame:
+    """Join the messages to their senders' rows of a sorted table that has each id once."""
+    senders = skew.Lookup(messages.select("customer_id").distinct(), "customer_id")
+    return skew.Lookup(senders.seek(by_id, "semi"), "customer_id").join(messages, "left")
 
 
 def _one_profile_each(customers: DataFrame) -> DataFrame:

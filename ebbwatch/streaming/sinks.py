@@ -1,17 +1,19 @@
 """Parquet tables that take each micro-batch exactly once, as the version of its number."""
 
 from collections.abc import Callable, Iterable, Sequence
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from ebbwatch.operators.sizes import key_filter
 from ebbwatch.operators.skew import Lookup
+from ebbwatch.operators.stacking import stack
 from ebbwatch.sources.storage import checkpoint
+from ebbwatch.sources.tables import sorted_writer
 from ebbwatch.sources.versions import VersionedOutput
 
 FOLD_EVERY = 32
+MERGE_EVERY = 8
 
 
 class AppendTable:
@@ -36,7 +38,7 @@ class AppendTable:
                 f"Table {self._versions.path} is ahead of micro-batch {batch_id}, so the stream's "
                 "checkpoint is lost or is another's. Start the job in a new folder."
             )
-        writer = rows.select(self._schema.names).write.partitionBy(*self._partition_by)
+        writer = self._writer(batch_id, rows.select(self._schema.names))
         return self._read([self._versions.write_once(batch_id, writer.parquet)])
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -46,36 +48,84 @@ class AppendTable:
     def existed_before(self, batch_id: int) -> bool:
         return bool(self._folders(batch_id))
 
-    def unseen(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        """The messages whose `feed_id` no earlier micro-batch has stored.
-
-        Message numbers rise with time, so the range filter lets Parquet skip most of the table.
-        The rest is shuffled only if the batch is too large to broadcast its numbers.
-        """
-        if not self.existed_before(batch_id):
-            return messages
-        messages = checkpoint(messages)
-        low, high = messages.agg(F.min("feed_id"), F.max("feed_id")).first()
-        seen = self.read(before=batch_id).where(F.col("feed_id").between(low, high))
-        return messages.join(seen.transform(key_filter(messages, "feed_id")), "feed_id", "anti")
+    def _writer(self, batch_id: int, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.partitionBy(*self._partition_by)
 
     def _folders(self, before: int | None) -> dict[int, str]:
         finished = self._versions.finished().items()
         return {number: folder for number, folder in finished if before is None or number < before}
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
+    def _read(self, folders: Iterable[str], versions: VersionedOutput | None = None) -> DataFrame:
         folders = list(folders)
         if not folders:
             return self._spark.range(0).to(self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._versions.path)
-        return reader.parquet(*folders).select(self._schema.names)
+        reader = self._spark.read.option("basePath", (versions or self._versions).path)
+        return reader.schema(self._schema).parquet(*folders).select(self._schema.names)
+
+
+class HistoryTable(AppendTable):
+    """An append table in which later micro-batches look up a `key`.
+
+    Every `MERGE_EVERY` micro-batches are stored again as one run sorted by the key, as many runs as
+    a longer run, and so on. A reader takes the longest runs, so it opens few folders however old
+    the job is, and a filter on the key skips most of each.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: str = "feed_id",
+        partition_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, schema, partition_by)
+        self._key = key
+        self._levels = {1: self._versions}
+
+    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        stored, span = super().write(batch_id, rows), MERGE_EVERY
+        while (batch_id + 1) % span == 0:
+            run = self._between(batch_id + 1 - span, batch_id + 1)
+            writer = sorted_writer(run, self._key, self._partition_by)
+            self._runs(span).write_once(batch_id // span, writer.parquet)
+            span *= MERGE_EVERY
+        return stored
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return self._between(0, max(self._folders(before), default=-1) + 1)
+
+    def unseen(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """The messages whose `feed_id` no earlier micro-batch has stored."""
+        if not self.existed_before(batch_id):
+            return messages
+        messages = checkpoint(messages)
+        keys = Lookup(messages.select(self._key).distinct(), self._key)
+        return messages.join(keys.seek(self.read(before=batch_id), "semi"), "feed_id", "anti")
+
+    def _runs(self, span: int) -> VersionedOutput:
+        runs = VersionedOutput(self._spark, f"{self._versions.path}/runs_of_{span}")
+        return self._levels.setdefault(span, runs)
+
+    def _between(self, first: int, stop: int) -> DataFrame:
+        """The rows of these micro-batches, from the longest finished runs that hold them."""
+        span, parts = 1, []
+        while span * MERGE_EVERY <= stop - first:
+            span *= MERGE_EVERY
+        while span:
+            finished = self._runs(span).finished()
+            numbers = list(takewhile(finished.get, range(first // span, stop // span)))
+            parts.append(self._read(map(finished.get, numbers), self._runs(span)))
+            first, span = first + span * len(numbers), span // MERGE_EVERY
+        return stack(parts)
 
 
 class UpsertTable(AppendTable):
     """A table with one row per key, in which a micro-batch writes just the keys that it touches.
 
     `merge` reduces the rows of several micro-batches to one per key, and is applied on reading.
-    Every `fold_every` micro-batches the merged table is stored, and earlier versions go unread.
+    Every `fold_every` micro-batches the merged table is stored, sorted by its first column, and
+    earlier versions go unread.
     """
 
     def __init__(
@@ -102,9 +152,13 @@ class UpsertTable(AppendTable):
         folders = self._folders(before)
         rows = self._read(folders.values())
         if keys is not None:
-            rows = keys.join(rows, "semi")
+            rows = keys.seek(rows, "semi")
         return (self._merge(rows) if len(folders) > 1 else rows).select(self._schema.names)
 
+    def _writer(self, batch_id: int, rows: DataFrame) -> DataFrameWriter:
+        is_merged = batch_id > 0 and self._folds(batch_id)
+        return sorted_writer(rows, rows.columns[0]) if is_merged else rows.write
+
     def _folds(self, batch_id: int) -> bool:
         return batch_id % self._fold_every == 0
 

@@ -1,22 +1,25 @@
 """Slow and plain versions of the clustering, in exact arithmetic where it matters."""
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 from fractions import Fraction
 from itertools import accumulate
 
 import numpy as np
 
 from ebbwatch.plans.segments_sql import MEMBERSHIPS
+from ebbwatch.plans.shared_sql import members, placed
+from ebbwatch.streaming.results_sql import OBSERVED_MESSAGES
 from tests.comparing import rows_of, run_sql
 
 
 def members_by_segment(data_dir: str) -> dict[tuple[str, str], list[tuple[int, int | None]]]:
     """The tenure and churn of each segment's customers who have a tenure."""
-    members = defaultdict(list)
+    found = defaultdict(list)
     for _, family, segment, months, churn in rows_of(run_sql(MEMBERSHIPS, data_dir)):
         if months is not None:
-            members[family, segment].append((months, churn))
-    return members
+            found[family, segment].append((months, churn))
+    return found
 
 
 def squared_error(values: list[int]) -> Fraction:
@@ -91,3 +94,39 @@ def best_of_many_starts(points: np.ndarray, k: int, starts: int = 10) -> float:
         return distances(centers).min(axis=1).sum()
 
     return min(one_start() for _ in range(starts))
+
+
+def faded_centers(data_dir: str) -> list[tuple]:
+    """The stored centers after following the feed week by week, with a half-life of 90 days."""
+    start = f"""
+        WITH {placed("base", "subscribers")}
+        SELECT center_id, c.family, c.segment, c.center,
+            [count(row_id), count(*) FILTER (churn = 1), count(*) FILTER (churn = 0)]
+        FROM tenure_centers c LEFT JOIN base_placed USING (center_id) GROUP BY ALL ORDER BY 1"""
+    weeks = f"""
+        SELECT date_trunc('week', received_at)::TIMESTAMP, family, segment,
+            list([months_subscribed, churn])
+        FROM {members(OBSERVED_MESSAGES)} WHERE months_subscribed IS NOT NULL
+        GROUP BY ALL ORDER BY 1"""
+    ids, places, counts, as_of = defaultdict(list), {}, {}, {}
+    for key, family, segment, places[key], held in rows_of(run_sql(start, data_dir)):
+        ids[family, segment].append(key)
+        counts[key] = np.array(held, float)
+    for week, family, segment, messages in rows_of(run_sql(weeks, data_dir)):
+        joined = defaultdict(list)
+        for months, churn in messages if ids[family, segment] else ():
+            nearest = min(ids[family, segment], key=lambda key: abs(months - places[key]))
+            joined[nearest].append((months - places[nearest], 1, churn == 1, churn == 0))
+        for key, gains in joined.items():
+            pull, *gained = np.sum(gains, axis=0)
+            silence = min((week - as_of.get(key, week)) / timedelta(days=90), 2)
+            counts[key], as_of[key] = counts[key] * 0.5**silence + gained, week
+            places[key] += pull / counts[key][0]
+
+    def row(key: int, segment: tuple) -> tuple:
+        customers, churned, active = counts[key].tolist()
+        rate = churned / (churned + active) if churned + active else None
+        figures = customers, churned, active, rate, "Risk" if (rate or 0) >= 0.5 else "Not Risk"
+        return key, *segment, float(places[key]), *figures, as_of.get(key)
+
+    return [row(key, segment) for segment, keys in ids.items() for key in keys]

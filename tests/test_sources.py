@@ -8,29 +8,30 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.operators import feed
-from ebbwatch.sources import csv_files, schemas, storage, tables
+from ebbwatch.operators import feed, skew
+from ebbwatch.sources import csv_files, delivery, schemas, storage, tables, text_lines
 from ebbwatch.sources.versions import SnapshotTable, VersionedOutput
-from ebbwatch.streaming.sinks import AppendTable, UpsertTable
+from ebbwatch.streaming import sinks
+from ebbwatch.streaming.sinks import AppendTable, HistoryTable, UpsertTable
 from tests.comparing import assert_same_rows, rows_of
 
 
-@pytest.mark.parametrize(("alphabet", "multiline"), [('a ,"\\#\té', False), ('a,"\n\r', True)])
-def test_any_text_survives_a_csv_file(spark, tmp_path, alphabet, multiline):
+@pytest.mark.parametrize("alphabet", ['a ,"\\#\té', 'a,"\n\r'])
+def test_any_text_survives_a_csv_file(spark, tmp_path, alphabet):
     words = (itertools.product(alphabet, repeat=length) for length in range(5))
     texts = [None, "None", "null", *map("".join, itertools.chain(*words))]
     rows = [(text, text) for text in texts]
     path = str(tmp_path / "texts.csv")
     csv_files.write_csv(spark.createDataFrame(rows, schemas.RAW_CUSTOMERS), path)
-    read_back = csv_files.read_csv(spark, path, schemas.RAW_CUSTOMERS, multiline=multiline)
+    read_back = csv_files.read_csv(spark, path, schemas.RAW_CUSTOMERS)
     assert_same_rows(read_back, rows)
 
 
-@pytest.mark.parametrize("multiline", [False, True])
-def test_csv_columns_are_found_by_name(spark, tmp_path, multiline):
+@pytest.mark.parametrize("note", ["x", '"two\r\nlines"'])
+def test_csv_columns_are_found_by_name(spark, tmp_path, note):
     path = tmp_path / "customers.csv"
-    path.write_bytes("\N{BOM}customerDescription,note,customerID\r\nMale,x,a\r\n".encode())
-    customers = csv_files.read_csv(spark, str(path), schemas.RAW_CUSTOMERS, multiline=multiline)
+    path.write_bytes(f"\N{BOM}customerDescription,note,customerID\r\nMale,{note},a\r\n".encode())
+    customers = csv_files.read_csv(spark, str(path), schemas.RAW_CUSTOMERS)
     assert rows_of(customers) == [("a", "Male")]
 
 
@@ -41,6 +42,38 @@ def test_broken_csv_line_harms_no_other(spark, tmp_path):
     assert rows_of(customers) == [("a", "Male"), ("b", None), ("c", "Female"), ("d", "Female")]
 
 
+def test_split_file_keeps_line_breaks_and_reports_an_unclosed_quote(spark, tmp_path, caplog):
+    rows = [(str(no), f"note\n{'x' * no}\nFemale" if no % 3 else "Male, old") for no in range(99)]
+    lines = [f'{customer_id},"{text}"' for customer_id, text in rows]
+    path = tmp_path / "customers.csv"
+    path.write_text("\n".join(["customerID,customerDescription", 'a,"Male', "b,Male", *lines]))
+    small_blocks = spark.newSession()
+    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    records = text_lines.read_records(small_blocks, str(path))
+    assert records.select("file_block_start").distinct().count() >= path.stat().st_size // 500
+    customers = csv_files.read_csv(small_blocks, str(path), schemas.RAW_CUSTOMERS)
+    assert_same_rows(customers, [("a", "Male"), ("b", "Male"), *rows])
+    assert "1 lines have an unbalanced quote, the first being line 2" in caplog.text
+
+
+def test_a_delivery_is_read_from_three_paths_of_any_names(spark, tmp_path):
+    paths = [tmp_path / name for name in ("people.txt", "lines.csv", "billing")]
+    for path, name in zip(paths, delivery.TABLE_NAMES):
+        path.write_text(f"{','.join(schemas.TABLES[name].names)}\n{path.name}\n")
+    tables_read = delivery.read_delivery(spark, list(map(str, paths)), "csv")
+    assert [table.first().customer_id for table in tables_read] == [path.name for path in paths]
+
+
+def test_failed_overwrite_leaves_the_earlier_table_in_place(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    tables.write_table(spark.range(2), path)
+    failing = spark.range(100).where(F.assert_true(F.col("id") < 99, "stopped").isNull())
+    with pytest.raises(Exception, match="stopped"):
+        tables.write_table(failing, path, overwrite=True)
+    doubled = spark.read.parquet(path).withColumn("id", F.col("id") * 2)
+    assert_same_rows(tables.write_table(doubled, path, overwrite=True), [(0,), (2,)])
+
+
 def test_missing_inputs_and_columns_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="subscribers.parquet"):
         tables.read_table(spark, str(tmp_path), "subscribers")
@@ -98,6 +131,33 @@ def test_upsert_table_reads_only_the_versions_since_its_last_fold(spark, tmp_pat
     assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"version=3", "version=4"}
 
 
+def rows_scanned(frame):
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    nodes = map(leaves.apply, range(leaves.size()))
+    scans = (node for node in nodes if "parquet" in node.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_a_late_lookup_reads_no_more_of_a_history_than_an_early_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGE_EVERY", 2)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    table = HistoryTable(session, str(tmp_path), "id bigint, batch int", key="id")
+    wanted = skew.Lookup(session.range(0, 800_000, 40_000), "id")
+    scanned = {}
+    for batch in range(8):
+        table.write(batch, session.range(batch, 800_000, 8).withColumn("batch", F.lit(batch)))
+        if batch in (1, 7):
+            scanned[batch] = rows_scanned(wanted.seek(table.read(), "semi"))
+
+    assert scanned[7] <= 1.2 * scanned[1] < 50_000
+    assert wanted.seek(table.read(), "semi").count() == 20
+    assert {path.split("/")[-4] for path in table.read().inputFiles()} == {"runs_of_8"}
+    earlier = table.read(before=7).groupBy("batch").count()
+    assert_same_rows(earlier, [(batch, 100_000) for batch in range(7)])
+
+
 def test_versions_are_listed_once_and_newer_ones_are_still_found(spark, tmp_path, monkeypatch):
     writer, reader = (VersionedOutput(spark, str(tmp_path)) for _ in range(2))
     writer.write_once(0, os.makedirs)

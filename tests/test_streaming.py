@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from ebbwatch.plans.landing_sql import CLASSIFIED_LINES
 from ebbwatch.sources import storage
 from ebbwatch.sources.schemas import FILE_FIELDS
-from ebbwatch.streaming import cleaning, contracts, landing, reports, results_sql, risk
+from ebbwatch.streaming import cleaning, contracts, landing, reports, results_sql, risk, sinks
+from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import message, odd_tables, subscriber, write_rows, write_tables
 
@@ -45,11 +46,11 @@ class Inbox:
         self._folder = folder / "data"
         self._files = 0
 
-    def land(self, table, rows):
+    def land(self, table, rows, days_old=0):
         self._files += 1
         path = self._folder / f"{table}.parquet" / f"{self._files}.parquet"
         write_rows(path, table, rows)
-        landed_at = path.stat().st_mtime + self._files
+        landed_at = path.stat().st_mtime + self._files - timedelta(days_old).total_seconds()
         os.utime(path, (landed_at, landed_at))
 
     def job(self, spark, job_type, **options):
@@ -62,20 +63,29 @@ def odd_inbox(folder, job_type):
     streamed = {name: tables.pop(name) for name in job_type.inputs}
     inbox = Inbox(folder, **tables)
 
-    def land_third(third):
+    def land_third(third, days_old=0):
         for name, rows in streamed.items():
-            inbox.land(name, rows[third::3])
+            inbox.land(name, rows[third::3], days_old)
 
     return inbox, land_third
 
 
+def assert_is_final(result, job_type, data_dir):
+    """The result is that of all input taken at once."""
+    if job_type is risk.AdaptiveCenters:
+        assert_same_rows(result, brute_force.faded_centers(data_dir))
+    else:
+        assert_matches_sql(result, JOBS[job_type], data_dir)
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_stream_of_whole_tables_matches_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), QUERIES[query], data_dir)
 
 
-@pytest.mark.parametrize("job_type", JOBS)
-def test_stops_neither_lose_nor_double_input(spark, tmp_path, monkeypatch, job_type):
+@pytest.mark.parametrize("job_type", [*JOBS, risk.AdaptiveCenters])
+def test_stops_and_old_files_neither_lose_nor_double_input(spark, tmp_path, monkeypatch, job_type):
+    monkeypatch.setattr(sinks, "MERGE_EVERY", 2)
     inbox, land_third = odd_inbox(tmp_path, job_type)
 
     def stop(*_):
@@ -94,21 +104,27 @@ def test_stops_neither_lose_nor_double_input(spark, tmp_path, monkeypatch, job_t
         inbox.job(spark, job_type).catch_up()
     with pytest.raises(StreamingQueryException, match="stopped"):
         inbox.job(spark, StopsAfterStoring).catch_up()
-    land_third(2)
-    assert_matches_sql(inbox.job(spark, job_type).catch_up(), JOBS[job_type], inbox.data_dir)
+    land_third(2, days_old=45)
+    assert_is_final(inbox.job(spark, job_type).catch_up(), job_type, inbox.data_dir)
 
 
 @pytest.mark.usefixtures("nothing_fits")
 @pytest.mark.parametrize(
     "job_type",
-    [cleaning.CustomerAssembly, contracts.StatusChanges, reports.LiveDashboard, risk.MessageScores],
+    [
+        cleaning.CustomerAssembly,
+        contracts.StatusChanges,
+        reports.LiveDashboard,
+        risk.MessageScores,
+        risk.AdaptiveCenters,
+    ],
 )
 def test_result_is_the_same_with_hot_ids_and_no_broadcast(spark, tmp_path, job_type):
     inbox, land_third = odd_inbox(tmp_path, job_type)
     for third in range(3):
         land_third(third)
     result = inbox.job(spark, job_type).catch_up(files_per_batch=2)
-    assert_matches_sql(result, JOBS[job_type], inbox.data_dir)
+    assert_is_final(result, job_type, inbox.data_dir)
 
 
 def test_landed_lines_reach_their_tables_or_the_quarantine(spark, tmp_path):
@@ -192,7 +208,7 @@ def test_centers_follow_new_messages_and_forget_old_ones(spark, tmp_path):
 
     def centers_after(*messages):
         inbox.land("contract_feed", list(messages))
-        job = inbox.job(spark, risk.AdaptiveCenters, half_life=timedelta(days=10))
+        job = inbox.job(spark, risk.AdaptiveCenters, half_life=timedelta(10), period=timedelta(1))
         return job.catch_up().select("center", "customers", "churn_rate", "risk_label")
 
     untouched = (60.0, 0.0, None, "Not Risk")
@@ -202,8 +218,11 @@ def test_centers_follow_new_messages_and_forget_old_ones(spark, tmp_path):
     second = message(2, 20, "Was", months=21)
     assert_same_rows(centers_after(second, first), [(16.0, 2.0, 0.625, "Risk"), untouched])
     assert_same_rows(centers_after(second), [(16.0, 2.0, 0.625, "Risk"), untouched])
+    # A date nine centuries ahead moves only the center that its message joins.
+    misdated = message(3, 900 * 365, months=70)
+    moved = [(16.0, 2.0, 0.625, "Risk"), (70.0, 1.0, 0.0, "Not Risk")]
+    assert_same_rows(centers_after(misdated), moved)
 
 
-def test_one_batch_of_center_updates_matches_sql(spark, data_dir):
-    centers = risk.stream_center_updates(spark, data_dir)
-    assert_matches_sql(centers, results_sql.CENTERS_AFTER_ONE_BATCH, data_dir)
+def test_center_updates_match_a_message_by_message_replay(spark, data_dir):
+    assert_is_final(risk.stream_center_updates(spark, data_dir), risk.AdaptiveCenters, data_dir)
