@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import churn, exact
-from ebbwatch.functions.segments import FAMILIES, FAMILY_COLUMNS
+from ebbwatch.functions.segments import FAMILY_COLUMNS
 from ebbwatch.operators import placement, segments
 from ebbwatch.operators.placement import ClusterIndex
 from ebbwatch.operators.stacking import stack
@@ -35,24 +35,24 @@ def label_centers(
 
 def family_labels(customers: DataFrame, clusters: DataFrame, family: str) -> DataFrame:
     """Each active customer who has a cluster in the family, with its range, rate and label."""
-    details = F.struct("cluster_from", "cluster_to", "churn_rate", "risk_label")
-    index = ClusterIndex(clusters, "cluster", details)
+    details = "segment", "center_id", "cluster_from", "cluster_to", "churn_rate", "risk_label"
+    index = ClusterIndex(clusters, "cluster", F.struct(*details))
     placed = index.place(customers.where(churn.is_active()))
     return placed.where(index.column(family).isNotNull()).select(
         "customer_id", *FAMILY_COLUMNS[family], "months_subscribed", f"{family}_cluster.*"
     )
 
 
-def labels_by_family(customers: DataFrame, clusters: DataFrame) -> dict[str, DataFrame]:
-    """For each family, the active customers who have a cluster there, with its center and label."""
-    index = ClusterIndex(clusters, "cluster", F.struct("segment", "center_id", "risk_label"))
+def all_labels(customers: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Each active customer's center and label in every family in which they have a cluster."""
+    details = F.struct("family", "segment", "center_id", "risk_label")
+    index = ClusterIndex(clusters, "cluster", details)
     placed = index.place(customers.where(churn.is_active()))
-    return {
-        family: placed.select("customer_id", "months_subscribed", f"{family}_cluster.*")
+    return (
+        placed.select("customer_id", "months_subscribed", F.inline(F.array(index.columns())))
         .where(F.isnotnull("center_id"))
-        .select("customer_id", "segment", "months_subscribed", "center_id", "risk_label")
-        for family in FAMILIES
-    }
+        .select("customer_id", "family", "segment", "months_subscribed", "center_id", "risk_label")
+    )
 
 
 def label_shares(clusters: DataFrame) -> DataFrame:

@@ -2,28 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.functions.churn import RISK_THRESHOLD_PERCENT
 from ebbwatch.operators import cluster_quality, feature_clusters, labels, tenure_clusters
 from ebbwatch.sources.storage import checkpoint, new_folder
 from ebbwatch.sources.tables import read_table, read_tables, require_free, write_table, write_tables
 
 
 def label_family(
-    customers: DataFrame, family: str, folder: str, *, overwrite: bool = False
+    customers: DataFrame,
+    family: str,
+    folder: str,
+    *,
+    k: int = tenure_clusters.CLUSTERS_PER_SEGMENT,
+    threshold_percent: int = RISK_THRESHOLD_PERCENT,
+    overwrite: bool = False,
 ) -> DataFrame:
-    """Fit one family, store its customers' `labels` and their `shares`, and return the labels."""
-    spark = customers.sparkSession
-    require_free(spark, f"{folder}/labels", f"{folder}/shares", overwrite=overwrite)
-    clusters = checkpoint(tenure_clusters.fit(customers, [family]))
-    outputs = {
-        "labels": labels.family_labels(customers, clusters, family),
-        "shares": labels.label_shares(clusters),
-    }
-    return write_tables(outputs, folder, overwrite=overwrite)["labels"]
+    """Fit one family, store its part of a folder of labels, and return its customers' labels.
+
+    The other families' parts are not touched, and tiers are scored from whatever the folder holds.
+    """
+    parts = [f"{table}/family={family}" for table in ("customers", "clusters", "shares")]
+    require_free(customers.sparkSession, *(f"{folder}/{p}" for p in parts), overwrite=overwrite)
+    clusters = checkpoint(tenure_clusters.fit(customers, [family], k, threshold_percent))
+    labelled = labels.family_labels(customers, clusters, family)
+    tables = labelled, clusters.coalesce(1), labels.label_shares(clusters)
+    outputs = {part: table.drop("family") for part, table in zip(parts, tables)}
+    return write_tables(outputs, folder, overwrite=overwrite)[parts[0]]
 
 
 def _label_subscribers(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     subscribers = read_table(spark, data_dir, "subscribers")
-    return label_family(subscribers, family, new_folder(spark, f"{family}-labels"))
+    labelled = label_family(subscribers, family, new_folder(spark, "labels"))
+    return labelled.drop("segment", "center_id")
 
 
 def cluster_risk_demographic(spark: SparkSession, data_dir: str) -> DataFrame:

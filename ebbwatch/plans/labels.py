@@ -4,14 +4,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.functions.segments import FAMILIES
 from ebbwatch.operators import labels
 from ebbwatch.sources.storage import new_folder
 from ebbwatch.sources.tables import (
     read_parquet,
     read_tables,
     require_free,
-    write_table,
-    write_tables,
+    run_together,
+    write_partitioned,
 )
 
 
@@ -32,23 +33,27 @@ def write_labels(
     """Store the five families' labels, and return those of the active customers.
 
     `clusters` holds the label of each cluster and is what later stages score with. `customers`
-    holds each active customer's labels, one partition per family, and `shares` their percentages.
-    Each family scans just its own few columns, which spares sorting five rows per customer.
+    holds each active customer's labels, and `shares` their percentages. All three have a partition
+    per family, which `label_family` can replace alone.
     """
     spark = customers.sparkSession
     require_free(spark, folder, overwrite=overwrite)
     clusters = write_cluster_labels(clusters, folder, overwrite=overwrite)
-    outputs = {
-        f"customers/family={family}": rows
-        for family, rows in labels.labels_by_family(customers, clusters).items()
-    }
-    write_tables({**outputs, "shares": labels.label_shares(clusters)}, folder, overwrite=overwrite)
-    stored = read_parquet(spark, f"{folder}/customers")
-    return stored.select("customer_id", "family", *stored.drop("customer_id", "family").columns)
+    steps = [
+        lambda: _write_by_family(labels.label_shares(clusters), f"{folder}/shares", overwrite),
+        lambda: _write_by_family(
+            labels.all_labels(customers, clusters), f"{folder}/customers", overwrite
+        ),
+    ]
+    return run_together(spark, steps)[-1]
 
 
 def write_cluster_labels(clusters: DataFrame, folder: str, *, overwrite: bool = False) -> DataFrame:
-    return write_table(clusters, f"{folder}/clusters", overwrite=overwrite)
+    return _write_by_family(clusters, f"{folder}/clusters", overwrite)
+
+
+def _write_by_family(rows: DataFrame, path: str, overwrite: bool) -> DataFrame:
+    return write_partitioned(rows, path, "family", FAMILIES, overwrite=overwrite)
 
 
 def read_cluster_labels(spark: SparkSession, folder: str) -> DataFrame:

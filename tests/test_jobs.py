@@ -46,9 +46,9 @@ def rows_in_file_order(folder: Path) -> list[dict]:
 def test_exported_descriptions_survive_their_files(spark, data_dir, tmp_path):
     accounts, raw_dir = f"{tmp_path}/accounts.csv", f"{tmp_path}/raw"
     write_csv(read_table(spark, data_dir, "account_extract"), accounts)
-    described = export.export_descriptions(spark, accounts, raw_dir, multiline=True)
+    described = export.export_descriptions(spark, accounts, raw_dir)
     assert_matches_sql(described, export_sql.DESCRIPTIONS, data_dir)
-    read_back = read_delivery(spark, raw_dir, "multiline-csv")
+    read_back = read_delivery(spark, raw_dir, "csv")
     for stored, table in zip(read_back, as_delivery(described)):
         assert_same_rows(stored, table)
 
@@ -56,7 +56,7 @@ def test_exported_descriptions_survive_their_files(spark, data_dir, tmp_path):
 def test_csv_delivery_is_cleaned(spark, data_dir, tmp_path):
     raw_dir, path = f"{tmp_path}/raw", f"{tmp_path}/clean"
     write_csv_delivery(read_delivery(spark, data_dir), raw_dir)
-    cleaning.write_clean_table(spark, raw_dir, path, raw_format="multiline-csv")
+    cleaning.write_clean_table(spark, raw_dir, path)
     assert_matches_sql(spark.read.parquet(path), cleaning_sql.CLEAN_CUSTOMERS, data_dir)
     with pytest.raises(FileExistsError):
         cleaning.write_clean_table(spark, raw_dir, path)
@@ -129,9 +129,10 @@ def test_reports_are_stored_in_their_order(spark, odd_dir, tmp_path):
 
 def test_family_labels_are_stored_with_their_shares(spark, odd_dir, tmp_path):
     clustering.label_family(read_table(spark, odd_dir, "subscribers"), "payment", str(tmp_path))
-    counts = Counter(row["risk_label"] for row in rows_in_file_order(tmp_path / "labels"))
+    stored = rows_in_file_order(tmp_path / "customers" / "family=payment")
+    counts = Counter(row["risk_label"] for row in stored)
     expected = [
-        ("payment", label, count, round(100 * count / counts.total(), 2))
+        (label, count, round(100 * count / counts.total(), 2), "payment")
         for label, count in counts.items()
     ]
     assert len(expected) == 2
@@ -146,7 +147,9 @@ def test_each_family_of_labels_can_be_read_alone(spark, odd_dir, tmp_path):
             SELECT * EXCLUDE (family)
             FROM ({labels_sql.CUSTOMER_LABELS}) WHERE family = '{family}'"""
         assert_matches_sql(spark.read.parquet(f"{folder}/customers/family={family}"), own, odd_dir)
-    assert_matches_sql(spark.read.parquet(f"{folder}/shares"), labels_sql.LABEL_SHARES, odd_dir)
+    shares = spark.read.parquet(f"{folder}/shares")
+    in_order = shares.select("family", *shares.drop("family").columns)
+    assert_matches_sql(in_order, labels_sql.LABEL_SHARES, odd_dir)
 
 
 def test_each_tier_can_be_read_alone_also_when_empty(spark, odd_dir, tmp_path):
@@ -198,12 +201,16 @@ def test_overwritten_partitions_are_not_read_with_the_new_ones(spark, odd_dir, t
     ("job", "table", "output"),
     [
         (reports.write_billing_reports, "subscribers", "payment"),
-        (lambda rows, path: clustering.label_family(rows, "charge", path), "subscribers", "shares"),
+        (
+            lambda rows, path: clustering.label_family(rows, "charge", path),
+            "subscribers",
+            "shares/family=charge",
+        ),
         (landing.load_raw_tables, "csv_lines", "quarantine.parquet"),
     ],
 )
 def test_existing_output_is_refused_before_any_work(spark, odd_dir, tmp_path, job, table, output):
-    (tmp_path / output).mkdir()
+    (tmp_path / output).mkdir(parents=True)
     never_read = read_table(spark, odd_dir, table).where(F.raise_error("was read").isNull())
     with pytest.raises(FileExistsError, match=output):
         job(never_read, str(tmp_path))

@@ -4,15 +4,21 @@ from collections import Counter
 
 import pytest
 
-from ebbwatch.plans import cleaning_sql, resumable
+from ebbwatch.functions.churn import TIER_BY_POINTS
+from ebbwatch.functions.segments import FAMILIES
+from ebbwatch.operators import tenure_clusters
+from ebbwatch.operators.risk import RiskScorer
+from ebbwatch.plans import cleaning_sql, refit, resumable
+from ebbwatch.plans.clustering import label_family
 from ebbwatch.plans.end_to_end import STAGES, ChurnRun, churn_risk_end_to_end
-from ebbwatch.plans.reports_sql import HOUSEHOLD_COHORTS
+from ebbwatch.plans.labels import read_cluster_labels, read_labelled_base
+from ebbwatch.plans.reports_sql import CHARGE_RANGE_COHORTS, HEADLINE_FIGURES, HOUSEHOLD_COHORTS
 from ebbwatch.plans.resumable import ResumableRun
 from ebbwatch.plans.resumable_sql import DELIVERY_TIER_SUMMARY
 from ebbwatch.plans.risk import write_tiers
 from ebbwatch.plans.shared_sql import by_family, tier
 from ebbwatch.sources.tables import read_table
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
 def files_in(folder):
@@ -30,8 +36,10 @@ def staged_run(spark, odd_dir, tmp_path_factory):
 
 def test_stages_build_on_each_others_stored_outputs(spark, odd_dir, staged_run):
     assert_matches_sql(staged_run.read_customers(), cleaning_sql.CLEAN_CUSTOMERS, odd_dir)
-    demographic = spark.read.parquet(f"{staged_run.path('reports')}/demographic")
-    assert_matches_sql(demographic, HOUSEHOLD_COHORTS, staged_run.cleaned_dir)
+    names = "demographic", "charge", "dashboard"
+    for name, sql in zip(names, (HOUSEHOLD_COHORTS, CHARGE_RANGE_COHORTS, HEADLINE_FIGURES)):
+        report = spark.read.parquet(f"{staged_run.path('reports')}/{name}")
+        assert_matches_sql(report, sql, staged_run.cleaned_dir)
 
     sizes = Counter(row.risk_tier.title() for row in staged_run.read_tiers().collect())
     summary = spark.read.parquet(staged_run.path("summary")).collect()
@@ -49,7 +57,7 @@ def test_whole_run_explains_each_tier_by_the_fitted_ranges(spark, odd_dir, stage
                     if(avg(churn) OVER (PARTITION BY center_id) >= 0.5, 'Risk', 'Not Risk')
                 END AS risk_label
             FROM {by_family("clean")} m
-            LEFT JOIN '{staged_run.path("labels")}/clusters/*.parquet' c
+            LEFT JOIN '{staged_run.path("labels")}/clusters/*/*.parquet' c
                 ON m.family = c.family AND m.segment = c.segment
                 AND months_subscribed BETWEEN cluster_from AND cluster_to)
         SELECT customer_id, months_subscribed, family, segment, cluster_from, cluster_to,
@@ -60,6 +68,48 @@ def test_whole_run_explains_each_tier_by_the_fitted_ranges(spark, odd_dir, stage
     assert_matches_sql(churn_risk_end_to_end(spark, odd_dir), evidence, odd_dir)
 
 
+def test_family_jobs_feed_the_tiers_and_one_can_be_refitted_alone(spark, staged_run, tmp_path):
+    customers, labels_dir = staged_run.read_customers(), tmp_path / "labels"
+
+    def labels_of_all():
+        scorer = RiskScorer(read_cluster_labels(spark, str(labels_dir)))
+        return scorer.explain(customers).where("churn = 0").toArrow()
+
+    for family in FAMILIES:
+        label_family(customers, family, str(labels_dir))
+    before, files_before = labels_of_all(), files_in(labels_dir)
+    shown = ["customer_id", "risk_points"]
+    assert_same_rows(rows_of(before.select(shown)), staged_run.read_tiers().select(shown))
+
+    with pytest.raises(FileExistsError):
+        refit.refit_family(customers, "charge", str(tmp_path), k=1)
+    tiers = refit.refit_family(customers, "charge", str(tmp_path), k=1, overwrite=True)
+    after = labels_of_all()
+    changed = {name for name in after.column_names if after[name] != before[name]}
+    assert changed == {"charge_label", "risk_points", "risk_tier"}
+    assert_same_rows(rows_of(after.select(shown)), tiers.select(shown))
+    touched = files_before.items() ^ files_in(labels_dir).items()
+    assert all("family=charge" in str(path) for path, _ in touched)
+
+
+def test_refit_shows_labels_and_tiers_before_and_after(spark, data_dir):
+    customers, stored = read_labelled_base(spark, data_dir)
+    fitted = tenure_clusters.fit(customers, ["demographic"]).collect()
+    expected = []
+    for row in RiskScorer(stored).explain(customers).where("churn = 0").collect():
+        months, label = row.months_subscribed, row.demographic_label
+        own = [
+            (cluster.cluster_from, cluster.cluster_to, cluster.risk_label)
+            for cluster in fitted
+            if cluster.segment == f"{row.gender}/{row.senior}" and months is not None
+            if cluster.cluster_from <= months <= cluster.cluster_to
+        ] or [(None, None, None)]
+        points = row.risk_points - (label == "Risk") + (own[0][2] == "Risk")
+        before, after = (label, row.risk_points, row.risk_tier), (points, TIER_BY_POINTS[points])
+        expected.append((row.customer_id, row.gender, row.senior, months, *before, *own[0], *after))
+    assert_same_rows(refit.refit_family_rebuild_tiers(spark, data_dir), expected)
+
+
 def test_empty_delivery_gives_a_summary_of_empty_tiers(spark, empty_dir, tmp_path):
     run = ChurnRun(spark, empty_dir, f"{tmp_path}/cleaned", f"{tmp_path}/processed", "parquet")
     run.run()
