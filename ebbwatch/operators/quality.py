@@ -1,6 +1,6 @@
 """Checks of what the jobs take for granted: one row per customer, readable text, sane amounts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import mul, or_
 
@@ -126,20 +126,21 @@ def implausible_amounts(customers: DataFrame, factor: float = PLAUSIBLE_FACTOR)
 def screen_customers(delivery: Delivery) -> DataFrame:
     """One row per id with its `status`, its number of `raw_rows` and, if accepted, its raw fields.
 
-    A table's rows for an id agree exactly if the least of them equals the greatest. So one
-    aggregate decides every id, however many rows it has.
+    A table's rows for an id agree if the least of their digests equals the greatest. So one
+    aggregate decides every id, however many rows it has, and carries a single copy of its texts.
     """
     names = Delivery._fields
     stacked = stack(
         table.select("customer_id", F.struct(table.drop("customer_id").columns).alias(name))
         for name, table in zip(names, delivery)
     )
+    digests = [_digest(name, stacked.schema[name].dataType.names) for name in names]
     ids = (
         _with_empty_for_null_id(stacked)
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("raw_rows"),
-            reduce(or_, (F.min(name) != F.max(name) for name in names)).alias("rows_differ"),
+            reduce(or_, (F.min(each) != F.max(each) for each in digests)).alias("rows_differ"),
             *(F.min(name).alias(name) for name in names),
         )
     )
@@ -171,6 +172,12 @@ def quarantined_rows(delivery: Delivery, screened: DataFrame) -> DataFrame:
     return matched.select("customer_id", "status", *rows.drop("customer_id").columns)
 
 
+def _digest(row: str, fields: Sequence[str]) -> Column:
+    """A hash skips nulls, so their places are hashed too. Null for a missing row."""
+    values = [F.col(row)[field] for field in fields]
+    return F.when(F.isnotnull(row), F.xxhash64(*values, *map(F.isnull, values)))
+
+
 def _is_readable(subscription_description: Column) -> Column:
     return (
         parsing.churn(subscription_description).isNotNull()

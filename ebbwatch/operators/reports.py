@@ -12,6 +12,7 @@ from ebbwatch.functions import churn, exact, parsing, segments
 from ebbwatch.functions.columns import as_rows, first_true
 from ebbwatch.functions.text import mentions
 from ebbwatch.operators.cleaning import has_id
+from ebbwatch.sources.storage import checkpoint
 from ebbwatch.vocabulary import ADD_ONS, ALL, NO_SEGMENT
 
 HOUSEHOLD = ("gender", "senior", "partner", "dependents")
@@ -37,8 +38,33 @@ SERVICE_FEATURES = {
 
 def churned_cohorts(customers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Mean tenure, mean lifetime value and number of churned customers, largest group first."""
-    totals = _churned_totals(customers, keys)
-    return largest_first(totals.select(*keys, *_means(), "customer_count"), keys)
+    return _cohorts(_churned_totals(customers, keys), keys)
+
+
+def all_reports(customers: DataFrame) -> dict[str, DataFrame]:
+    """The five cohort reports and the dashboard by their names, all rolled up from one scan."""
+    ranged = customers.withColumn("charge_range", charge_range(F.col("monthly_cost")))
+    groups = _with_billed(ranged).groupBy("churn", "charge_range", *HOUSEHOLD, *BILLING)
+    count, revenue = F.count("*").alias("customer_count"), exact.sum_of("billed").alias("revenue")
+    finest = checkpoint(groups.agg(*_sums(), count, revenue))
+
+    def cohorts(keys: Sequence[str]) -> DataFrame:
+        churned = finest.where(churn.is_churned()).groupBy(*keys)
+        totals = churned.agg(*_added_sums(), F.sum("customer_count").alias("customer_count"))
+        return _cohorts(totals, keys)
+
+    active = F.when(churn.is_active(), F.col("customer_count"))
+    dashboard = finest.agg(
+        F.zeroifnull(F.sum(active)).alias("active_customers"),
+        F.zeroifnull(F.sum("customer_count")).alias("total_customers"),
+        exact.rounded_sum(exact.add_sums("revenue")).alias("expected_revenue"),
+    )
+    return {
+        **{name: cohorts(keys) for name, keys in BILLING_REPORTS.items()},
+        "demographic": cohorts(HOUSEHOLD),
+        "charge": _by_charge_range(cohorts(["charge_range"])),
+        "dashboard": dashboard,
+    }
 
 
 def largest_first(report: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -96,8 +122,7 @@ def charge_range(cost: Column) -> Column:
 def charge_range_cohorts(customers: DataFrame) -> DataFrame:
     """Mean tenure and number of churned customers by charge range, highest range first."""
     ranged = customers.withColumn("charge_range", charge_range(F.col("monthly_cost")))
-    cohorts = churned_cohorts(ranged, ["charge_range"])
-    return cohorts.drop("avg_total_charges").orderBy(F.desc("charge_range"))
+    return _by_charge_range(churned_cohorts(ranged, ["charge_range"]))
 
 
 def charge_ranges_against_segments(customers: DataFrame) -> DataFrame:
@@ -115,8 +140,8 @@ def charge_ranges_against_segments(customers: DataFrame) -> DataFrame:
 
 def headline_totals(customers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The dashboard's figures with `revenue` not yet rounded, so that groups can be added up."""
-    billed = customers.withColumn("billed", F.when(churn.is_active(), F.col("monthly_cost")))
-    return billed.groupBy(*keys).agg(
+    groups = _with_billed(customers).groupBy(*keys)
+    return groups.agg(
         F.count_if(churn.is_active()).alias("active_customers"),
         F.count("*").alias("total_customers"),
         exact.sum_of("billed").alias("revenue"),
@@ -161,6 +186,18 @@ def churn_by_service_feature(services: DataFrame, contracts: DataFrame) -> DataF
     return matched.agg(as_rows(map(comparison, SERVICE_FEATURES)))
 
 
+def _with_billed(customers: DataFrame) -> DataFrame:
+    return customers.withColumn("billed", F.when(churn.is_active(), F.col("monthly_cost")))
+
+
+def _cohorts(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return largest_first(totals.select(*keys, *_means(), "customer_count"), keys)
+
+
+def _by_charge_range(cohorts: DataFrame) -> DataFrame:
+    return cohorts.drop("avg_total_charges").orderBy(F.desc("charge_range"))
+
+
 def _churned_totals(customers: DataFrame, keys: Sequence[str]) -> DataFrame:
     churned = customers.where(churn.is_churned())
     return churned.groupBy(*keys).agg(*_sums(), F.count("*").alias("customer_count"))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ebbwatch.operators import landing
 from ebbwatch.sources.delivery import TABLE_NAMES, Delivery
-from ebbwatch.sources.storage import checkpoint, new_folder
-from ebbwatch.sources.tables import read_table, require_free, write_tables
+from ebbwatch.sources.storage import new_folder
+from ebbwatch.sources.tables import read_table, require_free, write_table, write_tables
 
 
 def load_raw_tables(lines: DataFrame, raw_dir: str, *, overwrite: bool = False) -> DataFrame:
@@ -15,10 +15,11 @@ def load_raw_tables(lines: DataFrame, raw_dir: str, *, overwrite: bool = False)
     Returns every line of a delivery's kinds of file, with its status and its fields.
     """
     paths = [f"{raw_dir}/{table}.parquet" for table in (*TABLE_NAMES, "quarantine")]
-    require_free(lines.sparkSession, *paths, overwrite=overwrite)
+    spark = lines.sparkSession
+    require_free(spark, *paths, overwrite=overwrite)
     kinds = Delivery._fields
     classified = landing.classify_lines(lines.where(F.col("file_kind").isin(*kinds)))
-    classified = checkpoint(landing.without_spent_text(classified))
+    classified = write_table(landing.without_spent_text(classified), new_folder(spark, "lines"))
     outputs = {
         f"{table}.parquet": landing.records(classified, kind)
         for table, kind in zip(TABLE_NAMES, kinds)

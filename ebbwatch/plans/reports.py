@@ -1,7 +1,5 @@
 """The report jobs. Each stores its tables under their own names in a folder of reports."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,6 @@ from ebbwatch.sources.tables import (
     read_table,
     read_tables,
     require_free,
-    run_together,
     write_table,
     write_tables,
 )
@@ -54,9 +51,8 @@ def write_dashboard(customers: DataFrame, folder: str, *, overwrite: bool = Fals
 
 
 def write_all_reports(customers: DataFrame, folder: str, *, overwrite: bool = False) -> None:
-    jobs = (write_billing_reports, write_demographic_report, write_charge_report, write_dashboard)
-    steps = [partial(job, customers, folder, overwrite=overwrite) for job in jobs]
-    run_together(customers.sparkSession, steps)
+    """Store the tables of all four report jobs from a single scan."""
+    write_tables(reports.all_reports(customers), folder, overwrite=overwrite)
 
 
 def contract_payment_report(spark: SparkSession, data_dir: str) -> DataFrame:

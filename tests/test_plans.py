@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from ebbwatch.operators import cleaning, feed, reports, segments
+from ebbwatch.operators import cleaning, feed, labels, quality, reports, segments, updates
 from ebbwatch.operators.risk import RiskScorer
 from ebbwatch.plans.labels import read_labelled_base
 from ebbwatch.plans.risk import write_tiers
-from ebbwatch.sources.delivery import read_delivery
+from ebbwatch.sources.delivery import Delivery, read_delivery
 from ebbwatch.sources.tables import read_table
+from tests.tables import frame
 
 
 @pytest.fixture
@@ -69,3 +70,31 @@ def test_one_tier_is_read_without_the_others(spark, sample_dir, tmp_path, plan_o
     tiers = write_tiers(*read_labelled_base(spark, sample_dir), f"{tmp_path}/tiers")
     plan = plan_of(tiers.where("risk_tier = 'High risk'"))
     assert re.search(r"PartitionFilters: .*High risk", plan)
+
+
+def test_a_run_scans_its_customers_once_for_labels_and_once_for_reports(spark, sample_dir, plan_of):
+    customers, clusters = read_labelled_base(spark, sample_dir)
+    assert plan_of(labels.all_labels(customers, clusters)).count("ReadSchema") == 1
+    rolled_up = reports.all_reports(customers).values()
+    assert not any("ReadSchema" in plan_of(report) for report in rolled_up)
+
+
+def test_merging_a_small_delivery_shuffles_no_standing_row(cluster, sample_dir, plan_of):
+    standing = read_table(cluster, sample_dir, "subscribers")
+    assert shuffled_columns(plan_of(updates.merge_customers(standing, standing.limit(5)))) == []
+
+
+def test_copies_are_dropped_before_they_multiply(spark):
+    names = "raw_customers", "raw_services", "raw_contracts"
+    copies = Delivery(*(frame(spark, name, [{"customer_id": "a"}] * 20_000) for name in names))
+    assert cleaning.clean_delivery(copies, distinct=True).count() == 1
+
+
+def test_monthly_states_shuffle_no_text(spark, sample_dir, plan_of):
+    plan = plan_of(feed.monthly_states(read_table(spark, sample_dir, "contract_feed")))
+    assert not any("description" in name for names in shuffled_columns(plan) for name in names)
+
+
+def test_screening_carries_each_text_once(spark, sample_dir, plan_of):
+    plan = plan_of(quality.screen_customers(read_delivery(spark, sample_dir)))
+    assert "partial_min(contracts" in plan and "partial_max(contracts" not in plan
