@@ -5,25 +5,31 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch import plans, streaming
+from ebbwatch.functions.churn import RISK_THRESHOLD_PERCENT
+from ebbwatch.functions.segments import FAMILIES
 from ebbwatch.operators.cleaning import clean_delivery
+from ebbwatch.operators.tenure_clusters import CLUSTERS_PER_SEGMENT
 from ebbwatch.plans import updates
+from ebbwatch.plans.backfill import backfill_deliveries
 from ebbwatch.plans.end_to_end import STAGES, ChurnRun
 from ebbwatch.plans.export import export_descriptions
 from ebbwatch.plans.labels import read_cluster_labels
 from ebbwatch.plans.landing import load_raw_tables
 from ebbwatch.plans.quality import screen_delivery
+from ebbwatch.plans.refit import refit_family
 from ebbwatch.plans.resumable import ResumableRun
 from ebbwatch.plans.risk import write_tiers
 from ebbwatch.session import start_session
 from ebbwatch.sources import schemas
-from ebbwatch.sources.csv_files import read_landed_lines
-from ebbwatch.sources.delivery import RAW_FORMATS, read_delivery
-from ebbwatch.sources.tables import MissingColumnError, read_parquet, write_table
+from ebbwatch.sources.csv_files import read_delivery_lines, read_landed_lines
+from ebbwatch.sources.delivery import RAW_FORMATS, Delivery, RawPaths, read_delivery
+from ebbwatch.sources.tables import MissingColumnError, read_parquet, read_table, write_table
 from ebbwatch.sources.versions import SnapshotTable
 from ebbwatch.streaming.cleaning import CustomerAssembly
 from ebbwatch.streaming.contracts import ContractHistory, LatestContracts, StatusChanges
@@ -62,8 +68,7 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the billing export as a delivery of descriptions."""
-    options = {"multiline": args.multiline, "overwrite": args.overwrite}
-    export_descriptions(spark, args.export_csv, args.raw_dir, **options)
+    export_descriptions(spark, args.export_csv, args.raw_dir, overwrite=args.overwrite)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,7 +80,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split a delivery into sound customers and a quarantine."""
-    delivery = read_delivery(spark, args.raw_dir, args.raw_format)
+    delivery = read_delivery(spark, _raw(args), args.raw_format)
     _show_counts(screen_delivery(delivery, args.output, overwrite=args.overwrite), "status")
 
 
@@ -83,7 +88,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take a delivery through cleaning, reports and labels to risk tiers."""
     run = ChurnRun(
         spark,
-        args.raw_dir,
+        _raw(args),
         args.cleaned_dir,
         args.processed_dir,
         raw_format=args.raw_format,
@@ -96,20 +101,36 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         read_parquet(spark, run.path("summary")).show()
 
 
+def _refit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit one family of an earlier run anew, and rebuild its tiers and summary."""
+    customers = read_table(spark, args.cleaned_dir, "subscribers")
+    options = {"k": args.clusters, "threshold_percent": args.threshold, "overwrite": args.overwrite}
+    refit_family(customers, args.family, args.processed_dir, **options)
+    read_parquet(spark, f"{args.processed_dir}/summary").show()
+
+
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or continue a run from a delivery to its summary."""
     centers = read_parquet(spark, args.centers, schemas.TENURE_CENTERS) if args.centers else None
-    ResumableRun(spark, args.raw_dir, args.run_dir, centers, args.raw_format).summary().show()
+    ResumableRun(spark, _raw(args), args.run_dir, centers, args.raw_format).summary().show()
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a delivery's active customers by tier, under the labels of an earlier run."""
     clusters = read_cluster_labels(spark, args.labels_dir)
-    customers = clean_delivery(read_delivery(spark, args.raw_dir, args.raw_format))
+    customers = clean_delivery(read_delivery(spark, _raw(args), args.raw_format))
     tiers = write_tiers(customers, clusters, args.output, overwrite=args.overwrite)
     _show_counts(tiers, "risk_tier")
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take one delivery's three files to tiers beside other deliveries, with a quarantine."""
+    paths = {kind: getattr(args, kind) for kind in Delivery._fields}
+    lines = read_delivery_lines(spark, args.name, paths)
+    clusters = read_cluster_labels(spark, args.labels_dir)
+    backfill_deliveries(lines, clusters, args.output, overwrite=args.overwrite).show()
+
+
 def _create_base(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a standing customer table from a clean table."""
     updates.create_base(read_parquet(spark, args.clean_table, schemas.SUBSCRIBERS), args.base)
@@ -117,7 +138,7 @@ def _create_base(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean a delivery and upsert it into a standing customer table."""
-    delivery = read_delivery(spark, args.raw_dir, args.raw_format)
+    delivery = read_delivery(spark, _raw(args), args.raw_format)
     _show_counts(updates.merge_delivery(SnapshotTable(spark, args.base), delivery), "change")
 
 
@@ -143,6 +164,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.start(args.every).awaitTermination()
 
 
+def _raw(args: argparse.Namespace) -> RawPaths:
+    if not args.files:
+        return args.raw_dir
+    return [path if ":/" in path else posixpath.join(args.raw_dir, path) for path in args.files]
+
+
 def _show_counts(rows: DataFrame, *keys: str) -> None:
     rows.groupBy(*keys).count().orderBy(*keys).show()
 
@@ -167,19 +194,22 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     export = command("export", _export, "export_csv", "raw_dir")
-    export.add_argument("--multiline", action="store_true", help="fields may hold line breaks")
     load = command("load", _load, "landing_dir", "raw_dir")
     screen = command("screen", _screen, "raw_dir", "output")
 
     run = command("run", _run, "raw_dir", "cleaned_dir", "processed_dir")
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
-    run.add_argument("--clusters", type=int, help="tenure clusters per segment")
-    run.add_argument("--threshold", type=int, help="churn percentage that makes a cluster a risk")
-    run.set_defaults(clusters=ChurnRun.clusters_per_segment, threshold=ChurnRun.threshold_percent)
+    refit = command("refit", _refit, "cleaned_dir", "processed_dir")
+    refit.add_argument("family", choices=FAMILIES)
+    for fit in (run, refit):
+        fit.add_argument("--clusters", type=int, help="tenure clusters per segment")
+        fit.add_argument("--threshold", type=int, help="churn percentage that marks a risk")
+        fit.set_defaults(clusters=CLUSTERS_PER_SEGMENT, threshold=RISK_THRESHOLD_PERCENT)
 
     resume = command("resume", _resume, "raw_dir", "run_dir")
     resume.add_argument("--centers", help="Parquet table of centers to use in place of a fit")
     score = command("score", _score, "raw_dir", "labels_dir", "output")
+    backfill = command("backfill", _backfill, "name", *Delivery._fields, "labels_dir", "output")
 
     command("create-base", _create_base, "clean_table", "base")
     merge = command("merge", _merge, "raw_dir", "base")
@@ -199,7 +229,13 @@ def _parser() -> argparse.ArgumentParser:
 
     for subparser in (screen, run, resume, score, merge):
         subparser.add_argument("--raw-format", choices=RAW_FORMATS, default="csv")
-    for subparser in (export, load, screen, run, score, query):
+        subparser.add_argument(
+            "--files",
+            nargs=3,
+            metavar=("CUSTOMERS", "SERVICES", "CONTRACTS"),
+            help="the delivery's own three paths, either within raw_dir or absolute",
+        )
+    for subparser in (export, load, screen, run, refit, score, backfill, query):
         subparser.add_argument("--overwrite", action="store_true", help="replace existing outputs")
     return parser
 

@@ -15,6 +15,9 @@ from ebbwatch.operators import cleaning, skew
 # Of two messages for one customer, the one that is greater in these columns holds the later state.
 MESSAGE_ORDER = ("changed_at", "feed_id")
 
+# A period of a customer's history ends when one of these changes.
+TERMS = ("churn", "monthly_cost", "contract_type", "payment_method")
+
 
 def addressed(messages: DataFrame) -> DataFrame:
     return messages.where(F.isnotnull("customer_id"))
@@ -53,7 +56,7 @@ def monthly_states(messages: DataFrame) -> DataFrame:
     A window over one customer's states is safe: even a reseller has only one per month.
     """
     dated = addressed(messages).withColumn("month", month_of(F.col("changed_at")))
-    return cleaning.parse_contracts(newest(dated, ["customer_id", "month"]))
+    return newest(cleaning.parse_contracts(dated), ["customer_id", "month"])
 
 
 def statuses(messages: DataFrame) -> DataFrame:
@@ -67,3 +70,45 @@ def with_status_change(history: DataFrame) -> DataFrame:
     differs = F.col("churn") != F.col("previous.churn")
     change = F.when(differs & churn.is_churned(), "cancelled").when(differs, "returned")
     return skew.with_previous(history, "customer_id", MESSAGE_ORDER).withColumn("change", change)
+
+
+def validity_periods(messages: DataFrame) -> DataFrame:
+    """Each customer's history as periods of equal `TERMS`, without gaps and with the last open.
+
+    Of messages for the same moment, the one with the greatest number corrects the others. Periods
+    are formed within each hour first. Only an hour's first and last can join those of other hours,
+    so even of a reseller's periods few are brought together.
+    """
+    counted = newest(cleaning.parse_contracts(addressed(messages)), ["customer_id", "changed_at"])
+    moment = F.col("changed_at")
+    singles = counted.select(
+        "customer_id",
+        F.struct(moment.cast("date"), F.hour(moment)).alias("part"),
+        F.struct(*TERMS).alias("terms"),
+        moment.alias("valid_from"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+        "feed_id",
+        F.lit(1).alias("messages"),
+    )
+    is_inner = (F.col("period_no") > 1) & F.isnotnull("valid_to")
+    by_hour = _join_equal_periods(singles).withColumn("part", F.when(is_inner, F.col("part")))
+    periods = _join_equal_periods(by_hour)
+    return periods.select("customer_id", "valid_from", "valid_to", "feed_id", "terms.*", "messages")
+
+
+def _join_equal_periods(periods: DataFrame) -> DataFrame:
+    """Within a customer's `part`, an open period takes in the next if equal, else ends at it."""
+    in_order = Window.partitionBy("customer_id", "part").orderBy("valid_from")
+    open_terms = F.lag(F.when(F.isnull("valid_to"), F.col("terms"))).over(in_order)
+    return (
+        periods.withColumn("is_new", ~F.col("terms").eqNullSafe(open_terms))
+        .withColumn("period_no", F.count_if("is_new").over(in_order))
+        .groupBy("customer_id", "part", "period_no", "terms")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max("valid_to").alias("valid_to"),
+            F.min_by("feed_id", "valid_from").alias("feed_id"),
+            F.sum("messages").alias("messages"),
+        )
+        .withColumn("valid_to", F.coalesce("valid_to", F.lead("valid_from").over(in_order)))
+    )

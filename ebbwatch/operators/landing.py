@@ -44,15 +44,15 @@ def without_spent_text(classified: DataFrame) -> DataFrame:
     return classified.withColumn("line_text", F.when(_has_status(*REJECTED), F.col("line_text")))
 
 
-def records(classified: DataFrame, kind: str) -> DataFrame:
-    """The loaded lines of one kind of file, as a table of its fields."""
+def records(classified: DataFrame, kind: str, *also: str) -> DataFrame:
+    """The loaded lines of one kind of file, as a table of its fields and the columns `also`."""
     values = [_value(position).alias(name) for position, name in enumerate(FILE_FIELDS[kind])]
-    return classified.where(_is_kind(kind) & _has_status(LOADED)).select(values)
+    return classified.where(_is_kind(kind) & _has_status(LOADED)).select(*values, *also)
 
 
-def rejected_lines(classified: DataFrame) -> DataFrame:
+def rejected_lines(classified: DataFrame, *also: str) -> DataFrame:
     rejected = classified.where(_has_status(*REJECTED))
-    return rejected.select(*FILE_KEY, "line_no", "line_text", "status")
+    return rejected.select(*FILE_KEY, "line_no", "line_text", "status", *also)
 
 
 def line_ledger(classified: DataFrame, kinds: Sequence[str]) -> DataFrame:

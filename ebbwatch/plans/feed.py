@@ -2,8 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.operators import feed_reports
-from ebbwatch.sources.tables import read_table
+from ebbwatch.operators import feed, feed_reports
+from ebbwatch.sources.storage import new_folder
+from ebbwatch.sources.tables import read_table, write_table
+
+
+def contract_history_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored table in which to look up a customer's status, price and terms at any moment."""
+    periods = feed.validity_periods(read_table(spark, data_dir, "contract_feed"))
+    return write_table(periods, new_folder(spark, "contract-periods"))
 
 
 def month_end_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,3 +72,18 @@ FROM contract_feed WHERE customer_id IS NOT NULL
 GROUP BY customer_id
 QUALIFY 100 * estimated_rows >= total_rows
 """
+
+VALIDITY_PERIODS = f"""
+WITH counted AS (
+    SELECT *, (churn, monthly_cost, contract_type, payment_method) AS terms
+    FROM {MESSAGES} WHERE customer_id IS NOT NULL
+    QUALIFY feed_id = max(feed_id) OVER (PARTITION BY customer_id, changed_at)),
+starts AS (
+    SELECT *, row_number() OVER history AS place, count(*) OVER (PARTITION BY customer_id) AS total
+    FROM counted WINDOW history AS (PARTITION BY customer_id ORDER BY changed_at)
+    QUALIFY terms IS DISTINCT FROM lag(terms) OVER history)
+SELECT customer_id, changed_at AS valid_from, lead(changed_at) OVER periods AS valid_to, feed_id,
+    churn, monthly_cost, contract_type, payment_method,
+    coalesce(lead(place) OVER periods, total + 1) - place AS messages
+FROM starts WINDOW periods AS (PARTITION BY customer_id ORDER BY changed_at)
+"""

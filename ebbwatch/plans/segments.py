@@ -36,3 +36,8 @@ def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of monthly cost and lifetime value by segment and status."""
     subscribers = read_table(spark, data_dir, "subscribers")
     return segments.quantiles(subscribers, ["monthly_cost", "total_charges"])
+
+
+def churn_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each customer attribute tells about churn, and so which deserve a family."""
+    return segments.churn_drivers(read_table(spark, data_dir, "subscribers"))

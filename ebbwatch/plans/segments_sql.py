@@ -49,3 +49,24 @@ SELECT * EXCLUDE (p, q),
     sum(drift) OVER (PARTITION BY family) AS family_drift
 FROM shares
 """
+
+CHURN_DRIVERS = f"""
+WITH attributes AS (
+    SELECT unnest(['gender', 'senior', 'partner', 'dependents', 'amount_services',
+        'months_subscribed', 'monthly_cost', 'contract_type', 'payment_method']) AS attribute,
+        unnest(range(1, 10)) AS place),
+known AS (
+    SELECT churn, [gender, senior::VARCHAR, partner::VARCHAR, dependents::VARCHAR,
+        amount_services::VARCHAR, coalesce(months_subscribed::VARCHAR, ''), coalesce(segment, ''),
+        contract_type, payment_method] AS own
+    FROM {by_family("subscribers")} WHERE family = 'charge' AND churn IS NOT NULL),
+gains AS (
+    SELECT attribute, count(DISTINCT own[place]) AS levels, entropy(churn) AS bits,
+        entropy(churn) + entropy(own[place]) - entropy(churn || own[place]) AS gain,
+        if(gain >= 1e-12, gain, 0) AS information_gain
+    FROM attributes LEFT JOIN known ON true GROUP BY attribute)
+SELECT attribute, levels, information_gain, information_gain / nullif(bits, 0) AS gain_share,
+    (SELECT 1 + count(*) FROM gains WHERE information_gain > g.information_gain + 1e-12)::INT
+        AS driver_rank
+FROM gains g
+"""

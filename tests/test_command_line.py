@@ -3,6 +3,8 @@
 import pytest
 
 from ebbwatch import cli
+from ebbwatch.plans.backfill import OUTPUTS
+from ebbwatch.plans.labels import read_labelled_base, write_cluster_labels
 from ebbwatch.plans.reports_sql import HEADLINE_FIGURES
 from ebbwatch.plans.updates_sql import MERGED_CUSTOMERS, UPDATED_CUSTOMERS
 from ebbwatch.sources.csv_files import write_csv
@@ -36,7 +38,9 @@ def test_command_line_takes_an_export_to_its_summary(spark, sample_dir, tmp_path
     summaries = (f"{tmp_path}/resumed/summary/*/*", f"{processed}/summary")
     assert_same_rows(*(spark.read.parquet(path).drop("risk_tier") for path in summaries))
 
-    cli.main(["score", raw, f"{processed}/labels", f"{tmp_path}/scored"])
+    cli.main(["refit", cleaned, processed, "payment", "--clusters", "2", "--overwrite"])
+    files = ["--files", "raw/raw_customers.csv", "raw/raw_services.csv", f"{raw}/raw_contracts.csv"]
+    cli.main(["score", str(tmp_path), f"{processed}/labels", f"{tmp_path}/scored", *files])
     assert_same_rows(*map(spark.read.parquet, (f"{tmp_path}/scored", f"{processed}/tiers")))
 
     cli.main(["query", "dashboard_summary", cleaned, "--output", f"{tmp_path}/figures"])
@@ -90,3 +94,26 @@ def test_command_line_applies_the_feed_to_the_base(spark, odd_dir, tmp_path, bas
 def test_command_line_creates_a_base_only_once(odd_dir, base):
     with pytest.raises(SystemExit, match="exists"):
         cli.main(["create-base", f"{odd_dir}/subscribers.parquet", base])
+
+
+def test_backfilling_a_delivery_again_replaces_only_its_own_outputs(spark, odd_dir, tmp_path):
+    write_cluster_labels(read_labelled_base(spark, odd_dir).clusters, f"{tmp_path}/labels")
+    for name, lines in LANDED_FILES.items():
+        (tmp_path / name.replace("/", "-")).write_text("\n".join(lines))
+
+    def backfill(name, customers, *options):
+        kinds = customers, "services-all", "contracts-all"
+        paths = [f"{tmp_path}/{kind}.csv" for kind in kinds]
+        cli.main(["backfill", name, *paths, f"{tmp_path}/labels", f"{tmp_path}/out", *options])
+
+    backfill("2025/May", "customers-first")
+    backfill("", "customers-first")
+    with pytest.raises(SystemExit, match="exists"):
+        backfill("", "customers-second")
+    backfill("", "customers-second", "--overwrite")
+
+    quarantine, *customers = (spark.read.parquet(f"{tmp_path}/out/{name}") for name in OUTPUTS)
+    assert_same_rows(quarantine.select("delivery", "line_no"), [("2025/May", 4), ("", 3)])
+    for stored in customers:
+        expected = [("2025/May", "a"), ("2025/May", "b"), ("", "b")]
+        assert_same_rows(stored.select("delivery", "customer_id"), expected)

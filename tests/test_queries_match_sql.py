@@ -3,6 +3,8 @@
 import pytest
 
 from ebbwatch.plans import (
+    backfill,
+    backfill_sql,
     cleaning,
     cleaning_sql,
     clustering,
@@ -53,6 +55,7 @@ SQL = {
     segments.segment_membership: segments_sql.MEMBERSHIPS,
     segments.segment_tenure_histogram: segments_sql.TENURE_HISTOGRAM,
     segments.segment_churn_rates: segments_sql.SEGMENT_CHURN_RATES,
+    segments.churn_driver_ranking: segments_sql.CHURN_DRIVERS,
     segments.delivery_segment_drift: segments_sql.SEGMENT_DRIFT,
     clustering.cluster_silhouette: clustering_sql.SILHOUETTES,
     labels.stored_cluster_churn_rates: labels_sql.CLUSTER_CHURN_RATES,
@@ -72,6 +75,8 @@ SQL = {
     updates.merge_delivery_into_subscribers: updates_sql.MERGED_CUSTOMERS,
     updates.apply_contract_feed: updates_sql.UPDATED_CUSTOMERS,
     updates.tier_migration: updates_sql.TIER_MOVES,
+    backfill.backfill_landed_deliveries: backfill_sql.DELIVERY_LEDGER,
+    feed.contract_history_periods: feed_sql.VALIDITY_PERIODS,
     feed.month_end_dashboard: feed_sql.MONTH_END_FIGURES,
     feed.monthly_revenue_movements: feed_sql.REVENUE_MOVEMENTS,
     feed.win_back_report: feed_sql.WIN_BACKS,
@@ -86,6 +91,7 @@ JOINS_ON_IDS = [
     updates.merge_delivery_into_subscribers,
     updates.apply_contract_feed,
     updates.tier_migration,
+    backfill.backfill_landed_deliveries,
     feed.approx_frequent_customers,
 ]
 
