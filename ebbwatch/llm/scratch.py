@@ -30,15 +30,9 @@ def keep(frame: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_table(frame: DataFrame) -> Iterator[DataFrame]:
     """Store a large result as Parquet in a new folder, which is removed when the block ends."""
-    spark = frame.sparkSession
-    folder = storage.new_folder(spark, "scratch")
-    try:
-        with _settings(spark, _STEP_SETTINGS):
-            frame.write.options(**_TABLE_OPTIONS).parquet(folder)
-            yield spark.read.schema(frame.schema).parquet(folder)
-    finally:
-        file_system, location = storage.locate(spark, folder)
-        file_system.delete(location, True)
+    with _settings(frame.sparkSession, _STEP_SETTINGS):
+        with storage.scratch_table(frame, **_TABLE_OPTIONS) as stored:
+            yield stored
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -17,7 +17,8 @@ NOTICES = {
 
 def test_every_template_and_notice_is_found_at_any_offset(spark, tmp_path):
     cases = [*NOTICES.items()] * 5 + [(template.text, template.license) for template in TEMPLATES]
-    texts = [f"{prose(no, no % 11)} {text} {prose(-no, no % 3)}" for no, (text, _) in enumerate(cases)]
+    numbered = enumerate(cases)
+    texts = [f"{prose(no, no % 11)} {text} {prose(1, no % 3)}" for no, (text, _) in numbered]
     result = queries.license_scan(spark, write_tables(tmp_path, documents=list(enumerate(texts))))
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
     for row, (text, license) in zip(sorted(result.collect()), cases, strict=True):
@@ -43,7 +44,8 @@ def test_odd_rows_and_the_strictest_license(spark, nothing_fits):
     rows = [*enumerate(ODD_TEXTS), (50, both), (None, "CC0 1.0"), (51, "CC0 1.0"), (51, "CC0 1.0")]
     result = licenses.scan_licenses(frame(spark, [*rows, (51, "another text")])).collect()
     assert len(result) == len(rows) + 1
-    assert sorted((row.doc_id or 0, len(row.matches), row.terms) for row in result if row.matches) == [
+    found = [(row.doc_id or 0, len(row.matches), row.terms) for row in result if row.matches]
+    assert sorted(found) == [
         (0, 1, "public-domain"),
         (50, 2, "reserved"),
         (51, 1, "public-domain"),

@@ -45,7 +45,7 @@ def near_copies():
 
 @pytest.mark.parametrize(
     "one, other",
-    [([1] * 6, [1, 1, 1, 0, 0, 1]), ([1, 0], [2, 0]), ([5, 3, 1], [7, 2, 0]), ([900, 4], [613, 90])],
+    [([1, 1, 1], [1, 0, 1]), ([1, 0], [2, 0]), ([5, 3, 1], [7, 2, 0]), ([900, 4], [613, 90])],
 )
 def test_signatures_estimate_weighted_similarity_without_bias(one, other):
     weights, size = np.array([one, other] * 150), 200

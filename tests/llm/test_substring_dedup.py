@@ -35,8 +35,8 @@ def overlapping_corpus():
     passage, base, line = prose(1, 70), prose(2, 300), "a line that very many pages have, é"
     texts = [*ODD_TEXTS, *ODD_TEXTS, base, base, "x" * 49, "x" * 49, "y" * 50, "y" * 50]
     texts += [edited(base, seed, 8) for seed in range(12)]
-    texts += [f"{prose(no, 9)} {passage[no % 60 :]} {prose(-no, 5)}" for no in range(100, 140)]
-    texts += [f"{prose(no, 12)} {line} {prose(no % 3, 2)} {prose(-no, 9)}" for no in range(200, 260)]
+    texts += [f"{prose(no, 9)} {passage[no % 60 :]} {prose(9 * no, 5)}" for no in range(100, 140)]
+    texts += [f"{prose(n, 12)} {line} {prose(n % 3, 2)} {prose(9 * n, 9)}" for n in range(200, 260)]
     texts += [f"{prose(3, 30)} " * 3, prose(4, 15_000), f"{base} {prose(4, 15_000)[31_000:70_000]}"]
     random.Random(0).shuffle(texts)
     return list(enumerate(texts, -20))

@@ -70,7 +70,8 @@ def test_files_are_plain_warc_and_roll_over(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "FILE_BYTES", 1)
     pages = frame(spark, [(1, "http://a.example/", "<p>hi"), (2, None, "<p>hi")], "pages")
     manifest = warc.write_pages(pages.coalesce(1), f"{tmp_path}/out").orderBy("file").collect()
-    response, revisit = (gzip.decompress((tmp_path / "out" / m.file).read_bytes()) for m in manifest)
+    files = [tmp_path / "out" / entry.file for entry in manifest]
+    response, revisit = (gzip.decompress(file.read_bytes()) for file in files)
     header, _, block = response.partition(b"\r\n\r\n")
     assert header.startswith(b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:")
     assert header.endswith(b"Content-Length: %d" % (len(block) - 4))
@@ -86,7 +87,7 @@ def test_foreign_archives_are_read_and_damage_is_reported(spark, tmp_path):
     rows = warc.read_chunks(spark, str(tmp_path)).collect()
     assert [(row.record_type, row.data) for row in rows] == [("resource", b"abc")] * 3
 
-    for damaged, complaint in ((record[:-5], "cut off"), (record.replace(b"abc", b"abd"), "digest")):
+    for damaged, complaint in ((record[:-5], "cut off"), (record.replace(b"bc", b"cb"), "digest")):
         (tmp_path / "a b.warc").write_bytes(damaged)
         with pytest.raises(PythonException, match=complaint):
             warc.read_chunks(spark, str(tmp_path)).collect()
