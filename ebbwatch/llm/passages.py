@@ -1,8 +1,8 @@
 """Passages of documents, and a screen that keeps those which may also occur in another document.
 
 A window is a string of the least length that counts as a repeat. Its anchor is the least hash among
-its substrings of about half that length (Schleimer et al. 2003). Equal windows have equal anchors,
-and a dozen neighbouring windows share one. So a shuffle of anchors, far smaller than one of
+its substrings of two thirds that length (Schleimer et al. 2003). Equal windows have equal anchors,
+and about ten neighbouring windows share one. So a shuffle of anchors, far smaller than one of
 windows, proves most of a corpus to be unique. A clash of hashes can only let more text pass.
 """
 
@@ -23,6 +23,9 @@ from ebbwatch.llm.scratch import shuffle_partitions
 
 MIN_WINDOW = 16
 
+# The number of an anchor's occurrences is kept in a byte. This value stands for any greater one.
+COUNTLESS = 255
+
 # Long texts are cut into overlapping segments of this many windows, so a place takes 15 bits.
 _SEGMENT = 2**15
 _TEXT_BYTES_PER_BUCKET = 2**23
@@ -30,7 +33,7 @@ _CACHED_WINDOWS = 2**15
 # An anchor that one batch holds more often than this passes without being brought together.
 _FREQUENT = 4
 _ANCHOR_TYPES = {"anchor": "<i4", "doc_id": "<i8", "first": "<i4", "count": "<u2", "passes": "?"}
-_SHARED = "doc_id bigint, start int, stretch int, anchor int"
+_SHARED = "doc_id bigint, start int, stretch bigint, anchor int"
 
 PASSAGE = "doc_id bigint, start int, data binary"
 
@@ -56,7 +59,7 @@ class Passages:
 
     def anchors(self) -> np.ndarray:
         """The anchor of the window at each place."""
-        n_words = min(4, self.window // 16)
+        n_words = min(4, self.window // 12)
         choices = self.window - 8 * n_words + 1
         words = eight_byte_view(self.text.values, self.window)
         factors = mix(np.arange(n_words, dtype=np.uint64)) | np.uint64(1)
@@ -98,6 +101,7 @@ def segments(documents: DataFrame, window: int) -> DataFrame:
 def suspect_windows(segments: DataFrame, window: int) -> DataFrame:
     """For each segment that has any, the `suspects`: stretches whose anchor another document has.
 
+    A stretch is one number made of its anchor's occurrences and its first and last place.
     `likeness` is the least such anchor, which segments with much in common are likely to share.
     """
     text_bytes = segments.agg(F.sum(F.length("data"))).first()[0] or 0
@@ -111,22 +115,34 @@ def suspect_windows(segments: DataFrame, window: int) -> DataFrame:
 
 
 def suspect_passages(segments: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
-    """The longest passages that consist of `suspect_windows`, each with its segment's likeness."""
+    """The longest passages that consist of `suspect_windows`, each with its segment's `likeness`.
+
+    `occurrences` has a byte per window, which tells how often the whole corpus has its anchor.
+    """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized(batches, "data"):
             passages = Passages.of(batch, window)
             rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["suspects"]))
-            firsts, lasts = np.divmod(batch["suspects"].flatten().to_numpy(), _SEGMENT)
+            totals, bounds = np.divmod(batch["suspects"].flatten().to_numpy(), _SEGMENT**2)
+            firsts, lasts = np.divmod(bounds, _SEGMENT)
             # Rows that share an id get each other's stretches, which may lie beyond their ends.
             counts = (np.minimum(lasts + 1, passages.text.lengths[rows]) - firsts).clip(0)
-            marked = np.zeros(len(passages.text.values), bool)
-            marked[ranges(passages.text.offsets[rows] + firsts, counts)] = True
-            firsts, counts = stretches(marked & passages.is_window())
-            likeness = batch["likeness"].take(passages.locate(firsts)[0])
-            yield pa.record_batch({**passages.cut(firsts, counts), "likeness": likeness})
-
-    return segments.join(suspects, ["doc_id", "start"]).mapInArrow(cut, f"{PASSAGE}, likeness int")
+            marks = np.zeros(len(passages.text.values), np.uint8)
+            windows = ranges(passages.text.offsets[rows] + firsts, counts)
+            np.maximum.at(marks, windows, np.repeat(totals.astype(np.uint8), counts))
+            is_suspect = (marks > 0) & passages.is_window()
+            firsts, counts = stretches(is_suspect)
+            yield pa.record_batch(
+                {
+                    **passages.cut(firsts, counts),
+                    "occurrences": Ragged.of_lengths(marks[is_suspect], counts).to_binary(),
+                    "likeness": batch["likeness"].take(passages.locate(firsts)[0]),
+                }
+            )
+
+    marked = segments.join(suspects, ["doc_id", "start"])
+    return marked.mapInArrow(cut, f"{PASSAGE}, occurrences binary, likeness int")
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -178,14 +194,19 @@ def _shared_anchors(bucket: pa.Table) -> pa.Table:
     )
     order = np.argsort(anchors)
     heads, sizes = runs(anchors[order])
-    telling = passes[order] | (doc_ids[order] != np.repeat(doc_ids[order[heads]], sizes))
-    shared = np.sort(order[np.repeat(np.logical_or.reduceat(telling, heads), sizes)])
+    is_foreign = doc_ids[order] != np.repeat(doc_ids[order[heads]], sizes)
+    totals = np.minimum(sizes, COUNTLESS) * np.logical_or.reduceat(is_foreign, heads)
+    totals[np.logical_or.reduceat(passes[order], heads)] = COUNTLESS
+    occurrences = np.empty(len(order), np.int64)
+    occurrences[order] = np.repeat(totals, sizes)
+    shared = np.flatnonzero(occurrences)
     within = firsts[shared] % _SEGMENT
+    bounds = within * _SEGMENT + within + counts[shared] - 1
     return pa.table(
         {
             "doc_id": doc_ids[shared],
             "start": firsts[shared] - within,
-            "stretch": within * _SEGMENT + within + counts[shared] - 1,
+            "stretch": occurrences[shared] * _SEGMENT**2 + bounds,
             "anchor": anchors[shared],
         }
     )

@@ -3,9 +3,9 @@
 1. The screen of `passages` sets aside the text that cannot be repeated.
 2. The rest is cut into shards of bounded size, with like documents side by side. In a shard's
    suffix array equal windows are neighbours, and all but those of the smallest id are repeats.
-3. The windows that are first in their shard leave it as pieces of text with their ranks, keyed by
-   anchor. The ranks make each shard's share of a key a sorted run, and the runs are merged by
-   binary search. Again, all but those of the smallest id are repeats.
+3. The windows that are first in their shard leave it, if their anchor also occurs outside, as
+   pieces of text with their ranks, keyed by anchor. The ranks make each shard's share of a key a
+   sorted run, and the runs are merged by binary search. Again, the smallest id keeps its windows.
 4. A key that too many documents share is merged in slices. What is first in a slice goes into
    another merge as single windows keyed by their own bytes, until no key needs slices.
 """
@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ebbwatch.llm.arrays import Ragged, changes, mix, offsets_of, ranges, runs
 from ebbwatch.llm.batches import add_columns, numbers, sized
 from ebbwatch.llm.passages import (
+    COUNTLESS,
     MIN_WINDOW,
     Passages,
     segments,
@@ -53,7 +54,7 @@ _FINDING = pa.schema(
         "key": pa.int64(),
     }
 )
-_RESULT = "removed array<struct<start: int, stop: int>>, kept binary"
+_SPANS = "array<struct<start: int, stop: int>>"
 
 
 def remove_repeats(
@@ -85,10 +86,12 @@ def remove_repeats(
         findings = shards.mapInArrow(search, from_arrow_schema(_FINDING))
         repeats = _repeats(findings, window, documents_per_slice)
 
-    spans = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("removed"))
+    listed = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    spans = listed.select("doc_id", F.arrow_udf(_join_spans, _SPANS)("spans").alias("removed"))
     rows = documents.drop("removed").select("doc_id", F.struct("*").alias("row"))
     marked = Lookup(spans, "doc_id").join(rows, "left").select("row.*", "removed")
-    return add_columns(marked, _RESULT, partial(_cut_out, whole_characters), ["text", "removed"])
+    cut_out = partial(_cut_out, whole_characters)
+    return add_columns(marked, f"removed {_SPANS}, kept binary", cut_out, ["text", "removed"])
 
 
 def _repeats(findings: DataFrame, window: int, documents_per_slice: int) -> DataFrame:
@@ -125,9 +128,20 @@ def _search_shards(
         is_repeat[windows], ranks[windows] = doc_ids > _least_per_run(doc_ids, classes), classes
         yield _spans(shard, is_repeat)
 
-        anchors, is_first = shard.anchors(), is_window & ~is_repeat
-        firsts, counts = stretches(is_first, anchors)
-        yield _pieces(shard, firsts, counts, ranks[is_first], anchors[firsts], number)
+        anchors = shard.anchors()
+        leaves = _occurs_outside(anchors, is_window, batch["occurrences"]) & ~is_repeat
+        firsts, counts = stretches(leaves, anchors)
+        yield _pieces(shard, firsts, counts, ranks[leaves], anchors[firsts], number)
+
+
+def _occurs_outside(anchors: np.ndarray, is_window: np.ndarray, in_corpus: pa.Array) -> np.ndarray:
+    """The windows of a shard whose anchor the corpus has more often than the shard does."""
+    firsts, counts = stretches(is_window, anchors)
+    totals = Ragged.from_binary(in_corpus).values[offsets_of(counts)[:-1]]
+    _, kinds, in_shard = np.unique(anchors[firsts], return_inverse=True, return_counts=True)
+    outside = is_window.copy()
+    outside[is_window] = np.repeat((in_shard[kinds] < totals) | (totals == COUNTLESS), counts)
+    return outside
 
 
 def _merge_shards(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,16 +225,19 @@ def _findings(**columns: object) -> pa.RecordBatch:
     return pa.record_batch(filled).cast(_FINDING)
 
 
-def _cut_out(whole_characters: bool, texts: pa.Array, spans: pa.Array) -> list[pa.Array]:
-    """Join the spans of each text where they overlap or touch, and keep the bytes outside them."""
-    text = Ragged.from_binary(texts)
-    rows = np.repeat(np.arange(len(text)), pc.list_value_length(spans).fill_null(0))
-    edges = spans.flatten().flatten()
-    starts, stops = (text.offsets[rows] + np.minimum(edge, text.lengths[rows]) for edge in edges)
+def _join_spans(spans: pa.Array) -> pa.Array:
+    """Sort each row's spans, and join those that overlap or touch."""
+    rows, starts, stops = _flat_spans(spans)
     order = np.lexsort([starts, rows])
-    rows, starts, reach = rows[order], starts[order], np.maximum.accumulate(stops[order])
+    rows, starts = rows[order], starts[order]
+    reach = np.maximum.accumulate(rows << 32 | stops[order]) - (rows << 32)
     opens = changes(rows) | (starts > np.roll(reach, 1))
-    rows, starts, stops = rows[opens], starts[opens], reach[np.roll(opens, -1)]
+    return _span_lists(len(spans), rows[opens], starts[opens], reach[np.roll(opens, -1)])
+
+
+def _cut_out(whole_characters: bool, texts: pa.Array, spans: pa.Array) -> list[pa.Array]:
+    text, (rows, *edges) = Ragged.from_binary(texts), _flat_spans(spans)
+    starts, stops = (text.offsets[rows] + np.minimum(edge, text.lengths[rows]) for edge in edges)
     if whole_characters:
         continues = np.append(text.values >> 6 == 0b10, False)
         for _ in range(3):
@@ -230,9 +247,19 @@ def _cut_out(whole_characters: bool, texts: pa.Array, spans: pa.Array) -> list[p
     is_kept = np.ones(len(text.values), bool)
     is_kept[ranges(starts, stops - starts)] = False
     lost = np.bincount(rows, stops - starts, len(text)).astype(np.int64)
-    edges = [(edge - text.offsets[rows]).astype(np.int32) for edge in (starts, stops)]
-    removed = pa.ListArray.from_arrays(
-        offsets_of(np.bincount(rows, minlength=len(text))),
-        pa.StructArray.from_arrays(edges, ["start", "stop"]),
-    )
-    return [removed, Ragged.of_lengths(text.values[is_kept], text.lengths - lost).to_binary()]
+    return [
+        _span_lists(len(text), rows, starts - text.offsets[rows], stops - text.offsets[rows]),
+        Ragged.of_lengths(text.values[is_kept], text.lengths - lost).to_binary(),
+    ]
+
+
+def _flat_spans(lists: pa.Array) -> list[np.ndarray]:
+    """The row, start and stop of every span."""
+    rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0))
+    return [rows, *map(np.asarray, lists.flatten().flatten())]
+
+
+def _span_lists(count: int, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    edges = [edge.astype(np.int32) for edge in (starts, stops)]
+    spans = pa.StructArray.from_arrays(edges, ["start", "stop"])
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=count)), spans)
