@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.arrays import runs
 from ebbwatch.llm.batches import add_columns, broadcast, numbers, sized
 from ebbwatch.llm.boosting import CalibratedForests
 from ebbwatch.llm.samples import labelled_sample
@@ -25,9 +24,9 @@ MAX_TERMS = 200_000
 THRESHOLD = 0.3
 
 _FOLDS = 4
-_LEAST_TOXIC_TEXTS = 2
+_LEAST_TOXIC_USES = 2
 _CONFIDENCE = 2.5
-_CELLS = [f"texts_{label}_{fold}" for label in (0, 1) for fold in range(_FOLDS)]
+_CELLS = [f"uses_{label}_{fold}" for label in (0, 1) for fold in range(_FOLDS)]
 
 
 @dataclass(frozen=True)
@@ -66,7 +65,7 @@ def fit_toxicity(
     """Learn from at most `sample_size` documents that `labels` marks as `toxic` (1) or not (0).
 
     The sample's texts stay on the executors. Only their features, and the counts of the `max_terms`
-    terms that most toxic texts hold, are collected. Equal texts count once. Null and contradicting
+    terms that toxic texts use most, are collected. Equal texts count once. Null and contradicting
     labels are ignored. With labels of one kind only, every text scores that label; with none, 0.
     """
     texts = labelled_sample(documents, labels, "toxic", sample_size)
@@ -81,9 +80,9 @@ def fit_toxicity(
 
 
 def _lexicon(terms: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> Lexicon:
-    """A term's strength is Wilson's lower bound on the share of toxic texts among those with it.
+    """A term's strength is Wilson's lower bound on the share of its uses that are in toxic texts.
 
-    It is scaled so that the share among the texts with any of the terms counts as nothing.
+    It is scaled so that the share which the commonest terms have counts as nothing.
     """
     seen, spread = (clean + toxic).clip(1), _CONFIDENCE**2
     doubt = _CONFIDENCE * np.sqrt(toxic * clean / seen + spread / 4)
@@ -95,30 +94,32 @@ def _lexicon(terms: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> Lexicon
 
 
 def _term_counts(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms of several toxic texts, and the texts that hold them by label, fold and term."""
-    in_toxic = _count_texts(sample.where(F.col("label") == 1), None)
-    frequent = in_toxic.select("term", sum(map(F.col, _CELLS)).alias("texts"))
-    frequent = frequent.where(F.col("texts") >= _LEAST_TOXIC_TEXTS).orderBy(F.desc("texts"), "term")
+    """The terms that toxic texts use repeatedly, and their uses by label, fold and term."""
+    in_toxic = _count_uses(sample.where(F.col("label") == 1), None)
+    frequent = in_toxic.select("term", sum(map(F.col, _CELLS)).alias("uses"))
+    frequent = frequent.where(F.col("uses") >= _LEAST_TOXIC_USES).orderBy(F.desc("uses"), "term")
     candidates = frequent.limit(max_terms).toArrow()["term"].to_numpy().view(np.uint64)
-    terms, *cells = numbers(_count_texts(sample, Lexicon(candidates)).toArrow(), "term", *_CELLS)
+    terms, *cells = numbers(_count_uses(sample, Lexicon(candidates)).toArrow(), "term", *_CELLS)
     return terms.view(np.uint64), np.stack(cells).reshape(2, _FOLDS, -1)
 
 
-def _count_texts(sample: DataFrame, only: Lexicon | None) -> DataFrame:
+def _count_uses(sample: DataFrame, only: Lexicon | None) -> DataFrame:
+    """A text uses a term once for each of its different words that has it."""
     wanted = broadcast(sample.sparkSession, only)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized(batches, "text"):
             reading = Reading.of(batch["text"])
-            found, rows = reading.terms, np.broadcast_to(reading.words.rows, reading.terms.shape)
+            rows = reading.words.rows
+            _, distinct = np.unique(reading.terms[0] + rows.view(np.uint64), return_index=True)
+            found = reading.terms[:, distinct]
             is_wanted = (found != found[0]) | (np.arange(len(found)) == 0)[:, None]
             if wanted.value is not None:
                 is_wanted[is_wanted] = wanted.value.strengths(found[is_wanted]) > 0
             terms, numbered = np.unique(found[is_wanted], return_inverse=True)
-            pairs = np.sort(numbered * len(batch) + rows[is_wanted])
-            term, row = np.divmod(pairs[runs(pairs)[0]], len(batch))
             labels, folds = numbers(batch, "label", "fold")
-            cells = (labels * _FOLDS + folds)[row] * len(terms) + term
+            own_cells = np.broadcast_to((labels * _FOLDS + folds)[rows[distinct]], found.shape)
+            cells = own_cells[is_wanted] * len(terms) + numbered
             counts = np.bincount(cells, minlength=len(_CELLS) * len(terms))
             columns = [terms.view(np.int64), *counts.reshape(len(_CELLS), -1)]
             yield pa.record_batch(columns, names=["term", *_CELLS])
