@@ -87,7 +87,8 @@ def write_table(
     spark = frame.sparkSession
     with replacing(spark, path, overwrite=overwrite) as target:
         frame.write.partitionBy(*partition_by).parquet(target)
-    return spark.read.schema(frame.schema).parquet(path).select(frame.columns)
+    quoted = (f"`{name.replace('`', '``')}`" for name in frame.columns)
+    return spark.read.schema(frame.schema).parquet(path).select(*quoted)
 
 
 def sorted_writer(frame: DataFrame, key: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
