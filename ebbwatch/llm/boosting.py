@@ -105,7 +105,9 @@ def _grow(bins: np.ndarray, gradients: np.ndarray, curvatures: np.ndarray) -> li
         )
         left = pull**2 / (mass + _REGULARIZATION)
         right = (pull[..., -1:] - pull) ** 2 / (mass[..., -1:] - mass + _REGULARIZATION)
-        feature, cut = np.divmod((left + right).reshape(width, -1).argmax(axis=1), _BINS)
+        # In single precision, gains that differ only by rounding are equal, and the first wins.
+        gains = (left + right).astype(np.float32).reshape(width, -1)
+        feature, cut = np.divmod(gains.argmax(axis=1), _BINS)
         nodes = 2 * nodes + (bins[np.arange(n_rows), feature[nodes]] > cut[nodes])
         features.append(feature)
         cuts.append(cut)

@@ -29,8 +29,8 @@ DISGUISED = b"oieastasiu"
 # Learned terms are counted at each of these strengths.
 STRENGTHS = (0.3, 0.5, 0.7, 0.85, 0.95)
 
+# The most direct signs come first, as a tree takes the first of features that split equally well.
 FEATURES = (
-    "log_words",
     "insult_density",
     "insult_count",
     *(f"lexicon_density_{strength}" for strength in STRENGTHS),
@@ -43,6 +43,7 @@ FEATURES = (
     "exclamation_rate",
     "disguise_rate",
     "stretch_rate",
+    "log_words",
 )
 
 _STEM_BYTES = range(4, 9)
@@ -140,7 +141,6 @@ class Features:
         tripled = np.flatnonzero((data[2:] == data[1:-1]) & (data[2:] == data[:-2]))
         inside = ~np.isin(tripled, [text.offsets - 1, text.offsets - 2])
         columns = [
-            np.log1p(n_words),
             per_word(hits, is_insult[hits]),
             np.bincount(rows[hits], is_insult[hits], len(text)),
             *(per_word(hits, strengths[hits] >= strength) for strength in STRENGTHS),
@@ -151,6 +151,7 @@ class Features:
             *(_rate(original, np.flatnonzero(kind[original.values])) for kind in _COUNTED_BYTES),
             _rate(text, reading.disguises),
             _rate(text, tripled[inside & _IS_LETTER[data[tripled]]]),
+            np.log1p(n_words),
         ]
         return np.stack(columns, axis=1)
 
