@@ -149,7 +149,9 @@ def _band_keys(rows: DataFrame, bands: Sequence[Column]) -> DataFrame:
     """A row for each window and band of `hashes`, at the row's `scale` and `stride`."""
 
     def by_scale(values: Sequence[object]) -> Column:
-        return first_true((F.col("scale") == no, value) for no, value in enumerate(values))
+        """Never null. A join would test a key that may be null, and compute it twice for that."""
+        cases = [(F.col("scale") == no, value) for no, value in enumerate(values)]
+        return first_true(cases[:-1], default=values[-1])
 
     def key(banding: Banding) -> Column:
         window = [F.col(f"hash_{no}") for no in range(banding.width)]
