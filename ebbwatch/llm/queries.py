@@ -21,16 +21,24 @@ from ebbwatch.llm import (
     toxicity,
     warc,
 )
-from ebbwatch.sources.storage import new_folder
+from ebbwatch.sources.storage import locate, new_folder
 from ebbwatch.sources.tables import read_parquet
 
 END_OF_DOCUMENT = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 
+# A file of these many bytes is usually one row group, yet long work for a single task.
+_UNSPLIT = range(2**22, 2**27)
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_parquet(spark, f"{data_dir}/{table}.parquet")
+    """A table of the folder. One that is too small for Spark to split is dealt to all cores."""
+    path, cores = f"{data_dir}/{table}.parquet", spark.sparkContext.defaultParallelism
+    rows = read_parquet(spark, path)
+    file_system, location = locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return rows.repartition(cores) if status.isFile() and status.getLen() in _UNSPLIT else rows
 
 
 def standard_vocabulary(tokenizer_dir: str | None = None) -> byte_bpe.Vocabulary:
