@@ -15,6 +15,10 @@ from ebbwatch.llm.arrays import slices_up_to
 # Working arrays take some tens of times the bytes of the text that they describe.
 BATCH_BYTES = 2**21
 
+# Spark would send batches of 64 MB, of which the JVM and Python then hold several copies per task.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 3_900_000
+
 
 def sized(
     batches: Iterable[pa.RecordBatch], column: str | int, limit: int = BATCH_BYTES
@@ -24,6 +28,8 @@ def sized(
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy()
         for rows in slices_up_to(sizes, limit):
             yield batch[rows]
+    # The worker outlives its task, and the next one may need the memory for numpy instead.
+    pa.default_memory_pool().release_unused()
 
 
 def numbers(batch: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
@@ -50,7 +56,9 @@ def add_columns(
     """Append the columns `schema`, which `compute` makes from the Arrow arrays of `inputs`.
 
     Batches are sized by the first input. Columns that have a new column's name are replaced.
+    The result is computed later, so the session keeps the smaller Arrow batches that this sets.
     """
+    rows.sparkSession.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     added = StructType.fromDDL(schema)
     replaced = {name.lower() for name in (*added.names, *drop)}
     kept = {no: name for no, name in enumerate(rows.columns) if name.lower() not in replaced}

@@ -25,6 +25,7 @@ from ebbwatch.llm.pretokens import SPLIT_PATTERN, ChunkEncoder
 MAX_VOCABULARY = 2**21
 
 _NO_RANK = _PADDING = np.iinfo(np.int32).max
+_REMEMBERED_WORDS = 170_000
 
 # A row takes a round per merge, so its cost grows with the square of its length. Longer pieces
 # take the same merges in the same order from a heap.
@@ -63,7 +64,7 @@ class Vocabulary(ChunkEncoder):
     """Tokens by rank, which is both their id and the order in which they are merged."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        super().__init__("<u4", by_words=pattern == SPLIT_PATTERN)
+        super().__init__("<u4", by_words=pattern == SPLIT_PATTERN, capacity=_REMEMBERED_WORDS)
         single_bytes = [bytes([value]) for value in range(256)]
         if not all(token in ranks for token in single_bytes):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")

@@ -10,7 +10,6 @@ from ebbwatch.llm.arrays import Ragged
 # The split pattern of the public byte-level vocabularies: merges never cross its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_CHUNKS = 690_000
 _LONGEST_REMEMBERED = 48
 
 # In UTF-8, the last byte but one of every white space character beyond ASCII is one of these.
@@ -18,15 +17,16 @@ _WIDE_SPACE_BYTES = (0xC2, 0x80, 0x81, 0x9A)
 
 
 class ChunkEncoder(ABC):
-    """Turns texts into ids of `dtype` chunk by chunk, and remembers a bounded number of chunks.
+    """Turns texts into ids of `dtype` chunk by chunk, and remembers up to `capacity` chunks.
 
     `by_words` may be set only if the tokenizer splits by `SPLIT_PATTERN`. Otherwise each text is
     one chunk. As a broadcast value, an encoder keeps its memory from one task to the next.
     """
 
-    def __init__(self, dtype: str, by_words: bool):
+    def __init__(self, dtype: str, by_words: bool, capacity: int):
         self.dtype = dtype
         self._by_words = by_words
+        self._capacity = capacity
         self._remembered: dict[bytes, bytes] = {}
 
     @abstractmethod
@@ -45,7 +45,7 @@ class ChunkEncoder(ABC):
     def _recall(self, chunks: list[bytes]) -> pa.Array:
         packed = list(map(self._remembered.get, chunks))
         unknown = [no for no, ids in enumerate(packed) if ids is None]
-        has_room = len(self._remembered) + len(unknown) <= _REMEMBERED_CHUNKS
+        has_room = len(self._remembered) + len(unknown) <= self._capacity
         for no, ids in zip(unknown, self.encode_chunks([chunks[no] for no in unknown]).to_bytes()):
             packed[no] = ids
             if has_room and len(chunks[no]) <= _LONGEST_REMEMBERED:

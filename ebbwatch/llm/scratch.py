@@ -5,13 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.llm.batches import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING
 from ebbwatch.sources import storage
 
 _STEP_SETTINGS = {
     # Once a step's result is stored, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Rows here are whole texts, so Spark's usual batches would take hundreds of megabytes.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    ARROW_BATCH_SETTING: str(ARROW_BATCH_BYTES),
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 _TABLE_OPTIONS = {

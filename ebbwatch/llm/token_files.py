@@ -39,6 +39,9 @@ from ebbwatch.sources.tables import read_parquet, require_free, write_table
 
 BLOCK_TOKENS = 2**20
 
+# About 110 MB per worker, which is worth it since the library is slow on a new word.
+_REMEMBERED_WORDS = 690_000
+
 # Magic, CRC-32 of the frequency table, CRC-32 of the decoded ids, ids before the block, and the
 # numbers of documents, lanes and coded words.
 _HEADER = "<4sIIQIII"
@@ -136,7 +139,8 @@ class _LibraryEncoder(ChunkEncoder):
         self._tokenizer.no_padding()
         self.end_id = end_id
         self.size = max(end_id, *self._tokenizer.get_vocab().values()) + 1
-        super().__init__("<u2" if self.size <= 2**16 else "<u4", self._splits_by_pattern())
+        dtype = "<u2" if self.size <= 2**16 else "<u4"
+        super().__init__(dtype, self._splits_by_pattern(), _REMEMBERED_WORDS)
 
     def encode_chunks(self, chunks: list[bytes]) -> Ragged:
         # Spark already runs a task on each core.
