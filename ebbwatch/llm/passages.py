@@ -28,7 +28,7 @@ COUNTLESS = 255
 
 # Long texts are cut into overlapping segments of this many windows, so a place takes 15 bits.
 _SEGMENT = 2**15
-_TEXT_BYTES_PER_BUCKET = 2**23
+_TEXT_BYTES_PER_BUCKET = 2**24
 _CACHED_WINDOWS = 2**15
 # An anchor that one batch holds more often than this passes without being brought together.
 _FREQUENT = 4
@@ -105,10 +105,12 @@ def suspect_windows(segments: DataFrame, window: int) -> DataFrame:
     `likeness` is the least such anchor, which segments with much in common are likely to share.
     """
     text_bytes = segments.agg(F.sum(F.length("data"))).first()[0] or 0
-    buckets = 4 * shuffle_partitions(segments.sparkSession) + text_bytes // _TEXT_BYTES_PER_BUCKET
-    schema = ", ".join(["bucket bigint", *(f"{name} binary" for name in _ANCHOR_TYPES)])
-    dealt = segments.mapInArrow(partial(_deal_anchors, window, buckets), schema).groupBy("bucket")
-    shared = dealt.applyInArrow(_shared_anchors, _SHARED)
+    tasks = shuffle_partitions(segments.sparkSession)
+    buckets = tasks * (1 + text_bytes // (tasks * _TEXT_BYTES_PER_BUCKET))
+    schema = ", ".join(["bucket int", *(f"{name} binary" for name in _ANCHOR_TYPES)])
+    dealt = segments.mapInArrow(partial(_deal_anchors, window, buckets), schema)
+    by_bucket = dealt.repartitionById(tasks, "bucket").groupBy("bucket")
+    shared = by_bucket.applyInArrow(_shared_anchors, _SHARED)
     return shared.groupBy("doc_id", "start").agg(
         F.collect_set("stretch").alias("suspects"), F.min("anchor").alias("likeness")
     )
@@ -173,7 +175,7 @@ def _deal_anchors(
             name: Ragged.of_lengths(column[order].astype(kind), sizes).to_binary()
             for (name, kind), column in zip(_ANCHOR_TYPES.items(), columns)
         }
-        yield pa.record_batch({"bucket": bucket[order[heads]], **packed})
+        yield pa.record_batch({"bucket": bucket[order[heads]].astype(np.int32), **packed})
 
 
 def _scatter_frequent(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
