@@ -14,14 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.columns import first_true
+from ebbwatch.functions.columns import as_rows, first_true
 from ebbwatch.llm.expressions import word_count
 from ebbwatch.llm.scratch import keep, scratch_table
 from ebbwatch.operators.skew import Lookup
 from ebbwatch.operators.stacking import stack
 
-# Gives the weight of each source, as an expression over a table with one row per `source`.
-Weights = Callable[[Column], Column]
+# Adds the column `weight` to a table with one row per `source`.
+Weights = Callable[[DataFrame], DataFrame]
 
 _HASH_BITS = 60
 _BUCKET_BITS = 12
@@ -29,17 +29,22 @@ _BUCKET_BITS = 12
 
 def named_weights(weights: Mapping[str | None, float]) -> Weights:
     """The given weights. A source that is not named weighs nothing."""
-    return lambda source: first_true(((source.eqNullSafe(k), v) for k, v in weights.items()), 0)
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        cases = ((F.col("source").eqNullSafe(name), weight) for name, weight in weights.items())
+        return sources.withColumn("weight", first_true(cases, 0))
+
+    return weigh
 
 
 def repeating_weights(*weights: float) -> Weights:
     """The weights in turn, for the sources in order of code points with null last."""
 
-    def weight(source: Column) -> Column:
-        place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.array(*map(F.lit, weights))[place % len(weights)]
+    def weigh(sources: DataFrame) -> DataFrame:
+        weight = F.array(*map(F.lit, weights))[F.col("place") % len(weights)]
+        return _with_places(sources).withColumn("weight", weight).drop("place")
 
-    return weight
+    return weigh
 
 
 @dataclass(frozen=True)
@@ -86,7 +91,7 @@ def plan_mix(
         raise ValueError("A mix needs budgets that are not negative, and a positive max_epochs.")
     with scratch_table(documents.select("source", _size().alias("size"), *_placement())) as rows:
         sources = rows.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
-        targets = keep(_targets(sources, weights, budgets, max_epochs))
+        targets = _targets(keep(weights(sources)), budgets, max_epochs)
         plan = targets.join(_thresholds(rows, targets), ["budget", "source_key"], "left")
         return Mix(keep(plan.fillna({"threshold": 0}).drop("missing")), budgets)
 
@@ -102,33 +107,54 @@ def _placement() -> list[Column]:
     return [source_key.alias("source_key"), place.alias("hash")]
 
 
-def _targets(
-    sources: DataFrame, weights: Weights, budgets: Sequence[float], max_epochs: float
-) -> DataFrame:
-    """Sources fill up in order of room per weight.
+def _with_places(sources: DataFrame) -> DataFrame:
+    """Number the sources range by range, as they may be as many as the hosts of a crawl.
 
-    Supposing that those before a source are full gives a level of words per weight for the rest. No
-    such level is above the true one, which is therefore their maximum.
+    Only the sizes of the ranges, one per shuffle partition, meet in one task and are broadcast.
     """
-    size, weight = F.col("source_size"), F.col("weight")
-    weighted = sources.withColumn("weight", F.greatest(weights(F.col("source")), F.lit(0.0)))
-    room = F.when(weight > 0, size * float(max_epochs)).otherwise(0.0)
-    mix = Window.partitionBy("budget")
-    filling = mix.orderBy(F.try_divide(room, weight), "source_key")
-    backwards = mix.orderBy(F.try_divide(room, weight).desc(), F.desc("source_key"))
-    full = F.zeroifnull(F.sum(room).over(filling.rowsBetween(Window.unboundedPreceding, -1)))
-    sharing = F.sum(weight).over(backwards)
-    level = F.try_divide(F.col("budget") * F.sum(size).over(mix) - full, sharing)
+    order = F.asc_nulls_last("source")
+    ranges = keep(sources.repartitionByRange(order).withColumn("range_no", F.spark_partition_id()))
+    before = F.sum("count").over(Window.orderBy("range_no")) - F.col("count")
+    starts = ranges.groupBy("range_no").count().select("range_no", before.alias("start"))
+    place = F.col("start") + F.row_number().over(Window.partitionBy("range_no").orderBy(order)) - 1
+    placed = ranges.join(F.broadcast(starts), "range_no")
+    return placed.select(*sources.columns, place.alias("place"))
+
+
+def _targets(sources: DataFrame, budgets: Sequence[float], max_epochs: float) -> DataFrame:
+    """Each source's `target` under each budget, as whole `epochs` and `missing` words."""
+    size, weight = F.col("source_size"), F.greatest("weight", F.lit(0.0))
+    levels = ({"budget": b, "level": _level(sources, b, max_epochs)} for b in budgets)
     return (
-        weighted.withColumn("budget", F.explode(F.array(*map(F.lit, budgets))))
-        .withColumn("level", level)
-        .withColumn("target", F.least(room, F.max("level").over(mix) * weight))
+        sources.select("*", as_rows(levels))
+        .withColumn("target", F.least(size * float(max_epochs), F.col("level") * weight))
         .withColumn("epochs", F.zeroifnull(F.floor(F.try_divide("target", size))).cast("int"))
         .withColumn("missing", F.col("target") - F.col("epochs") * size)
         .drop("level", "weight")
     )
 
 
+def _level(sources: DataFrame, budget: float, max_epochs: float) -> float:
+    """The words per weight at which the targets use up the budget, or all sources are full.
+
+    Each step shares what the full sources leave among the others, with one aggregate. That is
+    Newton's method on a concave function, so the level rises to the true one in a few steps. The
+    sums are exact, and so do not depend on how the sources are partitioned.
+    """
+    size, weight, level = F.col("source_size"), F.col("weight"), 0.0
+    while True:
+        has_room = size * float(max_epochs) > weight * level
+        corpus, full, sharing = sources.agg(
+            F.sum(size),
+            F.sum(F.when((weight > 0) & ~has_room, size).otherwise(0)),
+            F.sum(F.when((weight > 0) & has_room, weight.cast("decimal(38,18)"))),
+        ).first()
+        higher = (budget * corpus - max_epochs * full) / float(sharing) if sharing else level
+        if higher <= level:
+            return level
+        level = higher
+
+
 def _thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """For each target with `missing` words, the hash below which the sizes come nearest to them."""
     searches = targets.where(F.col("missing") > 0).withColumn("boundary", F.lit(0).cast("bigint"))

@@ -62,6 +62,19 @@ def test_thresholds_equal_those_of_a_sort_and_budgets_nest(cluster, nothing_fits
     assert all(copies[0.2][doc_id] <= copies[1.1][doc_id] for doc_id in hashes)
 
 
+def test_many_sources_are_weighed_and_filled_across_tasks(cluster, nothing_fits):
+    sizes = {f"host{no}": 1 + no * no % 97 for no in range(3000)} | {None: 40}
+    rows = [(no, "w " * size, "en", source) for no, (source, size) in enumerate(sizes.items())]
+    mix = mixing.plan_mix(frame(cluster, rows), mixing.repeating_weights(5, 2, 1), [0, 1.5, 1.9, 3])
+
+    ordered = sorted(sizes, key=lambda source: (source is None, source))
+    weights = {source: (5, 2, 1)[no % 3] for no, source in enumerate(ordered)}
+    plan = mix.plan.collect()
+    for budget in mix.budgets:
+        targets = {row.source: row.target for row in plan if row.budget == budget}
+        assert targets == pytest.approx(reshared_targets(sizes, weights, budget))
+
+
 def test_taking_repeats_whole_rows_and_leaves_out_unnamed_sources(spark):
     documents = frame(spark, [(1, "a b", "en", "x"), (2, "w " * 100_000, "en", "y"), (3, "c")])
     mix = mixing.plan_mix(documents, mixing.named_weights({"x": 1, None: 1}), [1], max_epochs=3)
