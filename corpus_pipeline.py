@@ -4,10 +4,14 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the in
 works on all that the stage before it kept. All but the last return the columns of `documents`.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.llm import byte_bpe, near_dedup, queries, substring_dedup
+from ebbwatch.session import start_session
 from ebbwatch.sources import storage
 from ebbwatch.sources.tables import write_table
 
@@ -77,3 +81,19 @@ def run(spark: SparkSession, sf_dir: str, run_dir: str | None = None) -> DataFra
             write_table(stage(spark, docs, sf_dir), path, overwrite=True)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Take documents to token ids, and print the number of rows that each stage leaves."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("run_dir", help="gets a table per stage; name it again to resume a run")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or start_session()
+    run(spark, args.data_dir, args.run_dir)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{args.run_dir}/{name}').count()} rows")
+
+
+if __name__ == "__main__":
+    main()
