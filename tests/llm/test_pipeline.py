@@ -26,6 +26,18 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path)).collect() == []
 
 
+def test_the_command_stores_and_counts_every_stage(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path, documents=[(no, prose(no % 2, 60)) for no in range(3)])
+    corpus_pipeline.main([data_dir, f"{tmp_path}/run"])
+    assert capsys.readouterr().out.splitlines() == [
+        "toxicity: 3 rows",
+        "minhash_near_dedup: 2 rows",
+        "suffix_array_dedup: 2 rows",
+        "source_mixing: 3 rows",
+        "byte_bpe: 3 rows",
+    ]
+
+
 def test_each_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path, monkeypatch):
     # The insults are made up for this test.
     texts = [prose(no, 80) + " you stupid idiot" * (no % 5 == 0) for no in range(100)]
