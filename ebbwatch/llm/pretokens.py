@@ -1,11 +1,13 @@
 """Encode each distinct word of a corpus once instead of at every occurrence."""
 
 from abc import ABC, abstractmethod
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
 
 from ebbwatch.llm.arrays import Ragged
+from ebbwatch.llm.words import byte_set
 
 # The split pattern of the public byte-level vocabularies: merges never cross its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -14,6 +16,8 @@ _LONGEST_REMEMBERED = 48
 
 # In UTF-8, the last byte but one of every white space character beyond ASCII is one of these.
 _WIDE_SPACE_BYTES = (0xC2, 0x80, 0x81, 0x9A)
+_IS_LETTER = byte_set(ascii_letters.encode())
+_IS_PUNCTUATION = byte_set(punctuation.encode())
 
 
 class ChunkEncoder(ABC):
@@ -57,11 +61,17 @@ def word_cuts(text: Ragged) -> np.ndarray:
     """The ends of the texts, and the blanks and line ends that surely follow no white space.
 
     No match of `SPLIT_PATTERN` holds white space after anything else, or looks ahead across such a
-    place, so the parts between these cuts split exactly as the whole text does.
+    place, so the parts between these cuts split exactly as the whole text does. The same holds
+    from a letter to punctuation, and from such a line end to a letter. Cutting there too makes a
+    word one chunk wherever it stands in a sentence.
     """
     data = text.values
     blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     is_safe = (data[blanks - 1] > ord(" ")) & ~np.isin(data[blanks - 2], _WIDE_SPACE_BYTES)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[blanks[is_safe]] = is_cut[text.offsets] = True
+    signs = np.flatnonzero(_IS_PUNCTUATION[data[1:]]) + 1
+    is_cut[signs[_IS_LETTER[data[signs - 1]]]] = True
+    line_starts = blanks[is_safe & (data[blanks] == ord("\n"))] + 1
+    is_cut[line_starts[_IS_LETTER[data.take(line_starts, mode="clip")]]] = True
     return np.flatnonzero(is_cut)

@@ -13,8 +13,10 @@ tokens and whether it has an id, the coder's lane states as the checkpoint to de
 words, and a CRC-32 of all that.
 """
 
+import codecs
 import json
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -42,6 +44,9 @@ BLOCK_TOKENS = 2**20
 # About 110 MB per worker, which is worth it since the library is slow on a new word.
 _REMEMBERED_WORDS = 690_000
 
+# Latin and Cyrillic words, which the split pattern leaves whole in any version of Unicode.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
+
 # Magic, CRC-32 of the frequency table, CRC-32 of the decoded ids, ids before the block, and the
 # numbers of documents, lanes and coded words.
 _HEADER = "<4sIIQIII"
@@ -137,23 +142,28 @@ class _LibraryEncoder(ChunkEncoder):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._alphabet = _byte_alphabet()
         self.end_id = end_id
         self.size = max(end_id, *self._tokenizer.get_vocab().values()) + 1
         dtype = "<u2" if self.size <= 2**16 else "<u4"
         super().__init__(dtype, self._splits_by_pattern(), _REMEMBERED_WORDS)
 
     def encode_chunks(self, chunks: list[bytes]) -> Ragged:
+        """A plain word goes straight to the library's model, which takes a third of the time."""
         # Spark already runs a task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         # This switch is lost when the tokenizer is sent to an executor.
         self._tokenizer.encode_special_tokens = True
-        rows = []
-        for first in range(0, len(chunks), 1024):
-            texts = [chunk.decode(errors="replace") for chunk in chunks[first : first + 1024]]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            rows += [tuple(encoding.ids) for encoding in encodings]
-        ids = np.fromiter(chain.from_iterable(rows), self.dtype)
-        return Ragged.of_lengths(ids, list(map(len, rows)))
+        merge, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for chunk in chunks:
+            text = chunk.decode(errors="replace")
+            if self._by_words and _PLAIN_WORD.fullmatch(text):
+                spelled, _ = codecs.charmap_decode(chunk, "strict", self._alphabet)
+                ids += [token.id for token in merge(spelled)]
+            else:
+                ids += self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            ends.append(len(ids))
+        return Ragged(np.array(ids, self.dtype), np.array(ends))
 
     def _splits_by_pattern(self) -> bool:
         settings = json.loads(self._tokenizer.to_str())
@@ -166,6 +176,13 @@ class _LibraryEncoder(ChunkEncoder):
         )
 
 
+def _byte_alphabet() -> str:
+    """How a byte-level model spells each byte: as itself if visible, else from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    spare = iter(range(0x100, 0x200))
+    return "".join(chr(byte if byte in visible else next(spare)) for byte in range(256))
+
+
 def _tokenize(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """`position` counts the ids before a document within its `part` of the ordered corpus."""
     encoder, part, position = shared.value, TaskContext.get().partitionId(), 0

@@ -54,6 +54,16 @@ def test_damage_and_a_foreign_table_are_noticed():
         token_files.unpack_block(FrequencyTable.from_counts(np.arange(1, 8)), block)
 
 
+def test_words_encoded_one_by_one_equal_whole_texts(tokenizer_dir):
+    path, draw = f"{tokenizer_dir}/byte_bpe_50k.json", np.random.default_rng(2)
+    parts = [*"  \n\n\t\xa0'.,!-7×éßЖ日🙂", "s", "ll", "word", "The"]
+    texts = ["".join(draw.choice(parts, no % 25)) for no in range(5000)]
+    texts += [f"ab a{chr(code)}b, {chr(code)}.\n{chr(code)}" for code in range(0x530)]
+    ids = token_files._LibraryEncoder(path, 2).encode(pa.array(texts))
+    expected = [packed[:-4] for *_, packed in expected_rows(path, enumerate(texts))]
+    assert Ragged(ids.values.astype("<u4"), ids.offsets).to_bytes() == expected
+
+
 def test_query_on_odd_rows(cluster, tmp_path, tokenizer_dir):
     rows = [(-7, "first"), *enumerate(ODD_TEXTS), (20, "twin"), (20, "twin")]
     rows += [(no, prose(no, 30)) for no in range(30, 90)] + [(99, prose(0, 60_000)), (None, "last")]
