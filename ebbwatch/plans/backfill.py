@@ -11,7 +11,7 @@ from ebbwatch.operators.risk import RiskScorer
 from ebbwatch.plans.labels import read_labelled_base
 from ebbwatch.sources import storage
 from ebbwatch.sources.delivery import Delivery
-from ebbwatch.sources.tables import read_table, require_free, run_together, write_table
+from ebbwatch.sources.tables import read_table, require_free, run_together, store_table
 
 OUTPUTS = ("quarantine", "clean", "tiers")
 
@@ -31,19 +31,30 @@ def backfill_deliveries(
     landed = landed.withColumn("delivery", backfill.delivery_of(F.col("file_name")))
     classified = landing.without_spent_text(landing.classify_lines(landed))
     with _replacing(landed, folder, overwrite) as target, storage.scratch_table(classified) as read:
+        rejected = landing.rejected_lines(read, "delivery")
+        steps = [
+            lambda: _write_by_delivery(rejected, f"{target}/quarantine"),
+            lambda: _clean_and_score(read, clusters, target),
+        ]
+        return run_together(spark, steps)[-1]
+
 
-        def write(name: str, rows: DataFrame, *also_by: str) -> DataFrame:
-            keyed = rows.withColumn(_PARTITION, delivery_key())
-            return write_table(keyed, f"{target}/{name}", partition_by=[_PARTITION, *also_by])
+def _clean_and_score(lines: DataFrame, clusters: DataFrame, folder: str) -> DataFrame:
+    """Store the clean rows and tiers of classified lines, and return the ledger.
 
+    All three come from one scratch table, since reading an output opens files for every delivery.
+    """
+    spark = lines.sparkSession
+    steps = [lambda: backfill.clean_deliveries(lines), lambda: RiskScorer(clusters)]
+    cleaned, scorer = run_together(spark, steps)
+    with storage.scratch_table(cleaned) as customers:
+        tiers = scorer.score_active(customers)
         steps = [
-            lambda: write("clean", backfill.clean_deliveries(read)),
-            lambda: RiskScorer(clusters),
-            lambda: write("quarantine", landing.rejected_lines(read, "delivery")),
+            lambda: _write_by_delivery(customers, f"{folder}/clean"),
+            lambda: _write_by_delivery(tiers, f"{folder}/tiers", "risk_tier"),
+            lambda: storage.checkpoint(backfill.ledger(lines, customers, tiers)),
         ]
-        customers, scorer, _ = run_together(spark, steps)
-        tiers = write("tiers", scorer.score_active(customers), "risk_tier")
-        return storage.checkpoint(backfill.ledger(read, customers, tiers))
+        return run_together(spark, steps)[-1]
 
 
 def delivery_key() -> Column:
@@ -52,6 +63,17 @@ def delivery_key() -> Column:
     return F.concat(shown, F.lit("_"), F.left(F.sha2("delivery", 256), F.lit(16)))
 
 
+def _write_by_delivery(rows: DataFrame, path: str, *also_by: str) -> None:
+    """Give each task an even range of the partitions, or it would leave a file in all of them.
+
+    That makes one file per partition and at most one more per task. A large delivery spans many.
+    """
+    salt = F.hash(F.spark_partition_id(), *rows.columns)
+    ranges = rows.repartitionByRange("delivery", *also_by, salt)
+    keyed = ranges.withColumn(_PARTITION, delivery_key())
+    store_table(keyed, path, partition_by=[_PARTITION, *also_by])
+
+
 @contextmanager
 def _replacing(landed: DataFrame, folder: str, overwrite: bool) -> Iterator[str]:
     """Gives the folder to write to. Into one that exists, finished partitions are moved."""

@@ -80,13 +80,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return run_together(spark, [partial(read_table, spark, data_dir, name) for name in names])
 
 
+def store_table(
+    frame: DataFrame, path: str, *, overwrite: bool = False, partition_by: Sequence[str] = ()
+) -> None:
+    with replacing(frame.sparkSession, path, overwrite=overwrite) as target:
+        frame.write.partitionBy(*partition_by).parquet(target)
+
+
 def write_table(
     frame: DataFrame, path: str, *, overwrite: bool = False, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Store a frame, and return the stored table."""
     spark = frame.sparkSession
-    with replacing(spark, path, overwrite=overwrite) as target:
-        frame.write.partitionBy(*partition_by).parquet(target)
+    store_table(frame, path, overwrite=overwrite, partition_by=partition_by)
     quoted = (f"`{name.replace('`', '``')}`" for name in frame.columns)
     return spark.read.schema(frame.schema).parquet(path).select(*quoted)
 
