@@ -83,7 +83,7 @@ def validity_periods(messages: DataFrame) -> DataFrame:
     moment = F.col("changed_at")
     singles = counted.select(
         "customer_id",
-        F.struct(moment.cast("date"), F.hour(moment)).alias("part"),
+        (F.unix_date(moment.cast("date")).cast("bigint") * 24 + F.hour(moment)).alias("part"),
         F.struct(*TERMS).alias("terms"),
         moment.alias("valid_from"),
         F.lit(None).cast("timestamp_ntz").alias("valid_to"),
@@ -97,18 +97,26 @@ def validity_periods(messages: DataFrame) -> DataFrame:
 
 
 def _join_equal_periods(periods: DataFrame) -> DataFrame:
-    """Within a customer's `part`, an open period takes in the next if equal, else ends at it."""
+    """Within a customer's `part`, an open period takes in the next if equal, else ends at it.
+
+    The first period of each run is kept, and reads its end and size off the next one kept. So a
+    task sorts its rows once. Grouping the runs would hold nearly as many again in a hash table.
+    """
     in_order = Window.partitionBy("customer_id", "part").orderBy("valid_from")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_part = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     open_terms = F.lag(F.when(F.isnull("valid_to"), F.col("terms"))).over(in_order)
-    return (
-        periods.withColumn("is_new", ~F.col("terms").eqNullSafe(open_terms))
-        .withColumn("period_no", F.count_if("is_new").over(in_order))
-        .groupBy("customer_id", "part", "period_no", "terms")
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max("valid_to").alias("valid_to"),
-            F.min_by("feed_id", "valid_from").alias("feed_id"),
-            F.sum("messages").alias("messages"),
-        )
-        .withColumn("valid_to", F.coalesce("valid_to", F.lead("valid_from").over(in_order)))
-    )
+    marks = {
+        "is_new": ~F.col("terms").eqNullSafe(open_terms),
+        "previous_end": F.coalesce(F.lag("valid_to").over(in_order), "valid_from"),
+        "messages_before": F.sum("messages").over(so_far) - F.col("messages"),
+        "part_end": F.last("valid_to").over(whole_part),
+        "part_messages": F.sum("messages").over(whole_part),
+    }
+    messages_to_end = F.coalesce(F.lead("messages_before").over(in_order), "part_messages")
+    runs = {
+        "period_no": F.row_number().over(in_order),
+        "valid_to": F.coalesce(F.lead("previous_end").over(in_order), "part_end"),
+        "messages": messages_to_end - F.col("messages_before"),
+    }
+    return periods.withColumns(marks).where("is_new").withColumns(runs).drop(*marks)

@@ -95,6 +95,12 @@ def test_monthly_states_shuffle_no_text(spark, sample_dir, plan_of):
     assert not any("description" in name for names in shuffled_columns(plan) for name in names)
 
 
+def test_periods_take_one_sort_per_stage_and_no_hash_table(spark, sample_dir, plan_of):
+    plan = plan_of(feed.validity_periods(read_table(spark, sample_dir, "contract_feed")))
+    assert "Aggregate" not in plan
+    assert plan.count(") Sort") == len(shuffled_columns(plan)) + 1
+
+
 def test_screening_carries_each_text_once(spark, sample_dir, plan_of):
     plan = plan_of(quality.screen_customers(read_delivery(spark, sample_dir)))
     assert "partial_min(contracts" in plan and "partial_max(contracts" not in plan

@@ -124,6 +124,22 @@ def test_contract_history_periods(spark, tmp_path):
     assert_same_rows(found, list(expected))
 
 
+def test_periods_that_span_hours_keep_their_ends_and_sizes(spark, tmp_path):
+    # Each hour begins as the last one ended, and the first and third return to their first status.
+    hours = ["Is Was Is Is", "Is", "Is Is Was Was Is Was Is", "Is Was", "Was Was"]
+    told = [
+        (60 * hour + minute, status)
+        for hour, statuses in enumerate(hours, start=22)
+        for minute, status in enumerate(statuses.split())
+    ]
+    rows = [message(no, at / 1440, status) for no, (at, status) in enumerate(told)]
+    periods = feed.contract_history_periods(spark, write_tables(tmp_path, contract_feed=rows))
+    firsts, sizes = [0, 1, 2, 7, 9, 10, 11, 13], [1, 1, 5, 2, 1, 1, 2, 3]
+    times = [rows[no]["changed_at"] for no in firsts]
+    found = periods.select("valid_from", "valid_to", "feed_id", "messages")
+    assert_same_rows(found, list(zip(times, [*times[1:], None], firsts, sizes)))
+
+
 def test_churn_driver_ranking(run):
     # Being senior tells all, and a partner, whom one of the two churned has, tells a part.
     flags = [(0, 0), (0, 0), (1, 0), (1, 1)]
