contract_history_periods: stop shuffling each period's terms twice

Symptom: Building the periods of a 48 MB feed of 1.42 million messages wrote and read 203 MB of shuffle.
Evidence: Spark works out the argument of lag() before the exchange, so the second and third shuffle (81 and 67 MB) carried a copy of the terms as an extra column.
Fix: Lag the plain terms and valid_to columns and apply the condition afterwards. The periods are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 376 -> 342 s, shuffle 2.04 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.95 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 1310 -> 970 s, shuffle 12.36 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 5.68 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 369 -> 268 MB; with hot keys, at 1 GB of input CPU 374 -> 333 s, shuffle 1.89 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.96 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -105,10 +105,12 @@ def _join_equal_periods(periods: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("customer_id", "part").orderBy("valid_from")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_part = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    open_terms = F.lag(F.when(F.isnull("valid_to"), F.col("terms"))).over(in_order)
+    # Only plain columns are lagged: Spark would shuffle an expression as one more column.
+    end_before = F.lag("valid_to").over(in_order)
+    open_terms = F.when(F.isnull(end_before), F.lag("terms").over(in_order))
     marks = {
         "is_new": ~F.col("terms").eqNullSafe(open_terms),
-        "previous_end": F.coalesce(F.lag("valid_to").over(in_order), "valid_from"),
+        "previous_end": F.coalesce(end_before, "valid_from"),
         "messages_before": F.sum("messages").over(so_far) - F.col("messages"),
         "part_end": F.last("valid_to").over(whole_part),
         "part_messages": F.sum("messages").over(whole_part),

@@ -95,6 +95,12 @@ def test_monthly_states_shuffle_no_text(spark, sample_dir, plan_of):
     assert not any("description" in name for names in shuffled_columns(plan) for name in names)
 
 
+def test_periods_shuffle_no_second_copy_of_their_terms(spark, sample_dir, plan_of):
+    periods = feed.validity_periods(read_table(spark, sample_dir, "contract_feed"))
+    needed = {*periods.columns, "changed_at", "terms", "part"}
+    assert set().union(*shuffled_columns(plan_of(periods))) <= needed
+
+
 def test_periods_take_one_sort_per_stage_and_no_hash_table(spark, sample_dir, plan_of):
     plan = plan_of(feed.validity_periods(read_table(spark, sample_dir, "contract_feed")))
     assert "Aggregate" not in plan

@@ -140,6 +140,28 @@ def test_periods_that_span_hours_keep_their_ends_and_sizes(spark, tmp_path):
     assert_same_rows(found, list(zip(times, [*times[1:], None], firsts, sizes)))
 
 
+def test_periods_of_copies_and_of_messages_without_id_text_or_time(spark, tmp_path):
+    # The gaps in these messages are made up for the test. One without a time comes first.
+    no_text = {"subscription_description": None, "contract_description": None}
+    rows = [
+        message(0, 0, changed_at=None),
+        message(1, 1),
+        message(2, 2, **no_text),
+        message(3, 3, **no_text),
+        message(4, 4, customer_id=None),
+        message(5, 5, customer_id=""),
+    ]
+    periods = feed.contract_history_periods(spark, write_tables(tmp_path, contract_feed=rows * 2))
+    times = [row["changed_at"] for row in rows]
+    usual = (0, 20.0, "Month-to-month", "Mailed check")
+    expected = [
+        ("c", None, times[2], 0, *usual, 2),
+        ("c", times[2], None, 2, None, None, "Unknown", "Unknown", 2),
+        ("", times[5], None, 5, *usual, 1),
+    ]
+    assert_same_rows(periods, expected)
+
+
 def test_churn_driver_ranking(run):
     # Being senior tells all, and a partner, whom one of the two churned has, tells a part.
     flags = [(0, 0), (0, 0), (1, 0), (1, 1)]
