contract_history_periods: shuffle quiet customers' messages once

Symptom: A 48 MB feed of 1.42 million messages still wrote and read 176 MB of shuffle to become periods.
Evidence: About 1.37 million rows crossed each of three shuffles (54, 65 and 56 MB): by moment, by hour and by customer. The first two only serve to spread the few ids with very many messages.
Fix: List the busy ids first (at most 65,536 at any size, measured before broadcast) and send only their messages through the first two shuffles. All others are corrected and joined in the last one, with one sort. The periods are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 376 -> 342 s, shuffle 2.04 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.95 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 1310 -> 970 s, shuffle 12.36 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 5.68 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 369 -> 268 MB; with hot keys, at 1 GB of input CPU 374 -> 333 s, shuffle 1.89 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.96 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions import churn
 from ebbwatch.operators import cleaning, skew
+from ebbwatch.operators.stacking import stack
 
 # Of two messages for one customer, the one that is greater in these columns holds the later state.
 MESSAGE_ORDER = ("changed_at", "feed_id")
@@ -75,25 +76,47 @@ def with_status_change(history: DataFrame) -> DataFrame:
 def validity_periods(messages: DataFrame) -> DataFrame:
     """Each customer's history as periods of equal `TERMS`, without gaps and with the last open.
 
-    Of messages for the same moment, the one with the greatest number corrects the others. Periods
-    are formed within each hour first. Only an hour's first and last can join those of other hours,
-    so even of a reseller's periods few are brought together.
+    Of messages for the same moment, the one with the greatest number corrects the others. Most
+    customers have few messages, which one shuffle brings together for all steps. Only those of busy
+    ids are joined hour by hour beforehand.
+
+    The ids are scanned to find the busy ones, and the messages twice, so give it a stored table.
     """
-    counted = newest(cleaning.parse_contracts(addressed(messages)), ["customer_id", "changed_at"])
-    moment = F.col("changed_at")
-    singles = counted.select(
+    messages = addressed(messages)
+    busy_ids = skew.busy_keys(messages, "customer_id")
+    quiet = cleaning.parse_contracts(messages.join(busy_ids, "customer_id", "anti"))
+    busy = cleaning.parse_contracts(messages.join(busy_ids, "customer_id", "semi"))
+    pieces = stack([_single_periods(quiet), _hourly_periods(busy)])
+    together = pieces.repartition("customer_id", "part")
+    counted = newest(together, ["customer_id", "part", "valid_from"], order=["feed_id"])
+    periods = _join_equal_periods(counted)
+    return periods.select("customer_id", "valid_from", "valid_to", "feed_id", "terms.*", "messages")
+
+
+def _single_periods(parsed: DataFrame) -> DataFrame:
+    """Each parsed message as an open period of its own."""
+    return parsed.select(
         "customer_id",
-        (F.unix_date(moment.cast("date")).cast("bigint") * 24 + F.hour(moment)).alias("part"),
         F.struct(*TERMS).alias("terms"),
-        moment.alias("valid_from"),
+        F.col("changed_at").alias("valid_from"),
         F.lit(None).cast("timestamp_ntz").alias("valid_to"),
         "feed_id",
         F.lit(1).alias("messages"),
     )
+
+
+def _hourly_periods(parsed: DataFrame) -> DataFrame:
+    """The periods within each hour, with that hour as `part` for those that are final.
+
+    Only an hour's first and last can join those of other hours, so even of a reseller's periods few
+    are left without a `part` and have to be brought together.
+    """
+    singles = _single_periods(newest(parsed, ["customer_id", "changed_at"]))
+    start = F.col("valid_from")
+    hour = F.unix_date(start.cast("date")).cast("bigint") * 24 + F.hour(start)
+    periods = _join_equal_periods(singles.withColumn("part", hour))
     is_inner = (F.col("period_no") > 1) & F.isnotnull("valid_to")
-    by_hour = _join_equal_periods(singles).withColumn("part", F.when(is_inner, F.col("part")))
-    periods = _join_equal_periods(by_hour)
-    return periods.select("customer_id", "valid_from", "valid_to", "feed_id", "terms.*", "messages")
+    return periods.withColumn("part", F.when(is_inner, F.col("part")))
 
 
 def _join_equal_periods(periods: DataFrame) -> DataFrame:

@@ -26,6 +26,13 @@ MAX_SLICES = 65_536
 # decides how work is spread, never its result.
 _SIGHTINGS = 4
 
+# A key is busy from about this many rows on. A window needs extra memory for a key of over 4,096
+# rows, and a sample misses hardly any of those at this setting.
+BUSY_ROWS = 1000
+
+# Keeps the list of busy keys small. Any further key fits one task's share even among so many tasks.
+MAX_BUSY_KEYS = 65_536
+
 _TASKS_PER_GROUP = 1024
 
 # Up to this many keys are named in a filter. Spark hands Parquet lists of ten as single values.
@@ -151,6 +158,17 @@ def _in_slices(
     return sliced.select(*frame.columns, *axes).drop("salt")
 
 
+def busy_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys to keep out of a window by key: at most `MAX_BUSY_KEYS`, however many the rows.
+
+    The list is stored, so a semi and an anti join with it put every key on exactly one side.
+    """
+    seen = rows.select(key).sample(min(1.0, _SIGHTINGS / BUSY_ROWS), seed=0)
+    busy = seen.groupBy(key).count().where(F.col("count") >= _SIGHTINGS)
+    busiest = busy.orderBy(F.desc("count")).limit(MAX_BUSY_KEYS)
+    return sizes.broadcast_if_small(busiest.select(key))
+
+
 def with_previous(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add `previous`: the row before this one among those of its key. `order` must leave no ties.
 

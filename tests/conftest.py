@@ -74,3 +74,10 @@ def nothing_fits(monkeypatch):
     """Make a few rows behave as a great many: nothing is broadcast, and keys turn hot early."""
     monkeypatch.setattr(sizes, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 4)
+
+
+@pytest.fixture(params=["quiet", "busy"])
+def quiet_and_busy(request, monkeypatch):
+    """Run a test once as it is, and once with a handful of rows making a key busy."""
+    if request.param == "busy":
+        monkeypatch.setattr(skew, "BUSY_ROWS", 1)

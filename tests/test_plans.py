@@ -10,7 +10,7 @@ from ebbwatch.plans.labels import read_labelled_base
 from ebbwatch.plans.risk import write_tiers
 from ebbwatch.sources.delivery import Delivery, read_delivery
 from ebbwatch.sources.tables import read_table
-from tests.tables import frame
+from tests.tables import RESELLER, frame, message
 
 
 @pytest.fixture
@@ -107,6 +107,15 @@ def test_periods_take_one_sort_per_stage_and_no_hash_table(spark, sample_dir, pl
     assert plan.count(") Sort") == len(shuffled_columns(plan)) + 1
 
 
+def test_periods_shuffle_only_a_busy_ids_messages_more_than_once(cluster, plan_of):
+    quiet = [message(no, no / 100, customer_id=str(no % 3000)) for no in range(9000)]
+    busy = [message(no, no / 100, customer_id=RESELLER) for no in range(9000, 14_000)]
+    periods = feed.validity_periods(frame(cluster, "contract_feed", quiet + busy))
+    assert len(periods.collect()) == 3001
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=(.*)\)", plan_of(periods))
+    assert len(quiet + busy) <= sum(map(float, shuffled)) <= len(quiet) + 3 * len(busy)
+
+
 def test_screening_carries_each_text_once(spark, sample_dir, plan_of):
     plan = plan_of(quality.screen_customers(read_delivery(spark, sample_dir)))
     assert "partial_min(contracts" in plan and "partial_max(contracts" not in plan

@@ -2,6 +2,7 @@
 
 import pytest
 
+from ebbwatch.operators import skew
 from ebbwatch.plans import (
     backfill,
     backfill_sql,
@@ -105,3 +106,11 @@ def test_query_matches_sql(spark, data_dir, query):
 @pytest.mark.parametrize("query", JOINS_ON_IDS)
 def test_result_is_the_same_with_hot_ids_and_no_broadcast(spark, odd_dir, query):
     assert_matches_sql(query(spark, odd_dir), SQL[query], odd_dir)
+
+
+@pytest.mark.parametrize("listed", [2, 1000])
+def test_periods_are_the_same_whichever_ids_are_busy(spark, data_dir, monkeypatch, listed):
+    monkeypatch.setattr(skew, "BUSY_ROWS", 1)
+    monkeypatch.setattr(skew, "MAX_BUSY_KEYS", listed)
+    periods = feed.contract_history_periods(spark, data_dir)
+    assert_matches_sql(periods, feed_sql.VALIDITY_PERIODS, data_dir)

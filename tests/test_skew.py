@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ebbwatch.operators import sizes, skew
+from ebbwatch.operators import feed, sizes, skew
 from ebbwatch.operators.stacking import stack
 from tests.comparing import assert_same_rows
 from tests.conftest import TASKS
+from tests.tables import frame, message
 
 
 def keyed(session, name, rows, hot_rows, hot_key=0):
@@ -74,3 +75,17 @@ def test_previous_row_is_found_without_giving_a_key_to_one_task(cluster):
         )
     )
     assert largest_task_share(scanned) < 4 / TASKS
+
+
+def test_only_the_busiest_keys_are_listed(cluster, monkeypatch):
+    rows = stack([keyed(cluster, "a", 50_000, 30_000, -1), keyed(cluster, "a", 50_000, 5000, -2)])
+    assert_same_rows(skew.busy_keys(rows, "key"), [(-1,), (-2,)])
+    monkeypatch.setattr(skew, "MAX_BUSY_KEYS", 1)
+    assert_same_rows(skew.busy_keys(rows, "key"), [(-1,)])
+
+
+def test_periods_of_a_busy_id_are_spread_over_the_tasks(cluster):
+    rows = [message(no, no / 1440, ["Is", "Was"][no % 2]) for no in range(12_000)]
+    periods = feed.validity_periods(frame(cluster, "contract_feed", rows))
+    assert periods.count() == len(rows)
+    assert largest_task_share(periods) < 3 / TASKS

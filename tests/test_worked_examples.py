@@ -112,6 +112,7 @@ def test_churn_probability_keeps_falling_with_very_long_tenures(spark):
     assert longer.churn_probability < long.churn_probability
 
 
+@pytest.mark.usefixtures("quiet_and_busy")
 def test_contract_history_periods(spark, tmp_path):
     # Periods begin and end within hours and across them, and message 9 corrects message 1.
     minutes = {0: "Is", 1: "Was", 2: "Was", 3: "Is", 4: "Was", 5: "Is", 70: "Is", 200: "Is"}
@@ -124,6 +125,7 @@ def test_contract_history_periods(spark, tmp_path):
     assert_same_rows(found, list(expected))
 
 
+@pytest.mark.usefixtures("quiet_and_busy")
 def test_periods_that_span_hours_keep_their_ends_and_sizes(spark, tmp_path):
     # Each hour begins as the last one ended, and the first and third return to their first status.
     hours = ["Is Was Is Is", "Is", "Is Is Was Was Is Was Is", "Is Was", "Was Was"]
@@ -140,6 +142,7 @@ def test_periods_that_span_hours_keep_their_ends_and_sizes(spark, tmp_path):
     assert_same_rows(found, list(zip(times, [*times[1:], None], firsts, sizes)))
 
 
+@pytest.mark.usefixtures("quiet_and_busy")
 def test_periods_of_copies_and_of_messages_without_id_text_or_time(spark, tmp_path):
     # The gaps in these messages are made up for the test. One without a time comes first.
     no_text = {"subscription_description": None, "contract_description": None}
